@@ -1,0 +1,42 @@
+"""Typed feed history: a folder that holds one ``<table>.parquet`` per feed or log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillmart import schema
+from tillmart.schema import Columns, Feed
+
+
+def _read(spark: SparkSession, folder: str, name: str, columns: Columns) -> DataFrame:
+    return spark.read.schema(schema.to_struct(columns)).parquet(f"{folder}/{name}.parquet")
+
+
+def feed(spark: SparkSession, folder: str, which: Feed) -> DataFrame:
+    """All uploaded rows of one feed, repeats included."""
+    return _read(spark, folder, which.name, which.columns)
+
+
+def receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipt lines, each with its staff, customer, product, outlet and day attributes."""
+    return feed(spark, folder, schema.RECEIPTS)
+
+
+def targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue goals per outlet."""
+    return feed(spark, folder, schema.TARGETS)
+
+
+def inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily pastry counts per outlet and product."""
+    return feed(spark, folder, schema.INVENTORY)
+
+
+def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text lines of uploads that are not loaded yet."""
+    return _read(spark, folder, "landing_lines", schema.LANDING_LINES)
+
+
+def upload_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The notices that files have arrived."""
+    return _read(spark, folder, "upload_log", schema.UPLOAD_LOG)

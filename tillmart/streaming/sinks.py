@@ -1,0 +1,60 @@
+"""Starting a stream with saved progress, and feeding its changes into a table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tillmart.sources import files
+from tillmart.warehouse import Warehouse
+
+# State grows with the history, so it lives on disk and each batch uploads only its changes.
+# A session that has chosen otherwise keeps its choice.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream from where the stream of this name last stopped."""
+    writer = writer.option("checkpointLocation", f"{warehouse.stream_folder(name)}/progress")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    conf = warehouse.spark.conf
+    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, STATE_SETTINGS[key])
+    try:
+        return writer.start()
+    finally:
+        for key in unset:
+            conf.unset(key)
+
+
+def on_changes(
+    totals: DataFrame,
+    apply: Callable[[DataFrame], object],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Call ``apply`` with the new values of the groups of an aggregate that each batch changes.
+
+    The values are totals, not differences, so applying a batch twice after a stop does no harm.
+    They are saved first, so that ``apply`` can read them often while the state is updated once.
+    """
+
+    def handle(batch: DataFrame, _batch_no: int) -> None:
+        spark = warehouse.spark
+        with files.working_folder(spark, f"{warehouse.stream_folder(name)}/changes") as folder:
+            batch.write.parquet(f"{folder}/rows")
+            apply(spark.read.schema(batch.schema).parquet(f"{folder}/rows"))
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(handle)
+    return start(writer, warehouse, name, every)
