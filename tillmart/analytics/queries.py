@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart import history
 from tillmart.analytics import baskets, customers, estimates, outlets, pastry, targets
-from tillmart.sources import history
 from tillmart.warehouse import Warehouse
 
 

@@ -1,4 +1,8 @@
-"""Typed feed history: a folder that holds one ``<table>.parquet`` per feed or log."""
+"""Feed history, the input of all ``queries`` modules.
+
+A history folder holds one ``<table>.parquet`` per feed or log. The root of a loaded warehouse
+will do as well for the three feeds, which are then read from its clean zone.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart import schema
 from tillmart.schema import Columns, Feed
+from tillmart.warehouse import Warehouse
 
 
 def _read(spark: SparkSession, folder: str, name: str, columns: Columns) -> DataFrame:
@@ -14,6 +19,9 @@ def _read(spark: SparkSession, folder: str, name: str, columns: Columns) -> Data
 
 def feed(spark: SparkSession, folder: str, which: Feed) -> DataFrame:
     """All uploaded rows of one feed, repeats included."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.clean(which).exists():
+        return warehouse.feed(which)
     return _read(spark, folder, which.name, which.columns)
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart import history
 from tillmart.landing import deliveries, discovery, ingest
 from tillmart.schema import INVENTORY, RECEIPTS, TARGETS, UPLOAD, Feed
-from tillmart.sources import history
 from tillmart.warehouse import Warehouse
 
 

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart import history
 from tillmart.models import churn, demand, recommendations, segments
-from tillmart.sources import history
 
 DEMAND_CUTOFF = dt.date(2024, 3, 4)
 CUSTOMER_CUTOFF = dt.date(2024, 1, 1)

@@ -39,9 +39,10 @@ def _tastes(receipts: DataFrame) -> DataFrame:
 
 def _centres(tastes: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """Customers with the same mix are one weighted point, which leaves far fewer to iterate on."""
-    if tastes.isEmpty():
-        return [[0.0] * len(SHARES)]
     mixes = tastes.groupBy(*SHARES).count()
+    few = [list(mix) for mix in mixes.select(*SHARES).take(segments + 1)]
+    if len(few) <= segments:
+        return sorted(few, reverse=True) or [[0.0] * len(SHARES)]
     points = mixes.select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
     model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points)
     return sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)

@@ -12,12 +12,12 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart import history
 from tillmart.operators.rows import stack
 from tillmart.plans import adhoc, audit, clean_zone, conform, increments
 from tillmart.reports.publish import publish_report
 from tillmart.schema import CUSTOMER, FEEDS, INVENTORY, RECEIPTS, STAR_TABLES, TARGETS, Feed
 from tillmart.session import for_each
-from tillmart.sources import history
 from tillmart.sources.scratch import materialize
 from tillmart.sources.tables import Table
 from tillmart.warehouse import Warehouse

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import time
 from collections.abc import Callable, Sequence
+from time import sleep
 
 from tillmart.plans.clean_zone import load_clean_zone
 from tillmart.plans.conform import load_dimensions, load_facts
@@ -80,7 +80,7 @@ def _with_retries(stage: str, load: Stage, waits: Sequence[float]) -> dict[str,
             return load()
         except Exception:
             log.exception("stage %s failed; trying again in %s seconds", stage, wait)
-            time.sleep(wait)
+            sleep(wait)
     return load()
 
 

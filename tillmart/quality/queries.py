@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart import history
 from tillmart.quality import arrivals, keys, receipts
 from tillmart.schema import RECEIPTS
-from tillmart.sources import history
 
 
 def receipt_rule_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart import history
 from tillmart.functions.people import TRUE_AGE_GROUPS
 from tillmart.reports import customers, employees, sales
 from tillmart.schema import CUSTOMER
-from tillmart.sources import history
 from tillmart.star.dimensions import versions
 from tillmart.star.model import Star
 

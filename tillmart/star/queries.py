@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart import schema
+from tillmart import history
 from tillmart.schema import Dimension
-from tillmart.sources import history
 from tillmart.star import dimensions, facts
 from tillmart.warehouse import Warehouse
 
