@@ -58,10 +58,13 @@ def test_compaction_keeps_the_earliest_upload_of_each_row(spark, warehouse):
         table = refresh_feed(warehouse, RECEIPTS, upload)
     assert set(folders(data_files(table.path)).values()) == {3}
 
-    compacted = compact_feed(warehouse, RECEIPTS).read().toArrow()
+    compacted, files = compact_feed(warehouse, RECEIPTS).read().toArrow(), data_files(table.path)
     assert rows_of(table.read(), "uploadno", "uploaddate") == [(7, day("2024-01-08"))] * 3
-    assert set(folders(data_files(table.path)).values()) == {1}
+    assert set(folders(files).values()) == {1}
+
+    refresh_feed(warehouse, RECEIPTS, receipts(spark, {}, transactionno=1, uploaddate="2024-03-04"))
     assert_same_rows(compact_feed(warehouse, RECEIPTS).read(), compacted)
+    assert set(folders(files.keys() - data_files(table.path))) == {"date=2024-01-01"}
 
 
 def test_compaction_can_be_limited_to_some_days(spark, warehouse):

@@ -37,7 +37,8 @@ def test_a_merge_leaves_stored_files_alone(spark, warehouse):
     before = data_files(table.path)
     increments.merge_receipt_lines(warehouse, receipts(spark, {"customerno": None}, {}), 2)
     assert before.items() < data_files(table.path).items()
-    assert sorted(rows_of(table.read(), "transactionno", "load_no")) == [("0", 1), ("1", 2)]
+    fact = increments.current_receipt_fact(warehouse)
+    assert sorted(rows_of(fact, "transactionno", "load_no")) == [("0", 1), ("1", 2)]
 
 
 def test_a_late_row_does_not_overwrite_a_newer_customer(spark, warehouse):

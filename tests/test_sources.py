@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, data_files, day, frame, rows_of, settings, targets
 from tillmart import history
 from tillmart.schema import DAY, FEEDS, LONG, TARGETS
-from tillmart.sources import csv_files
-from tillmart.sources.scratch import materialize, scratch_folder
+from tillmart.session import for_each
+from tillmart.sources import csv_files, files
+from tillmart.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillmart.sources.tables import Table
 
 COLUMNS = {"date": DAY, "key": LONG, "value": LONG}
@@ -85,14 +86,21 @@ def test_replacing_leaves_no_stale_partition(spark, table):
     assert rows_of(table.read()) == [(TUESDAY, 9, 90)]
 
 
-def test_a_half_written_table_cannot_be_read(spark, table):
-    values = {"date": F.lit(MONDAY), "key": F.col("id"), "value": F.raise_error("disk full") + 1}
+def test_a_half_written_table_cannot_be_read(spark, warehouse):
+    table = warehouse.table("conform", "numbers", {"id": LONG}).replace(spark.range(3))
+    failing = F.when(F.col("id") == 99, F.raise_error("disk full")).otherwise(F.col("id"))
     with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(1).withColumns(values))
+        table.replace(spark.range(100).withColumn("id", failing))
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
+def test_appending_keeps_the_rows_of_a_table_that_lost_its_markers(spark, table):
+    for marker in Path(table.path).glob("_*"):
+        marker.unlink()
+    assert table.append(rows(spark, (MONDAY, 5, 50))).read().count() == 5
+
+
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     before = data_files(table.path)
     table.upsert(rows(spark, (MONDAY, 2, 21), (None, 5, 50)), ["key"])
@@ -154,6 +162,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all("/tillmart/numbers-" in name for name in saved.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    kept = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        saved = for_each(spark, lambda size: materialize(spark.range(size), "numbers"), [1, 2])
+        inside = [name for table in saved.values() for name in table.inputFiles()]
+    assert inside and not any(files.exists(spark, name) for name in inside)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,7 +2,7 @@
 
 import itertools
 from collections import Counter, defaultdict
-from pathlib import Path
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +12,13 @@ from tests.support import assert_same_rows, bag, data_files, duck, receipts
 from tillmart import history
 from tillmart.definitions import sql_definition
 from tillmart.plans.clean_zone import store_feed
+from tillmart.plans.increments import current_receipt_fact
 from tillmart.plans.queries import merged_receipt_lines
 from tillmart.schema import OBJECT_KEYS, RECEIPTS, SALE, UPLOAD_LOG
 from tillmart.sources import csv_files
 from tillmart.sources.tables import Table
 from tillmart.streaming import arrivals, loads, signals, totals
+from tillmart.streaming.batches import Batch
 
 VALID_TIMES = {
     f"{hour:02}:{minute:02}:{second:02}": hour
@@ -26,7 +28,7 @@ VALID_TIMES = {
 
 @pytest.fixture
 def play(spark, warehouse, odd_history, tmp_path, monkeypatch):
-    """Feeds a table to a job in three files. The second batch is stopped after it has written."""
+    """Feeds a table to a job in three files. The second batch stops after one table method."""
 
     def stopping(method):
         def write_then_stop(*args):
@@ -35,7 +37,7 @@ def play(spark, warehouse, odd_history, tmp_path, monkeypatch):
 
         return write_then_stop
 
-    def run(job, name=RECEIPTS.name, columns=RECEIPTS.columns, stop_in="upsert"):
+    def run(job, stop_after, name=RECEIPTS.name, columns=RECEIPTS.columns):
         rows, inbox = pq.read_table(f"{odd_history}/{name}.parquet"), tmp_path / "inbox"
         inbox.mkdir()
 
@@ -45,9 +47,9 @@ def play(spark, warehouse, odd_history, tmp_path, monkeypatch):
 
         for part in range(3):
             pq.write_table(rows[part::3], inbox / f"{part}.parquet")
-            if part == 1 and stop_in:
+            if part == 1:
                 with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-                    patched.setattr(Table, stop_in, stopping(getattr(Table, stop_in)))
+                    patched.setattr(Table, stop_after, stopping(getattr(Table, stop_after)))
                     start()
             else:
                 start()
@@ -73,21 +75,18 @@ def total(lines, column):
 
 
 def sums(lines):
-    return len(lines), total(lines, "quantity"), float(total(lines, "saleamount"))
+    return len(lines), total(lines, "quantity"), total(lines, "saleamount")
 
 
 def test_ingest_stores_every_row_once(spark, warehouse, odd_history, play):
-    play(loads.ingest_feed, stop_in="append")
+    play(loads.ingest_feed, stop_after="append")
     assert_same_rows(warehouse.feed(RECEIPTS), history.receipts(spark, odd_history))
 
 
 def test_a_replayed_batch_adds_just_the_copies_that_are_missing(spark, warehouse):
-    def copies(count):
-        return receipts(spark, *[{}] * count, transactionno=1)
-
-    loads.append_batch(warehouse, RECEIPTS, copies(2), "batch-0")
-    loads.append_batch(warehouse, RECEIPTS, copies(1), "batch-1")
-    loads.append_batch(warehouse, RECEIPTS, copies(3), "batch-1")
+    for copies, number, is_replay in [(2, 0, False), (1, 1, False), (3, 1, True)]:
+        rows = receipts(spark, *[{}] * copies, transactionno=1)
+        loads.append_batch(warehouse, RECEIPTS, Batch(rows, number, f"tag-{number}", is_replay))
     assert warehouse.feed(RECEIPTS).count() == 5
 
 
@@ -100,30 +99,25 @@ def test_csv_files_stream_into_a_table_that_a_batch_job_loaded(spark, warehouse,
     assert_same_rows(warehouse.feed(RECEIPTS), loaded.union(arriving))
 
 
-def test_the_live_fact_has_each_line_once(spark, warehouse, odd_history, tmp_path, play):
-    play(loads.keep_receipt_fact, stop_in=None)
-    # Without its last commit, the stream believes that it was stopped within that batch.
-    for commit in Path(warehouse.stream_folder(RECEIPTS.name), "progress/commits").glob("*2*"):
-        commit.unlink()
-    stream = arrivals.parquet_arrivals(spark, str(tmp_path / "inbox"), RECEIPTS.columns)
-    loads.keep_receipt_fact(warehouse, stream).awaitTermination()
-
+def test_the_fact_gets_each_line_once(warehouse, odd_history, play):
+    play(loads.keep_receipt_fact, stop_after="append")
     expected = duck(odd_history, sql_definition(merged_receipt_lines)).drop_columns("load_no")
-    assert_same_rows(loads.live_receipt_fact(warehouse), expected)
+    assert_same_rows(current_receipt_fact(warehouse).drop("load_no"), expected)
 
 
-def test_hourly_sales_take_in_late_lines(warehouse, odd_history, play):
+@pytest.mark.parametrize("stop_after", ["touched_by", "_write", "rewrite", "append"])
+def test_hourly_sales_take_in_late_lines(warehouse, odd_history, play, stop_after):
     def hour(line):
         time = VALID_TIMES.get(line["transactiontime"])
         return line["salesoutletno"], line["transactiondate"], time
 
-    play(totals.keep_hourly_sales)
+    play(totals.keep_hourly_sales, stop_after)
     expected = Counter((*key, *sums(lines)) for key, lines in grouped_lines(odd_history, hour))
     assert bag(totals.hourly_sales_table(warehouse).read().drop("month_start")) == expected
 
 
 def test_card_totals_count_copies_in_later_batches_once(warehouse, odd_history, play):
-    play(totals.keep_card_totals)
+    play(totals.keep_card_totals, stop_after="rewrite")
     column, expected = "loyaltycardnumber", Counter()
     for (card,), lines in grouped_lines(odd_history, lambda line: (line[column],), column):
         days = sorted(filter(None, [line["transactiondate"] for line in lines])) or [None]
@@ -137,7 +131,7 @@ def test_a_goal_is_reached_on_the_first_day_that_covers_it(spark, warehouse, odd
         return line["salesoutletno"], (date := line["transactiondate"]) and date.replace(day=1)
 
     targets = history.targets(spark, odd_history)
-    play(lambda warehouse, stream: totals.keep_target_progress(warehouse, stream, targets))
+    play(partial(totals.keep_target_progress, targets=targets), stop_after="rewrite")
 
     stated = duck(odd_history, "FROM sales_target ORDER BY uploaddate, uploadno, totalgoal NULLS FIRST")
     goals = {(row["salesoutletno"], row["monthyear"]): row["totalgoal"] for row in stated.to_pylist()}
@@ -149,14 +143,13 @@ def test_a_goal_is_reached_on_the_first_day_that_covers_it(spark, warehouse, odd
             for date in {line["transactiondate"] for line in lines}
         }
         reached = [date for date, revenue in so_far.items() if goal is not None and revenue >= goal]
-        goal = None if goal is None else float(goal)
         expected[outlet, start, sums(lines)[2], goal, min(reached, default=None)] = 1
     assert any(row[4] for row in expected)
     assert bag(totals.target_progress_table(warehouse).read()) == expected
 
 
 def test_each_complete_delivery_gets_one_signal(warehouse, odd_history, play):
-    play(signals.signal_deliveries, "upload_log", UPLOAD_LOG)
+    play(signals.signal_deliveries, "upsert", "upload_log", UPLOAD_LOG)
     earliest = defaultdict(dict)
     for notice in duck(odd_history, "FROM upload_log ORDER BY uploadedat DESC").to_pylist():
         if notice["objectkey"] in OBJECT_KEYS:

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.numbers import distinct_sketch
 from tillmart.functions.times import month_start
 from tillmart.star.facts import sale_lines
 
-# Sketches of 2^14 registers have a standard error of 0.8%; those of small groups stay sparse.
-SKETCH_BITS = 14
-
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # An estimated quantile is off by at most one position in this many.
@@ -20,7 +18,7 @@ QUANTILE_ACCURACY = 5000
 def customer_sketches(receipts: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the customers of each outlet and month, meant to be stored."""
     visits = receipts.dropna(subset=["customerno", "salesoutletno", "transactiondate"])
-    sketch = F.hll_sketch_agg("customerno", SKETCH_BITS).alias("sketch")
+    sketch = distinct_sketch("customerno").alias("sketch")
     return visits.groupBy("salesoutletno", month_start()).agg(sketch)
 
 

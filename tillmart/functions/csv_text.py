@@ -8,6 +8,7 @@ never backtrack, which keeps their cost linear in the length of a line.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,29 @@ _SPELLINGS = {
     DAY: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
+# Spellings that cannot be out of range: short numbers, and days that every year has.
+_SAFE_SPELLINGS = {
+    INT: r"-?[0-9]{1,9}+",
+    LONG: r"-?[0-9]{1,18}+",
+    MONEY: r"-?[0-9]{1,16}+(?:\.[0-9]{1,2}+)?+",
+    DOUBLE: r"-?[0-9]{1,18}+(?:\.[0-9]++)?+",
+    DAY: (
+        r"(?!0000)[0-9]{4}-(?!02-29|02-3|(?:0[469]|11)-31)"
+        r"(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+    ),
+}
+
+
+def is_ordinary_record(line: str, kinds: Iterable[T.DataType]) -> Column:
+    """True only if a line surely has fields that fit ``kinds``.
+
+    One pattern thus clears nearly all lines, and only the rest need checking field by field.
+    """
+    fields = [
+        _FIELD if kind == TEXT else f"(?:{_SAFE_SPELLINGS[kind]}|{PLACEHOLDER})?+" for kind in kinds
+    ]
+    return F.col(line).rlike(rf"\A{','.join(fields)}\z")
+
 
 def split_record(line: str) -> Column:
     """The fields of a line without their outer quotes; null if its quoting is broken."""

@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from tillmart.schema import MONEY_TOTAL
 
+# Sketches of 2^14 registers have a standard error of 0.8%; those of few values stay sparse.
+SKETCH_BITS = 14
+
+
+def distinct_sketch(value: Column | str) -> Column:
+    """A HyperLogLog sketch of the different non-null values, which can be stored and merged."""
+    return F.hll_sketch_agg(value, SKETCH_BITS)
+
 
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values, or 0 if there are none."""

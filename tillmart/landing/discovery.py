@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.csv_text import split_record, unescape
 from tillmart.functions.numbers import sum_or_zero
+from tillmart.sources.sizes import on_all_cores
 
-_INTEGER = r"\A-?[0-9]{1,18}\z"
 _NUMBER = r"\A-?[0-9]{1,18}(\.[0-9]++)?\z"
 
 # A field belongs to a header's column if its record is in the same file and is equally wide.
@@ -23,13 +23,14 @@ def discover_columns(lines: DataFrame) -> DataFrame:
     values than numbers. Fields are tallied per file and position before they meet their header,
     so the size of a file does not matter to the join.
     """
-    field = F.col("field")
+    field, is_number = F.col("field"), F.col("is_number")
     headers = _fields(lines.where(F.col("lineno") == 1))
     tallies = (
-        _fields(lines.where(F.col("lineno") > 1))
+        _fields(on_all_cores(lines.where(F.col("lineno") > 1)))
         .where(field != "")
+        .withColumn("is_number", (field < "A") & field.rlike(_NUMBER))
         .groupBy(*_SLOT)
-        .agg(F.count("*"), F.count_if(field.rlike(_INTEGER)), F.count_if(field.rlike(_NUMBER)))
+        .agg(F.count("*"), F.count_if(is_number & ~field.contains(".")), F.count_if(is_number))
         .toDF(*_SLOT, *_COUNTS)
     )
     values, integers, numbers = map(F.col, _COUNTS)
@@ -49,7 +50,8 @@ def discover_columns(lines: DataFrame) -> DataFrame:
 
 def _fields(lines: DataFrame) -> DataFrame:
     """One row per field of each well-formed line."""
-    records = lines.select("uploadno", "objectkey", split_record("linetext").alias("fields"))
-    return records.withColumn("width", F.size("fields")).select(
-        "uploadno", "objectkey", "width", F.posexplode("fields").alias("position", "field")
-    )
+    # From a plain explode or a nullable width, Spark would infer filters that split lines again.
+    width = F.coalesce(F.size("fields"), F.lit(0)).alias("width")
+    fields = F.posexplode_outer("fields").alias("position", "field")
+    records = lines.withColumn("fields", split_record("linetext")).select("*", width)
+    return records.select("uploadno", "objectkey", "width", fields).dropna(subset=["field"])

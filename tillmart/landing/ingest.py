@@ -18,10 +18,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.csv_text import fits, split_record, typed_value
+from tillmart.functions.csv_text import fits, is_ordinary_record, split_record, typed_value
 from tillmart.operators.joins import lookup_join, unseen_rows
 from tillmart.schema import FEEDS, LONG, TEXT, Columns, Feed
 from tillmart.sources.scratch import materialize
+from tillmart.sources.sizes import on_all_cores
 from tillmart.sources.tables import Table
 from tillmart.warehouse import Warehouse, with_trading_date
 
@@ -71,38 +72,41 @@ def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:
     """A feed's lines, with typed values where they are good and their text where they are not."""
     checked = _checked(lines.where(F.col("objectkey") == feed.object_key), [feed])
     refused = F.col("reason").isNotNull()
-    usable = F.when(~refused & (F.col("lineno") > 1), F.col("fields"))
+    sorted_out = {
+        "fields": F.when(~refused & (F.col("lineno") > 1), split_record("linetext")),
+        "linetext": F.when(refused, F.col("linetext")),
+    }
     values = [
         typed_value(F.get("fields", position), kind).alias(name)
         for position, (name, kind) in enumerate(feed.file_columns.items())
     ]
-    sorted_out = {"fields": usable, "linetext": F.when(refused, F.col("linetext"))}
     return checked.withColumns(sorted_out).select(*QUARANTINED_LINES, *values)
 
 
 def _checked(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add ``fields``, ``bad_column`` and ``reason``, which is null for a line without fault."""
+    """Add ``bad_column`` and ``reason``, which is null for a line without fault."""
 
     def per_feed(rule: Callable[[Feed], Column | str | int]) -> Column:
         return F.coalesce(*[F.when(F.col("objectkey") == f.object_key, rule(f)) for f in feeds])
 
     header = per_feed(lambda feed: feed.header)
-    width = per_feed(lambda feed: len(feed.file_columns))
     good_files = lines.where((F.col("lineno") == 1) & (F.col("linetext") == header))
     good_files = good_files.select(*_FILE, F.lit(True).alias("has_header"))
-    is_record = F.col("has_header") & (F.col("lineno") > 1)
-    is_whole = F.size("fields").eqNullSafe(width)
+    is_ordinary = per_feed(lambda feed: is_ordinary_record("linetext", feed.file_columns.values()))
+    is_whole = F.size("fields").eqNullSafe(per_feed(lambda feed: len(feed.file_columns)))
     reason = (
         F.when(header.isNull(), "unknown_file")
         .when(F.col("has_header").isNull(), "header")
-        .when(is_record & ~is_whole, "fields")
+        .when(F.col("doubtful") & ~is_whole, "fields")
         .when(F.col("bad_column").isNotNull(), "type")
     )
     return (
-        lookup_join(lines, good_files, _FILE)
-        .withColumn("fields", F.when(is_record, split_record("linetext")))
+        lookup_join(on_all_cores(lines), good_files, _FILE, key_source=lines)
+        .withColumn("doubtful", F.col("has_header") & (F.col("lineno") > 1) & ~is_ordinary)
+        .withColumn("fields", F.when(F.col("doubtful"), split_record("linetext")))
         .withColumn("bad_column", F.when(is_whole, per_feed(_first_unfit_column)))
         .withColumn("reason", reason)
+        .select(*QUARANTINED_LINES)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.rows import missing_copies
-from tillmart.schema import FEEDS, UPLOAD, Feed
+from tillmart.schema import FEEDS, FLAG, UPLOAD, Feed
 from tillmart.session import for_each
 from tillmart.sources import csv_files
 from tillmart.sources.tables import Table
@@ -49,11 +49,9 @@ def refresh_feed(warehouse: Warehouse, feed: Feed, uploads: DataFrame) -> Table:
     No stored file is ever replaced, so a stop loses nothing. Only the copies that the table lacks
     are added, so a retry completes a torn attempt and otherwise does nothing.
     """
-    if not warehouse.clean(feed).exists():
-        return store_feed(warehouse, feed, uploads)
-    first, last = uploads.agg(F.min("uploaddate"), F.max("uploaddate")).first()
 
     def without_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        first, last = rows.agg(F.min("uploaddate"), F.max("uploaddate")).first()
         # Parquet statistics answer this filter without reading the rows of older uploads.
         same_days = stored.where(F.col("uploaddate").between(F.lit(first), F.lit(last)))
         return missing_copies(rows, same_days) if same_days.count() else rows
@@ -70,19 +68,23 @@ def compact_feed(
     """Keep the earliest upload of each repeated row and merge each date's small files.
 
     Copies always share their date, so a large table can be compacted a range of days at a time.
+    Compacted files carry a mark, and a date that has gained no other files is left alone.
     """
     table = warehouse.clean(feed)
     if not table.partition_by:
         raise ValueError(f"{feed.name} restates its rows on purpose and has no dates to compact")
-    days = F.lit(True)
+    due = F.col("compacted").isNull()
     if first_day:
-        days &= F.col("date") >= first_day
+        due &= F.col("date") >= first_day
     if last_day:
-        days &= F.col("date") <= last_day
-    return table.rewrite(days, _first_uploads)
+        due &= F.col("date") <= last_day
+    marked = table.with_columns(compacted=FLAG)
+    marked.rewrite(marked.touched_by(marked.read().where(due)), _first_uploads)
+    return table
 
 
 def _first_uploads(rows: DataFrame) -> DataFrame:
-    values = [name for name in rows.columns if name not in UPLOAD]
+    values = rows.drop(*UPLOAD, "compacted").columns
     first = F.min(F.struct("uploaddate", "uploadno")).alias("first_upload")
-    return rows.groupBy(*values).agg(first).select(*values, "first_upload.*")
+    kept = rows.groupBy(*values).agg(first).select(*values, "first_upload.*")
+    return kept.withColumn("compacted", F.lit(True))

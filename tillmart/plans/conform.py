@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillmart.schema import DIMENSIONS, INVENTORY, LONG, RECEIPTS, TARGETS, Dimension, Feed
 from tillmart.session import for_each
+from tillmart.sources.scratch import scratch_scope
 from tillmart.sources.tables import Table
 from tillmart.star import facts
 from tillmart.star.dimensions import build_dimension
@@ -29,7 +30,8 @@ def load_facts(warehouse: Warehouse, fold_copies: bool = False) -> dict[str, Tab
             return store_receipt_fact(warehouse, rows, fold_copies)
         return warehouse.conform(feed.name).replace(builders[feed](rows, dimensions))
 
-    loaded = for_each(warehouse.spark, load, [RECEIPTS, *builders])
+    with scratch_scope(warehouse.spark):
+        loaded = for_each(warehouse.spark, load, [RECEIPTS, *builders])
     return {feed.name: table for feed, table in loaded.items()}
 
 

@@ -6,6 +6,7 @@ that the caller chooses. Repeating a load, as a retry does, changes nothing.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from tillmart.functions.keys import key_bucket, surrogate_key
 from tillmart.functions.people import birth_year
 from tillmart.functions.times import month_start
-from tillmart.operators.joins import unseen_rows
 from tillmart.operators.rows import greatest_per_key, missing_copies
 from tillmart.schema import (
     CUSTOMER,
@@ -26,29 +26,32 @@ from tillmart.schema import (
     PASTRY_KEY,
     RECEIPTS,
     STAR_TABLES,
+    TEXT,
     UPLOAD,
     Columns,
 )
-from tillmart.sources.scratch import materialize
+from tillmart.sources.scratch import materialize, scratch_scope
 from tillmart.sources.tables import Table
-from tillmart.star.facts import sale_lines, with_receipt_ids
+from tillmart.star.facts import receipt_ids
+from tillmart.star.lines import lines_table, unseen_lines
 from tillmart.warehouse import Warehouse
 
 # The loads that created a row and last changed its values.
 LOAD_MARKS: Columns = {"inserted_in": INT, "updated_in": INT}
 
 
-def merge_receipt_lines(warehouse: Warehouse, receipts: DataFrame, load_no: int) -> Table:
-    """Append the sale lines that the table lacks, however old their date is.
+def current_receipt_fact(warehouse: Warehouse) -> DataFrame:
+    """The merged lines with the columns of the receipt fact and the load that brought each."""
+    lines = _receipt_lines(warehouse).read()
+    lines = lines.withColumn("transactionno", F.col("transactionno").cast("string"))
+    return lines.select(*STAR_TABLES[RECEIPTS.name], "load_no")
 
-    A copy of a line lies in the same month, so only the months of the new lines are searched.
-    """
-    fact = STAR_TABLES[RECEIPTS.name]
-    columns = fact | {"load_no": INT, "month_start": DAY}
-    table = warehouse.table("current", RECEIPTS.name, columns, "month_start")
-    lines = with_receipt_ids(sale_lines(receipts))
-    lines = lines.withColumns({"load_no": F.lit(load_no), "month_start": month_start()})
-    return table.append_new(lines, partial(unseen_rows, keys=list(fact)))
+
+def merge_receipt_lines(warehouse: Warehouse, receipts: DataFrame, load_no: int) -> Table:
+    """Append the sale lines that the current receipt fact lacks, however old their date is."""
+    table = _receipt_lines(warehouse)
+    with scratch_scope(warehouse.spark):
+        return table.append(unseen_lines(table, receipts).withColumn("load_no", F.lit(load_no)))
 
 
 def upsert_customers(warehouse: Warehouse, receipts: DataFrame, load_no: int) -> Table:
@@ -92,6 +95,14 @@ def action_of_load(load_no: int) -> Column:
     )
 
 
+def _receipt_lines(warehouse: Warehouse) -> Table:
+    """Natural keys stay beside their ids, so that the search for copies reads short columns."""
+    ids = receipt_ids()
+    extra = dict.fromkeys(ids, TEXT) | {"load_no": INT}
+    table = lines_table(warehouse, "current", RECEIPTS.name, extra)
+    return dataclasses.replace(table, generated=ids)
+
+
 def _upsert_newest(
     table: Table, newest: DataFrame, precedence: Sequence[str], values: Sequence[str], load_no: int
 ) -> Table:
@@ -104,12 +115,11 @@ def _upsert_newest(
     if not table.exists():
         return table.replace(newest.withColumns(dict.fromkeys(LOAD_MARKS, this_load)))
     keys = [name for name in newest.columns if name not in precedence]
-    offered = materialize(newest.select(*keys, F.struct(*precedence).alias("new")), "increment")
 
     def values_of(version: str) -> Column:
         return F.struct(*[F.col(version)[name].alias(name) for name in values])
 
-    def merge(stored: DataFrame) -> DataFrame:
+    def merge(offered: DataFrame, stored: DataFrame) -> DataFrame:
         stored = stored.select(*keys, *LOAD_MARKS, F.struct(*precedence).alias("old"))
         both = stored.join(offered, keys, "full").withColumn("kept", F.greatest("old", "new"))
         mark_if_same = F.when(values_of("kept") == values_of("old"), F.col("updated_in"))
@@ -120,4 +130,6 @@ def _upsert_newest(
             F.coalesce(mark_if_same, this_load).alias("updated_in"),
         )
 
-    return table.rewrite(table.in_partitions(table.partitions_of(offered)), merge)
+    with scratch_scope(table.spark):
+        saved = materialize(newest.select(*keys, F.struct(*precedence).alias("new")), "increment")
+        return table.rewrite(table.touched_by(saved), partial(merge, saved))

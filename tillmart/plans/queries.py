@@ -181,7 +181,8 @@ def merged_receipt_lines(
     warehouse = Warehouse.scratch(spark)
     first_load, increment = _loads(history.receipts(spark, folder), cutoff)
     increments.merge_receipt_lines(warehouse, first_load, 1)
-    return increments.merge_receipt_lines(warehouse, increment, 2).read().drop("month_start")
+    increments.merge_receipt_lines(warehouse, increment, 2)
+    return increments.current_receipt_fact(warehouse)
 
 
 def upserted_customers(

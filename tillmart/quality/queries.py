@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart import history
 from tillmart.quality import arrivals, keys, receipts
-from tillmart.schema import RECEIPTS
 
 
 def receipt_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +15,7 @@ def receipt_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, placeholders and the estimated number of different values per receipt column."""
-    return receipts.column_profile(history.receipts(spark, folder), RECEIPTS.file_columns)
+    return receipts.column_profile(history.receipts(spark, folder))
 
 
 def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import sum_or_zero
+from tillmart.functions.numbers import distinct_sketch, sum_or_zero
 from tillmart.functions.times import clock_hour
-from tillmart.schema import PLACEHOLDER, SALE, TEXT, Columns
-
-# Sketches of 2^14 registers estimate a distinct count with a standard error of 0.8%.
-SKETCH_BITS = 14
+from tillmart.operators.rows import stack
+from tillmart.schema import DIMENSIONS, PLACEHOLDER, SALE, TEXT, Columns
 
 
 def rule_failures(receipts: DataFrame) -> DataFrame:
@@ -52,20 +50,32 @@ def rule_failures(receipts: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Per column: rows, real nulls, placeholders and an estimate of its different values."""
+def column_profile(receipts: DataFrame) -> DataFrame:
+    """Per file column: rows, real nulls, placeholders and an estimate of its different values.
+
+    Attributes repeat with their key, so each group of them is folded into its distinct rows, and
+    the sketches see each version once. Every column is still read only once.
+    """
+    sales = _profile(receipts.withColumn("count", F.lit(1)), SALE)
+    groups = [dimension.attributes for dimension in DIMENSIONS]
+    return stack([sales, *[_profile(receipts.groupBy(*group).count(), group) for group in groups]])
+
+
+def _profile(counted: DataFrame, columns: Columns) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("count")))
 
     def profile(name: str) -> Column:
         value = F.col(name)
-        placeholders = F.count_if(value == PLACEHOLDER) if columns[name] == TEXT else F.lit(0)
-        # Hashing lets one kind of sketch serve all types; sketches also skip the empty text.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        is_placeholder = value == PLACEHOLDER if columns[name] == TEXT else F.lit(False)
+        # Hashing lets one kind of sketch serve all types, and the empty text, which it would skip.
+        sketch = distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value)))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("null_count"),
-            placeholders.cast("long").alias("placeholder_count"),
+            sum_or_zero("count").alias("row_count"),
+            rows_where(value.isNull()).alias("null_count"),
+            rows_where(is_placeholder).alias("placeholder_count"),
             F.hll_sketch_estimate(sketch).alias("distinct_values"),
         )
 
-    return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
+    return counted.agg(F.array(*map(profile, columns)).alias("all")).select(F.inline("all"))

@@ -47,7 +47,7 @@ def sheets(star: Star) -> dict[str, DataFrame]:
 def age_totals(star: Star) -> DataFrame:
     """The measures per customer ``age`` in the year of the sale: the base of the age sheets."""
     lines = star.attach(star.lines, DATE, "year")
-    return add_up(_with_customer(star, lines, "birthyear", "year"), _age().alias("age"))
+    return add_up(star.attach_to_totals(lines, CUSTOMER, "birthyear", "year"), _age().alias("age"))
 
 
 def lines_by_age(ages: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def registered_customer_lines(star: Star) -> DataFrame:
     """One row: the lines of registered customers, and all lines that have a receipt number."""
     registered = F.greatest(*map(is_given, REGISTRATION_COLUMNS)).alias("registered")
     of_registered = F.when(F.col("registered"), weighted("lines"))
-    return _with_customer(star, star.lines, registered).agg(
+    return star.attach_to_totals(star.lines, CUSTOMER, registered).agg(
         sum_or_zero(of_registered).alias("no_of_transactions_with_registered_customers"),
         sum_or_zero(weighted("numbered_lines")).alias("total_no_of_transactions"),
     )
@@ -121,27 +121,24 @@ def purchases_by_gender_and_category(star: Star) -> DataFrame:
 def purchases_by_age_group_and_category(star: Star) -> DataFrame:
     """Units and numbered lines per age group and product category."""
     lines = _with_category(star, star.attach(star.lines, DATE, "year"))
-    lines = _with_customer(star, lines, "birthyear", "year", "product_category")
+    lines = star.attach_to_totals(lines, CUSTOMER, "birthyear", "year", "product_category")
     totals = add_up(lines, age_group(_age()).alias("age_groups"), "product_category")
     return totals.select("age_groups", *_purchases(), "product_category")
 
 
-def _with_customer(star: Star, lines: DataFrame, attribute: Column | str, *keep: str) -> DataFrame:
-    return star.attach(add_up(lines, CUSTOMER.id, *keep), CUSTOMER, attribute)
-
-
 def _with_category(star: Star, lines: DataFrame) -> DataFrame:
     return star.attach(lines, PRODUCT, F.col("productcategory").alias("product_category"))
 
 
 def _by_gender(star: Star, lines: DataFrame, *keys: str) -> DataFrame:
-    totals = add_up(_with_customer(star, lines, "gender", *keys), *keys, "gender")
+    totals = add_up(star.attach_to_totals(lines, CUSTOMER, "gender", *keys), *keys, "gender")
     return totals.select(*_purchases(), *keys, "gender")
 
 
 def _card_ranking(star: Star, measure: str, name: str) -> DataFrame:
+    lines = star.attach_to_totals(star.lines, CUSTOMER, "loyaltycardnumber")
     return (
-        add_up(_with_customer(star, star.lines, "loyaltycardnumber"), "loyaltycardnumber")
+        add_up(lines, "loyaltycardnumber")
         .select(measure, "loyaltycardnumber")
         .toDF(name, "loyalty_card_number")
         .orderBy(F.desc_nulls_last(name))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillmart.reports import customers, employees, sales
 from tillmart.session import for_each
+from tillmart.sources.scratch import scratch_scope
 from tillmart.sources.tables import Table
 from tillmart.star.model import Star
 from tillmart.warehouse import Warehouse
@@ -23,11 +24,11 @@ def publish_report(
     The run date, today by default, names the folder and filters nothing. Publishing again
     replaces this report for that date and leaves all other reports and dates alone.
     """
+    spark = warehouse.spark
     folder = warehouse.report_folder(report, run_date or dt.date.today())
-    sheets = REPORTS[report](Star.from_warehouse(warehouse))
-    return for_each(
-        warehouse.spark, lambda name: Table.store(sheets[name], f"{folder}/{name}"), sheets
-    )
+    with scratch_scope(spark):
+        sheets = REPORTS[report](Star.from_warehouse(warehouse))
+        return for_each(spark, lambda name: Table.store(sheets[name], f"{folder}/{name}"), sheets)
 
 
 def in_sheet_order(sheet: Table) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -44,5 +45,8 @@ def for_each(
     Every job has ended by the time a failure is raised, so a retry never races a leftover write.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        }
     return {item: future.result() for item, future in futures.items()}

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,7 +30,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared checkpoint folder that nothing has used before."""
-    return f"{_shared_folder(spark)}/tillmart/{label}-{uuid.uuid4().hex}"
+    parent = _scope.get() or f"{_shared_folder(spark)}/tillmart"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block into a new folder that is removed when it succeeds.
+
+    This is for jobs that have stored all their results by then. Outside any scope, scratch tables
+    stay, because a DataFrame that was handed out may still read them.
+    """
+    with files.working_folder(spark, f"{_shared_folder(spark)}/tillmart") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -7,17 +7,31 @@ from pyspark.sql import DataFrame
 from tillmart.sources.scratch import materialize
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` put it within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, from the files behind it. No job is run.
 
-    Spark's estimate assumes that filters and aggregations remove nothing, so it errs on the
-    large side. No job is run.
+    It assumes that filters and aggregations remove nothing, and so errs on the large side.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` with a size that Spark can trust: as it is if small already, else written out."""
     return rows if is_small(rows) else materialize(rows, label)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a scan to all cores if its files are too small to be split that far.
+
+    This is for costly work on every row: a few megabytes of Parquet can hold a million lines.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * smallest_split else rows

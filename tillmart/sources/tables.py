@@ -15,17 +15,27 @@ from pyspark.sql import types as T
 
 from tillmart.schema import Columns, to_struct
 from tillmart.sources import files
-from tillmart.sources.sizes import is_small
+from tillmart.sources.sizes import estimated_bytes
+
+# Spark's own marker will not do alone: some committers remove it whenever a job starts.
+MARKER = "_COMPLETE"
+
+# Below this much Parquet, adaptive execution would merge a shuffle into a single task.
+TINY_BYTES = 2**20
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet folder, optionally partitioned by a column with few values, such as a date."""
+    """A Parquet folder, optionally partitioned by a column with few values, such as a date.
+
+    ``generated`` columns are computed as rows are written, so that they take no part in a shuffle.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
     partition_by: str | None = None
+    generated: dict[str, Column] = dataclasses.field(default_factory=dict)
 
     @classmethod
     def store(cls, rows: DataFrame, path: str) -> Table:
@@ -38,26 +48,34 @@ class Table:
         return dataclasses.replace(self, columns=self.columns | extra)
 
     def exists(self) -> bool:
-        """Whether the table was written to its end. A half-written table does not exist."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether the table was once written to its end. A half-written table does not exist."""
+        return any(files.exists(self.spark, f"{self.path}/{name}") for name in (MARKER, "_SUCCESS"))
+
+    def is_started(self) -> bool:
+        """Whether any write has begun, so that the table may hold rows."""
+        return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """All rows, including those of a rewrite that was stopped while it swapped files."""
+        """All rows of a table that exists."""
         if not self.exists():
             raise FileNotFoundError(f"no complete table at {self.path}")
+        return self.read_so_far()
+
+    def read_so_far(self) -> DataFrame:
+        """The rows of a started table, with those of a rewrite that stopped while swapping files."""
         stored = self._scan(self.path)
         pending = self._pending_rewrite()
         if pending is None:
             return stored
-        return stored.where(~self.in_partitions(self.partitions_of(pending))).union(pending)
+        return stored.where(~self.touched_by(pending)).union(pending)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that occur in ``rows``: one per folder that they would touch."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def touched_by(self, rows: DataFrame) -> Column:
+        """A filter that limits a scan to the partitions in which ``rows`` belong.
 
-    def in_partitions(self, values: Sequence) -> Column:
-        """A filter that limits a scan to the given partitions; ``None`` is the null partition."""
+        One value per partition folder is collected.
+        """
         column = F.col(self.partition_by)
+        values = [value for (value,) in rows.select(column).distinct().collect()]
         listed = column.isin([value for value in values if value is not None])
         return column.isNull() | listed if None in values else column.isNotNull() & listed
 
@@ -67,8 +85,6 @@ class Table:
 
     def append(self, rows: DataFrame) -> Table:
         """Add ``rows`` in new files and leave all existing files as they are."""
-        if not self.exists():
-            return self.replace(rows)
         self._finish_rewrite()
         return self._write(rows, "append")
 
@@ -76,12 +92,12 @@ class Table:
         self, rows: DataFrame, without: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Table:
         """Append ``without(rows, stored)``, where ``stored`` is the partitions that rows touch."""
-        if not self.exists():
-            return self.replace(rows)
+        if not self.is_started():
+            return self.append(rows)
         self._finish_rewrite()
-        stored = self.read()
+        stored = self.read_so_far()
         if self.partition_by:
-            stored = stored.where(self.in_partitions(self.partitions_of(rows)))
+            stored = stored.where(self.touched_by(rows))
         return self._write(without(rows, stored), "append")
 
     def rewrite(self, partitions: Column, change: Callable[[DataFrame], DataFrame]) -> Table:
@@ -107,7 +123,7 @@ class Table:
         if not self.exists():
             return self.replace(rows)
         return self.rewrite(
-            self.in_partitions(self.partitions_of(rows)),
+            self.touched_by(rows),
             lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows),
         )
 
@@ -133,21 +149,19 @@ class Table:
         return self.spark.read.schema(to_struct(self.columns)).parquet(path).select(*self.columns)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> Table:
-        rows = rows.select(*self.columns)
         if self.partition_by:
-            writer = self._gathered(rows).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.options(**options).mode(mode).parquet(self.path)
+            rows = self._gathered(rows)
+        writer = rows.withColumns(self.generated).select(*self.columns).write.options(**options)
+        writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
+        files.write_text(self.spark, f"{self.path}/{MARKER}", "")
         return self
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few and well-sized files.
 
         Rebalancing splits a busy partition between tasks. It would also leave one task to open
-        every folder of a small table, so a small table is dealt to all cores instead.
+        every folder of a tiny table, so such a table is dealt to all cores instead.
         """
-        if is_small(rows):
+        if estimated_bytes(rows) < TINY_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
         return rows.hint("rebalance", self.partition_by)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.keys import row_label, surrogate_key
@@ -39,9 +39,15 @@ def sale_lines(receipts: DataFrame, *attributes: str) -> DataFrame:
     return receipts.select(*SALE, *attributes).distinct()
 
 
+def receipt_ids() -> dict[str, Column]:
+    """The six ids of a sale line. They are hashes of its keys, so no join is needed."""
+    return _ids_of(SALE)
+
+
 def with_receipt_ids(lines: DataFrame) -> DataFrame:
-    """Give sale lines the columns of the receipt fact. Ids are hashes, so no join is needed."""
-    return _with_ids(lines).withColumn("transactionno", F.col("transactionno").cast("string"))
+    """Give sale lines the columns of the receipt fact."""
+    number = {"transactionno": F.col("transactionno").cast("string")}
+    return lines.withColumns(receipt_ids() | number)
 
 
 def receipt_fact(receipts: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -125,11 +131,12 @@ def _link(rows: DataFrame, feed: DataFrame, dimension_keys: list[DataFrame]) ->
     return rows
 
 
+def _ids_of(keys: Collection[str]) -> dict[str, Column]:
+    return {name: surrogate_key(key) for name, key in _ID_SOURCES.items() if key in keys}
+
+
 def _with_ids(rows: DataFrame) -> DataFrame:
-    present = set(rows.columns)
-    return rows.withColumns(
-        {name: surrogate_key(key) for name, key in _ID_SOURCES.items() if key in present}
-    )
+    return rows.withColumns(_ids_of(rows.columns))
 
 
 def _numbered_copies(rows: DataFrame, label: str) -> DataFrame:

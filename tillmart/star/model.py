@@ -83,12 +83,19 @@ class Star:
     def attach(
         self, lines: DataFrame, dimension: Dimension, *attributes: Column | str, how: str = "left"
     ) -> DataFrame:
-        """Join a dimension for some of its attributes. Versions alike in them stay one row.
+        """Join a dimension for some of its attributes. Versions alike in them stay one row."""
+        matches = self._matches(dimension, *attributes)
+        return _repeated(lookup_join(lines, matches, [dimension.id], how, self.ids))
+
+    def attach_to_totals(
+        self, lines: DataFrame, dimension: Dimension, attribute: Column | str, *keep: str
+    ) -> DataFrame:
+        """Add lines up per dimension id and ``keep``, then left-join the dimension.
 
-        Add lines up first if the dimension grows with the chain: a hot key then has few rows left.
+        This suits a large dimension: a hot key has only a few rows left, so no salt is needed.
         """
-        matches = self._matches(dimension, *attributes)
-        return _repeated(lines.join(matches, dimension.id, how))
+        totals = add_up(lines, dimension.id, *keep)
+        return _repeated(totals.join(self._matches(dimension, attribute), dimension.id, "left"))
 
     def per_version(self, lines: DataFrame, *dimensions: Dimension) -> DataFrame:
         """Left-join dimensions only for the repeats. Keys with one version need no lookup."""
@@ -99,7 +106,8 @@ class Star:
 
     def summarised(self, *keys: str) -> Star:
         """A star whose lines are added up once and saved, for several reports to share."""
-        return dataclasses.replace(self, lines=materialize(add_up(self.lines, *keys), "summary"))
+        summary = materialize(add_up(self.lines, *keys), "summary")
+        return Star(summary, self.dimensions, summary)
 
     def _matches(self, dimension: Dimension, *attributes: Column | str) -> DataFrame:
         keyed = self.dimensions[dimension].where(F.col(dimension.id).isNotNull())

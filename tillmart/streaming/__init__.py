@@ -1,9 +1,10 @@
 """Jobs that keep tables current as files and notices arrive.
 
 Each job takes a streaming DataFrame and returns its started query. By default it works off what
-has arrived and stops; with ``every="5 minutes"`` it keeps running. Progress and state are saved
-below the warehouse root, so the next start carries on without losing or doubling anything.
+has arrived and stops; with ``every="5 minutes"`` it keeps running. Progress is saved below the
+warehouse root, so the next start carries on without losing or doubling anything.
 
-Outlets send receipts again, or for the first time, months late. No job has a watermark for that
-reason: nothing is dropped for being late, and state is kept on disk rather than in the heap.
+Outlets send receipts months late, and again months later, so no watermark could ever let a line
+be forgotten. A state store would have to hold the whole history and load it at every start. Seen
+lines are kept in Parquet instead, of which a batch reads only the months that it touches.
 """

@@ -1,18 +1,17 @@
-"""Streams that load arriving receipts: every row to the clean zone, every new line to a fact."""
+"""Streams that load what arrives: every row to the clean zone, every new line to a fact."""
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.operators.rows import missing_copies
-from tillmart.schema import RECEIPTS, STAR_TABLES, TEXT, Feed, to_struct
-from tillmart.sources import files
-from tillmart.star.facts import sale_lines, with_receipt_ids
-from tillmart.streaming import sinks
+from tillmart.plans.increments import merge_receipt_lines
+from tillmart.schema import RECEIPTS, SALE, TEXT, Feed
+from tillmart.streaming.batches import Batch, for_each_batch
 from tillmart.warehouse import Warehouse, with_trading_date
 
 
@@ -24,46 +23,27 @@ def ingest_feed(
     Spark's file sink would hide all files but its own from readers. Appending plain files instead
     lets batch loads, compaction and the catalog work on the same table between batches.
     """
-    name = f"clean_{feed.name}"
-    writer = arrivals.writeStream.foreachBatch(
-        lambda rows, batch_no: append_batch(warehouse, feed, rows, f"{name}/tags/{batch_no}")
-    )
-    return sinks.start(writer, warehouse, name, every)
+    append = partial(append_batch, warehouse, feed)
+    return for_each_batch(arrivals, append, warehouse, f"clean_{feed.name}", every)
 
 
-def append_batch(warehouse: Warehouse, feed: Feed, rows: DataFrame, batch: str) -> None:
-    """Append a batch, or after a stop just those of its rows that the first attempt left out.
-
-    Equal rows of other batches must stay, so each batch marks its rows with a tag that it notes
-    down before it writes.
-    """
+def append_batch(warehouse: Warehouse, feed: Feed, batch: Batch) -> None:
+    """Append a batch, or on a replay just those of its rows that the first attempt left out."""
     table = warehouse.clean(feed).with_columns(batch_tag=TEXT)
-    note = warehouse.stream_folder(batch)
-    earlier_tag = files.read_text(warehouse.spark, note)
-    tag = earlier_tag or uuid.uuid4().hex
-    tagged = with_trading_date(rows, feed).withColumn("batch_tag", F.lit(tag))
-    if earlier_tag:
-        of_batch = F.col("batch_tag") == tag
-        table.append_new(tagged, lambda new, stored: missing_copies(new, stored.where(of_batch)))
+    rows = with_trading_date(batch.rows, feed).withColumn("batch_tag", F.lit(batch.tag))
+    if batch.is_replay:
+        of_batch = F.col("batch_tag") == batch.tag
+        table.append_new(rows, lambda new, stored: missing_copies(new, stored.where(of_batch)))
     else:
-        files.write_text(warehouse.spark, note, tag)
-        table.append(tagged)
+        table.append(rows)
 
 
 def keep_receipt_fact(
     warehouse: Warehouse, receipts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append each sale line to ``live/sales_receipt`` the first time that it arrives."""
-    lines = with_receipt_ids(sale_lines(receipts)).select(*STAR_TABLES[RECEIPTS.name])
-    writer = lines.writeStream.format("parquet").option("path", _fact_folder(warehouse))
-    return sinks.start(writer, warehouse, RECEIPTS.name, every)
-
-
-def live_receipt_fact(warehouse: Warehouse) -> DataFrame:
-    """The lines of all batches that ``keep_receipt_fact`` has committed."""
-    columns = to_struct(STAR_TABLES[RECEIPTS.name])
-    return warehouse.spark.read.schema(columns).parquet(_fact_folder(warehouse))
+    """Append each sale line to the current receipt fact the first time that it arrives."""
 
+    def merge(batch: Batch) -> None:
+        merge_receipt_lines(warehouse, batch.rows, batch.number)
 
-def _fact_folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/live/{RECEIPTS.name}"
+    return for_each_batch(receipts.select(*SALE), merge, warehouse, RECEIPTS.name, every)

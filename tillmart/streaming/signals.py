@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.functions.keys import key_bucket
 from tillmart.landing.deliveries import first_arrivals
 from tillmart.schema import INSTANT, INT, LONG, OBJECT_KEYS
+from tillmart.sources.scratch import materialize
 from tillmart.sources.tables import Table
-from tillmart.streaming.sinks import on_changes
+from tillmart.streaming.batches import Batch, for_each_batch
 from tillmart.warehouse import Warehouse
 
 
@@ -31,7 +32,8 @@ def signal_deliveries(
 ) -> StreamingQuery:
     """Store a start signal for each delivery once notices of all required files have come.
 
-    Notices come out of order. A straggler corrects the times of a signal and never adds another.
+    The stream's state is one time per delivery and required file. Notices come out of order, and
+    a straggler corrects the times of a signal but never adds another.
     """
     first, last = F.array_min("arrivals"), F.array_max("arrivals")
     wait = F.call_function("div", F.unix_micros(last) - F.unix_micros(first), F.lit(1_000_000))
@@ -43,7 +45,9 @@ def signal_deliveries(
         wait.alias("wait_seconds"),
         key_bucket("deliveryno").alias("bucket"),
     )
-    table = start_signals_table(warehouse)
-    return on_changes(
-        signals, lambda rows: table.upsert(rows, ["deliveryno"]), warehouse, "start_signals", every
-    )
+
+    def store(batch: Batch) -> None:
+        # Saving the rows first lets the upsert read them often while the state is updated once.
+        start_signals_table(warehouse).upsert(materialize(batch.rows, "signals"), ["deliveryno"])
+
+    return for_each_batch(signals, store, warehouse, "start_signals", every)

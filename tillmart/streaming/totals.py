@@ -1,8 +1,10 @@
-"""Running sales totals. Each batch rewrites only the partitions in which a total changed."""
+"""Running sales totals. A batch adds its new lines and rewrites only the partitions they touch."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,63 +12,74 @@ from tillmart.analytics.targets import TARGET_KEY, latest_goals
 from tillmart.functions.keys import key_bucket
 from tillmart.functions.numbers import sum_or_zero
 from tillmart.functions.people import is_given
-from tillmart.functions.times import clock_hour, month_label, month_start
-from tillmart.schema import DAY, DOUBLE, INT, LONG, MONEY_TOTAL, TEXT
+from tillmart.functions.times import clock_hour, month_label
+from tillmart.schema import DAY, INT, LONG, MONEY, MONEY_TOTAL, RECEIPTS, SALE, TEXT
 from tillmart.sources.scratch import materialize
 from tillmart.sources.tables import Table
-from tillmart.star.facts import sale_lines
-from tillmart.streaming.sinks import on_changes
+from tillmart.star.lines import lines_table, unseen_lines
+from tillmart.streaming.batches import Batch, for_each_batch
 from tillmart.warehouse import Warehouse
 
 _OUTLET_DAY = {"salesoutletno": LONG, "transactiondate": DAY}
-_COUNTS = {"line_count": LONG, "units": LONG}
+_OUTLET_MONTH = ["salesoutletno", "month_start"]
+_SALES = {"line_count": LONG, "units": LONG, "revenue": MONEY_TOTAL}
+
+# Each total that a table can have: what a line contributes, and how contributions combine.
+# All other columns of a table are its key.
+_TOTALS = {
+    "line_count": ("1", F.sum),
+    "units": ("quantity", sum_or_zero),
+    "revenue": ("saleamount", sum_or_zero),
+    "spend": ("saleamount", sum_or_zero),
+    "first_day": ("transactiondate", F.min),
+    "last_day": ("transactiondate", F.max),
+}
 
 
 def hourly_sales_table(warehouse: Warehouse) -> Table:
     """Lines, units and revenue per outlet, day and hour."""
-    columns = {**_OUTLET_DAY, "hour_of_day": INT, **_COUNTS, "revenue": DOUBLE, "month_start": DAY}
+    columns = {**_OUTLET_DAY, "hour_of_day": INT, **_SALES, "month_start": DAY}
     return warehouse.table("live", "hourly_sales", columns, "month_start")
 
 
+def card_totals_table(warehouse: Warehouse) -> Table:
+    """Lines, units, spend and the first and last day per loyalty card."""
+    bought = {"line_count": LONG, "units": LONG, "spend": MONEY_TOTAL}
+    columns = {"loyalty_card_number": TEXT, **bought, "first_day": DAY, "last_day": DAY}
+    return warehouse.table("live", "card_totals", columns | {"bucket": INT}, "bucket")
+
+
+def target_progress_table(warehouse: Warehouse) -> Table:
+    """Per outlet and month: revenue so far, the total goal, and the day on which it was reached."""
+    progress = {"revenue": MONEY_TOTAL, "goal": MONEY, "reached_on": DAY}
+    columns = {"salesoutletno": LONG, "month_start": DAY, **progress}
+    return warehouse.table("live", "target_progress", columns, "month_start")
+
+
 def keep_hourly_sales(
     warehouse: Warehouse, receipts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the hourly sales current. A late line corrects its hour; a line without one is left out."""
-    keys = [*_OUTLET_DAY, "hour_of_day"]
-    timed = receipts.withColumn("hour_of_day", clock_hour("transactiontime")).dropna(subset=keys)
-    hours = sale_lines(timed, "hour_of_day").groupBy(*keys).agg(*_totals("revenue"), month_start())
-    table = hourly_sales_table(warehouse)
-    return on_changes(hours, lambda rows: table.upsert(rows, keys), warehouse, "hourly_sales", every)
+    """Keep the hourly sales current. A late line corrects its hour; one without is left out."""
+    hour = clock_hour("transactiontime")
 
+    def add(lines: DataFrame, batch: Batch) -> None:
+        _add_lines(hourly_sales_table(warehouse), lines.withColumn("hour_of_day", hour), batch)
 
-def card_totals_table(warehouse: Warehouse) -> Table:
-    """Lines, units, spend and the first and last day per loyalty card."""
-    days = {"first_day": DAY, "last_day": DAY}
-    columns = {"loyalty_card_number": TEXT, **_COUNTS, "spend": DOUBLE, **days, "bucket": INT}
-    return warehouse.table("live", "card_totals", columns, "bucket")
+    timed = receipts.where(hour.isNotNull()).dropna(subset=list(_OUTLET_DAY))
+    return _on_new_lines(timed, add, warehouse, "hourly_sales", every)
 
 
 def keep_card_totals(
     warehouse: Warehouse, receipts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the totals current for the card that each line was bought with."""
-    key = "loyalty_card_number"
-    lines = sale_lines(receipts.where(is_given("loyaltycardnumber")), "loyaltycardnumber")
-    cards = lines.groupBy(F.col("loyaltycardnumber").alias(key)).agg(
-        *_totals("spend"),
-        F.min("transactiondate").alias("first_day"),
-        F.max("transactiondate").alias("last_day"),
-    )
-    cards = cards.withColumn("bucket", key_bucket(key))
-    table = card_totals_table(warehouse)
-    return on_changes(cards, lambda rows: table.upsert(rows, [key]), warehouse, "card_totals", every)
+    card = "loyaltycardnumber"
 
+    def add(lines: DataFrame, batch: Batch) -> None:
+        keyed = lines.withColumns({"loyalty_card_number": F.col(card), "bucket": key_bucket(card)})
+        _add_lines(card_totals_table(warehouse), keyed, batch)
 
-def target_progress_table(warehouse: Warehouse) -> Table:
-    """Per outlet and month: revenue so far, the total goal, and the day on which it was reached."""
-    progress = {"revenue": DOUBLE, "goal": DOUBLE, "reached_on": DAY}
-    columns = {"salesoutletno": LONG, "month_start": DAY, **progress}
-    return warehouse.table("live", "target_progress", columns, "month_start")
+    return _on_new_lines(receipts.where(is_given(card)), add, warehouse, "card_totals", every, card)
 
 
 def keep_target_progress(
@@ -74,46 +87,80 @@ def keep_target_progress(
 ) -> StreamingQuery:
     """Keep the progress towards the static ``targets`` current.
 
-    A late line or refund can move the day on which a goal was reached. Daily revenue is therefore
+    A late line or refund can move the day on which a goal was reached. Daily sales are therefore
     kept as well, and each outlet month that a batch touches is worked out again from its days.
     """
-    name, month = "target_progress", ["salesoutletno", "month_start"]
-    columns = {**_OUTLET_DAY, "revenue": MONEY_TOTAL, "month_start": DAY}
-    daily = warehouse.table("live", "daily_revenue", columns, "month_start")
+    columns = {**_OUTLET_DAY, **_SALES, "month_start": DAY}
+    daily = warehouse.table("live", "daily_sales", columns, "month_start")
     goals = materialize(latest_goals(targets).select(*TARGET_KEY, "totalgoal"), "goals")
 
-    def apply(changed: DataFrame) -> None:
-        days = daily.upsert(changed, list(_OUTLET_DAY)).read()
-        days = days.where(daily.in_partitions(daily.partitions_of(changed)))
-        progress = _progress(days.join(changed, month, "left_semi"), goals)
-        target_progress_table(warehouse).upsert(progress, month)
+    def add(lines: DataFrame, batch: Batch) -> None:
+        _add_lines(daily, lines, batch)
+        touched = lines.select(*_OUTLET_MONTH).distinct()
+        days = daily.read().where(daily.touched_by(lines))
+        progress = _progress(days.join(touched, _OUTLET_MONTH), goals)
+        target_progress_table(warehouse).upsert(materialize(progress, "progress"), _OUTLET_MONTH)
+
+    dated = receipts.dropna(subset=list(_OUTLET_DAY))
+    return _on_new_lines(dated, add, warehouse, "target_progress", every)
+
+
+def _on_new_lines(
+    receipts: DataFrame,
+    add: Callable[[DataFrame, Batch], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+    *attributes: str,
+) -> StreamingQuery:
+    """Call ``add`` with the lines that each batch is the first to bring.
+
+    They are noted as seen only afterwards, so a stop in between cannot lose them.
+    """
+    extra = {column: RECEIPTS.columns[column] for column in attributes}
+    seen = lines_table(warehouse, "live", f"{name}_lines", extra)
+
+    def apply(batch: Batch) -> None:
+        lines = materialize(unseen_lines(seen, batch.rows, *attributes), "new-lines")
+        add(lines, batch)
+        seen.append(lines)
 
-    revenue = sum_or_zero("saleamount").cast(MONEY_TOTAL).alias("revenue")
-    lines = sale_lines(receipts.dropna(subset=list(_OUTLET_DAY)))
-    totals = lines.groupBy(*_OUTLET_DAY).agg(revenue, month_start())
-    return on_changes(totals, apply, warehouse, name, every)
+    return for_each_batch(receipts.select(*SALE, *attributes), apply, warehouse, name, every)
+
+
+def _add_lines(table: Table, lines: DataFrame, batch: Batch) -> None:
+    """Add lines to a table's totals, unless an earlier attempt at this batch has done so.
+
+    A rewrite is all or nothing, so one row with the batch's tag proves that it has.
+    """
+    totals = {name: _TOTALS[name] for name in table.columns if name in _TOTALS}
+    keys = [name for name in table.columns if name not in totals]
+    parts = [F.expr(part).cast(table.columns[name]).alias(name) for name, (part, _) in totals.items()]
+    added = lines.select(*keys, *parts)
+
+    def combined(rows: DataFrame) -> DataFrame:
+        sums = [combine(name).alias(name) for name, (_, combine) in totals.items()]
+        return rows.groupBy(*keys).agg(*sums, F.lit(batch.tag).alias("batch_tag"))
+
+    table = table.with_columns(batch_tag=TEXT)
+    if not table.exists():
+        table.replace(combined(added))
+    elif not batch.is_replay or table.read().where(F.col("batch_tag") == batch.tag).isEmpty():
+        touched = table.touched_by(added)
+        table.rewrite(touched, lambda stored: combined(stored.drop("batch_tag").unionByName(added)))
 
 
 def _progress(days: DataFrame, goals: DataFrame) -> DataFrame:
-    month = ["salesoutletno", "month_start"]
-    so_far = F.sum("revenue").over(Window.partitionBy(*month).orderBy("transactiondate"))
+    so_far = F.sum("revenue").over(Window.partitionBy(*_OUTLET_MONTH).orderBy("transactiondate"))
     reached = F.when(F.col("so_far") >= F.col("totalgoal"), F.col("transactiondate"))
     return (
         days.withColumn("monthyear", month_label("month_start"))
         .join(goals, TARGET_KEY, "left")
         .withColumn("so_far", so_far)
-        .groupBy(*month)
+        .groupBy(*_OUTLET_MONTH)
         .agg(
-            F.sum("revenue").cast("double").alias("revenue"),
-            F.max("totalgoal").cast("double").alias("goal"),
+            F.sum("revenue").alias("revenue"),
+            F.max("totalgoal").alias("goal"),
             F.min(reached).alias("reached_on"),
         )
     )
-
-
-def _totals(amount: str) -> list[Column]:
-    return [
-        F.count("*").alias("line_count"),
-        sum_or_zero("quantity").alias("units"),
-        sum_or_zero("saleamount").cast("double").alias(amount),
-    ]
