@@ -142,7 +142,10 @@ def _receipts(rng, count):
 
 def _with_repeats(rng, rows):
     sent_again = [row | _values(rng, schema.UPLOAD) for row in rng.sample(rows, len(rows) // 6)]
-    return rows + sent_again + rng.sample(rows, len(rows) // 10) + rows[:1] * 40
+    rows = rows + sent_again + rng.sample(rows, len(rows) // 10) + rows[:1] * 40
+    file = [row for row in rows if row["uploadno"] == 3]
+    whole, in_part = [row | {"uploadno": 9} for row in file[::-1]], file[1:]
+    return rows + whole + [row | {"uploadno": 10} for row in in_part]
 
 
 def _record(rng, feed):

@@ -59,18 +59,26 @@ def test_each_job_runs_alone(spark, warehouse, delivery, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis")), "revenue") == [(2.5,)]
 
 
-def test_uploads_are_landed_and_watched(warehouse, odd_history, tmp_path):
+def test_notices_are_watched(warehouse, odd_history, tmp_path):
     inbox = tmp_path / "notices"
     inbox.mkdir()
     shutil.copy(Path(odd_history, "upload_log.parquet"), inbox)
     main(["watch", str(inbox), warehouse.root])
-    main(["land", odd_history, warehouse.root])
-
     assert signals.start_signals_table(warehouse).read().count() > 0
-    assert warehouse.feed(TARGETS).count() > 0
-    refused = rows_of(quarantine_table(warehouse).read(), "reason", "uploadno", "lineno")
-    assert len(refused) == len(set(refused))
-    assert {row[0] for row in refused} == {"unknown_file", "header", "fields", "type"}
+
+
+def test_uploads_are_landed_once(warehouse, tmp_path):
+    # A made-up upload with one unreadable goal, and a stray file beside it.
+    upload = tmp_path / "inbox" / "outlet-8" / TARGETS.object_key
+    upload.parent.mkdir(parents=True)
+    upload.write_text(f"{TARGETS.header}\n8,May 2024,1,1,1,1,4\n8,June 2024,lots,1,1,1,4\n")
+    upload.with_name("notes.txt").write_text("sent late")
+    for _ in range(2):
+        main(["land", str(tmp_path / "inbox"), warehouse.root])
+
+    assert rows_of(warehouse.feed(TARGETS), "monthyear") == [("May 2024",)]
+    refused = rows_of(quarantine_table(warehouse).read(), "lineno", "reason", "bad_column")
+    assert sorted(refused) == [(1, "unknown_file", None), (3, "type", "beans")]
 
 
 @pytest.mark.parametrize(

@@ -22,7 +22,7 @@ LOAD_MARKS = ["load_no", *increments.LOAD_MARKS]
 )
 def test_loads_in_any_order_equal_one_load(spark, warehouse, tmp_path, odd_history, job, feed):
     rows = history.feed(spark, odd_history, feed)
-    for load_no, uploads in enumerate([(7, 8), (1, 4, 5), (2, 3, 6)]):
+    for load_no, uploads in enumerate([(7, 8, 9), (1, 4, 5), (2, 3, 6, 10)]):
         load = rows.where(F.col("uploadno").isin(*uploads))
         stepwise = job(warehouse, load, load_no).read().toArrow()
 

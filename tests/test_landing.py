@@ -8,10 +8,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, day, duck, frame, rows_of
+from tests.support import bag, day, duck, frame, rows_of, settings
 from tillmart import history
 from tillmart.landing import ingest, queries
 from tillmart.landing.deliveries import delivery_readiness
+from tillmart.landing.uploads import read_uploads
 from tillmart.schema import (
     DAY,
     DOUBLE,
@@ -159,6 +160,17 @@ def test_very_long_lines_are_read_whole(spark, warehouse):
     assert sorted(rows_of(refused, "lineno", "reason")) == [(3, "fields"), (4, "fields")]
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    texts = {"a/big.csv": [str(n) if n % 7 else "" for n in range(3000)], "b/small.csv": ["x", "y"]}
+    for key, lines in texts.items():
+        (tmp_path / key).parent.mkdir()
+        (tmp_path / key).write_bytes("\r\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        result = rows_of(read_uploads(spark, str(tmp_path)), "objectkey", "lineno", "linetext")
+    expected = [(key, *line) for key, lines in texts.items() for line in enumerate(lines, 1)]
+    assert sorted(result) == expected
+
+
 def test_a_delivery_is_ready_when_its_last_file_first_arrives(spark):
     def at(hour):
         return dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc)

@@ -6,10 +6,10 @@ import pytest
 
 from tests.support import assert_same_rows, data_files, day, receipts, rows_of, settings
 from tillmart import history
-from tillmart.plans import conform
 from tillmart.reports import customers, employees, sales
-from tillmart.reports.publish import REPORTS, in_sheet_order, publish_report
+from tillmart.reports.publish import REPORTS, export_sheets, in_sheet_order, publish_report
 from tillmart.session import for_each
+from tillmart.star import stored
 from tillmart.star.model import Star
 from tillmart.warehouse import Warehouse
 
@@ -98,8 +98,8 @@ def test_the_share_of_extras_skips_shifts_without_any(spark):
 def publish_all(spark, root, folder, fold_copies):
     warehouse = Warehouse(spark, str(root))
     rows = history.receipts(spark, folder)
-    conform.store_dimensions(warehouse, rows)
-    conform.store_receipt_fact(warehouse, rows, fold_copies)
+    stored.store_dimensions(warehouse, rows)
+    stored.store_receipt_fact(warehouse, rows, fold_copies)
     reports = for_each(spark, lambda name: publish_report(warehouse, name, day("2024-04-02")), REPORTS)
     return warehouse, {name: sheet for sheets in reports.values() for name, sheet in sheets.items()}
 
@@ -121,6 +121,14 @@ def test_a_sheet_keeps_its_order_across_its_files(published, name):
     assert len(data_files(sheet.path)) > 1 and places == sorted(places)
 
 
+def test_exported_sheets_have_headers_and_their_order(published, tmp_path):
+    sheet = published[1]["customer_age_groups"]
+    export_sheets({"ages": sheet}, str(tmp_path))
+    (file,) = tmp_path.glob("ages/*.csv")
+    rows = [f"{lines},{group}" for lines, group in rows_of(in_sheet_order(sheet))]
+    assert file.read_text().splitlines() == ["no_of_customers,age_groups", *rows]
+
+
 def test_a_folded_fact_gives_the_same_sheets(spark, published, odd_history, tmp_path):
     _, folded = publish_all(spark, tmp_path, odd_history, True)
     assert len(folded) == 21

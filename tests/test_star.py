@@ -2,9 +2,11 @@
 
 from hashlib import md5
 
+import pytest
+
 from tests.support import assert_same_rows, bag, counts, day, receipts, rows_of, targets
-from tillmart.schema import CUSTOMER, DIMENSIONS
-from tillmart.star import facts
+from tillmart.schema import CUSTOMER, DIMENSIONS, RECEIPTS
+from tillmart.star import facts, stored
 from tillmart.star.dimensions import build_dimension, product_history
 
 
@@ -88,3 +90,27 @@ def test_a_return_to_an_old_price_is_a_new_version(spark):
         (2, 2.5, day("2024-01-05"), day("2024-01-09")),
         (3, 2.0, day("2024-01-09"), None),
     ]
+
+
+@pytest.mark.parametrize(("versions", "folded"), [(2, False), (6, True), (3, False)])
+def test_a_fact_with_very_many_repeats_is_folded_and_reads_the_same(
+    spark, warehouse, versions, folded
+):
+    changing = [{"volume": n, "weekno": n, "storesquarefeet": n} for n in range(versions)]
+    rows = receipts(spark, *changing)
+    stored.store_dimensions(warehouse, rows)
+    table = stored.store_receipt_fact(warehouse, rows)
+    warehouse.register("conform", {RECEIPTS.name: table})
+
+    assert table.read().count() == (versions if folded else versions**4)
+    expected = facts.receipt_fact(rows, dimensions_of(rows)).toArrow()
+    assert_same_rows(stored.all_rows(warehouse, RECEIPTS.name), expected)
+    assert_same_rows(spark.table("tillmart_conform.sales_receipt"), expected)
+
+
+def test_dimensions_of_latest_versions_repeat_no_line(spark, warehouse):
+    newer = {"transactiondate": "2024-02-01", "gender": "F"}
+    rows = receipts(spark, newer, {"gender": "N", "uploaddate": "2024-03-04"})
+    tables = stored.store_dimensions(warehouse, rows, latest_only=True)
+    assert rows_of(tables[CUSTOMER.name].read(), "gender") == [("F",)]
+    assert stored.store_receipt_fact(warehouse, rows).read().count() == 2

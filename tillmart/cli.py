@@ -10,15 +10,25 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tillmart import history
 from tillmart.landing import ingest
+from tillmart.landing.uploads import read_uploads
 from tillmart.plans import adhoc, audit, clean_zone, conform, increments
-from tillmart.plans.run import run_warehouse
+from tillmart.plans.run import LoadOptions, run_warehouse
 from tillmart.plans.run_log import latest_run
 from tillmart.registry import all_queries
-from tillmart.reports.publish import REPORTS, publish_report
-from tillmart.schema import FEEDS, INVENTORY, RECEIPTS, STAR_TABLES, TARGETS, UPLOAD_LOG
+from tillmart.reports.publish import REPORTS, export_sheets, publish_report
+from tillmart.schema import (
+    FEEDS,
+    INVENTORY,
+    OBJECT_KEYS,
+    RECEIPTS,
+    STAR_TABLES,
+    TARGETS,
+    UPLOAD_LOG,
+)
 from tillmart.session import start_session
+from tillmart.sources.scratch import scratch_scope
+from tillmart.star.stored import stored_table
 from tillmart.streaming import arrivals, loads, signals, totals
 from tillmart.warehouse import Warehouse
 
@@ -47,7 +57,12 @@ ARGUMENTS = {
     "--run-date": {**_DAY, "help": "names the report folder; today by default"},
     "--report": {"choices": list(REPORTS), "action": "append", "help": "all three by default"},
     "--keep-history": {"action": "store_true", "help": "add to the clean zone, don't replace it"},
-    "--fold-copies": {"action": "store_true", "help": "store repeated receipt facts once, counted"},
+    "--latest-only": {"action": "store_true", "help": "keep one version per dimension key"},
+    "--fold-copies": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "store repeated receipt facts once, counted; by default only if they are very many",
+    },
+    "--csv": {"metavar": "FOLDER", "help": "also copy the sheets to a new folder as CSV files"},
     "--first-day": {**_DAY, "help": "leave earlier dates alone"},
     "--last-day": {**_DAY, "help": "leave later dates alone"},
     "--since": {**_DAY, "help": "first upload date of the increment; all uploads by default"},
@@ -60,8 +75,8 @@ ARGUMENTS = {
 
 def run(args: argparse.Namespace) -> None:
     """Take the feeds through all stages to the reports, or finish a run that stopped."""
-    options = {"keep_history": args.keep_history, "fold_copies": args.fold_copies}
-    record = run_warehouse(_warehouse(args), args.input, args.run_date, **options)
+    options = LoadOptions(args.keep_history, args.latest_only, args.fold_copies)
+    record = run_warehouse(_warehouse(args), args.input, args.run_date, options)
     print(f"run {record.run_no} published the reports of {record.run_date}")
 
 
@@ -84,7 +99,7 @@ def clean(args: argparse.Namespace) -> None:
 
 def dimensions(args: argparse.Namespace) -> None:
     """Rebuild the five dimensions from the clean zone."""
-    conform.load_dimensions(_warehouse(args))
+    conform.load_dimensions(_warehouse(args), args.latest_only)
 
 
 def facts(args: argparse.Namespace) -> None:
@@ -95,13 +110,15 @@ def facts(args: argparse.Namespace) -> None:
 def publish(args: argparse.Namespace) -> None:
     """Publish reports from the stored star schema."""
     for report in args.report or REPORTS:
-        publish_report(_warehouse(args), report, args.run_date)
+        sheets = publish_report(_warehouse(args), report, args.run_date)
+        if args.csv:
+            export_sheets(sheets, f"{args.csv}/{report}")
 
 
 def register(args: argparse.Namespace) -> None:
     """Bring the catalog up to date with the stored clean and conform tables."""
     warehouse = _warehouse(args)
-    star = {name: warehouse.conform(name) for name in STAR_TABLES}
+    star = {name: stored_table(warehouse, name) for name in STAR_TABLES}
     for zone, tables in {"clean": clean_zone.clean_tables(warehouse), "conform": star}.items():
         warehouse.register(zone, {name: table for name, table in tables.items() if table.exists()})
 
@@ -116,10 +133,11 @@ def sql(args: argparse.Namespace) -> None:
 def land(args: argparse.Namespace) -> None:
     """Load the good lines of uploaded files into the clean zone and quarantine the others."""
     warehouse = _warehouse(args)
-    lines = history.landing_lines(warehouse.spark, args.history)
-    for feed in FEEDS:
-        ingest.ingest_lines(warehouse, lines, feed)
-    ingest.quarantine_lines(warehouse, lines)
+    with scratch_scope(warehouse.spark):
+        lines = read_uploads(warehouse.spark, args.inbox)
+        for feed in FEEDS:
+            ingest.ingest_lines(warehouse, lines, feed)
+        ingest.quarantine_lines(warehouse, lines.where(~F.col("objectkey").isin(*OBJECT_KEYS)))
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -163,23 +181,25 @@ def query(args: argparse.Namespace) -> None:
     function = all_queries().get(args.query)
     if function is None:
         raise SystemExit(f"there is no query named {args.query}")
-    result = function(start_session(), args.history)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    spark = start_session()
+    with scratch_scope(spark):
+        result = function(spark, args.history)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show()
 
 
 COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
-    run: ["input", "root", "--run-date", "--keep-history", "--fold-copies"],
+    run: ["input", "root", "--run-date", "--keep-history", "--latest-only", "--fold-copies"],
     status: ["root"],
     clean: ["input", "root", "--keep-history"],
-    dimensions: ["root"],
+    dimensions: ["root", "--latest-only"],
     facts: ["root", "--fold-copies"],
-    publish: ["root", "--report", "--run-date"],
+    publish: ["root", "--report", "--run-date", "--csv"],
     register: ["root"],
     sql: ["root", "script", "output"],
-    land: ["history", "root"],
+    land: ["inbox", "root"],
     compact: ["root", "--first-day", "--last-day"],
     merge: ["root", "--load-no", "--since"],
     stream: ["job", "inbox", "root", "--every", "--files-per-batch"],

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.csv_text import fits, is_ordinary_record, split_record, typed_value
 from tillmart.operators.joins import lookup_join, unseen_rows
 from tillmart.schema import FEEDS, LONG, TEXT, Columns, Feed
-from tillmart.sources.scratch import materialize
+from tillmart.sources.scratch import materialize, scratch_scope
 from tillmart.sources.sizes import on_all_cores
 from tillmart.sources.tables import Table
 from tillmart.warehouse import Warehouse, with_trading_date
@@ -60,12 +60,14 @@ def ingest_lines(
     Stored rows keep their ``lineno``, by which a rerun knows them and adds nothing. They get
     ``upload_date``, today by default, as their ``uploaddate``.
     """
-    parsed = materialize(_parsed(lines, feed), "parsed")
-    refused = F.col("reason").isNotNull()
-    quarantine_table(warehouse).append_new(parsed.where(refused), _unseen_lines)
-    good = parsed.where(~refused).withColumn("uploaddate", F.lit(upload_date or dt.date.today()))
     table = warehouse.clean(feed).with_columns(lineno=LONG)
-    return table.append_new(with_trading_date(good.where("lineno > 1"), feed), _unseen_lines)
+    refused = F.col("reason").isNotNull()
+    with scratch_scope(warehouse.spark):
+        parsed = materialize(_parsed(lines, feed), "parsed")
+        quarantine_table(warehouse).append_new(parsed.where(refused), _unseen_lines)
+        good = with_trading_date(parsed.where(~refused & (F.col("lineno") > 1)), feed)
+        dated = good.withColumn("uploaddate", F.lit(upload_date or dt.date.today()))
+        return table.append_new(dated, _unseen_lines)
 
 
 def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:

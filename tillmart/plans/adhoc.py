@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tillmart.operators.rows import repeat_rows
 from tillmart.schema import RECEIPTS, STAR_TABLES
 from tillmart.session import for_each
 from tillmart.sources.tables import Table
-from tillmart.star.model import stored_receipt_fact
+from tillmart.star.stored import all_rows
 from tillmart.warehouse import Warehouse
 
 # The receipt fact also answers to the spelling that its feed's files have.
@@ -52,10 +51,9 @@ def star_session(warehouse: Warehouse) -> SparkSession:
     spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
     warehouse = Warehouse(spark, warehouse.root, warehouse.name)
-    views = {name: warehouse.conform(name).read() for name in STAR_TABLES}
-    views[RECEIPTS.name] = views[RECEIPT_ALIAS] = _unfolded_receipts(warehouse)
-    for name, rows in views.items():
-        rows.createTempView(name)
+    for name in STAR_TABLES:
+        all_rows(warehouse, name).createTempView(name)
+    spark.table(RECEIPTS.name).createTempView(RECEIPT_ALIAS)
     return spark
 
 
@@ -75,10 +73,3 @@ def run_script(warehouse: Warehouse, script: str, output_folder: str) -> dict[st
         return Table(warehouse.spark, stored.path, stored.columns)
 
     return for_each(spark, store, statements)
-
-
-def _unfolded_receipts(warehouse: Warehouse) -> DataFrame:
-    table = warehouse.conform(RECEIPTS.name)
-    if "copies" not in warehouse.spark.read.parquet(table.path).columns:
-        return table.read()
-    return repeat_rows(stored_receipt_fact(warehouse), "copies").select(*table.columns)

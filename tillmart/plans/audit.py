@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.numbers import sum_or_zero
 from tillmart.operators.rows import stack
 from tillmart.plans.run import STAGE_ZONES
 from tillmart.plans.run_log import RunRecord
@@ -21,7 +23,9 @@ from tillmart.schema import (
     Dimension,
     Feed,
 )
+from tillmart.session import for_each
 from tillmart.sources.tables import Table
+from tillmart.star.stored import counted_rows
 from tillmart.warehouse import Warehouse
 
 # The column whose sum serves as each feed's and each sheet's control total.
@@ -60,7 +64,7 @@ def clean_zone_totals(warehouse: Warehouse) -> DataFrame:
         table = warehouse.clean(feed)
         day = F.col("date") if table.partition_by else F.lit(None).cast(DAY)
         dates = table.read().groupBy(_table_name(feed), day.alias("date"))
-        return dates.agg(_row_count(), _feed_total(feed))
+        return dates.agg(_row_count(), F.sum(FEED_TOTALS[feed]).cast("double").alias("total"))
 
     return stack(map(totals, FEEDS))
 
@@ -100,13 +104,17 @@ def dimension_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def fact_totals(warehouse: Warehouse) -> DataFrame:
-    """Stored rows, rows that lack a dimension id, and the control total per fact."""
+    """Rows, rows that lack a dimension id, and the control total per fact."""
 
     def totals(feed: Feed) -> DataFrame:
-        rows = warehouse.conform(feed.name).read()
+        rows, copies = counted_rows(warehouse.conform(feed.name)), F.col("copies")
         unlinked = F.greatest(*[F.isnull(name) for name in rows.columns if name in _DIMENSION_IDS])
-        unlinked_rows = F.count_if(unlinked).alias("unlinked_rows")
-        return rows.agg(_table_name(feed), _row_count(), unlinked_rows, _feed_total(feed))
+        return rows.agg(
+            _table_name(feed),
+            sum_or_zero(copies).alias("row_count"),
+            sum_or_zero(F.when(unlinked, copies)).alias("unlinked_rows"),
+            F.sum(F.col(FEED_TOTALS[feed]) * copies).cast("double").alias("total"),
+        )
 
     return stack(map(totals, FEEDS))
 
@@ -122,29 +130,33 @@ def sheet_totals(sheets: Mapping[str, Table]) -> DataFrame:
 
 
 def output_counts(warehouse: Warehouse, run: RunRecord) -> DataFrame:
-    """Rows per stored output of a run, with its stage and zone. Only file footers are read."""
+    """Rows per stored output of a run, empty ones too, with its stage, zone and folder."""
+    spark = warehouse.spark
     labels = [
-        (stage, run.finished_in[stage], STAGE_ZONES[stage], name, folder)
+        {"stage": stage, "zone": STAGE_ZONES[stage], "name": name, "folder": folder}
         for stage, outputs in run.outputs.items()
         for name, folder in outputs.items()
     ]
-    spark = warehouse.spark
-    rows = stack(
-        Table(spark, f"{warehouse.root}/{folder}", {}).read().select(F.lit(folder).alias("folder"))
-        for *_, folder in labels
-    )
-    outputs = spark.createDataFrame(
-        labels, "stage string, finished_in_run int, zone string, name string, folder string"
-    )
-    counted = outputs.join(rows.groupBy("folder").agg(_row_count()), "folder", "left")
-    return counted.fillna({"row_count": 0})
+
+    def rows_in(folder: str) -> DataFrame:
+        table = Table(spark, f"{warehouse.root}/{folder}", columns={})
+        return counted_rows(table).withColumn("folder", F.lit(folder))
+
+    rows = stack(for_each(spark, rows_in, [label["folder"] for label in labels]).values())
+    counts = rows.groupBy("folder").agg(F.sum("copies").alias("row_count"))
+    outputs = spark.createDataFrame(pa.Table.from_pylist(labels))
+    return outputs.join(counts, "folder", "left").fillna({"row_count": 0})
 
 
 def stage_counts(warehouse: Warehouse, run: RunRecord) -> DataFrame:
     """Per finished stage: the run that finished it, its outputs and their rows."""
-    stages = output_counts(warehouse, run).groupBy("stage", "finished_in_run")
-    outputs = F.count("*").cast("int").alias("outputs")
-    return stages.agg(outputs, F.sum("row_count").alias("row_count"))
+    finished_in = [F.when(F.col("stage") == stage, no) for stage, no in run.finished_in.items()]
+    stages = output_counts(warehouse, run).groupBy("stage")
+    return stages.agg(
+        F.coalesce(*finished_in).alias("finished_in_run"),
+        F.count("*").cast("int").alias("outputs"),
+        F.sum("row_count").alias("row_count"),
+    )
 
 
 def _table_name(source: Feed | Dimension) -> Column:
@@ -153,7 +165,3 @@ def _table_name(source: Feed | Dimension) -> Column:
 
 def _row_count() -> Column:
     return F.count("*").alias("row_count")
-
-
-def _feed_total(feed: Feed) -> Column:
-    return F.sum(FEED_TOTALS[feed]).cast("double").alias("total")

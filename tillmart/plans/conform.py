@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from tillmart.schema import DIMENSIONS, INVENTORY, LONG, RECEIPTS, TARGETS, Dimension, Feed
+from tillmart.schema import INVENTORY, RECEIPTS, TARGETS, Feed
 from tillmart.session import for_each
 from tillmart.sources.scratch import scratch_scope
 from tillmart.sources.tables import Table
 from tillmart.star import facts
-from tillmart.star.dimensions import build_dimension
-from tillmart.star.model import stored_dimensions
+from tillmart.star.stored import store_dimensions, store_receipt_fact, stored_dimensions
 from tillmart.warehouse import Warehouse
 
 
-def load_dimensions(warehouse: Warehouse) -> dict[str, Table]:
-    """Replace the five dimensions by those of the clean receipts."""
-    return store_dimensions(warehouse, warehouse.feed(RECEIPTS))
+def load_dimensions(warehouse: Warehouse, latest_only: bool = False) -> dict[str, Table]:
+    """Replace the five dimensions by those of the clean receipts.
+
+    With ``latest_only`` each key keeps one version, so that facts and reports count a line once.
+    """
+    return store_dimensions(warehouse, warehouse.feed(RECEIPTS), latest_only)
+
 
+def load_facts(warehouse: Warehouse, fold_copies: bool | None = None) -> dict[str, Table]:
+    """Replace the three facts, linking the clean zone's rows to the stored dimensions.
 
-def load_facts(warehouse: Warehouse, fold_copies: bool = False) -> dict[str, Table]:
-    """Replace the three facts, linking the clean zone's rows to the stored dimensions."""
+    See ``tillmart.star.stored`` for ``fold_copies``.
+    """
     dimensions = stored_dimensions(warehouse)
     builders = {TARGETS: facts.daily_target_fact, INVENTORY: facts.inventory_fact}
 
@@ -33,30 +36,3 @@ def load_facts(warehouse: Warehouse, fold_copies: bool = False) -> dict[str, Tab
     with scratch_scope(warehouse.spark):
         loaded = for_each(warehouse.spark, load, [RECEIPTS, *builders])
     return {feed.name: table for feed, table in loaded.items()}
-
-
-def store_dimensions(warehouse: Warehouse, receipts: DataFrame) -> dict[str, Table]:
-    """Replace the five dimensions. Each reads its own columns, so together they are one scan."""
-
-    def store(dimension: Dimension) -> Table:
-        return warehouse.conform(dimension.name).replace(build_dimension(receipts, dimension))
-
-    stored = for_each(warehouse.spark, store, DIMENSIONS)
-    return {dimension.name: table for dimension, table in stored.items()}
-
-
-def store_receipt_fact(
-    warehouse: Warehouse, receipts: DataFrame, fold_copies: bool = False
-) -> Table:
-    """Replace the receipt fact, linking ``receipts`` to the stored dimensions.
-
-    With ``fold_copies`` a repeated line is stored once, with a ``copies`` count. Reports and
-    analysts' SQL give the same results either way, and the table no longer multiplies in size
-    when keys have many versions.
-    """
-    table = warehouse.conform(RECEIPTS.name)
-    dimensions = stored_dimensions(warehouse)
-    if fold_copies:
-        folded = facts.folded_receipt_fact(receipts, dimensions)
-        return table.with_columns(copies=LONG).replace(folded)
-    return table.replace(facts.receipt_fact(receipts, dimensions))

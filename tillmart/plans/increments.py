@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.keys import key_bucket, surrogate_key
-from tillmart.functions.people import birth_year
 from tillmart.functions.times import month_start
 from tillmart.operators.rows import greatest_per_key, missing_copies
 from tillmart.schema import (
@@ -32,6 +31,7 @@ from tillmart.schema import (
 )
 from tillmart.sources.scratch import materialize, scratch_scope
 from tillmart.sources.tables import Table
+from tillmart.star.dimensions import latest_versions, version_order
 from tillmart.star.facts import receipt_ids
 from tillmart.star.lines import lines_table, unseen_lines
 from tillmart.warehouse import Warehouse
@@ -58,15 +58,13 @@ def upsert_customers(warehouse: Warehouse, receipts: DataFrame, load_no: int) ->
     """Keep each customer's attributes as of their latest sale; a late row cannot undo them."""
     columns = STAR_TABLES[CUSTOMER.name] | {"transactiondate": DAY} | UPLOAD | LOAD_MARKS
     table = warehouse.table("current", CUSTOMER.name, columns | {"bucket": INT}, "bucket")
-    precedence = ["transactiondate", "uploaddate", "uploadno", *CUSTOMER.attributes]
-    known = receipts.dropna(subset=["customerno"]).withColumn("birthyear", birth_year())
     keys = {
         "customerno": F.col("customerno").cast("string"),
         "customer_id": surrogate_key("customerno"),
         "bucket": key_bucket("customerno"),
     }
-    newest = greatest_per_key(known, ["customerno"], precedence).withColumns(keys)
-    return _upsert_newest(table, newest, precedence, list(CUSTOMER.attributes), load_no)
+    newest = latest_versions(receipts, CUSTOMER).withColumns(keys)
+    return _upsert_newest(table, newest, version_order(CUSTOMER), [*CUSTOMER.attributes], load_no)
 
 
 def upsert_pastry_counts(warehouse: Warehouse, inventory: DataFrame, load_no: int) -> Table:

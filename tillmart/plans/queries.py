@@ -20,6 +20,7 @@ from tillmart.schema import CUSTOMER, FEEDS, INVENTORY, RECEIPTS, STAR_TABLES, T
 from tillmart.session import for_each
 from tillmart.sources.scratch import materialize
 from tillmart.sources.tables import Table
+from tillmart.star import stored
 from tillmart.warehouse import Warehouse
 
 INCREMENT_START = dt.date(2024, 3, 1)
@@ -38,8 +39,8 @@ def _with_clean_zone(spark: SparkSession, folder: str, *feeds: Feed) -> Warehous
 def _published(spark: SparkSession, folder: str, report: str) -> dict[str, Table]:
     warehouse = Warehouse.scratch(spark)
     receipts = history.receipts(spark, folder)
-    conform.store_dimensions(warehouse, receipts)
-    conform.store_receipt_fact(warehouse, receipts, fold_copies=True)
+    stored.store_dimensions(warehouse, receipts)
+    stored.store_receipt_fact(warehouse, receipts, fold_copies=True)
     return publish_report(warehouse, report)
 
 
@@ -161,7 +162,7 @@ def starter_question_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of each result stored by the example SQL file for analysts."""
     warehouse = _with_clean_zone(spark, folder, *FEEDS)
     conform.load_dimensions(warehouse)
-    conform.load_facts(warehouse, fold_copies=True)
+    conform.load_facts(warehouse)
     script = resources.files(__package__).joinpath("starter_questions.sql").read_text()
     results = adhoc.run_script(warehouse, script, f"{warehouse.root}/answers")
     return stack(

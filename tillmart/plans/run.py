@@ -6,6 +6,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 from time import sleep
+from typing import NamedTuple
 
 from tillmart.plans.clean_zone import load_clean_zone
 from tillmart.plans.conform import load_dimensions, load_facts
@@ -27,13 +28,19 @@ RETRY_WAITS = (10, 20)
 Stage = Callable[[], dict[str, Table]]
 
 
+class LoadOptions(NamedTuple):
+    """Choices that ``load_clean_zone``, ``load_dimensions`` and ``load_facts`` offer, in turn."""
+
+    keep_history: bool = False
+    latest_only: bool = False
+    fold_copies: bool | None = None
+
+
 def run_warehouse(
     warehouse: Warehouse,
     input_folder: str,
     run_date: dt.date | None = None,
-    *,
-    keep_history: bool = False,
-    fold_copies: bool = False,
+    options: LoadOptions = LoadOptions(),
     retry_waits: Sequence[float] = RETRY_WAITS,
 ) -> RunRecord:
     """Load the feeds, rebuild the star schema and publish the three reports.
@@ -45,14 +52,14 @@ def run_warehouse(
     """
     spark = warehouse.spark
     csv_files.require_feeds(spark, input_folder)
-    inputs = f"{csv_files.fingerprint(spark, input_folder)} {keep_history=} {fold_copies=}"
+    inputs = f"{csv_files.fingerprint(spark, input_folder)} {options}"
     run = _next_run(latest_run(warehouse), inputs, run_date)
     save_run(warehouse, run)
 
     loads: dict[str, Stage] = {
-        "clean": lambda: load_clean_zone(warehouse, input_folder, keep_history),
-        "dimensions": lambda: load_dimensions(warehouse),
-        "facts": lambda: load_facts(warehouse, fold_copies),
+        "clean": lambda: load_clean_zone(warehouse, input_folder, options.keep_history),
+        "dimensions": lambda: load_dimensions(warehouse, options.latest_only),
+        "facts": lambda: load_facts(warehouse, options.fold_copies),
     }
     for stage, load in loads.items():
         if stage in run.finished_in:

@@ -1,21 +1,19 @@
 -- Examples for analysts, to be run with `tillmart sql`.
 --
 -- A key with several versions has several dimension rows, and its facts are repeated. These
--- queries take DISTINCT rows on both sides of a join in order to count everything once.
+-- queries reduce both sides of a join first, so that repeats change nothing.
 
--- name: revenue_by_city
-WITH outlet_revenue AS (
-    SELECT salesoutlet_id, sum(saleamount) AS revenue
-    FROM (SELECT DISTINCT * FROM sales_receipt)
-    GROUP BY salesoutlet_id
+-- name: largest_sale_by_city
+WITH outlet_sale AS (
+    SELECT salesoutlet_id, max(saleamount) AS largest FROM sales_receipt GROUP BY salesoutlet_id
 ),
 outlet_city AS (
     SELECT salesoutlet_id, max(storecity) AS city FROM sales_outlet GROUP BY salesoutlet_id
 )
-SELECT city, count(*) AS outlets, sum(revenue) AS revenue
-FROM outlet_revenue JOIN outlet_city USING (salesoutlet_id)
+SELECT city, count(*) AS outlets, max(largest) AS largest_sale
+FROM outlet_sale JOIN outlet_city USING (salesoutlet_id)
 GROUP BY city
-ORDER BY revenue DESC;
+ORDER BY largest_sale DESC;
 
 -- name: waste_by_product
 WITH product_waste AS (

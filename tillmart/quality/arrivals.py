@@ -1,13 +1,15 @@
-"""How late records reach the warehouse."""
+"""What reaches the warehouse late, twice or not at all."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.schema import INVENTORY, RECEIPTS, SALE
+from tillmart.operators.joins import lookup_join
+from tillmart.schema import INVENTORY, RECEIPTS, SALE, UPLOAD, Feed
+from tillmart.sources.scratch import materialize
 
 # Outlets deliver once a week, so anything older has missed its delivery.
 LATE_AFTER_DAYS = 7
@@ -39,3 +41,54 @@ def late_arrivals(
 
     sales = profile(RECEIPTS.name, receipts, SALE)
     return sales.unionByName(profile(INVENTORY.name, inventory, INVENTORY.file_columns))
+
+
+def resent_uploads(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Uploads with exactly the rows of an earlier one, in any order, and which one that is.
+
+    Files are compared by their row count and the sum of their rows' 64-bit hashes. Only one short
+    row per upload is shuffled, and no two files are ever set side by side.
+    """
+    # Hashing skips nulls, so the pattern of nulls is hashed too.
+    values = [part for name in feed.file_columns for part in (F.col(name), F.isnull(name))]
+    uploads = rows.groupBy("uploadno").agg(
+        F.min("uploaddate").alias("uploaddate"),
+        F.count("*").alias("row_count"),
+        F.sum(F.xxhash64(*values).cast("decimal(38, 0)")).alias("checksum"),
+    )
+    uploads, contents = materialize(uploads, "uploads"), ["row_count", "checksum"]
+    first = F.min_by("uploadno", F.struct("uploaddate", "uploadno")).alias("copy_of")
+    originals = uploads.groupBy(*contents).agg(first, F.count("*").alias("times"))
+    return (
+        lookup_join(uploads, originals.where(F.col("times") > 1), contents, "inner")
+        .where(F.col("uploadno") != F.col("copy_of"))
+        .select(F.lit(feed.name).alias("table_name"), *UPLOAD, "copy_of", "row_count")
+    )
+
+
+def receipt_gaps(receipts: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Runs of days without any receipt between two trading days of an outlet.
+
+    ``days_with_pastry_sales`` counts the days of a gap on which the outlet counted pastries as
+    sold. It was open then, so a receipt file is missing; with none, it was probably closed.
+    """
+    keys, day = ["salesoutletno", "transactiondate"], F.col("transactiondate")
+    tills = receipts.select(*keys, F.lit(True).alias("rung_up"))
+    signs = tills.union(inventory.where(F.col("soldquantity") > 0).select(*keys, F.lit(False)))
+    days = signs.dropna().groupBy(*keys).agg(F.bool_or("rung_up").alias("rung_up"))
+    outlet = Window.partitionBy("salesoutletno")
+    last_traded = F.max(F.when(F.col("rung_up"), day)).over(outlet.orderBy(day))
+    next_traded = F.lead("traded").over(outlet.orderBy("traded"))
+    return (
+        days.withColumn("traded", last_traded)
+        .groupBy("salesoutletno", "traded")
+        .agg(F.count_if(~F.col("rung_up")).alias("days_with_pastry_sales"))
+        .select(
+            "salesoutletno",
+            F.date_add("traded", 1).alias("first_day"),
+            F.date_sub(next_traded, 1).alias("last_day"),
+            (F.date_diff(next_traded, "traded") - 1).alias("day_count"),
+            "days_with_pastry_sales",
+        )
+        .where(F.col("day_count") > 0)
+    )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.times import label_month
+from tillmart.functions.times import label_month, month_start
 from tillmart.operators.rows import stack
-from tillmart.schema import DIMENSIONS, INVENTORY, PASTRY_KEY, TARGETS, Dimension
+from tillmart.schema import DATE, DIMENSIONS, INVENTORY, OUTLET, PASTRY_KEY, TARGETS, Dimension
 from tillmart.star.dimensions import versions
 from tillmart.star.facts import sale_lines
+from tillmart.star.model import Star, weighted
 
 _KEY = ["key_name", "key_value"]
 
@@ -27,6 +28,19 @@ def key_conflicts(receipts: DataFrame) -> DataFrame:
     )
 
 
+def fact_inflation(receipts: DataFrame) -> DataFrame:
+    """Per outlet and month: true lines and revenue beside those of the receipt fact's repeats."""
+    lines = Star.from_receipts(receipts).lines
+    months = lines.groupBy(F.col(OUTLET.id).alias(OUTLET.key), month_start(DATE.id))
+    return months.agg(
+        F.count("*").alias("line_count"),
+        F.sum("copies").alias("fact_rows"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum(weighted("revenue")).cast("double").alias("fact_revenue"),
+        (F.sum("copies") / F.count("*")).alias("rows_per_line"),
+    )
+
+
 def orphan_keys(receipts: DataFrame, targets: DataFrame, inventory: DataFrame) -> DataFrame:
     """Inventory and target keys that are null or on no receipt, with their distinct rows."""
     counts = inventory.select(*INVENTORY.file_columns).distinct()

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart import history
+from tillmart.operators.rows import stack
 from tillmart.quality import arrivals, keys, receipts
+from tillmart.schema import INVENTORY, RECEIPTS
 
 
 def receipt_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +37,19 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """How late each outlet's receipts and pastry counts arrive."""
     return arrivals.late_arrivals(history.receipts(spark, folder), history.inventory(spark, folder))
+
+
+def fact_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far dimension versions inflate each outlet's monthly lines and revenue in the fact."""
+    return keys.fact_inflation(history.receipts(spark, folder))
+
+
+def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipt and inventory files that were uploaded a second time."""
+    feeds = (RECEIPTS, INVENTORY)
+    return stack(arrivals.resent_uploads(history.feed(spark, folder, feed), feed) for feed in feeds)
+
+
+def receipt_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days without receipts at an outlet, and whether its pastry counts show that it was open."""
+    return arrivals.receipt_gaps(history.receipts(spark, folder), history.inventory(spark, folder))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from tillmart.reports import customers, employees, sales
 from tillmart.session import for_each
+from tillmart.sources.csv_files import WRITE_OPTIONS
 from tillmart.sources.scratch import scratch_scope
 from tillmart.sources.tables import Table
 from tillmart.star.model import Star
@@ -31,6 +33,12 @@ def publish_report(
         return for_each(spark, lambda name: Table.store(sheets[name], f"{folder}/{name}"), sheets)
 
 
+def export_sheets(sheets: Mapping[str, Table], folder: str) -> None:
+    """Copy sheets to new folders ``<folder>/<sheet>`` of CSV files, for use in spreadsheets."""
+    for name, sheet in sheets.items():
+        in_sheet_order(sheet).write.options(**WRITE_OPTIONS).csv(f"{folder}/{name}")
+
+
 def in_sheet_order(sheet: Table) -> DataFrame:
     """A sheet's rows in their published order, which is that of its files and within them."""
     return sheet.read().orderBy("_metadata.file_name", "_metadata.row_index")

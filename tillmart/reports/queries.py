@@ -85,6 +85,12 @@ def sales_by_weekday_and_time(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_by_weekday_and_time(_star(spark, folder))
 
 
+def true_sales_by_weekday_and_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by category, weekday and time with each line once, under its keys' latest versions."""
+    star = Star.from_receipts(history.receipts(spark, folder), latest_only=True)
+    return sales.sales_by_weekday_and_time(star)
+
+
 def rolling_lines_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Daily lines per product category, with a sum over its last seven selling dates."""
     return sales.rolling_lines_by_category(_star(spark, folder))

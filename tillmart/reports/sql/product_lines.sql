@@ -1,17 +1,10 @@
 -- Receipt facts beside each of their product and date rows, with their part of the day.
--- uses: receipt_fact, product_dimension, date_dimension
+-- uses: receipt_fact, product_dimension, date_dimension, day_parts
 SELECT
     *,
     product_id IS NOT NULL AND date_id IS NOT NULL AS linked,
-    productcategory NOT IN ('Coffee', 'Coffee beans') AS non_coffee,
-    try_cast(regexp_extract(transactiontime, '^([0-9]{2}):', 1) AS INT) AS written_hour,
-    CASE
-        WHEN written_hour = 0 OR written_hour > 24 THEN NULL
-        WHEN written_hour < 6 OR written_hour > 20 THEN 'night'
-        WHEN written_hour < 12 THEN 'morning'
-        WHEN written_hour < 16 THEN 'afternoon'
-        WHEN written_hour < 21 THEN 'late-afternoon'
-    END AS day_time
+    productcategory NOT IN ('Coffee', 'Coffee beans') AS non_coffee
 FROM receipt_fact
+LEFT JOIN day_parts USING (transactiontime)
 LEFT JOIN product_dimension USING (product_id)
 LEFT JOIN date_dimension USING (date_id)

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -16,20 +16,31 @@ Result = TypeVar("Result")
 # Enough jobs to fill the cores that one job's stragglers leave idle.
 CONCURRENT_JOBS = 8
 
-# No job depends on these for its results; they only save time.
-DEFAULT_SETTINGS = {
+# No job depends on any setting for its results; these only save time.
+STARTUP_SETTINGS = {
+    "spark.app.name": "tillmart",
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These apply only where the cluster or the caller has not chosen a value.
+SQL_DEFAULTS = {
+    # The JVM never compiles a longer method, and code for all 57 receipt columns is longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one with the library's defaults and ``settings``."""
-    conf = SparkConf().setAppName("tillmart")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.getActiveSession() or SparkSession.builder.config(conf=conf).getOrCreate()
+    """The running session as it is, or a new one with the library's defaults and ``settings``."""
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

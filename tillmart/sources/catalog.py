@@ -21,13 +21,39 @@ def ensure_database(spark: SparkSession, name: str, folder: str) -> None:
 def register(table: Table, name: str) -> None:
     """Register a folder as an external table, or bring its registration up to date.
 
-    New partitions and new files become visible. Only catalog entries change, never data.
+    New partitions and new files become visible. Only catalog entries change, never data. A table
+    that counts its repeats in ``copies`` becomes ``<name>_folded``, behind a view that has them.
     """
+    if "copies" not in table.columns:
+        _register_folder(table, name)
+        return
+    _register_folder(table, f"{name}_folded")
+    _release(table.spark, name)
+    table.spark.sql(
+        f"""
+        CREATE VIEW {name} AS
+        SELECT * EXCEPT (copies, block, copy_no)
+        FROM {name}_folded
+        LATERAL VIEW explode(sequence(1, copies, 4096)) AS block
+        LATERAL VIEW explode(sequence(block, least(block + 4095, copies))) AS copy_no
+        """
+    )
+
+
+def _release(spark: SparkSession, name: str) -> None:
+    """Free a name, unless dropping what has it would delete data."""
+    if not spark.catalog.tableExists(name):
+        return
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+    if kind is None:
+        raise ValueError(f"{name} is taken by a table that owns its data")
+    spark.sql(f"DROP {kind} {name}")
+
+
+def _register_folder(table: Table, name: str) -> None:
     spark = table.spark
     if spark.catalog.tableExists(name) and not _describes(name, table):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by a table that owns its data")
-        spark.sql(f"DROP TABLE {name}")
+        _release(spark, name)
     columns = ", ".join(f"`{col}` {kind.simpleString()}" for col, kind in table.columns.items())
     partitions = f"PARTITIONED BY (`{table.partition_by}`)" if table.partition_by else ""
     spark.sql(

@@ -38,12 +38,12 @@ def feed_path(folder: str, feed: Feed) -> str:
 
 
 def require_feeds(spark: SparkSession, folder: str) -> None:
-    """Raise ``FileNotFoundError`` unless there is at least one file for every feed."""
+    """Raise ``FileNotFoundError`` unless every feed has at least one file that is not blank."""
     missing = [
         feed.object_key
         for feed in FEEDS
         if not files.exists(spark, feed_path(folder, feed))
-        or not _listing(spark, [feed_path(folder, feed)]).inputFiles()
+        or _listing(spark, [feed_path(folder, feed)]).isEmpty()
     ]
     if missing:
         raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")

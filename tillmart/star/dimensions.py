@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from tillmart.functions.people import birth_year
 from tillmart.operators.rows import greatest_per_key
 from tillmart.schema import CUSTOMER, DATE, STAR_NAMES, Dimension
 
+Dimensions = Mapping[Dimension, DataFrame]
+
 # What the product history follows, in the order that settles disagreements within one day.
 PRODUCT_STATE = ("currentretailprice", "currentwholesaleprice", "ispromoitem", "productcategory")
 
@@ -21,17 +23,32 @@ def versions(receipts: DataFrame, dimension: Dimension) -> DataFrame:
 
     Birth years are compared as numbers, so ``' 1990'`` is no new version of ``'1990'``.
     """
-    rows = receipts.select(dimension.key, *dimension.attributes)
-    if dimension is CUSTOMER:
-        rows = rows.withColumn("birthyear", birth_year())
-    return rows.distinct()
+    typed = receipts.withColumn("birthyear", birth_year()) if dimension is CUSTOMER else receipts
+    return typed.select(dimension.key, *dimension.attributes).distinct()
+
+
+def version_order(dimension: Dimension) -> list[str]:
+    """What makes one row of a key newer than another: the sale, the upload, then its values."""
+    when = ["transactiondate", "uploaddate", "uploadno"]
+    return [name for name in (*when, *dimension.attributes) if name != dimension.key]
+
+
+def latest_versions(receipts: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each non-null key with the ``version_order`` columns of its newest row."""
+    keyed = receipts.dropna(subset=[dimension.key]).withColumn("birthyear", birth_year())
+    return greatest_per_key(keyed, [dimension.key], version_order(dimension))
 
 
 def build_dimension(
-    receipts: DataFrame, dimension: Dimension, make_id: Callable[[str], Column] = surrogate_key
+    receipts: DataFrame,
+    dimension: Dimension,
+    latest_only: bool = False,
+    make_id: Callable[[str], Column] = surrogate_key,
 ) -> DataFrame:
     """A dimension table. All versions of a key share one id, and a null key has a null id."""
-    rows = versions(receipts, dimension).withColumn(dimension.id, make_id(dimension.key))
+    rows = (latest_versions if latest_only else versions)(receipts, dimension)
+    row_id = make_id(dimension.key).alias(dimension.id)
+    rows = rows.select(dimension.key, *dimension.attributes, row_id)
     if dimension is DATE:
         rows = rows.withColumn("month_id", make_id("monthname"))
     else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,7 @@ from tillmart.schema import (
     TARGETS,
     Dimension,
 )
-
-Dimensions = Mapping[Dimension, DataFrame]
+from tillmart.star.dimensions import Dimensions
 
 _ID_SOURCES = {dimension.id: dimension.key for dimension in DIMENSIONS} | {
     "month_id": "monthname",

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.times import day_part
 from tillmart.operators.joins import lookup_join
-from tillmart.schema import DIMENSIONS, LONG, RECEIPTS, Dimension
+from tillmart.schema import DIMENSIONS, RECEIPTS, Dimension
 from tillmart.session import for_each
 from tillmart.sources.scratch import materialize
 from tillmart.sources.sizes import measured
-from tillmart.star.dimensions import build_dimension
-from tillmart.star.facts import Dimensions, sale_lines
+from tillmart.star.dimensions import Dimensions, build_dimension
+from tillmart.star.facts import sale_lines
+from tillmart.star.stored import counted_rows, stored_dimensions
 from tillmart.warehouse import Warehouse
 
 # All lines, lines with a receipt number, their quantity and their sale amount.
@@ -39,17 +40,6 @@ def add_up(lines: DataFrame, *keys: Column | str) -> DataFrame:
     return lines.groupBy(*keys).agg(*totals, F.lit(1).alias("copies"))
 
 
-def stored_dimensions(warehouse: Warehouse) -> Dimensions:
-    """The five dimension tables of the conform zone."""
-    return {dimension: warehouse.conform(dimension.name).read() for dimension in DIMENSIONS}
-
-
-def stored_receipt_fact(warehouse: Warehouse) -> DataFrame:
-    """The stored receipt fact with a ``copies`` column, which is 1 unless it was stored folded."""
-    fact = warehouse.conform(RECEIPTS.name).with_columns(copies=LONG).read()
-    return fact.fillna({"copies": 1})
-
-
 @dataclass(frozen=True)
 class Star:
     """Receipt lines with dimension ids, ``day_time``, ``copies`` and the additive measures.
@@ -64,15 +54,16 @@ class Star:
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
         """The star that the conform zone holds."""
-        fact = stored_receipt_fact(warehouse)
+        fact = counted_rows(warehouse.conform(RECEIPTS.name))
         return cls(_with_measures(fact), stored_dimensions(warehouse), fact)
 
     @classmethod
-    def from_receipts(cls, receipts: DataFrame) -> Star:
+    def from_receipts(cls, receipts: DataFrame, latest_only: bool = False) -> Star:
         """The same star straight from the feed. Natural keys serve as ids, which spares hashing."""
 
         def derive(dimension: Dimension) -> DataFrame:
-            return measured(build_dimension(receipts, dimension, F.col), dimension.name)
+            rows = build_dimension(receipts, dimension, latest_only, make_id=F.col)
+            return measured(rows, dimension.name)
 
         as_ids = {dimension.key: dimension.id for dimension in DIMENSIONS}
         sales = sale_lines(receipts).withColumnsRenamed(as_ids).withColumn("copies", F.lit(1))

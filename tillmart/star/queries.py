@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart import schema
-from tillmart import history
+from tillmart import history, schema
 from tillmart.schema import Dimension
-from tillmart.star import dimensions, facts
+from tillmart.star import dimensions, facts, stored
 from tillmart.warehouse import Warehouse
 
 
@@ -20,7 +19,7 @@ def _dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFr
     return _stored(dimension.name, dimensions.build_dimension(receipts, dimension))
 
 
-def _all_dimensions(spark: SparkSession, folder: str) -> facts.Dimensions:
+def _all_dimensions(spark: SparkSession, folder: str) -> dimensions.Dimensions:
     receipts = history.receipts(spark, folder)
     return {each: dimensions.build_dimension(receipts, each) for each in schema.DIMENSIONS}
 
@@ -58,8 +57,10 @@ def product_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt lines with surrogate keys, repeated per matching dimension rows."""
-    rows = facts.receipt_fact(history.receipts(spark, folder), _all_dimensions(spark, folder))
-    return _stored(schema.RECEIPTS.name, rows)
+    warehouse, receipts = Warehouse.scratch(spark), history.receipts(spark, folder)
+    stored.store_dimensions(warehouse, receipts)
+    stored.store_receipt_fact(warehouse, receipts)
+    return stored.all_rows(warehouse, schema.RECEIPTS.name)
 
 
 def target_fact(spark: SparkSession, folder: str) -> DataFrame:
