@@ -2,23 +2,38 @@
 
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import counts, receipts, rows_of, targets
+from tests.support import assert_same_rows, counts, duck, receipts, rows_of, targets
+from tillmart.definitions import sql_definition
 from tillmart.plans import conform, queries
-from tillmart.plans.adhoc import named_statements, run_script
+from tillmart.plans.adhoc import named_statements, run_script, starter_questions
 from tillmart.plans.clean_zone import store_feed
 from tillmart.reports.publish import in_sheet_order
 from tillmart.schema import INVENTORY, RECEIPTS, STAR_TABLES, TARGETS
+from tillmart.star import queries as star
 from tillmart.warehouse import Warehouse
 
+STAR_QUERIES = {
+    "staff": star.staff_dimension,
+    "customer": star.customer_dimension,
+    "product": star.product_dimension,
+    "sales_outlet": star.outlet_dimension,
+    "date": star.date_dimension,
+    "sales_receipt": star.receipt_fact,
+    "sales_target": star.daily_target_fact,
+    "pastry_inventory": star.inventory_fact,
+}
+
 
 @pytest.fixture(scope="module", params=[False, True], ids=["plain", "folded"])
 def loaded(request, spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("star")))
     sales = receipts(spark, {"volume": 8}, {"volume": 12}, {"productno": 2, "volume": 16})
-    for feed, rows in {RECEIPTS: sales, TARGETS: targets(spark, {}), INVENTORY: counts(spark)}.items():
+    feeds = {RECEIPTS: sales, TARGETS: targets(spark, {}), INVENTORY: counts(spark)}
+    for feed, rows in feeds.items():
         store_feed(warehouse, feed, rows)
     conform.load_dimensions(warehouse)
     conform.load_facts(warehouse, fold_copies=request.param)
@@ -45,7 +60,7 @@ def test_two_results_cannot_share_a_name():
 
 
 def test_all_eight_tables_answer_to_their_names(spark, loaded, tmp_path):
-    script = "".join(f"-- name: {name}\nSELECT count(*) AS n FROM {name};\n" for name in STAR_TABLES)
+    script = ";".join(f"-- name: {name}\nSELECT count(*) AS n FROM {name}" for name in STAR_TABLES)
     results = run_script(loaded, script, str(tmp_path))
     sizes = {name: table.read().first().n for name, table in results.items()}
     unusual = {"product": 3, "sales_receipt": 5, "pastry_inventory": 0}
@@ -70,6 +85,27 @@ def test_a_faulty_statement_stops_the_script_before_anything_runs(loaded, tmp_pa
     assert not list(Path(tmp_path).iterdir())
 
 
-def test_the_starter_questions_all_have_answers(spark, small_history):
-    answers = dict(rows_of(queries.starter_question_counts(spark, small_history), "statement", "row_count"))
-    assert len(answers) == 5 and min(answers.values()) > 0
+def test_results_never_replace_an_existing_folder(loaded, tmp_path):
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(FileExistsError):
+        run_script(loaded, "SELECT 1 AS one;\n-- name: notes\nSELECT 2 AS two", str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes"]
+
+
+@pytest.mark.parametrize("history_name", ["small_history", "odd_history"])
+def test_the_starter_questions_get_the_answers_that_duckdb_gives(
+    spark, warehouse, request, monkeypatch, history_name
+):
+    folder = request.getfixturevalue(history_name)
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    sizes = dict(rows_of(queries.starter_question_counts(spark, folder), "statement", "row_count"))
+
+    statements = named_statements(starter_questions())
+    assert len(statements) == len(sizes) == 5
+    with duckdb.connect() as connection:
+        for name, query in STAR_QUERIES.items():
+            connection.register(name, duck(folder, sql_definition(query)))
+        for name, text in statements.items():
+            expected = connection.sql(text).to_arrow_table()
+            assert sizes[name] == len(expected) > 0
+            assert_same_rows(spark.read.parquet(f"{warehouse.root}/answers/{name}"), expected)

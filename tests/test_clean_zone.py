@@ -25,7 +25,8 @@ def test_a_refresh_only_adds_files_and_only_once(spark, warehouse):
 
     after = data_files(refresh_feed(warehouse, RECEIPTS, increment).path)
     assert before.items() <= after.items()
-    assert set(folders(after.keys() - before)) == {"date=2024-01-01", "date=__HIVE_DEFAULT_PARTITION__"}
+    touched = set(folders(after.keys() - before))
+    assert touched == {"date=2024-01-01", "date=__HIVE_DEFAULT_PARTITION__"}
 
     assert data_files(refresh_feed(warehouse, RECEIPTS, increment).path) == after
     assert_same_rows(warehouse.feed(RECEIPTS), first.union(increment))

@@ -71,7 +71,7 @@ def test_quantiles_are_values_near_their_positions(spark, folder, rows):
 
 def test_the_profile_counts_exactly_and_estimates_distinct_values(spark, folder, rows):
     profile = rows_of(receipt_column_profile(spark, folder))
-    assert [row[0] for row in profile] == list(RECEIPTS.file_columns)
+    assert sorted(row[0] for row in profile) == sorted(RECEIPTS.file_columns)
     for name, *exact, distinct in profile:
         values = [row[name] for row in rows]
         different = len(set(values) - {None})

@@ -72,7 +72,7 @@ def convert(text, kind):
     return value
 
 
-def judge(line, first_lines):
+def verdict(line, first_lines):
     """The reason, bad column and values of one line."""
     feed = next((feed for feed in FEEDS if feed.object_key == line["objectkey"]), None)
     if feed is None:
@@ -95,8 +95,9 @@ def judge(line, first_lines):
 
 def verdicts(folder):
     lines = duck(folder, "FROM landing_lines").to_pylist()
-    first = {(row["uploadno"], row["objectkey"]): row["linetext"] for row in lines if row["lineno"] == 1}
-    return [(line, *judge(line, first)) for line in lines]
+    heads = [line for line in lines if line["lineno"] == 1]
+    first = {(line["uploadno"], line["objectkey"]): line["linetext"] for line in heads}
+    return [(line, *verdict(line, first)) for line in lines]
 
 
 @pytest.fixture(params=["medium_history", "odd_history", "empty_history"])

@@ -67,13 +67,14 @@ def test_demand_learns_an_outlets_busy_weekday(spark):
 
 
 def test_demand_forecasts_are_sound_and_ignore_later_sales(spark, odd_history):
+    def forecasts(rows):
+        result = rows_of(demand.backtest_demand(rows, DEMAND_CUTOFF), *PASTRY_KEY, "forecast")
+        return {row[:3]: row[3] for row in result}
+
     rows = history.inventory(spark, odd_history)
     later = (F.col("transactiondate") >= DEMAND_CUTOFF).cast("int")
-    variants = [rows, rows.withColumn("soldquantity", F.col("soldquantity") + 50 * later)]
-    plain, raised, untrained = [
-        {row[:3]: row[3] for row in rows_of(demand.backtest_demand(variant, DEMAND_CUTOFF), *PASTRY_KEY, "forecast")}
-        for variant in [*variants, rows.where(later == 1)]
-    ]
+    plain, untrained = forecasts(rows), forecasts(rows.where(later == 1))
+    raised = forecasts(rows.withColumn("soldquantity", F.col("soldquantity") + 50 * later))
     assert raised == pytest.approx(plain)
     assert plain and all(0 <= value < math.inf for value in plain.values())
     assert untrained == dict.fromkeys(plain, 0.0)
@@ -101,7 +102,8 @@ def test_segments_group_customers_around_their_own_centre(spark, request, histor
 
 def test_fewer_tastes_than_segments_still_get_one_each(spark):
     rows = receipts(spark, {"productcategory": "Coffee"}, {"customerno": 2}, {"customerno": 3})
-    assert dict(rows_of(segments.taste_segments(rows), "customerno", "segment")) == {1: 0, 2: 1, 3: 1}
+    found = rows_of(segments.taste_segments(rows), "customerno", "segment")
+    assert dict(found) == {1: 0, 2: 1, 3: 1}
 
 
 def test_churn_scores_rank_as_well_as_absence_does(spark, medium_history):
@@ -145,11 +147,12 @@ def test_recommendations_hit_three_times_as_often_as_chance(spark, medium_histor
 
 
 @pytest.mark.parametrize("history_name", ["small_history", "odd_history"])
-def test_the_shortlist_gives_the_same_offers_as_scoring_the_whole_menu(spark, request, history_name):
+def test_the_shortlist_equals_scoring_the_whole_menu(spark, request, history_name):
     folder = request.getfixturevalue(history_name)
     bought = purchases(folder, "<").fillna({"productcategory": ""})
     spellings = bought.groupby(["productno", "productcategory"]).size().reset_index(name="n")
-    category = spellings.sort_values(["n", "productcategory"]).groupby("productno").productcategory.last()
+    spellings = spellings.sort_values(["n", "productcategory"])
+    category = spellings.groupby("productno").productcategory.last()
     tried = bought[PAIR].drop_duplicates()
     buyers = tried.groupby("productno").size()
     category_share = buyers.groupby(category).transform("sum") / len(tried)

@@ -1,8 +1,8 @@
 """The general operators against the plain way of getting the same rows."""
 
-import itertools
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +37,8 @@ def test_a_salted_lookup_equals_the_plain_join(skewed, nothing_is_small, how):
 
 def test_a_salted_lookup_spreads_hot_and_null_keys(spark, skewed, nothing_is_small):
     rows, lookup = skewed
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32}):
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32}
+    with settings(spark, fixed_tasks):
         assert busiest_task_share(rows.join(lookup, "key", "left")) > 0.33
         assert busiest_task_share(lookup_join(rows, lookup, ["key"])) < 0.1
 
@@ -131,7 +132,7 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_groups, items_per_
     groups = [rng.sample(range(-5, 25), rng.randrange(1, 8)) for _ in range(300)]
     groups += [range(-5, 200), range(-5, 150), range(140, 160), [1, 2], [1, 2]]
     alone = Counter(item for group in groups for item in group)
-    together = Counter(pair for items in groups for pair in itertools.combinations(sorted(items), 2))
+    together = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
     expected = [(a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= min_groups]
 
     members = [(number, item) for number, group in enumerate(groups) for item in group]

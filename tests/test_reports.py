@@ -64,7 +64,8 @@ def test_rolling_sums_cover_seven_selling_dates_not_seven_days(spark):
 
 def test_shares_leave_coffee_out_of_the_days_total(spark):
     sold = {"Coffee": 100, "Coffee beans": 100, None: 100, "coffee": 1, "Tea": 31}
-    lines = star(spark, *[{"productno": n, "productcategory": name, "quantity": sold[name]} for n, name in enumerate(sold)])
+    rows = [{"productcategory": name, "quantity": quantity} for name, quantity in sold.items()]
+    lines = star(spark, *[row | {"productno": n} for n, row in enumerate(rows)])
     shares = rows_of(sales.non_coffee_daily_shares(lines), "category", "percentage")
     assert dict(shares) == {"coffee": 3.13, "Tea": 96.88}
 
@@ -90,7 +91,8 @@ def test_shifts_on_one_date_are_set_against_each_other(spark):
 
 
 def test_the_share_of_extras_skips_shifts_without_any(spark):
-    tea, bun = {"productno": 1, "productcategory": "Tea"}, {"productno": 2, "productcategory": "Bun"}
+    tea = {"productno": 1, "productcategory": "Tea"}
+    bun = {"productno": 2, "productcategory": "Bun"}
     lines = star(spark, on(3, **tea), on(2, **bun), on(2, **tea), on(1, **bun), **NAME)
     assert [row[2] for row in rows_of(employees.running_share_of_extras(lines))] == [0.5, 0.33]
 
@@ -100,7 +102,8 @@ def publish_all(spark, root, folder, fold_copies):
     rows = history.receipts(spark, folder)
     stored.store_dimensions(warehouse, rows)
     stored.store_receipt_fact(warehouse, rows, fold_copies)
-    reports = for_each(spark, lambda name: publish_report(warehouse, name, day("2024-04-02")), REPORTS)
+    run_date = day("2024-04-02")
+    reports = for_each(spark, lambda name: publish_report(warehouse, name, run_date), REPORTS)
     return warehouse, {name: sheet for sheets in reports.values() for name, sheet in sheets.items()}
 
 

@@ -65,7 +65,8 @@ def test_a_stopped_run_is_finished_without_redoing_finished_stages(
         run_warehouse(warehouse, delivery, day("2024-04-02"))
     stopped = latest_run(warehouse)
     assert not stopped.completed and warehouse.conform(TARGETS.name).exists()
-    finished = [Path(warehouse.root, f) for stage in stopped.outputs.values() for f in stage.values()]
+    outputs = stopped.outputs["clean"] | stopped.outputs["dimensions"]
+    finished = [Path(warehouse.root, folder) for folder in outputs.values()]
     before = [data_files(folder) for folder in finished]
 
     record = run_warehouse(warehouse, delivery)
@@ -73,7 +74,12 @@ def test_a_stopped_run_is_finished_without_redoing_finished_stages(
     assert record == latest_run(warehouse) and record.completed
     assert [data_files(folder) for folder in finished] == before
     stages = rows_of(audit.stage_counts(warehouse, record), "stage", "finished_in_run", "outputs")
-    assert set(stages) == {("clean", 1, 3), ("dimensions", 1, 5), ("facts", 2, 3), ("reports", 2, 21)}
+    assert set(stages) == {
+        ("clean", 1, 3),
+        ("dimensions", 1, 5),
+        ("facts", 2, 3),
+        ("reports", 2, 21),
+    }
     assert record.outputs["reports"]["netto_sales"] == "reports02-04-2024/sales/netto_sales"
     facts = duck(odd_history, sql_definition(queries.loaded_fact_totals))
     assert_same_rows(audit.fact_totals(warehouse), facts)

@@ -45,7 +45,7 @@ def test_feeds_pass_through_csv_unchanged(spark, odd_history, tmp_path, feed):
 
 @pytest.mark.parametrize("breaks", [[], ["a\nb", "a\r\nb", "a\rb", "\n", '"\n"']])
 def test_awkward_text_passes_through_csv_unchanged(spark, tmp_path, breaks):
-    texts = [None, "", " ", "NULL", '"', '""', "a\\", '\\"', ",", "#", "\0", "﻿", *breaks]
+    texts = [None, "", " ", "NULL", '"', '""', "a\\", '\\"', ",", "#", "\0", "\ufeff", *breaks]
     original = targets(spark, *[{"monthyear": text} for text in texts]).coalesce(1)
     csv_files.write_feed(original, str(tmp_path), TARGETS)
     assert_same_rows(csv_files.read_feed(spark, str(tmp_path), TARGETS), original)
@@ -86,6 +86,13 @@ def test_replacing_leaves_no_stale_partition(spark, table):
     assert rows_of(table.read()) == [(TUESDAY, 9, 90)]
 
 
+def test_replacing_spares_a_folder_that_is_no_table(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Table.store(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_half_written_table_cannot_be_read(spark, warehouse):
     table = warehouse.table("conform", "numbers", {"id": LONG}).replace(spark.range(3))
     failing = F.when(F.col("id") == 99, F.raise_error("disk full")).otherwise(F.col("id"))
@@ -106,7 +113,8 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     table.upsert(rows(spark, (MONDAY, 2, 21), (None, 5, 50)), ["key"])
     assert dict(rows_of(table.read(), "key", "value")) == {1: 10, 2: 21, 3: 30, 4: 40, 5: 50}
     after = data_files(table.path)
-    assert [Path(name).parent.name for name, _ in before.items() & after.items()] == [f"date={TUESDAY}"]
+    untouched = [Path(name).parent.name for name, _ in before.items() & after.items()]
+    assert untouched == [f"date={TUESDAY}"]
     assert len(after) == 3
 
 

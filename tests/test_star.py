@@ -62,7 +62,8 @@ def test_a_key_that_stale_dimensions_lack_gets_a_null_id(spark):
 def test_targets_match_their_month_name_in_every_year(spark):
     days = [{"transactiondate": text} for text in ("2023-04-01", "2023-04-02", "2024-04-01")]
     dimensions = dimensions_of(receipts(spark, *days, monthname="April"))
-    goals = targets(spark, *[{"monthyear": text} for text in ("April 2023", "April 2023", "Apr-23")])
+    months = ["April 2023", "April 2023", "Apr-23"]
+    goals = targets(spark, *[{"monthyear": text} for text in months])
 
     columns = ["monthyear", "month_id", "year"]
     linked, unlinked = ("April 2023", digest("April"), "2023"), ("Apr-23", None, None)
@@ -85,7 +86,8 @@ def test_a_return_to_an_old_price_is_a_new_version(spark):
     sales = [(1, "2.00"), (3, "2.00"), (5, "2.00"), (5, "2.50"), (9, "2.00")]
     rows = [{"transactiondate": f"2024-01-0{n}", "currentretailprice": price} for n, price in sales]
     versions = product_history(receipts(spark, *rows))
-    assert sorted(rows_of(versions, "version_no", "currentretailprice", "valid_from", "valid_to")) == [
+    columns = ["version_no", "currentretailprice", "valid_from", "valid_to"]
+    assert sorted(rows_of(versions, *columns)) == [
         (1, 2.0, day("2024-01-01"), day("2024-01-05")),
         (2, 2.5, day("2024-01-05"), day("2024-01-09")),
         (3, 2.0, day("2024-01-09"), None),

@@ -133,8 +133,9 @@ def test_a_goal_is_reached_on_the_first_day_that_covers_it(spark, warehouse, odd
     targets = history.targets(spark, odd_history)
     play(partial(totals.keep_target_progress, targets=targets), stop_after="rewrite")
 
-    stated = duck(odd_history, "FROM sales_target ORDER BY uploaddate, uploadno, totalgoal NULLS FIRST")
-    goals = {(row["salesoutletno"], row["monthyear"]): row["totalgoal"] for row in stated.to_pylist()}
+    oldest_first = "FROM sales_target ORDER BY uploaddate, uploadno, totalgoal NULLS FIRST"
+    stated = duck(odd_history, oldest_first).to_pylist()
+    goals = {(row["salesoutletno"], row["monthyear"]): row["totalgoal"] for row in stated}
     expected = Counter()
     for (outlet, start), lines in grouped_lines(odd_history, month):
         goal = goals.get((outlet, f"{start:%B %Y}"))

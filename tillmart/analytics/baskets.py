@@ -1,4 +1,4 @@
-"""What is bought together. A basket is the set of products with a positive quantity on a receipt."""
+"""What is bought together. A basket is a receipt's set of products with a positive quantity."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.operators.cooccurrence import frequent_pairs
 from tillmart.operators.joins import lookup_join
 from tillmart.session import shuffle_partitions
@@ -64,6 +65,7 @@ def frequent_product_sets(
 
 def _basket_members(receipts: DataFrame) -> tuple[DataFrame, int]:
     """One saved row per basket (``group``) and product (``item``), and the number of baskets."""
-    bought = receipts.where(F.col("quantity") > 0).select("transactionno", "productno")
-    members = materialize(bought.toDF("group", "item").dropna().distinct(), "basket-members")
+    keys = ["transactionno", "productno"]
+    bought = receipts.where(not_null(*keys) & (F.col("quantity") > 0)).select(*keys)
+    members = materialize(bought.toDF("group", "item").distinct(), "basket-members")
     return members, members.select("group").distinct().count()

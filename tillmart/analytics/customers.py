@@ -7,8 +7,8 @@ import string
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import is_given, not_null
 from tillmart.functions.numbers import sum_or_zero
-from tillmart.functions.people import is_given
 from tillmart.functions.times import month_start
 from tillmart.operators.components import component_roots
 from tillmart.operators.joins import lookup_join
@@ -27,7 +27,7 @@ def rfm_scores(receipts: DataFrame) -> DataFrame:
     from the last day on which any member bought.
     """
     with_card = receipts.where(is_given("loyaltycardnumber"))
-    lines = sale_lines(with_card).dropna(subset=["customerno", "transactiondate"])
+    lines = sale_lines(with_card).where(not_null("customerno", "transactiondate"))
     members = lines.groupBy("customerno").agg(
         F.max("transactiondate").alias("last_day"),
         F.count_distinct("transactionno").alias("frequency"),
@@ -56,7 +56,7 @@ def cohort_retention(receipts: DataFrame) -> DataFrame:
     # Every member of a cohort is active in its first month, so no month has more.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        receipts.dropna(subset=["customerno", "transactiondate"])
+        receipts.where(not_null("customerno", "transactiondate"))
         .select("customerno", month_start())
         .distinct()
         .withColumn("cohort_month", first_month)
@@ -72,7 +72,7 @@ def identity_clusters(receipts: DataFrame) -> DataFrame:
 
     Accounts are one person if a chain of shared emails or shared cards links them.
     """
-    known = receipts.dropna(subset=["customerno"])
+    known = receipts.where(not_null("customerno"))
     accounts = materialize(known.select("customerno", *CONTACT_COLUMNS).distinct(), "accounts")
     roots = component_roots(_contact_links(accounts)).toDF("customerno", "person_no")
     people = accounts.select("customerno").distinct().join(roots, "customerno", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.functions.numbers import distinct_sketch
 from tillmart.functions.times import month_start
 from tillmart.star.facts import sale_lines
@@ -17,7 +18,7 @@ QUANTILE_ACCURACY = 5000
 
 def customer_sketches(receipts: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the customers of each outlet and month, meant to be stored."""
-    visits = receipts.dropna(subset=["customerno", "salesoutletno", "transactiondate"])
+    visits = receipts.where(not_null("customerno", "salesoutletno", "transactiondate"))
     sketch = distinct_sketch("customerno").alias("sketch")
     return visits.groupBy("salesoutletno", month_start()).agg(sketch)
 
@@ -45,7 +46,7 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 def receipt_value_quantiles(receipts: DataFrame) -> DataFrame:
     """The median and upper quantiles of receipt value per outlet; a null outlet is the chain."""
     receipt = ["salesoutletno", "transactionno"]
-    lines = sale_lines(receipts).dropna(subset=[*receipt, "saleamount"])
+    lines = sale_lines(receipts).where(not_null(*receipt, "saleamount"))
     values = lines.groupBy(*receipt).agg(F.sum("saleamount").cast("double").alias("value"))
     estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     named = [estimates[position].alias(name) for position, name in enumerate(QUANTILES)]

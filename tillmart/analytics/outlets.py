@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.functions.numbers import ratio, sum_or_zero
 from tillmart.functions.times import month_start
 from tillmart.reports.employees import DRINK_CATEGORIES
@@ -25,7 +26,7 @@ def daily_kpis(receipts: DataFrame) -> DataFrame:
     nothing 52 weeks earlier.
     """
     keys = ["salesoutletno", "transactiondate"]
-    days = sale_lines(receipts).dropna(subset=keys).groupBy(*keys)
+    days = sale_lines(receipts).where(not_null(*keys)).groupBy(*keys)
     calendar = Window.partitionBy("salesoutletno").orderBy(F.unix_date("transactiondate"))
 
     def revenue_between(first: int, last: int) -> Column:
@@ -69,7 +70,7 @@ def top_products_by_margin(receipts: DataFrame, places: int = 5) -> DataFrame:
     best_first = Window.partitionBy(*keys).orderBy(F.desc("margin"), "productno")
     return (
         sale_lines(receipts, cost)
-        .dropna(subset=[*needed, cost])
+        .where(not_null(*needed, cost))
         .groupBy("salesoutletno", month_start(), "productno")
         .agg(_units(), margin.alias("margin"))
         .withColumn("place", F.row_number().over(best_first))
@@ -89,7 +90,7 @@ def weekly_staff_scorecard(
     revenue = sum_or_zero("saleamount")
     return (
         sale_lines(receipts, "productcategory")
-        .dropna(subset=["staffno", "transactiondate"])
+        .where(not_null("staffno", "transactiondate"))
         .groupBy("staffno", F.date_sub("transactiondate", weekday).alias("week_start"))
         .agg(
             days_worked.cast("long").alias("days_worked"),

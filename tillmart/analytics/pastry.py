@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.functions.numbers import ratio, sum_or_zero
 from tillmart.functions.times import month_start
 from tillmart.operators.as_of import as_of_join
@@ -15,9 +16,9 @@ from tillmart.star.facts import sale_lines
 
 
 def latest_counts(inventory: DataFrame) -> DataFrame:
-    """The count that holds for each outlet, product and day: the last upload's, then the greatest."""
+    """The count that holds per outlet, product and day: the last upload's, then the greatest."""
     precedence = ["uploaddate", "uploadno", "stoctquantity", "soldquantity", "waste"]
-    return greatest_per_key(inventory.dropna(subset=PASTRY_KEY), PASTRY_KEY, precedence)
+    return greatest_per_key(inventory.where(not_null(*PASTRY_KEY)), PASTRY_KEY, precedence)
 
 
 def waste_cost(inventory: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def waste_cost(inventory: DataFrame, receipts: DataFrame) -> DataFrame:
     anywhere. Counts from before its first sale are ``unpriced_days`` and cost nothing.
     """
     prices = (
-        receipts.dropna(subset=["currentwholesaleprice"])
+        receipts.where(not_null("currentwholesaleprice"))
         .groupBy("productno", "transactiondate")
         .agg(F.max("currentwholesaleprice").alias("price"))
     )
@@ -51,7 +52,7 @@ def count_mismatches(inventory: DataFrame, receipts: DataFrame) -> DataFrame:
     """
     pastries = inventory.select("productno").distinct()
     sold = lookup_join(receipts.select(*SALE), pastries, ["productno"], "left_semi")
-    lines = sale_lines(sold).dropna(subset=PASTRY_KEY)
+    lines = sale_lines(sold).where(not_null(*PASTRY_KEY))
     tills = lines.groupBy(*PASTRY_KEY).agg(F.sum("quantity").alias("till_sold"))
     counts = latest_counts(inventory).withColumnRenamed("soldquantity", "counted_sold")
     counted = F.col("counted_sold")

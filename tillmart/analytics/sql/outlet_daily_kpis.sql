@@ -12,8 +12,8 @@ SELECT
     today.* EXCLUDE (amount),
     today.amount::DOUBLE AS revenue,
     today.amount::DOUBLE / nullif(today.receipts, 0) AS revenue_per_receipt,
-    (sum(other.amount) FILTER (today.transactiondate - other.transactiondate BETWEEN 0 AND 6))::DOUBLE
-        AS revenue_7_days,
+    (sum(other.amount) FILTER (today.transactiondate - other.transactiondate BETWEEN 0 AND 6))
+        ::DOUBLE AS revenue_7_days,
     (sum(other.amount) FILTER (today.transactiondate - other.transactiondate = 364))::DOUBLE
         AS revenue_year_ago
 FROM days AS today JOIN days AS other ON other.salesoutletno = today.salesoutletno

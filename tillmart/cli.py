@@ -43,6 +43,7 @@ RECEIPT_STREAMS = {
 }
 
 _DAY = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_CSV_OPTIONS = ["--keep-history", "--multiline"]
 
 ARGUMENTS = {
     "input": {"help": "folder with the three CSV feeds under their object keys"},
@@ -57,6 +58,10 @@ ARGUMENTS = {
     "--run-date": {**_DAY, "help": "names the report folder; today by default"},
     "--report": {"choices": list(REPORTS), "action": "append", "help": "all three by default"},
     "--keep-history": {"action": "store_true", "help": "add to the clean zone, don't replace it"},
+    "--multiline": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether values hold line breaks; saying so saves a pass over the files",
+    },
     "--latest-only": {"action": "store_true", "help": "keep one version per dimension key"},
     "--fold-copies": {
         "action": argparse.BooleanOptionalAction,
@@ -75,7 +80,7 @@ ARGUMENTS = {
 
 def run(args: argparse.Namespace) -> None:
     """Take the feeds through all stages to the reports, or finish a run that stopped."""
-    options = LoadOptions(args.keep_history, args.latest_only, args.fold_copies)
+    options = LoadOptions(args.keep_history, args.multiline, args.latest_only, args.fold_copies)
     record = run_warehouse(_warehouse(args), args.input, args.run_date, options)
     print(f"run {record.run_no} published the reports of {record.run_date}")
 
@@ -94,7 +99,7 @@ def status(args: argparse.Namespace) -> None:
 
 def clean(args: argparse.Namespace) -> None:
     """Store the CSV feeds in the clean zone."""
-    clean_zone.load_clean_zone(_warehouse(args), args.input, args.keep_history)
+    clean_zone.load_clean_zone(_warehouse(args), args.input, args.keep_history, args.multiline)
 
 
 def dimensions(args: argparse.Namespace) -> None:
@@ -191,9 +196,9 @@ def query(args: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
-    run: ["input", "root", "--run-date", "--keep-history", "--latest-only", "--fold-copies"],
+    run: ["input", "root", "--run-date", *_CSV_OPTIONS, "--latest-only", "--fold-copies"],
     status: ["root"],
-    clean: ["input", "root", "--keep-history"],
+    clean: ["input", "root", *_CSV_OPTIONS],
     dimensions: ["root", "--latest-only"],
     facts: ["root", "--fold-copies"],
     publish: ["root", "--report", "--run-date", "--csv"],
@@ -210,14 +215,14 @@ COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Missing input ends it with a message and a non-zero exit status."""
+    """Run one command. A missing input or occupied output ends it with a message and status 1."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.command(args)
-    except FileNotFoundError as missing:
-        raise SystemExit(str(missing)) from missing
+    except (FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(str(problem)) from problem
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stored tables depend on this number. It does not limit parallelism: a bucket has many files.
+# Stored tables depend on these numbers. They do not limit parallelism: a bucket has many files.
 KEY_BUCKETS = 32
+SERIAL_BUCKETS = 1024
+SERIALS_PER_BLOCK = 65536
 
 
 def surrogate_key(natural_key: str) -> Column:
@@ -26,3 +28,9 @@ def row_label(*columns: str) -> Column:
 def key_bucket(key: str) -> Column:
     """A stable bucket number, to partition a table that has no date."""
     return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def serial_bucket(number: str) -> Column:
+    """A bucket that consecutive numbers share, so that the newest rows touch few partitions."""
+    block = F.call_function("div", F.col(number), F.lit(SERIALS_PER_BLOCK))
+    return F.pmod(block, F.lit(SERIAL_BUCKETS)).cast("int")

@@ -1,4 +1,4 @@
-"""Rules about customers: birth years, age groups and what counts as a given value."""
+"""Customers' birth years and age groups."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmart.schema import PLACEHOLDER
-
 # The published age groups and the greatest age in each. They have no group for ages 51 to 60,
 # which therefore count as the oldest; TRUE_AGE_GROUPS closes that gap.
 PUBLISHED_AGE_GROUPS = {"UNDER 20": 19, "20-30": 30, "30-40": 40, "40-50": 50}
@@ -29,8 +27,3 @@ def age_group(age: Column, groups: Mapping[str, int] = PUBLISHED_AGE_GROUPS) ->
     for name, greatest_age in groups.items():
         label = label.when(age <= greatest_age, name)
     return label.otherwise(OLDEST_AGE_GROUP)
-
-
-def is_given(text: str) -> Column:
-    """Whether a text column holds something other than null or the till's placeholder."""
-    return F.col(text).isNotNull() & (F.col(text) != PLACEHOLDER)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.csv_text import split_record, unescape
+from tillmart.functions.missing import not_null
 from tillmart.functions.numbers import sum_or_zero
 from tillmart.sources.sizes import on_all_cores
 
@@ -54,4 +55,4 @@ def _fields(lines: DataFrame) -> DataFrame:
     width = F.coalesce(F.size("fields"), F.lit(0)).alias("width")
     fields = F.posexplode_outer("fields").alias("position", "field")
     records = lines.withColumn("fields", split_record("linetext")).select("*", width)
-    return records.select("uploadno", "objectkey", "width", fields).dropna(subset=["field"])
+    return records.select("uploadno", "objectkey", "width", fields).where(not_null("field"))

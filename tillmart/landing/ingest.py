@@ -1,6 +1,6 @@
 """Checking uploaded lines: good ones go to the clean zone, bad ones to quarantine.
 
-Each line is judged on its own, so a bad one never affects its neighbours or stops a job. The
+Each line is checked on its own, so a bad one never affects its neighbours or stops a job. The
 reason for refusing a line is the first of these that applies:
 
 ``unknown_file``  its object key is none of the feeds'
@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.csv_text import fits, is_ordinary_record, split_record, typed_value
-from tillmart.operators.joins import lookup_join, unseen_rows
+from tillmart.operators.joins import lookup_join
 from tillmart.schema import FEEDS, LONG, TEXT, Columns, Feed
 from tillmart.sources.scratch import materialize, scratch_scope
 from tillmart.sources.sizes import on_all_cores
@@ -36,7 +35,6 @@ QUARANTINED_LINES: Columns = {
 }
 
 _FILE = ["uploadno", "objectkey"]
-_unseen_lines = partial(unseen_rows, keys=["uploadno", "lineno"])
 
 
 def quarantine_table(warehouse: Warehouse) -> Table:
@@ -70,6 +68,10 @@ def ingest_lines(
         return table.append_new(dated, _unseen_lines)
 
 
+def _unseen_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    return lines.join(stored, ["uploadno", "lineno"], "left_anti")
+
+
 def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:
     """A feed's lines, with typed values where they are good and their text where they are not."""
     checked = _checked(lines.where(F.col("objectkey") == feed.object_key), [feed])

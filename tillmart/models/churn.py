@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.sources.scratch import materialize
 
 QUARTER_DAYS = 91
@@ -26,8 +27,8 @@ def churn_scores(
     ``churned`` tells whether the customer did stay away for ``horizon_days`` from the cutoff on. It
     is there to test the scores and has no part in them.
     """
-    visits = receipts.select("customerno", F.col("transactiondate").alias("day")).dropna()
-    visits = materialize(visits.distinct(), "visits")
+    visits = receipts.select("customerno", F.col("transactiondate").alias("day"))
+    visits = materialize(visits.where(not_null("customerno", "day")).distinct(), "visits")
     training = _standing(visits, cutoff - dt.timedelta(horizon_days), horizon_days)
     score = _learn(training, horizon_days).alias("churn_score")
     standing = _standing(visits, cutoff, horizon_days)
@@ -62,8 +63,10 @@ def _learn(training: DataFrame, horizon_days: int) -> Column:
     examples = materialize(vectors.groupBy("features", "churned").count(), "examples")
     if examples.select("churned").distinct().count() < 2:
         return F.col("days_absent") / (F.col("days_absent") + horizon_days)
-    labelled = {"features": array_to_vector(F.col("features")), "label": F.col("churned").cast("int")}
-    learner = LogisticRegression(weightCol="count", regParam=0.02, tol=1e-4)
-    model = learner.fit(examples.withColumns(labelled))
-    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    vector = array_to_vector(F.col("features"))
+    labelled = examples.withColumns({"features": vector, "label": F.col("churned").cast("int")})
+    model = LogisticRegression(weightCol="count", regParam=0.02, tol=1e-4).fit(labelled)
+    # The last digits of a fit vary with the order in which tasks finish; scores should not.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    terms = [feature * weight for feature, weight in zip(features, weights)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

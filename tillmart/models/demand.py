@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.analytics.pastry import latest_counts
+from tillmart.functions.missing import not_null
 from tillmart.operators.joins import lookup_join
 from tillmart.schema import PASTRY_KEY
 from tillmart.sources.scratch import materialize
@@ -52,7 +53,7 @@ class DemandModel:
             chain_mean=cells.agg(sold / days).first()[0] or 0.0,
             products=cells.groupBy("productno").agg((sold / days).alias("product_mean")),
             shelves=cells.groupBy(*_SHELF).agg(sold.alias("sold"), days.alias("days")),
-            weekdays=expected.groupBy(*_OUTLET_WEEKDAY).agg(factor.alias("factor")),
+            weekdays=expected.groupBy(*_OUTLET_WEEKDAY).agg(F.round(factor, 6).alias("factor")),
         )
 
     def predict(self, wanted: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ class DemandModel:
 
 def backtest_demand(inventory: DataFrame, cutoff: dt.date) -> DataFrame:
     """Learn from the counts before ``cutoff``, and set forecasts beside all counts from then on."""
-    counts = latest_counts(inventory).select(*PASTRY_KEY, "soldquantity").dropna()
+    counts = latest_counts(inventory).select(*PASTRY_KEY, "soldquantity")
+    counts = counts.where(not_null("soldquantity"))
     earlier = F.col("transactiondate") < cutoff
     later = counts.where(~earlier).withColumnRenamed("soldquantity", "actual")
     return DemandModel.fit(counts.where(earlier)).predict(later)

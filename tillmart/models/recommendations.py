@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.operators.joins import lookup_join
 from tillmart.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ _MENU = "menu"
 
 
 def recommend_products(receipts: DataFrame, cutoff: dt.date, offers: int = 5) -> DataFrame:
-    """For everyone who bought before ``cutoff``, the best ``offers`` products they had not tried."""
+    """For everyone who bought before ``cutoff``, their best ``offers`` untried products."""
     tried, products = _history(receipts, cutoff)
     tastes = tried.groupBy("customerno", "chart").agg(F.count("*").alias("tried"))
     tastes = tastes.withColumn("all_tried", F.sum("tried").over(Window.partitionBy("customerno")))
@@ -52,7 +53,7 @@ def recommend_products(receipts: DataFrame, cutoff: dt.date, offers: int = 5) ->
 def _history(receipts: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
     """Who tried which product, and each product's buyers and the chart of its usual category."""
     purchases = receipts.where((F.col("quantity") > 0) & (F.col("transactiondate") < cutoff))
-    purchases = purchases.dropna(subset=["customerno", "productno"])
+    purchases = purchases.where(not_null("customerno", "productno"))
     tried = materialize(purchases.select("customerno", "productno").distinct(), "tried")
     usual = F.max(F.struct("count", "productcategory"))["productcategory"]
     spellings = purchases.groupBy("productno", "productcategory").count()
@@ -65,7 +66,7 @@ def _history(receipts: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame
 
 
 def _charts(products: DataFrame, depth: int) -> DataFrame:
-    """The products of each category and of the whole menu by popularity, as deep as anyone looks."""
+    """The products of each category and of the menu by popularity, as deep as anyone looks."""
     total = products.agg(F.sum("buyers")).first()[0] or 1
     listed = products.withColumn("chart", F.explode(F.array("chart", F.lit(_MENU))))
     shares = listed.groupBy("chart").agg((F.sum("buyers") / total).alias("chart_share"))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.sources.scratch import materialize
 from tillmart.star.facts import sale_lines
 
@@ -33,7 +34,7 @@ def _tastes(receipts: DataFrame) -> DataFrame:
     lines = F.count("*")
     named = [F.count_if(F.col("productcategory") == name) for name in TASTE_CATEGORIES.values()]
     shares = [(n / lines).alias(name) for name, n in zip(SHARES, [*named, lines - sum(named)])]
-    bought = sale_lines(receipts, "productcategory").dropna(subset=["customerno"])
+    bought = sale_lines(receipts, "productcategory").where(not_null("customerno"))
     return bought.groupBy("customerno").agg(lines.alias("line_count"), *shares)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.operators.joins import lookup_join
 
 
@@ -29,7 +30,7 @@ def as_of_join(
     timeline = (
         changes.select(*slot, F.struct(*values).alias("change"))
         .unionByName(key_source.select(*slot).distinct(), allowMissingColumns=True)
-        .dropna(subset=slot)
+        .where(not_null(*slot))
     )
     asked = F.col("change").isNull()
     so_far = Window.partitionBy(*keys).orderBy(day, asked).rowsBetween(Window.unboundedPreceding, 0)

@@ -15,7 +15,6 @@ from tillmart.sources.sizes import is_small
 # How many of the most frequent keys are salted. Every other key holds under 1/64 of the rows
 # and is joined as it is, where adaptive execution can still split it.
 HOT_KEYS = 64
-KEYS_TRACKED = 4096
 
 
 def lookup_join(
@@ -42,12 +41,12 @@ def lookup_join(
 
 
 def _tasks_per_key(rows: DataFrame, keys: list[str]) -> Column:
-    """An expression for the number of tasks that a row's key needs, from one sketching pass."""
+    """An expression for the number of tasks over which to spread a row's key."""
     digest = F.xxhash64(*keys)
-    most_frequent = F.call_function("approx_top_k", digest, F.lit(HOT_KEYS), F.lit(KEYS_TRACKED))
-    frequent, total = rows.select(most_frequent, F.count("*")).first()
-    fair_share = total / shuffle_partitions(rows.sparkSession)
-    needs = [(key, math.ceil(4 * count / fair_share)) for key, count in frequent]
+    frequent = rows.groupBy(digest).count().orderBy(F.desc("count")).take(HOT_KEYS)
+    # Slices are a quarter of a task's fair share, because several may hash to the same task.
+    slice_rows = rows.count() / shuffle_partitions(rows.sparkSession) / 4
+    needs = [(key, math.ceil(count / slice_rows)) for key, count in frequent]
     return F.coalesce(*[F.when(digest == key, n) for key, n in needs if n > 1], F.lit(1))
 
 

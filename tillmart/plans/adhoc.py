@@ -8,11 +8,13 @@ names. As in standard SQL, double quotes enclose identifiers and ``VARCHAR`` nee
 from __future__ import annotations
 
 import re
+from importlib import resources
 
 from pyspark.sql import SparkSession
 
 from tillmart.schema import RECEIPTS, STAR_TABLES
 from tillmart.session import for_each
+from tillmart.sources import files
 from tillmart.sources.tables import Table
 from tillmart.star.stored import all_rows
 from tillmart.warehouse import Warehouse
@@ -27,6 +29,11 @@ _BARE_VARCHAR = re.compile(rf"({_COMMENT}|{_QUOTED})|\bas\s+varchar(?=\s*\))", r
 _NAME = re.compile(r"^\s*--\s*name:\s*([A-Za-z0-9]\w*)", re.MULTILINE)
 
 
+def starter_questions() -> str:
+    """The example script that comes with the library."""
+    return resources.files(__package__).joinpath("starter_questions.sql").read_text("utf-8")
+
+
 def named_statements(script: str) -> dict[str, str]:
     """The statements of a script by the names of their results, in their order."""
     statements = {}
@@ -58,7 +65,7 @@ def star_session(warehouse: Warehouse) -> SparkSession:
 
 
 def run_script(warehouse: Warehouse, script: str, output_folder: str) -> dict[str, Table]:
-    """Store the result of each statement at ``<output_folder>/<name>`` and return the tables.
+    """Store each statement's result in the new folder ``<output_folder>/<name>``.
 
     All statements are checked before the first one runs. Each is defined as a view, which only a
     query can be, so a script cannot change or drop anything.
@@ -66,6 +73,8 @@ def run_script(warehouse: Warehouse, script: str, output_folder: str) -> dict[st
     spark = star_session(warehouse)
     statements = named_statements(script)
     for name, text in statements.items():
+        if files.exists(spark, f"{output_folder}/{name}"):
+            raise FileExistsError(f"{output_folder}/{name} exists already")
         spark.sql(f"CREATE TEMPORARY VIEW `result_{name}` AS\n{text}")
 
     def store(name: str) -> Table:

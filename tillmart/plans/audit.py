@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.functions.numbers import sum_or_zero
 from tillmart.operators.rows import stack
 from tillmart.plans.run import STAGE_ZONES
@@ -108,7 +109,7 @@ def fact_totals(warehouse: Warehouse) -> DataFrame:
 
     def totals(feed: Feed) -> DataFrame:
         rows, copies = counted_rows(warehouse.conform(feed.name)), F.col("copies")
-        unlinked = F.greatest(*[F.isnull(name) for name in rows.columns if name in _DIMENSION_IDS])
+        unlinked = ~not_null(*[name for name in rows.columns if name in _DIMENSION_IDS])
         return rows.agg(
             _table_name(feed),
             sum_or_zero(copies).alias("row_count"),

@@ -21,19 +21,22 @@ def clean_tables(warehouse: Warehouse) -> dict[str, Table]:
 
 
 def load_clean_zone(
-    warehouse: Warehouse, input_folder: str, keep_history: bool = False
+    warehouse: Warehouse,
+    input_folder: str,
+    keep_history: bool = False,
+    multiline: bool | None = None,
 ) -> dict[str, Table]:
     """Store the three CSV feeds of ``input_folder``; write nothing if one of them is absent.
 
     The input replaces the zone, or is added to it with ``keep_history``. Either way a rerun adds
-    no rows.
+    no rows. See ``csv_files.read_feed`` for ``multiline``.
     """
     spark = warehouse.spark
     csv_files.require_feeds(spark, input_folder)
     store = refresh_feed if keep_history else store_feed
 
     def load(feed: Feed) -> Table:
-        return store(warehouse, feed, csv_files.read_feed(spark, input_folder, feed))
+        return store(warehouse, feed, csv_files.read_feed(spark, input_folder, feed, multiline))
 
     return {feed.name: table for feed, table in for_each(spark, load, FEEDS).items()}
 

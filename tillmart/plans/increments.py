@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.keys import key_bucket, surrogate_key
+from tillmart.functions.missing import not_null
 from tillmart.functions.times import month_start
 from tillmart.operators.rows import greatest_per_key, missing_copies
 from tillmart.schema import (
@@ -69,7 +70,7 @@ def upsert_customers(warehouse: Warehouse, receipts: DataFrame, load_no: int) ->
 
 def upsert_pastry_counts(warehouse: Warehouse, inventory: DataFrame, load_no: int) -> Table:
     """Keep the latest count per outlet, product and day; quarantine rows that lack one of them."""
-    keyless = F.greatest(*map(F.isnull, PASTRY_KEY))
+    keyless = ~not_null(*PASTRY_KEY)
     keyless_counts_table(warehouse).append_new(inventory.where(keyless), missing_copies)
     columns = INVENTORY.columns | LOAD_MARKS | {"month_start": DAY}
     table = warehouse.table("current", INVENTORY.name, columns, "month_start")

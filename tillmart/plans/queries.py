@@ -7,7 +7,6 @@ uploads as the increment.
 from __future__ import annotations
 
 import datetime as dt
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,8 +162,7 @@ def starter_question_counts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _with_clean_zone(spark, folder, *FEEDS)
     conform.load_dimensions(warehouse)
     conform.load_facts(warehouse)
-    script = resources.files(__package__).joinpath("starter_questions.sql").read_text()
-    results = adhoc.run_script(warehouse, script, f"{warehouse.root}/answers")
+    results = adhoc.run_script(warehouse, adhoc.starter_questions(), f"{warehouse.root}/answers")
     return stack(
         table.read().agg(
             F.lit(name).alias("statement"),

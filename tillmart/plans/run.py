@@ -29,9 +29,10 @@ Stage = Callable[[], dict[str, Table]]
 
 
 class LoadOptions(NamedTuple):
-    """Choices that ``load_clean_zone``, ``load_dimensions`` and ``load_facts`` offer, in turn."""
+    """Choices that ``load_clean_zone``, ``load_dimensions`` and ``load_facts`` offer."""
 
     keep_history: bool = False
+    multiline: bool | None = None
     latest_only: bool = False
     fold_copies: bool | None = None
 
@@ -57,7 +58,9 @@ def run_warehouse(
     save_run(warehouse, run)
 
     loads: dict[str, Stage] = {
-        "clean": lambda: load_clean_zone(warehouse, input_folder, options.keep_history),
+        "clean": lambda: load_clean_zone(
+            warehouse, input_folder, options.keep_history, options.multiline
+        ),
         "dimensions": lambda: load_dimensions(warehouse, options.latest_only),
         "facts": lambda: load_facts(warehouse, options.fold_copies),
     }

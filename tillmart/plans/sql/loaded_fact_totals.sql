@@ -7,7 +7,8 @@ SELECT
     sum(saleamount)::DOUBLE AS total
 FROM receipt_fact
 UNION ALL
-SELECT 'sales_target', count(*), count(*) - count(month_id || salesoutlet_id), sum(totalgoal)::DOUBLE
+SELECT
+    'sales_target', count(*), count(*) - count(month_id || salesoutlet_id), sum(totalgoal)::DOUBLE
 FROM daily_target_fact
 UNION ALL
 SELECT

@@ -8,7 +8,9 @@ FROM (
     UNION ALL
     SELECT 'customer_age_groups', count(*), sum(no_of_customers) FROM lines_by_age_group
     UNION ALL
-    SELECT 'trans_with_registered_clients', count(*), sum(no_of_transactions_with_registered_customers)
+    SELECT
+        'trans_with_registered_clients', count(*),
+        sum(no_of_transactions_with_registered_customers)
     FROM registered_customer_lines
     UNION ALL
     SELECT 'loyalty_card_holders', count(*), sum(no_of_loyalty_card_holders) FROM card_holder_counts

@@ -2,7 +2,9 @@
 -- uses: sales_by_weekday_and_time, rolling_lines_by_category, rolling_lines_by_group
 -- uses: rolling_lines_by_type, rolling_lines_by_product, units_by_serving_size
 -- uses: non_coffee_units_by_time, non_coffee_daily_shares, daily_list_margins
-SELECT 'cat_trans_daytime_dow' AS sheet, count(*) AS row_count, sum(no_of_transactions)::DOUBLE AS total
+SELECT
+    'cat_trans_daytime_dow' AS sheet, count(*) AS row_count,
+    sum(no_of_transactions)::DOUBLE AS total
 FROM sales_by_weekday_and_time
 UNION ALL
 SELECT 'prod_sold_pcat_7days', count(*), sum(cumulative_number) FROM rolling_lines_by_category

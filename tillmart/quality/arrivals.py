@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.operators.joins import lookup_join
 from tillmart.schema import INVENTORY, RECEIPTS, SALE, UPLOAD, Feed
 from tillmart.sources.scratch import materialize
@@ -27,7 +28,7 @@ def late_arrivals(
 
     def profile(name: str, rows: DataFrame, record: Iterable[str]) -> DataFrame:
         return (
-            rows.dropna(subset=["transactiondate"])
+            rows.where(not_null("transactiondate"))
             .groupBy(*record)
             .agg(F.date_diff(F.min("uploaddate"), "transactiondate").alias("delay"))
             .groupBy(F.lit(name).alias("table_name"), "salesoutletno")
@@ -75,7 +76,7 @@ def receipt_gaps(receipts: DataFrame, inventory: DataFrame) -> DataFrame:
     keys, day = ["salesoutletno", "transactiondate"], F.col("transactiondate")
     tills = receipts.select(*keys, F.lit(True).alias("rung_up"))
     signs = tills.union(inventory.where(F.col("soldquantity") > 0).select(*keys, F.lit(False)))
-    days = signs.dropna().groupBy(*keys).agg(F.bool_or("rung_up").alias("rung_up"))
+    days = signs.where(not_null(*keys)).groupBy(*keys).agg(F.bool_or("rung_up").alias("rung_up"))
     outlet = Window.partitionBy("salesoutletno")
     last_traded = F.max(F.when(F.col("rung_up"), day)).over(outlet.orderBy(day))
     next_traded = F.lead("traded").over(outlet.orderBy("traded"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.functions.times import label_month, month_start
 from tillmart.operators.rows import stack
 from tillmart.schema import DATE, DIMENSIONS, INVENTORY, OUTLET, PASTRY_KEY, TARGETS, Dimension
@@ -65,7 +66,7 @@ def _conflicts(receipts: DataFrame, dimension: Dimension) -> DataFrame:
     ]
     return (
         versions(receipts, dimension)
-        .dropna(subset=[dimension.key])
+        .where(not_null(dimension.key))
         .groupBy(F.col(dimension.key).cast("string").alias("key_value"))
         .agg(F.count("*").alias("versions"), F.concat_ws(",", *changed).alias("changed_columns"))
         .where(F.col("versions") > 1)

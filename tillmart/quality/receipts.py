@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.functions.numbers import distinct_sketch, sum_or_zero
 from tillmart.functions.times import clock_hour
 from tillmart.operators.rows import stack
-from tillmart.schema import DIMENSIONS, PLACEHOLDER, SALE, TEXT, Columns
+from tillmart.schema import DIMENSIONS, PLACEHOLDER, RECEIPTS, SALE, TEXT, Columns
+
+PROFILE_SLICES = 256
 
 
 def rule_failures(receipts: DataFrame) -> DataFrame:
@@ -30,12 +33,10 @@ def rule_failures(receipts: DataFrame) -> DataFrame:
     def rows_if(fault: Column) -> Column:
         return F.when(fault, F.col("rows"))
 
-    def rows_without(*columns: str) -> Column:
-        return rows_if(F.greatest(*map(F.isnull, columns)))
-
+    keys = ["transactionno", "transactiondate", "salesoutletno", "productno"]
     failures = {
-        "missing_key": rows_without("transactionno", "transactiondate", "salesoutletno", "productno"),
-        "missing_measure": rows_without("quantity", "unitprice", "saleamount"),
+        "missing_key": rows_if(~not_null(*keys)),
+        "missing_measure": rows_if(~not_null("quantity", "unitprice", "saleamount")),
         "bad_time": rows_if(clock_hour("transactiontime").isNull()),
         "non_positive_quantity": rows_if(F.col("quantity") <= 0),
         "amount_mismatch": rows_if(F.col("saleamount") != F.col("quantity") * F.col("unitprice")),
@@ -56,26 +57,36 @@ def column_profile(receipts: DataFrame) -> DataFrame:
     Attributes repeat with their key, so each group of them is folded into its distinct rows, and
     the sketches see each version once. Every column is still read only once.
     """
-    sales = _profile(receipts.withColumn("count", F.lit(1)), SALE)
     groups = [dimension.attributes for dimension in DIMENSIONS]
-    return stack([sales, *[_profile(receipts.groupBy(*group).count(), group) for group in groups]])
+    slices = [
+        _profile_slices(receipts.withColumn("count", F.lit(1)), SALE),
+        *[_profile_slices(receipts.groupBy(*group).count(), group) for group in groups],
+    ]
+    counts = [F.sum(name).alias(name) for name in ("row_count", "null_count", "placeholder_count")]
+    distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values")
+    profile = stack(slices).groupBy("column_name").agg(*counts, distinct)
+    names = receipts.sparkSession.tvf.explode(F.lit(list(RECEIPTS.file_columns)))
+    return names.toDF("column_name").join(profile, "column_name", "left").fillna(0)
+
 
+def _profile_slices(counted: DataFrame, columns: Columns) -> DataFrame:
+    """Counts and a sketch per column and slice, so that no task merges the sketches of all."""
 
-def _profile(counted: DataFrame, columns: Columns) -> DataFrame:
     def rows_where(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("count")))
+        return F.sum(F.when(condition, F.col("count")))
 
     def profile(name: str) -> Column:
         value = F.col(name)
         is_placeholder = value == PLACEHOLDER if columns[name] == TEXT else F.lit(False)
         # Hashing lets one kind of sketch serve all types, and the empty text, which it would skip.
-        sketch = distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value)))
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
         return F.struct(
             F.lit(name).alias("column_name"),
-            sum_or_zero("count").alias("row_count"),
+            F.sum("count").alias("row_count"),
             rows_where(value.isNull()).alias("null_count"),
             rows_where(is_placeholder).alias("placeholder_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
+            distinct_sketch(hashed).alias("sketch"),
         )
 
-    return counted.agg(F.array(*map(profile, columns)).alias("all")).select(F.inline("all"))
+    slices = counted.groupBy(F.spark_partition_id() % PROFILE_SLICES)
+    return slices.agg(F.array(*map(profile, columns)).alias("all")).select(F.inline("all"))

@@ -1,9 +1,13 @@
 -- Uploads whose sorted rows equal those of an earlier upload.
 WITH lines (table_name, uploadno, uploaddate, line) AS (
-    SELECT 'sales_receipt', uploadno, uploaddate, row(*COLUMNS(* EXCLUDE (uploadno, uploaddate)))::VARCHAR
+    SELECT
+        'sales_receipt', uploadno, uploaddate,
+        row(*COLUMNS(* EXCLUDE (uploadno, uploaddate)))::VARCHAR
     FROM sales_receipt
     UNION ALL
-    SELECT 'pastry_inventory', uploadno, uploaddate, row(*COLUMNS(* EXCLUDE (uploadno, uploaddate)))::VARCHAR
+    SELECT
+        'pastry_inventory', uploadno, uploaddate,
+        row(*COLUMNS(* EXCLUDE (uploadno, uploaddate)))::VARCHAR
     FROM pastry_inventory
 ),
 uploads AS (

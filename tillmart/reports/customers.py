@@ -11,8 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import is_given
 from tillmart.functions.numbers import sum_or_zero
-from tillmart.functions.people import PUBLISHED_AGE_GROUPS, age_group, is_given
+from tillmart.functions.people import PUBLISHED_AGE_GROUPS, age_group
 from tillmart.schema import CUSTOMER, DATE, PLACEHOLDER, PRODUCT
 from tillmart.sources.scratch import materialize
 from tillmart.star.model import Star, add_up, weighted

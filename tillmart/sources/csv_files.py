@@ -27,8 +27,8 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
     "enforceSchema": False,
     "recursiveFileLookup": True,
-    # With its default marker Spark reads "" as null. Unicode keeps this one out of all text.
-    "nullValue": "￿￾",
+    # With its default marker Spark reads "" as null too. Any text that no value has prevents that.
+    "nullValue": "\0null\0",
 }
 
 

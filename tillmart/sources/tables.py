@@ -20,8 +20,8 @@ from tillmart.sources.sizes import estimated_bytes
 # Spark's own marker will not do alone: some committers remove it whenever a job starts.
 MARKER = "_COMPLETE"
 
-# Below this much Parquet, adaptive execution would merge a shuffle into a single task.
-TINY_BYTES = 2**20
+# Below this size, adaptive execution may merge a whole shuffle into a single task.
+TINY_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,7 +62,7 @@ class Table:
         return self.read_so_far()
 
     def read_so_far(self) -> DataFrame:
-        """The rows of a started table, with those of a rewrite that stopped while swapping files."""
+        """The rows of a started table, with those of a rewrite that stopped midway."""
         stored = self._scan(self.path)
         pending = self._pending_rewrite()
         if pending is None:
@@ -80,7 +80,11 @@ class Table:
         return column.isNull() | listed if None in values else column.isNotNull() & listed
 
     def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the whole contents of the table."""
+        """Make ``rows`` the whole contents of the table. A folder with other files is refused."""
+        own = (".", "_", "part-", f"{self.partition_by}=")
+        names = [] if self.exists() else files.list_names(self.spark, self.path)
+        if not all(name.startswith(own) for name in names):
+            raise FileExistsError(f"{self.path} holds files that are not part of a table")
         return self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> Table:

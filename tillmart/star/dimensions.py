@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.keys import surrogate_key
+from tillmart.functions.missing import not_null
 from tillmart.functions.people import birth_year
 from tillmart.operators.rows import greatest_per_key
 from tillmart.schema import CUSTOMER, DATE, STAR_NAMES, Dimension
@@ -35,7 +36,7 @@ def version_order(dimension: Dimension) -> list[str]:
 
 def latest_versions(receipts: DataFrame, dimension: Dimension) -> DataFrame:
     """Each non-null key with the ``version_order`` columns of its newest row."""
-    keyed = receipts.dropna(subset=[dimension.key]).withColumn("birthyear", birth_year())
+    keyed = receipts.where(not_null(dimension.key)).withColumn("birthyear", birth_year())
     return greatest_per_key(keyed, [dimension.key], version_order(dimension))
 
 
@@ -63,7 +64,7 @@ def product_history(receipts: DataFrame) -> DataFrame:
     latest. Receipts are reduced to one state per product and day before any window runs.
     """
     day = "transactiondate"
-    dated = receipts.dropna(subset=["productno", day])
+    dated = receipts.where(not_null("productno", day))
     daily = greatest_per_key(dated, ["productno", day], PRODUCT_STATE)
     over_time = Window.partitionBy("productno").orderBy(day)
     state = F.struct(*PRODUCT_STATE)

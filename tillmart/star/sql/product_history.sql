@@ -3,7 +3,8 @@ WITH daily AS (
     SELECT
         productno, transactiondate, currentretailprice, currentwholesaleprice, ispromoitem,
         productcategory,
-        struct_pack(currentretailprice, currentwholesaleprice, ispromoitem, productcategory) AS state
+        struct_pack(currentretailprice, currentwholesaleprice, ispromoitem, productcategory)
+            AS state
     FROM sales_receipt
     WHERE productno IS NOT NULL AND transactiondate IS NOT NULL
     QUALIFY 1 = row_number() OVER (

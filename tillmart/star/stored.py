@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.missing import not_null
 from tillmart.operators.rows import repeat_rows, stack
 from tillmart.schema import DIMENSIONS, LONG, RECEIPTS, STAR_TABLES, Dimension
 from tillmart.session import for_each
@@ -72,7 +73,7 @@ def store_receipt_fact(
     """Replace the receipt fact, linking ``receipts`` to the stored dimensions."""
     table, dimensions = warehouse.conform(RECEIPTS.name), stored_dimensions(warehouse)
     if fold_copies is None and (copies := _typical_copies(dimensions)) > FOLD_ABOVE_COPIES:
-        log.warning("versions repeat a line about %d times; storing the receipt fact folded", copies)
+        log.warning("versions repeat a line about %d times; storing the fact folded", copies)
         fold_copies = True
     if fold_copies:
         folded = facts.folded_receipt_fact(receipts, dimensions)
@@ -87,6 +88,6 @@ def _typical_copies(dimensions: Dimensions) -> float:
         for dimension, rows in dimensions.items()
     )
     versions = F.col("count").cast("double")
-    keys = ids.dropna().groupBy("dimension", "id").count()
-    typical = keys.groupBy("dimension").agg((F.sum(versions**2) / F.sum(versions)).alias("versions"))
-    return typical.agg(F.product("versions")).first()[0] or 1.0
+    keys = ids.where(not_null("id")).groupBy("dimension", "id").count()
+    typical = keys.groupBy("dimension").agg((F.sum(versions**2) / F.sum(versions)).alias("mean"))
+    return typical.agg(F.product("mean")).first()[0] or 1.0

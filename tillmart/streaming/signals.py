@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmart.functions.keys import key_bucket
+from tillmart.functions.keys import serial_bucket
 from tillmart.landing.deliveries import first_arrivals
 from tillmart.schema import INSTANT, INT, LONG, OBJECT_KEYS
 from tillmart.sources.scratch import materialize
@@ -43,7 +43,7 @@ def signal_deliveries(
         first.alias("first_file_at"),
         last.alias("ready_at"),
         wait.alias("wait_seconds"),
-        key_bucket("deliveryno").alias("bucket"),
+        serial_bucket("deliveryno").alias("bucket"),
     )
 
     def store(batch: Batch) -> None:

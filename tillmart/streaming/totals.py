@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.analytics.targets import TARGET_KEY, latest_goals
 from tillmart.functions.keys import key_bucket
+from tillmart.functions.missing import is_given, not_null
 from tillmart.functions.numbers import sum_or_zero
-from tillmart.functions.people import is_given
 from tillmart.functions.times import clock_hour, month_label
 from tillmart.schema import DAY, INT, LONG, MONEY, MONEY_TOTAL, RECEIPTS, SALE, TEXT
 from tillmart.sources.scratch import materialize
@@ -65,7 +65,7 @@ def keep_hourly_sales(
     def add(lines: DataFrame, batch: Batch) -> None:
         _add_lines(hourly_sales_table(warehouse), lines.withColumn("hour_of_day", hour), batch)
 
-    timed = receipts.where(hour.isNotNull()).dropna(subset=list(_OUTLET_DAY))
+    timed = receipts.where(hour.isNotNull()).where(not_null(*_OUTLET_DAY))
     return _on_new_lines(timed, add, warehouse, "hourly_sales", every)
 
 
@@ -101,7 +101,7 @@ def keep_target_progress(
         progress = _progress(days.join(touched, _OUTLET_MONTH), goals)
         target_progress_table(warehouse).upsert(materialize(progress, "progress"), _OUTLET_MONTH)
 
-    dated = receipts.dropna(subset=list(_OUTLET_DAY))
+    dated = receipts.where(not_null(*_OUTLET_DAY))
     return _on_new_lines(dated, add, warehouse, "target_progress", every)
 
 
@@ -135,8 +135,8 @@ def _add_lines(table: Table, lines: DataFrame, batch: Batch) -> None:
     """
     totals = {name: _TOTALS[name] for name in table.columns if name in _TOTALS}
     keys = [name for name in table.columns if name not in totals]
-    parts = [F.expr(part).cast(table.columns[name]).alias(name) for name, (part, _) in totals.items()]
-    added = lines.select(*keys, *parts)
+    parts = {name: F.expr(part).cast(table.columns[name]) for name, (part, _) in totals.items()}
+    added = lines.withColumns(parts).select(*table.columns)
 
     def combined(rows: DataFrame) -> DataFrame:
         sums = [combine(name).alias(name) for name, (_, combine) in totals.items()]
