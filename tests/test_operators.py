@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, day, final_plan, rows_of, settings
 from tillmart.operators.as_of import as_of_join
 from tillmart.operators.components import component_roots
-from tillmart.operators.cooccurrence import frequent_pairs
+from tillmart.operators.cooccurrence import frequent_pairs, weighted_sets
+from tillmart.operators.itemsets import frequent_sets
 from tillmart.operators.joins import lookup_join, unseen_rows
 from tillmart.operators.rows import greatest_per_key, missing_copies, repeat_rows
 from tillmart.operators.tiles import with_tiles
@@ -126,7 +127,15 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert sorted(rows_of(roots)) == sorted(expected)
 
 
-@pytest.mark.parametrize(("min_groups", "items_per_panel"), [(1, 256), (3, 256), (3, 7), (12, 7)])
+def as_sets(spark, groups):
+    members = [(number, item) for number, group in enumerate(groups) for item in group]
+    rows = spark.createDataFrame(members + members[::5], "group long, item long")
+    return weighted_sets(rows, "group", "item")
+
+
+@pytest.mark.parametrize(
+    ("min_groups", "items_per_panel"), [(1, 256), (3, 256), (3, 30), (3, 7), (12, 7)]
+)
 def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_groups, items_per_panel):
     rng = random.Random(5)
     groups = [rng.sample(range(-5, 25), rng.randrange(1, 8)) for _ in range(300)]
@@ -135,8 +144,18 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_groups, items_per_
     together = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
     expected = [(a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= min_groups]
 
-    members = [(number, item) for number, group in enumerate(groups) for item in group]
-    members = spark.createDataFrame(members, "group long, item long")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        pairs = rows_of(frequent_pairs(members, min_groups, items_per_panel))
+        pairs = rows_of(frequent_pairs(as_sets(spark, groups), min_groups, items_per_panel))
     assert sorted(pairs) == sorted(expected)
+
+
+def test_frequent_sets_equal_a_count_of_all_subsets_despite_a_giant_group(spark):
+    rng = random.Random(8)
+    groups = [sorted(rng.sample(range(-3, 12), rng.randrange(1, 7))) for _ in range(200)]
+    subsets = Counter(
+        subset for group in groups for size in range(1, 7) for subset in combinations(group, size)
+    )
+    # The giant holds every item, and so adds one to every count.
+    expected = [(list(subset), n + 1) for subset, n in subsets.items() if n + 1 >= 4]
+    found = rows_of(frequent_sets(as_sets(spark, [*groups, range(-3, 5000)]), 4))
+    assert max(len(items) for items, _ in expected) >= 4 and sorted(found) == sorted(expected)

@@ -103,7 +103,7 @@ def test_a_half_written_table_cannot_be_read(spark, warehouse):
 
 
 def test_appending_keeps_the_rows_of_a_table_that_lost_its_markers(spark, table):
-    for marker in Path(table.path).glob("_*"):
+    for marker in Path(table.path).glob("[._]*"):
         marker.unlink()
     assert table.append(rows(spark, (MONDAY, 5, 50))).read().count() == 5
 

@@ -5,27 +5,22 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.missing import not_null
-from tillmart.operators.cooccurrence import frequent_pairs
-from tillmart.operators.joins import lookup_join
-from tillmart.session import shuffle_partitions
-from tillmart.sources.scratch import materialize
+from tillmart.operators.cooccurrence import frequent_pairs, weighted_sets
+from tillmart.operators.itemsets import frequent_sets
 
 MIN_BASKETS = 3
 MIN_SHARE = Fraction(1, 2000)
 
-_PRODUCT_SETS = "products string, set_size int, baskets bigint, support double"
-
 
 def pair_affinity(receipts: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Product pairs that share at least ``min_baskets`` baskets, with confidence and lift."""
-    members, total = _basket_members(receipts)
+    baskets, total = _baskets(receipts)
     together, with_a, with_b = F.col("together"), F.col("groups_a"), F.col("groups_b")
-    return frequent_pairs(members, min_baskets).select(
+    return frequent_pairs(baskets, min_baskets).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         together.alias("baskets"),
@@ -38,34 +33,18 @@ def pair_affinity(receipts: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFr
 def frequent_product_sets(
     receipts: DataFrame, min_baskets: int = MIN_BASKETS, min_share: Fraction = MIN_SHARE
 ) -> DataFrame:
-    """All product sets, of any size, in at least ``min_baskets`` and ``min_share`` of the baskets.
-
-    Parallel FP-growth finds them without listing the subsets of any basket. Rare products leave
-    first, which bounds a basket by the mean basket size over ``min_share``.
-    """
-    spark = receipts.sparkSession
-    members, total = _basket_members(receipts)
-    needed = max(1, min_baskets, math.ceil(total * min_share))
-    common = members.groupBy("item").count().where(F.col("count") >= needed)
-    kept = lookup_join(members, common, ["item"], "left_semi")
-    baskets = kept.groupBy("group").agg(F.collect_list("item").alias("items"))
-    baskets = materialize(baskets.select("items"), "baskets")
-    remaining = baskets.count()
-    if not remaining:
-        return spark.createDataFrame([], _PRODUCT_SETS)
-    # The miner takes the ceiling of support times baskets; half a basket absorbs the float error.
-    miner = FPGrowth(minSupport=(needed - 0.5) / remaining, numPartitions=shuffle_partitions(spark))
-    return miner.fit(baskets).freqItemsets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("products"),
+    """Product sets of any size in at least ``min_baskets`` and ``min_share`` of baskets."""
+    baskets, total = _baskets(receipts)
+    return frequent_sets(baskets, max(min_baskets, math.ceil(total * min_share))).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("products"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / total).alias("support"),
+        F.col("groups").alias("baskets"),
+        (F.col("groups") / total).alias("support"),
     )
 
 
-def _basket_members(receipts: DataFrame) -> tuple[DataFrame, int]:
-    """One saved row per basket (``group``) and product (``item``), and the number of baskets."""
+def _baskets(receipts: DataFrame) -> tuple[DataFrame, int]:
+    """The different baskets with how often each occurs, and the number of all baskets."""
     keys = ["transactionno", "productno"]
-    bought = receipts.where(not_null(*keys) & (F.col("quantity") > 0)).select(*keys)
-    members = materialize(bought.toDF("group", "item").distinct(), "basket-members")
-    return members, members.select("group").distinct().count()
+    baskets = weighted_sets(receipts.where(not_null(*keys) & (F.col("quantity") > 0)), *keys)
+    return baskets, baskets.agg(F.sum("weight")).first()[0] or 0

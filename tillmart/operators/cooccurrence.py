@@ -1,132 +1,124 @@
 """Counting how often two items share a group, without listing each group's pairs.
 
 With ``X`` the 0/1 matrix of groups by items, the counts are ``X'X``. Every task multiplies its
-own groups and hands on one count per pair that it saw. Items are dealt into panels of a fixed
-size, so the matrices stay small however many items there are.
+own groups and hands on one count per pair that it saw. Items are hashed into panels of about a
+fixed size, so the matrices stay small however many items there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.joins import lookup_join
 from tillmart.sources.scratch import materialize
 
 ITEMS_PER_PANEL = 256
-GIANT_GROUPS = 8
+
+# Up to this many sets that are larger than a panel can be counted without being multiplied.
+GIANT_SETS = 64
+
+
+def weighted_sets(rows: DataFrame, group: str, item: str) -> DataFrame:
+    """Each different set of ``items`` that a group has, with its number of groups as ``weight``.
+
+    A set is bounded by the number of different items, however many rows its group has. The result
+    is saved, and is far smaller than ``rows`` when most groups are small.
+    """
+    sets = rows.groupBy(group).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    return materialize(sets.groupBy("items").agg(F.count("*").alias("weight")), "sets")
 
 
 def frequent_pairs(
-    members: DataFrame, min_groups: int, items_per_panel: int = ITEMS_PER_PANEL
+    sets: DataFrame, min_groups: int, items_per_panel: int = ITEMS_PER_PANEL
 ) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``together`` in at least ``min_groups`` groups.
 
-    ``members`` holds distinct, non-null ``group`` and ``item`` values and is read several times.
-    ``groups_a`` and ``groups_b`` count the groups of each item alone.
-
-    Fewer than ``min_groups`` groups cannot make a pair frequent by themselves. The very largest
-    are therefore not multiplied, and are counted in afterwards for the pairs found elsewhere.
+    ``sets`` comes from ``weighted_sets``, with bigint items. ``groups_a`` and ``groups_b`` count
+    the groups of each item alone.
     """
-    members = _mark_giants(members, max(0, min(min_groups - 1, GIANT_GROUPS)))
+    is_giant = _is_giant(sets, min_groups, items_per_panel)
+    giant = F.when(is_giant, F.struct(F.xxhash64("items").alias("id"), "weight")).alias("giant")
+    members = sets.select("*", giant).select("weight", "giant", F.explode("items").alias("item"))
     items = members.groupBy("item").agg(
-        F.count("*").alias("groups"), F.bit_or("giant_bit").alias("giants")
+        F.sum("weight").alias("groups"), F.collect_list("giant").alias("giants")
     )
-    items, width = _numbered(items.where(F.col("groups") >= min_groups), items_per_panel)
-    ordinary = members.where(F.col("giant_bit") == 0)
-    coded = lookup_join(ordinary, items.select("item", "code"), ["item"], "inner")
-    pairs = (
-        _panel_rows(coded, width)
-        .mapInArrow(_multiplier(width), "code_x long, code_y long, together long")
-        .groupBy("code_x", "code_y")
-        .agg(F.sum("together").alias("together"))
-    )
-    for side in "xy":
-        details = F.struct("item", "groups", "giants").alias(side)
-        code = f"code_{side}"
-        pairs = pairs.join(items.select(F.col("code").alias(code), details), code)
-    in_giants = F.bit_count(F.col("x.giants").bitwiseAND(F.col("y.giants")))
-    a, b = F.least("x", "y"), F.greatest("x", "y")
-    return pairs.select(
-        a["item"].alias("item_a"),
-        b["item"].alias("item_b"),
-        (F.col("together") + in_giants).alias("together"),
-        a["groups"].alias("groups_a"),
-        b["groups"].alias("groups_b"),
-    ).where(F.col("together") >= min_groups)
-
-
-def _mark_giants(members: DataFrame, count: int) -> DataFrame:
-    """Give each of the ``count`` largest groups its own ``giant_bit``, and all others 0."""
-    largest = members.groupBy("group").count().orderBy(F.desc("count"), "group").take(count)
-    bits = [F.when(F.col("group") == row.group, 1 << bit) for bit, row in enumerate(largest)]
-    return members.withColumn("giant_bit", F.coalesce(*bits, F.lit(0)))
-
-
-def _numbered(items: DataFrame, items_per_panel: int) -> tuple[DataFrame, int]:
-    """Give each item the ``code`` ``panel * width + slot``, and return that width too."""
     items = materialize(items, "items")
     panels = max(1, math.ceil(items.count() / items_per_panel))
-    items = items.withColumn("panel", F.pmod(F.xxhash64("item"), F.lit(panels)))
-    width = items.groupBy("panel").count().agg(F.max("count")).first()[0] or 1
-    slot = F.row_number().over(Window.partitionBy("panel").orderBy("item")) - 1
-    return items.withColumn("code", F.col("panel") * width + slot), width
+    pairs = _multiply(_panel_rows(sets.where(~is_giant), panels))
+    pairs = pairs.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+    for side in "ab":
+        details = items.toDF(*[f"{name}_{side}" for name in items.columns])
+        pairs = pairs.join(details, f"item_{side}")
+    shared_giants = F.array_intersect("giants_a", "giants_b")
+    together = F.aggregate(shared_giants, F.col("together"), lambda n, each: n + each["weight"])
+    counted = pairs.select("item_a", "item_b", together.alias("together"), "groups_a", "groups_b")
+    return counted.where(F.col("together") >= min_groups)
+
+
+def _is_giant(sets: DataFrame, min_groups: int, items_per_panel: int) -> Column:
+    """The oversized sets, if they are too few to make any pair frequent by themselves.
+
+    They then need only be counted in for the pairs that other sets have.
+    """
+    oversized = F.size("items") > items_per_panel
+    groups = sets.where(oversized).agg(F.sum("weight")).first()[0] or 0
+    return oversized if groups < min(min_groups, GIANT_SETS) else F.lit(False)
 
 
-def _panel_rows(coded: DataFrame, width: int) -> DataFrame:
-    """A group's codes in each two panels that it touches. Equal groups become one weighted row."""
+def _panel_rows(sets: DataFrame, panels: int) -> DataFrame:
+    """A set's items in each two panels that it touches, sorted by panels within every task."""
 
-    def panel_start(code: Column) -> Column:
-        return code - code % width
+    def panel(item: Column) -> Column:
+        return F.pmod(F.xxhash64(item), F.lit(panels))
 
-    def codes_from(start: str) -> Column:
-        return F.filter("codes", lambda code: panel_start(code) == F.col(start))
+    def items_in(which: str) -> Column:
+        return F.filter("items", lambda item: panel(item) == F.col(which))
 
     return (
-        coded.groupBy("group")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-        .where(F.size("codes") > 1)
-        .groupBy("codes")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("starts", F.array_distinct(F.transform("codes", panel_start)))
-        .withColumn("start_x", F.explode("starts"))
-        .withColumn("start_y", F.explode(F.filter("starts", lambda s: s >= F.col("start_x"))))
-        .withColumns({"codes_x": codes_from("start_x"), "codes_y": codes_from("start_y")})
-        .drop("codes", "starts")
-        .sortWithinPartitions("start_x", "start_y")
+        sets.where(F.size("items") > 1)
+        .withColumn("panels", F.array_distinct(F.transform("items", panel)))
+        .withColumn("panel_x", F.explode("panels"))
+        .withColumn("panel_y", F.explode(F.filter("panels", lambda p: p >= F.col("panel_x"))))
+        .withColumns({"items_x": items_in("panel_x"), "items_y": items_in("panel_y")})
+        .drop("items", "panels")
+        .sortWithinPartitions("panel_x", "panel_y")
     )
 
 
-def _multiplier(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that sums ``X'X`` panel by panel. As a closure it needs nothing installed."""
+def _multiply(panel_rows: DataFrame) -> DataFrame:
+    """Each task's sum of ``X'X``. As closures, the steps travel with the job."""
 
-    def indicator(codes: pa.ListArray) -> np.ndarray:
-        matrix = np.zeros((len(codes), width))
-        groups = np.repeat(np.arange(len(codes)), codes.value_lengths().to_numpy())
-        matrix[groups, codes.flatten().to_numpy() % width] = 1
-        return matrix
+    def indicator(sets: pa.ListArray) -> pd.DataFrame:
+        items, columns = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(sets), len(items)))
+        matrix[np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy()), columns] = 1
+        return pd.DataFrame(matrix, columns=items)
 
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pd.DataFrame]]:
         for batch in batches:
-            starts = np.column_stack([batch["start_x"].to_numpy(), batch["start_y"].to_numpy()])
-            cuts = [0, *(np.flatnonzero(np.diff(starts, axis=0).any(axis=1)) + 1), len(batch)]
+            panels = np.column_stack([batch["panel_x"].to_numpy(), batch["panel_y"].to_numpy()])
+            cuts = [0, *(np.flatnonzero(np.diff(panels, axis=0).any(axis=1)) + 1), len(batch)]
             for first, end in zip(cuts, cuts[1:]):
                 run = batch[first:end]
-                weighted = indicator(run["codes_x"]).T * run["weight"].to_numpy()
-                yield tuple(starts[first]), weighted @ indicator(run["codes_y"])
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (start_x, start_y), parts in groupby(products(batches), key=lambda part: part[0]):
-            counts = sum(matrix for _, matrix in parts).astype(np.int64)
-            x, y = np.nonzero(np.triu(counts, 1) if start_x == start_y else counts)
-            yield pa.record_batch(
-                {"code_x": start_x + x, "code_y": start_y + y, "together": counts[x, y]}
-            )
-
-    return multiply
+                weighted = indicator(run["items_x"]).T * run["weight"].to_numpy()
+                yield tuple(panels[first]), weighted @ indicator(run["items_y"])
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (panel_x, panel_y), parts in groupby(products(batches), key=lambda part: part[0]):
+            _, total = next(parts)
+            for _, part in parts:
+                total = total.add(part, fill_value=0)
+            x, y = np.meshgrid(total.index, total.columns, indexing="ij")
+            counts = total.to_numpy()
+            seen = (counts > 0) & ((x < y) | (panel_x != panel_y))
+            pair = {"item_a": np.minimum(x, y)[seen], "item_b": np.maximum(x, y)[seen]}
+            yield pa.record_batch(pair | {"together": counts[seen].astype(np.int64)})
+
+    return panel_rows.mapInArrow(sums, "item_a long, item_b long, together long")

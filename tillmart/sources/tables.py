@@ -18,7 +18,7 @@ from tillmart.sources import files
 from tillmart.sources.sizes import estimated_bytes
 
 # Spark's own marker will not do alone: some committers remove it whenever a job starts.
-MARKER = "_COMPLETE"
+MARKER = ".complete"
 
 # Below this size, adaptive execution may merge a whole shuffle into a single task.
 TINY_BYTES = 4 * 2**20
