@@ -15,6 +15,7 @@ from tillmart import schema
 from tillmart.schema import DAY, DIMENSIONS, DOUBLE, FEEDS, INT, LONG, MONEY, TEXT
 
 DAYS = [
+    day("0224-03-01"),
     day("2023-03-03"),
     day("2023-03-04"),
     day("2023-08-15"),

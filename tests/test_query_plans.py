@@ -84,4 +84,4 @@ def test_a_merge_searches_only_the_short_columns_of_its_months(spark, warehouse)
     table = merge_receipt_lines(warehouse, receipts(spark, {}), 1)
     plan = plan_of(unseen_lines(table, receipts(spark, {"transactiondate": "2024-03-05"})))
     assert columns_read(plan) == [set(SALE)]
-    assert re.search(r"PartitionFilters: .*month_start#\d+ = 2024-03-01", plan)
+    assert re.search(r"PartitionFilters: .*month_start#\d+ as string\) = 2024-03-01", plan)

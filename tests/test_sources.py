@@ -108,6 +108,14 @@ def test_appending_keeps_the_rows_of_a_table_that_lost_its_markers(spark, table)
     assert table.append(rows(spark, (MONDAY, 5, 50))).read().count() == 5
 
 
+def test_appending_does_not_publish_what_a_killed_job_left_behind(spark, table):
+    partition = f"date={MONDAY}"
+    leftover = Path(table.path, "_temporary", "0", "task_0_0001_m_000000", partition)
+    leftover.mkdir(parents=True)
+    shutil.copy(next(Path(table.path, partition).glob("part-*")), leftover / "part-old.parquet")
+    assert table.append(rows(spark, (MONDAY, 5, 50))).read().count() == 5
+
+
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     before = data_files(table.path)
     table.upsert(rows(spark, (MONDAY, 2, 21), (None, 5, 50)), ["key"])

@@ -13,7 +13,7 @@ from tillmart.functions.times import month_start
 from tillmart.operators.components import component_roots
 from tillmart.operators.joins import lookup_join
 from tillmart.operators.tiles import with_tiles
-from tillmart.schema import DAY, PLACEHOLDER
+from tillmart.schema import PLACEHOLDER
 from tillmart.sources.scratch import materialize
 from tillmart.star.facts import sale_lines
 
@@ -29,20 +29,20 @@ def rfm_scores(receipts: DataFrame) -> DataFrame:
     with_card = receipts.where(is_given("loyaltycardnumber"))
     lines = sale_lines(with_card).where(not_null("customerno", "transactiondate"))
     members = lines.groupBy("customerno").agg(
-        F.max("transactiondate").alias("last_day"),
+        F.unix_date(F.max("transactiondate")).alias("last_day"),
         F.count_distinct("transactionno").alias("frequency"),
         sum_or_zero("saleamount").alias("monetary"),
     )
     members = materialize(members, "members")
     measures = {
-        "r_score": F.unix_date("last_day"),
+        "r_score": F.col("last_day"),
         "f_score": F.col("frequency"),
         "m_score": F.col("monetary"),
     }
-    latest_day = F.lit(members.agg(F.max("last_day")).first()[0]).cast(DAY)
+    latest_day = members.agg(F.max("last_day")).first()[0] or 0
     return with_tiles(members, measures, 5).select(
         "customerno",
-        F.date_diff(latest_day, "last_day").alias("recency_days"),
+        (latest_day - F.col("last_day")).alias("recency_days"),
         "frequency",
         F.col("monetary").cast("double"),
         *measures,

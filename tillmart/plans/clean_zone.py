@@ -54,9 +54,9 @@ def refresh_feed(warehouse: Warehouse, feed: Feed, uploads: DataFrame) -> Table:
     """
 
     def without_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        first, last = rows.agg(F.min("uploaddate"), F.max("uploaddate")).first()
+        span = rows.agg(*[end("uploaddate").cast("string") for end in (F.min, F.max)]).first()
         # Parquet statistics answer this filter without reading the rows of older uploads.
-        same_days = stored.where(F.col("uploaddate").between(F.lit(first), F.lit(last)))
+        same_days = stored.where(F.col("uploaddate").between(*span))
         return missing_copies(rows, same_days) if same_days.count() else rows
 
     return warehouse.clean(feed).append_new(with_trading_date(uploads, feed), without_stored)

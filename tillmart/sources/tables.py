@@ -6,6 +6,7 @@ A table has one writer at a time. Any engine that reads Parquet can read it.
 from __future__ import annotations
 
 import dataclasses
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -72,10 +73,12 @@ class Table:
     def touched_by(self, rows: DataFrame) -> Column:
         """A filter that limits a scan to the partitions in which ``rows`` belong.
 
-        One value per partition folder is collected.
+        One value per partition folder is collected, as text: a mistyped date in an early century
+        does not survive the way through Python's dates.
         """
-        column = F.col(self.partition_by)
-        values = [value for (value,) in rows.select(column).distinct().collect()]
+        column = F.col(self.partition_by).cast("string")
+        partitions = rows.select(self.partition_by).distinct()
+        values = [value for (value,) in partitions.select(column).collect()]
         listed = column.isin([value for value in values if value is not None])
         return column.isNull() | listed if None in values else column.isNotNull() & listed
 
@@ -156,6 +159,8 @@ class Table:
         if self.partition_by:
             rows = self._gathered(rows)
         writer = rows.withColumns(self.generated).select(*self.columns).write.options(**options)
+        # Under a shared attempt number, this job would also commit the files of a killed one.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
         files.write_text(self.spark, f"{self.path}/{MARKER}", "")
         return self
