@@ -20,6 +20,11 @@ def day(text):
     return dt.date.fromisoformat(text)
 
 
+def on(day_of_month, **values):
+    """The values of a row that was traded on a day of January 2024."""
+    return {"transactiondate": f"2024-01-{day_of_month:02}", **values}
+
+
 def arrow_table(columns, rows):
     """Rows given as dicts. Omitted columns are null; dates and money may be written as text."""
 

@@ -44,6 +44,7 @@ def test_each_job_runs_alone(spark, warehouse, delivery, tmp_path):
         ["facts", root],
         ["register", root, "--name", "alone"],
         ["publish", root, "--report", "employees", "--run-date", "2024-04-02"],
+        ["summaries", root],
         ["merge", root, "--load-no", "1"],
         ["stream", "targets", csv_files.feed_path(delivery, RECEIPTS), root],
         ["sql", root, str(script), str(tmp_path / "answers")],
@@ -54,6 +55,7 @@ def test_each_job_runs_alone(spark, warehouse, delivery, tmp_path):
     assert spark.table("alone_clean.sales_receipt").count() == 1
     assert [path.name for path in Path(root, "reports02-04-2024").iterdir()] == ["employees"]
     assert spark.read.parquet(f"{root}/current/customer").count() == 1
+    assert spark.read.parquet(f"{root}/summaries/monthly_sales").count() == 4
     assert rows_of(totals.target_progress_table(warehouse).read(), "revenue", "goal") == [(2.5, 2)]
     assert rows_of(spark.read.parquet(str(tmp_path / "answers/takings"))) == [(2.5,)]
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis")), "revenue") == [(2.5,)]

@@ -42,6 +42,8 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, skewed, nothing_is_sma
     with settings(spark, fixed_tasks):
         assert busiest_task_share(rows.join(lookup, "key", "left")) > 0.33
         assert busiest_task_share(lookup_join(rows, lookup, ["key"])) < 0.1
+        copies = spark.range(0, 6400, 1, 64).select((F.col("id") * 0).alias("key"))
+        assert busiest_task_share(lookup_join(copies, lookup, ["key"])) < 0.2
 
 
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):

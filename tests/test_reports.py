@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, day, receipts, rows_of, settings
+from tests.support import assert_same_rows, data_files, day, on, receipts, rows_of, settings
 from tillmart import history
 from tillmart.reports import customers, employees, sales
 from tillmart.reports.publish import REPORTS, export_sheets, in_sheet_order, publish_report
@@ -40,10 +40,6 @@ def star(spark, *rows, **shared):
     return Star.from_receipts(receipts(spark, *rows, **shared))
 
 
-def on(day_of_month, **values):
-    return {"transactiondate": f"2024-01-{day_of_month:02}", **values}
-
-
 def test_a_join_repeats_lines_that_the_fact_has_repeated_already(spark):
     one_line = star(spark, {"gender": "F"}, {"gender": "N"}, transactionno=1, quantity=5)
     assert sorted(rows_of(customers.purchases_by_gender(one_line))) == [(10, 2, "F"), (10, 2, "N")]

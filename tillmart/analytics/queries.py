@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart import history
 from tillmart.analytics import baskets, customers, estimates, outlets, pastry, targets
+from tillmart.plans.summaries import store_summary
 from tillmart.warehouse import Warehouse
 
 
@@ -16,8 +17,8 @@ def outlet_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored dashboard table: monthly sales per outlet down the product hierarchy."""
-    rows = outlets.monthly_rollup(history.receipts(spark, folder))
-    return Warehouse.scratch(spark).store_summary("monthly_sales", rows).read()
+    receipts = history.receipts(spark, folder)
+    return store_summary(Warehouse.scratch(spark), receipts, "monthly_sales").read()
 
 
 def top_products_by_margin(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +80,9 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_customer_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated different customers per outlet and month and above, from stored sketches."""
-    sketches = estimates.customer_sketches(history.receipts(spark, folder))
-    stored = Warehouse.scratch(spark).store_summary("customer_sketches", sketches)
-    return estimates.distinct_customers(stored.read())
+    receipts = history.receipts(spark, folder)
+    sketches = store_summary(Warehouse.scratch(spark), receipts, "customer_sketches")
+    return estimates.distinct_customers(sketches.read())
 
 
 def receipt_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

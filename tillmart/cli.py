@@ -13,22 +13,15 @@ from pyspark.sql import functions as F
 from tillmart.landing import ingest
 from tillmart.landing.uploads import read_uploads
 from tillmart.plans import adhoc, audit, clean_zone, conform, increments
+from tillmart.plans.registration import register_tables
 from tillmart.plans.run import LoadOptions, run_warehouse
 from tillmart.plans.run_log import latest_run
+from tillmart.plans.summaries import load_summaries
 from tillmart.registry import all_queries
 from tillmart.reports.publish import REPORTS, export_sheets, publish_report
-from tillmart.schema import (
-    FEEDS,
-    INVENTORY,
-    OBJECT_KEYS,
-    RECEIPTS,
-    STAR_TABLES,
-    TARGETS,
-    UPLOAD_LOG,
-)
+from tillmart.schema import FEEDS, INVENTORY, OBJECT_KEYS, RECEIPTS, TARGETS, UPLOAD_LOG
 from tillmart.session import start_session
 from tillmart.sources.scratch import scratch_scope
-from tillmart.star.stored import stored_table
 from tillmart.streaming import arrivals, loads, signals, totals
 from tillmart.warehouse import Warehouse
 
@@ -122,10 +115,12 @@ def publish(args: argparse.Namespace) -> None:
 
 def register(args: argparse.Namespace) -> None:
     """Bring the catalog up to date with the stored clean and conform tables."""
-    warehouse = _warehouse(args)
-    star = {name: stored_table(warehouse, name) for name in STAR_TABLES}
-    for zone, tables in {"clean": clean_zone.clean_tables(warehouse), "conform": star}.items():
-        warehouse.register(zone, {name: table for name, table in tables.items() if table.exists()})
+    register_tables(_warehouse(args))
+
+
+def summaries(args: argparse.Namespace) -> None:
+    """Rebuild the monthly rollup, the product history and the customer sketches."""
+    load_summaries(_warehouse(args))
 
 
 def sql(args: argparse.Namespace) -> None:
@@ -165,7 +160,8 @@ def stream(args: argparse.Namespace) -> None:
     """Keep a table current from receipt CSV files as they arrive."""
     warehouse = _warehouse(args)
     receipts = arrivals.csv_arrivals(warehouse.spark, args.inbox, RECEIPTS, args.files_per_batch)
-    RECEIPT_STREAMS[args.job](warehouse, receipts, args.every).awaitTermination()
+    with scratch_scope(warehouse.spark):
+        RECEIPT_STREAMS[args.job](warehouse, receipts, args.every).awaitTermination()
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -203,6 +199,7 @@ COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
     facts: ["root", "--fold-copies"],
     publish: ["root", "--report", "--run-date", "--csv"],
     register: ["root"],
+    summaries: ["root"],
     sql: ["root", "script", "output"],
     land: ["inbox", "root"],
     compact: ["root", "--first-day", "--last-day"],

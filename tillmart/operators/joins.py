@@ -53,8 +53,9 @@ def _tasks_per_key(rows: DataFrame, keys: list[str]) -> Column:
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, tasks: Column
 ) -> DataFrame:
-    # The salt comes from the row's values, so a retried task sends it to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), tasks).cast("int"))
+    # The task's number spreads equal rows too. A retried task computes the same salts.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), tasks)
+    salted = rows.withColumn("_salt", salt.cast("int"))
     spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
 

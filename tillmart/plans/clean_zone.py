@@ -15,11 +15,6 @@ from tillmart.sources.tables import Table
 from tillmart.warehouse import Warehouse, with_trading_date
 
 
-def clean_tables(warehouse: Warehouse) -> dict[str, Table]:
-    """The three tables of the clean zone by name."""
-    return {feed.name: warehouse.clean(feed) for feed in FEEDS}
-
-
 def load_clean_zone(
     warehouse: Warehouse,
     input_folder: str,

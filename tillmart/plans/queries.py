@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillmart import history
 from tillmart.operators.rows import stack
 from tillmart.plans import adhoc, audit, clean_zone, conform, increments
+from tillmart.plans.registration import register_tables
 from tillmart.reports.publish import publish_report
 from tillmart.schema import CUSTOMER, FEEDS, INVENTORY, RECEIPTS, STAR_TABLES, TARGETS, Feed
 from tillmart.session import for_each
@@ -84,7 +85,7 @@ def registered_table_counts(
     def counts_after(pass_no: int) -> DataFrame:
         uploads = {feed: loads[feed][pass_no - 1] for feed in FEEDS}
         for_each(spark, lambda feed: clean_zone.refresh_feed(warehouse, feed, uploads[feed]), FEEDS)
-        warehouse.register("clean", clean_zone.clean_tables(warehouse))
+        register_tables(warehouse)
         counts = audit.registered_clean_counts(warehouse)
         return counts.select(F.lit(pass_no).alias("pass_no"), "*")
 

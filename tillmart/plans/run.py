@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from tillmart.plans.clean_zone import load_clean_zone
 from tillmart.plans.conform import load_dimensions, load_facts
+from tillmart.plans.registration import register_tables
 from tillmart.plans.run_log import RunRecord, latest_run, save_run
 from tillmart.reports.publish import REPORTS, publish_report
 from tillmart.session import for_each
@@ -44,7 +45,7 @@ def run_warehouse(
     options: LoadOptions = LoadOptions(),
     retry_waits: Sequence[float] = RETRY_WAITS,
 ) -> RunRecord:
-    """Load the feeds, rebuild the star schema and publish the three reports.
+    """Load the feeds, rebuild the star schema, register both and publish the three reports.
 
     Nothing is written unless all three feeds are present. If the previous run stopped and the
     input files are still the same, its finished stages are kept and its unfinished stage is
@@ -67,11 +68,10 @@ def run_warehouse(
     for stage, load in loads.items():
         if stage in run.finished_in:
             log.info("keeping stage %s of run %d", stage, run.finished_in[stage])
-            continue
-        tables = _with_retries(stage, load, retry_waits)
-        warehouse.register(STAGE_ZONES[stage], tables)
-        _finish(warehouse, run, stage, tables)
+        else:
+            _finish(warehouse, run, stage, _with_retries(stage, load, retry_waits))
 
+    register_tables(warehouse)
     _finish(warehouse, run, "reports", _publish_all(warehouse, dt.date.fromisoformat(run.run_date)))
     return run
 

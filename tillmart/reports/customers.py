@@ -137,12 +137,13 @@ def _by_gender(star: Star, lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def _card_ranking(star: Star, measure: str, name: str) -> DataFrame:
+    """Most cards tie on a small count. Ordering ties by card lets the sort split them up."""
     lines = star.attach_to_totals(star.lines, CUSTOMER, "loyaltycardnumber")
     return (
         add_up(lines, "loyaltycardnumber")
         .select(measure, "loyaltycardnumber")
         .toDF(name, "loyalty_card_number")
-        .orderBy(F.desc_nulls_last(name))
+        .orderBy(F.desc_nulls_last(name), "loyalty_card_number")
     )
 
 

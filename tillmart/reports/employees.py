@@ -84,12 +84,11 @@ def _running_ratio(amounts: DataFrame, name: str) -> DataFrame:
     )
     # A common name has shifts at many outlets on one date; dealing them out spreads their pairs.
     numerators = numerators.repartition(shuffle_partitions(running.sparkSession), *_SHIFT)
-    quotient = ratio_to_cents(F.col("total"), F.col("divisor"))
-    return (
-        lookup_join(numerators, denominators, ["employee", "datee"], "inner", running)
-        .select("employee", "salesoutletno", quotient.alias(name), "datee")
-        .orderBy("datee")
-    )
+    pairs = lookup_join(numerators, denominators, ["employee", "datee"], "inner", running)
+    quotient = ratio_to_cents(F.col("total"), F.col("divisor")).alias(name)
+    sheet = pairs.select("employee", "salesoutletno", quotient, "datee")
+    # Nearly all rows have one of a few dates. Further keys let the sort split a date between tasks.
+    return sheet.orderBy("datee", "employee", F.asc_nulls_last("salesoutletno"))
 
 
 def _running_totals(amounts: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ SQL_DEFAULTS = {
     # The JVM never compiles a longer method, and code for all 57 receipt columns is longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing the clean zone would otherwise start one task for every date.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart import history, schema
+from tillmart.plans.summaries import store_summary
 from tillmart.schema import Dimension
 from tillmart.star import dimensions, facts, stored
 from tillmart.warehouse import Warehouse
@@ -51,8 +52,8 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated versions of each product's prices, promotion flag and category."""
-    rows = dimensions.product_history(history.receipts(spark, folder))
-    return Warehouse.scratch(spark).store_summary("product_history", rows).read()
+    receipts = history.receipts(spark, folder)
+    return store_summary(Warehouse.scratch(spark), receipts, "product_history").read()
 
 
 def receipt_fact(spark: SparkSession, folder: str) -> DataFrame:

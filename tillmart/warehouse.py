@@ -86,10 +86,6 @@ class Warehouse:
         """One of the eight tables of the star schema."""
         return self.table("conform", name, STAR_TABLES[name])
 
-    def store_summary(self, name: str, rows: DataFrame) -> Table:
-        """Write a derived table, replacing its earlier contents."""
-        return Table.store(rows, f"{self.root}/summaries/{name}")
-
     def report_folder(self, report: str, run_date: dt.date) -> str:
         """The folder that holds a report's sheets for one run date."""
         return f"{self.root}/reports{run_date:%d-%m-%Y}/{report}"
