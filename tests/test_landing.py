@@ -1,15 +1,18 @@
 """Upload checks against a line-by-line reading in plain Python."""
 
 import datetime as dt
+import itertools
 import math
 import re
 from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, day, duck, frame, rows_of, settings
 from tillmart import history
+from tillmart.functions.csv_text import fits, is_ordinary_record, split_record, unescape
 from tillmart.landing import ingest, queries
 from tillmart.landing.deliveries import delivery_readiness
 from tillmart.landing.uploads import read_uploads
@@ -20,6 +23,7 @@ from tillmart.schema import (
     INT,
     INVENTORY,
     LANDING_LINES,
+    LONG,
     MONEY,
     RECEIPTS,
     TARGETS,
@@ -61,13 +65,13 @@ def convert(text, kind):
         raise ValueError(text)
     number, decimals = Decimal(text), len(text.partition(".")[2])
     if kind == DOUBLE:
-        value, fits = float(number), math.isfinite(float(number))
+        value, in_range = float(number), math.isfinite(float(number))
     elif kind == MONEY:
-        value, fits = number, decimals <= 2 and abs(number) < 10**16
+        value, in_range = number, decimals <= 2 and abs(number) < 10**16
     else:
         limit = 2**31 if kind == INT else 2**63
-        value, fits = int(number), decimals == 0 and -limit <= number < limit
-    if not fits:
+        value, in_range = int(number), decimals == 0 and -limit <= number < limit
+    if not in_range:
         raise ValueError(text)
     return value
 
@@ -131,6 +135,33 @@ def test_bad_lines_are_quarantined_with_the_first_reason(spark, folder, nothing_
     assert bag(queries.quarantined_lines(spark, folder)) == expected
 
 
+def test_every_short_line_is_split_as_the_standard_says(spark):
+    lines = ["".join(chars) for size in range(8) for chars in itertools.product('a,"', repeat=size)]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    result = dict(rows_of(rows, "line", F.transform(split_record("line"), unescape)))
+    assert result == {line: split(line) for line in lines}
+
+
+@pytest.mark.parametrize("kind", [INT, LONG, MONEY, DOUBLE, DAY], ids=str)
+def test_the_quick_pattern_clears_only_values_that_fit(spark, kind):
+    years, digits = (0, 1900, 2000, 2023), range(1, 22)
+    endings = ("", ".", ".9", ".99", ".999")
+    texts = [f"{y:04}-{m:02}-{d:02}" for y in years for m in range(14) for d in range(33)]
+    texts += [sign + "9" * n + end for sign in ("", "-") for n in digits for end in endings]
+
+    def is_readable(text):
+        try:
+            return convert(text, kind) is not None
+        except ValueError:
+            return False
+
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    result = rows_of(rows, "text", is_ordinary_record("text", [kind]), fits(F.col("text"), kind))
+    assert any(ordinary for _, ordinary, _ in result)
+    for text, ordinary, fitting in result:
+        assert fitting == is_readable(text) and (fitting or not ordinary), text
+
+
 def test_a_rerun_adds_only_lines_that_are_new(spark, warehouse, odd_history):
     lines = history.landing_lines(spark, odd_history)
     ingest.ingest_lines(warehouse, lines.where("lineno < 100"), INVENTORY, day("2024-04-01"))

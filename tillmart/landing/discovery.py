@@ -26,10 +26,12 @@ def discover_columns(lines: DataFrame) -> DataFrame:
     """
     field, is_number = F.col("field"), F.col("is_number")
     headers = _fields(lines.where(F.col("lineno") == 1))
+    # The comparison spares the pattern all fields that start with a letter.
+    looks_numeric = (field < "A") & field.rlike(_NUMBER)
     tallies = (
         _fields(on_all_cores(lines.where(F.col("lineno") > 1)))
         .where(field != "")
-        .withColumn("is_number", (field < "A") & field.rlike(_NUMBER))
+        .withColumn("is_number", looks_numeric)
         .groupBy(*_SLOT)
         .agg(F.count("*"), F.count_if(is_number & ~field.contains(".")), F.count_if(is_number))
         .toDF(*_SLOT, *_COUNTS)

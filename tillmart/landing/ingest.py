@@ -44,7 +44,7 @@ def quarantine_table(warehouse: Warehouse) -> Table:
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
     """Add every line that cannot be loaded to the quarantine table, unless it is there already."""
-    # A filter would be pushed below the parsing and repeat it for every field; exploding is not.
+    # This acts as a filter. Spark would push a real one down and repeat the parsing for each field.
     if_refused = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason")))
     refused = _checked(lines, FEEDS).withColumn("reason", if_refused)
     return quarantine_table(warehouse).append_new(refused, _unseen_lines)

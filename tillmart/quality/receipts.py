@@ -11,6 +11,7 @@ from tillmart.functions.times import clock_hour
 from tillmart.operators.rows import stack
 from tillmart.schema import DIMENSIONS, PLACEHOLDER, RECEIPTS, SALE, TEXT, Columns
 
+# The number of groups in which the sketches of all tasks are merged first.
 PROFILE_SLICES = 256
 
 
@@ -65,6 +66,7 @@ def column_profile(receipts: DataFrame) -> DataFrame:
     counts = [F.sum(name).alias(name) for name in ("row_count", "null_count", "placeholder_count")]
     distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values")
     profile = stack(slices).groupBy("column_name").agg(*counts, distinct)
+    # Starting from the names gives every column its row even if the feed is empty.
     names = receipts.sparkSession.tvf.explode(F.lit(list(RECEIPTS.file_columns)))
     return names.toDF("column_name").join(profile, "column_name", "left").fillna(0)
 

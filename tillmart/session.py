@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 # Enough jobs to fill the cores that one job's stragglers leave idle.
 CONCURRENT_JOBS = 8
 
-# No job depends on any setting for its results; these only save time.
+# No job depends on any setting for its results; these only save time or memory.
 STARTUP_SETTINGS = {
     "spark.app.name": "tillmart",
     "spark.ui.enabled": "false",
@@ -32,6 +32,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Listing the clean zone would otherwise start one task for every date.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # The state of the delivery stream grows with every delivery, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
