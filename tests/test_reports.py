@@ -40,6 +40,10 @@ def star(spark, *rows, **shared):
     return Star.from_receipts(receipts(spark, *rows, **shared))
 
 
+def worked(spark, *rows):
+    return employees.shift_totals(star(spark, *rows, **NAME))
+
+
 def test_a_join_repeats_lines_that_the_fact_has_repeated_already(spark):
     one_line = star(spark, {"gender": "F"}, {"gender": "N"}, transactionno=1, quantity=5)
     assert sorted(rows_of(customers.purchases_by_gender(one_line))) == [(10, 2, "F"), (10, 2, "N")]
@@ -74,14 +78,14 @@ def test_list_margins_count_lines_not_units(spark):
 
 def test_employee_totals_run_back_from_the_newest_shift(spark):
     shifts = [on(n, saleamount=f"{n}.00", staffno=n % 2) for n in range(1, 10)]
-    result = employees.running_revenue_per_line(star(spark, *shifts, **NAME))
+    result = employees.running_revenue_per_line(worked(spark, *shifts))
     expected = [("Ada Lin", "1", (n + 9) / 2, day(f"2024-01-0{n}")) for n in range(3, 10)]
     assert rows_of(result) == expected
 
 
 def test_shifts_on_one_date_are_set_against_each_other(spark):
     shifts = [on(1, salesoutletno=10, saleamount="1.00"), on(1, salesoutletno=2, saleamount="4.01")]
-    result = employees.running_revenue_per_line(star(spark, *shifts, **NAME))
+    result = employees.running_revenue_per_line(worked(spark, *shifts))
     ratios = sorted(row[1:3] for row in rows_of(result))
     assert ratios == [("10", 0.5), ("10", 1.0), ("2", 2.51), ("2", 5.01)]
 
@@ -89,8 +93,8 @@ def test_shifts_on_one_date_are_set_against_each_other(spark):
 def test_the_share_of_extras_skips_shifts_without_any(spark):
     tea = {"productno": 1, "productcategory": "Tea"}
     bun = {"productno": 2, "productcategory": "Bun"}
-    lines = star(spark, on(3, **tea), on(2, **bun), on(2, **tea), on(1, **bun), **NAME)
-    assert [row[2] for row in rows_of(employees.running_share_of_extras(lines))] == [0.5, 0.33]
+    shifts = worked(spark, on(3, **tea), on(2, **bun), on(2, **tea), on(1, **bun))
+    assert [row[2] for row in rows_of(employees.running_share_of_extras(shifts))] == [0.5, 0.33]
 
 
 def publish_all(spark, root, folder, fold_copies):

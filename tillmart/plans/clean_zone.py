@@ -66,7 +66,8 @@ def compact_feed(
     """Keep the earliest upload of each repeated row and merge each date's small files.
 
     Copies always share their date, so a large table can be compacted a range of days at a time.
-    Compacted files carry a mark, and a date that has gained no other files is left alone.
+    Compacted files carry a mark, and a date that has gained no other files is left alone. Rows
+    lose their line numbers here, so an upload that is loaded again afterwards is a new copy.
     """
     table = warehouse.clean(feed)
     if not table.partition_by:

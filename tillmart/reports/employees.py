@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import ratio_to_cents, sum_or_zero
+from tillmart.functions.missing import not_null
+from tillmart.functions.numbers import ratio_to_cents
 from tillmart.operators.joins import lookup_join
 from tillmart.schema import CUSTOMER, DATE, MONEY_TOTAL, OUTLET, PRODUCT, STAFF
-from tillmart.session import for_each, shuffle_partitions
+from tillmart.session import shuffle_partitions
 from tillmart.sources.scratch import materialize
-from tillmart.star.model import Star, add_up, weighted
+from tillmart.star.model import Star, add_up
 
 # The hot drink categories. A line of any other category is an extra that the employee sold.
 DRINK_CATEGORIES = ("Tea", "Coffee", "Drinking Chocolate")
@@ -27,57 +28,61 @@ _SHIFT = ["employee", "salesoutletno", "datee"]
 
 
 def sheets(star: Star) -> dict[str, DataFrame]:
-    """The two sheets by name."""
-    builders = {
-        "employee_trans_ratio": running_revenue_per_line,
-        "employee_non_tea_coffee_ratio": running_share_of_extras,
+    """The two sheets by name, from a single pass over the fact."""
+    shifts = materialize(shift_totals(star), "shifts")
+    return {
+        "employee_trans_ratio": running_revenue_per_line(shifts),
+        "employee_non_tea_coffee_ratio": running_share_of_extras(shifts),
     }
-    return for_each(star.lines.sparkSession, lambda name: builders[name](star), builders)
 
 
-def running_revenue_per_line(star: Star) -> DataFrame:
+def shift_totals(star: Star, drinks: Sequence[str] = DRINK_CATEGORIES) -> DataFrame:
+    """Per shift: revenue, numbered lines, and its lines of ``extras`` and of any category.
+
+    A line counts once per version of its customer, and in the last two also once per such version
+    of its product. Those two are null for a shift in which no line has a product.
+    """
+    category = F.col("productcategory")
+    versions = {"extras": F.count_if(~category.isin(*drinks)), "categorised": F.count(category)}
+    products = star.dimensions[PRODUCT].groupBy(PRODUCT.id).agg(*versions.values())
+    lines = star.per_version(star.lines, CUSTOMER)
+    lines = lookup_join(lines, products.toDF(PRODUCT.id, *versions), [PRODUCT.id], "left", star.ids)
+    lines = lines.withColumns({name: F.col(name) * F.col("lines") for name in versions})
+
+    measures = ["revenue", "numbered_lines", *versions]
+    employee = F.concat("stafffirstname", F.lit(" "), "stafflastname").alias("employee")
+    lines = add_up(lines, STAFF.id, OUTLET.id, DATE.id, measures=measures)
+    lines = star.attach(lines, DATE, F.col("date").alias("datee"), how="inner")
+    lines = star.attach(lines, OUTLET, "salesoutletno")
+    lines = star.attach(lines, STAFF, employee, how="inner").where(not_null("employee"))
+    return add_up(lines, *_SHIFT, measures=measures)
+
+
+def running_revenue_per_line(shifts: DataFrame) -> DataFrame:
     """Running revenue over running numbered lines."""
-    amounts = _shift_amounts(
-        _shift_lines(star, star.lines),
-        numerator=F.sum(weighted("revenue")),
-        denominator=F.sum(weighted("numbered_lines")),
-    )
+    amounts = _sides(shifts, numerator=F.col("revenue"), denominator=F.col("numbered_lines"))
     return _running_ratio(amounts, "ratio_earn_per_transaction_last_week")
 
 
-def running_share_of_extras(star: Star, drinks: Sequence[str] = DRINK_CATEGORIES) -> DataFrame:
+def running_share_of_extras(shifts: DataFrame) -> DataFrame:
     """Running lines of extras over running lines of any known category.
 
     The numerator runs over the newest shifts *with extras*, so the share can exceed 1.
     """
-    is_extra = (~F.col("productcategory").isin(*drinks)).alias("extra")
-    lines = star.attach(star.lines, PRODUCT, is_extra, how="inner")
-    amounts = _shift_amounts(
-        _shift_lines(star, lines, "extra"),
-        numerator=F.sum(F.when(F.col("extra"), weighted("lines"))),
-        denominator=sum_or_zero(F.when(F.col("extra").isNotNull(), weighted("lines"))),
-    )
-    with_amount = amounts.where(F.col("amount").isNotNull())
+    extras = F.when(F.col("extras") > 0, F.col("extras"))
+    amounts = _sides(shifts, numerator=extras, denominator=F.col("categorised"))
+    with_amount = amounts.where(not_null("amount"))
     return _running_ratio(with_amount, "ratio_non_coffee_tea_chocolate_to_all_sold")
 
 
-def _shift_lines(star: Star, lines: DataFrame, *keep: str) -> DataFrame:
-    """Lines with their shift. They also count once per version of their customer."""
-    lines = add_up(star.per_version(lines, CUSTOMER), STAFF.id, OUTLET.id, DATE.id, *keep)
-    name = F.concat("stafffirstname", F.lit(" "), "stafflastname").alias("employee")
-    lines = star.attach(lines, DATE, F.col("date").alias("datee"), how="inner")
-    lines = star.attach(lines, OUTLET, "salesoutletno")
-    return star.attach(lines, STAFF, name, how="inner").where(F.col("employee").isNotNull())
-
-
-def _shift_amounts(lines: DataFrame, **sides: Column) -> DataFrame:
-    """One ``amount`` per shift and ``side`` of the ratio, so that both sides share one pass."""
-    totals = [total.cast(MONEY_TOTAL).alias(side) for side, total in sides.items()]
-    return lines.groupBy(*_SHIFT).agg(*totals).unpivot(_SHIFT, list(sides), "side", "amount")
+def _sides(shifts: DataFrame, **sides: Column) -> DataFrame:
+    """One ``amount`` per shift and ``side`` of the ratio, so that both share one window."""
+    amounts = {side: amount.cast(MONEY_TOTAL) for side, amount in sides.items()}
+    return shifts.withColumns(amounts).unpivot(_SHIFT, list(sides), "side", "amount")
 
 
 def _running_ratio(amounts: DataFrame, name: str) -> DataFrame:
-    running = materialize(_running_totals(amounts), "shifts")
+    running = materialize(_running_totals(amounts), "running-totals")
     numerators = running.where(F.col("side") == "numerator")
     denominators = running.where(F.col("side") == "denominator").select(
         "employee", "datee", F.col("total").alias("divisor")

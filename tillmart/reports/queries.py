@@ -20,6 +20,10 @@ def _ages(spark: SparkSession, folder: str) -> DataFrame:
     return customers.age_totals(_star(spark, folder))
 
 
+def _shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return employees.shift_totals(_star(spark, folder))
+
+
 def lines_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt lines by the customer's age in the year of the sale."""
     return customers.lines_by_age(_ages(spark, folder))
@@ -133,9 +137,9 @@ def daily_list_margins(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_revenue_per_line(spark: SparkSession, folder: str) -> DataFrame:
     """Running revenue per receipt line over each employee's seven newest shifts."""
-    return employees.running_revenue_per_line(_star(spark, folder))
+    return employees.running_revenue_per_line(_shifts(spark, folder))
 
 
 def running_share_of_extras(spark: SparkSession, folder: str) -> DataFrame:
     """Running share of lines other than hot drinks over each employee's seven newest shifts."""
-    return employees.running_share_of_extras(_star(spark, folder))
+    return employees.running_share_of_extras(_shifts(spark, folder))

@@ -9,6 +9,7 @@ by it, which gives the same totals for the cost of one row per line.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +35,9 @@ def weighted(measure: str) -> Column:
     return F.col(measure) * F.col("copies")
 
 
-def add_up(lines: DataFrame, *keys: Column | str) -> DataFrame:
+def add_up(lines: DataFrame, *keys: Column | str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Total the measures per group. The result can be joined and added up further."""
-    totals = [F.sum(weighted(measure)).alias(measure) for measure in MEASURES]
+    totals = [F.sum(weighted(measure)).alias(measure) for measure in measures]
     return lines.groupBy(*keys).agg(*totals, F.lit(1).alias("copies"))
 
 
