@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,56 @@ from tillmart.session import shuffle_partitions
 from tillmart.sources.scratch import materialize
 from tillmart.sources.sizes import is_small
 
-# How many of the most frequent keys are salted. Every other key holds under 1/64 of the rows
-# and is joined as it is, where adaptive execution can still split it.
-HOT_KEYS = 64
+SALT = "_salt"
+
+# A hot key is cut into slices smaller than a task's fair share, as several may hash to one task.
+SLICES_PER_TASK = 4
+
+
+class HotKeys:
+    """The keys that hold more than one slice of a table's rows, for one or more sets of columns.
+
+    All sets are measured together, in one pass, when the first is needed. No set can have more hot
+    keys than there are slices, so what is collected does not grow with the table.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self._rows = rows
+        self._key_sets = [list(keys) for keys in key_sets]
+        self._found: list | None = None
+        self._measuring = Lock()
+
+    def salted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``rows`` with a ``SALT`` column that deals each hot key to its slices."""
+        # The task's number spreads equal rows too. A retried task computes the same salts.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._slices(keys))
+        return rows.withColumn(SALT, salt.cast("int"))
+
+    def repeated(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each row of ``lookup`` once for every ``SALT`` that its key can have."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices(keys) - 1)))
+
+    def _slices(self, keys: Sequence[str]) -> Column:
+        with self._measuring:
+            if self._found is None:
+                self._found = self._measure()
+        digests = defaultdict(list)
+        for key_set, digest, slices in self._found:
+            if self._key_sets[key_set] == list(keys):
+                digests[slices].append(digest)
+        own = F.xxhash64(*keys)
+        return F.coalesce(*[F.when(own.isin(hot), n) for n, hot in digests.items()], F.lit(1))
+
+    def _measure(self) -> list:
+        """Slices are rounded to powers of two, so that a row needs only a few set lookups."""
+        digests = F.array(*[F.xxhash64(*keys) for keys in self._key_sets])
+        exploded = self._rows.select(F.posexplode(digests).alias("key_set", "digest"))
+        counts = exploded.groupBy("key_set", "digest").count()
+        slices = shuffle_partitions(self._rows.sparkSession) * SLICES_PER_TASK * len(self._key_sets)
+        need = F.col("count") * slices / counts.agg(F.sum("count")).scalar()
+        hot = counts.withColumn("need", need).where(F.col("need") > 1.5)
+        rounded = F.pow(F.lit(2), F.round(F.log2("need"))).cast("int")
+        return hot.select("key_set", "digest", rounded).collect()
 
 
 def lookup_join(
@@ -22,42 +70,23 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join, without stragglers.
 
     A lookup that is known, or once written found, to be within Spark's broadcast limit is
     broadcast. Otherwise both sides are shuffled, and each frequent key is spread over as many
     tasks as its share of the rows calls for. Shares are measured on ``key_source``: pass the
-    raw table if ``rows`` is expensive to compute twice.
+    raw table if ``rows`` is expensive to compute twice, or ``HotKeys`` that several joins share.
     """
     keys = list(keys)
     if not is_small(lookup):
         lookup = materialize(lookup, "lookup")
-        if not is_small(lookup):
-            tasks = _tasks_per_key(rows if key_source is None else key_source, keys)
-            return _salted_join(rows, lookup, keys, how, tasks)
-    return rows.join(F.broadcast(lookup), keys, how)
-
-
-def _tasks_per_key(rows: DataFrame, keys: list[str]) -> Column:
-    """An expression for the number of tasks over which to spread a row's key."""
-    digest = F.xxhash64(*keys)
-    frequent = rows.groupBy(digest).count().orderBy(F.desc("count")).take(HOT_KEYS)
-    # Slices are a quarter of a task's fair share, because several may hash to the same task.
-    slice_rows = rows.count() / shuffle_partitions(rows.sparkSession) / 4
-    needs = [(key, math.ceil(count / slice_rows)) for key, count in frequent]
-    return F.coalesce(*[F.when(digest == key, n) for key, n in needs if n > 1], F.lit(1))
-
-
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, tasks: Column
-) -> DataFrame:
-    # The task's number spreads equal rows too. A retried task computes the same salts.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), tasks)
-    salted = rows.withColumn("_salt", salt.cast("int"))
-    spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    source = rows if key_source is None else key_source
+    hot = source if isinstance(source, HotKeys) else HotKeys(source, keys)
+    return hot.salted(rows, keys).join(hot.repeated(lookup, keys), [*keys, SALT], how).drop(SALT)
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -28,10 +28,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared checkpoint folder that outlives any ``scratch_scope``."""
+    return f"{_shared_folder(spark)}/tillmart/{label}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared checkpoint folder that nothing has used before."""
-    parent = _scope.get() or f"{_shared_folder(spark)}/tillmart"
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared checkpoint folder, within the current ``scratch_scope``."""
+    scope = _scope.get()
+    return f"{scope}/{label}-{uuid.uuid4().hex}" if scope else lasting_folder(spark, label)
 
 
 @contextmanager
