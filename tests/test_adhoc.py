@@ -28,15 +28,15 @@ STAR_QUERIES = {
 }
 
 
-@pytest.fixture(scope="module", params=[False, True], ids=["plain", "folded"])
-def loaded(request, spark, tmp_path_factory):
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("star")))
     sales = receipts(spark, {"volume": 8}, {"volume": 12}, {"productno": 2, "volume": 16})
     feeds = {RECEIPTS: sales, TARGETS: targets(spark, {}), INVENTORY: counts(spark)}
     for feed, rows in feeds.items():
         store_feed(warehouse, feed, rows)
     conform.load_dimensions(warehouse)
-    conform.load_facts(warehouse, fold_copies=request.param)
+    conform.load_facts(warehouse)
     return warehouse
 
 

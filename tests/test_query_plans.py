@@ -68,7 +68,7 @@ def test_a_sheet_reads_only_the_columns_that_it_needs(spark, warehouse):
     stored.store_receipt_fact(warehouse, receipts(spark, {}))
     plan = plan_of(sales.rolling_lines_by_group(Star.from_warehouse(warehouse)))
     assert columns_read(plan) == [
-        {"date_id", "product_id", "copies"},
+        {"date_id", "product_id"},
         {"date_id", "date"},
         {"product_id", "productgroup"},
     ]

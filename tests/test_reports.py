@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, day, on, receipts, rows_of, settings
+from tests.support import data_files, day, on, receipts, rows_of, settings
 from tillmart import history
 from tillmart.reports import customers, employees, sales
 from tillmart.reports.publish import REPORTS, export_sheets, in_sheet_order, publish_report
@@ -97,11 +97,11 @@ def test_the_share_of_extras_skips_shifts_without_any(spark):
     assert [row[2] for row in rows_of(employees.running_share_of_extras(shifts))] == [0.5, 0.33]
 
 
-def publish_all(spark, root, folder, fold_copies):
+def publish_all(spark, root, folder):
     warehouse = Warehouse(spark, str(root))
     rows = history.receipts(spark, folder)
     stored.store_dimensions(warehouse, rows)
-    stored.store_receipt_fact(warehouse, rows, fold_copies)
+    stored.store_receipt_fact(warehouse, rows)
     run_date = day("2024-04-02")
     reports = for_each(spark, lambda name: publish_report(warehouse, name, run_date), REPORTS)
     return warehouse, {name: sheet for sheets in reports.values() for name, sheet in sheets.items()}
@@ -110,7 +110,7 @@ def publish_all(spark, root, folder, fold_copies):
 @pytest.fixture(scope="module")
 def published(spark, odd_history, tmp_path_factory):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        return publish_all(spark, tmp_path_factory.mktemp("published"), odd_history, False)
+        return publish_all(spark, tmp_path_factory.mktemp("published"), odd_history)
 
 
 @pytest.mark.parametrize("name", SHEET_ORDER)
@@ -132,13 +132,6 @@ def test_exported_sheets_have_headers_and_their_order(published, tmp_path):
     assert file.read_text().splitlines() == ["no_of_customers,age_groups", *rows]
 
 
-def test_a_folded_fact_gives_the_same_sheets(spark, published, odd_history, tmp_path):
-    _, folded = publish_all(spark, tmp_path, odd_history, True)
-    assert len(folded) == 21
-    for name, sheet in published[1].items():
-        assert_same_rows(folded[name].read(), sheet.read())
-
-
 def test_publishing_again_replaces_one_report_of_one_date(published):
     warehouse, _ = published
     first = publish_report(warehouse, "employees", day("2024-04-09"))["employee_trans_ratio"]

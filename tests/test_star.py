@@ -5,7 +5,9 @@ from hashlib import md5
 import pytest
 
 from tests.support import assert_same_rows, bag, counts, day, receipts, rows_of, targets
-from tillmart.schema import CUSTOMER, DIMENSIONS, RECEIPTS
+from tillmart.plans import audit, conform
+from tillmart.plans.clean_zone import store_feed
+from tillmart.schema import CUSTOMER, DIMENSIONS, INVENTORY, RECEIPTS, STAR_TABLES, TARGETS
 from tillmart.star import facts, stored
 from tillmart.star.dimensions import build_dimension, product_history
 
@@ -49,8 +51,6 @@ def test_a_line_is_repeated_per_combination_of_versions(spark):
         ("8", None, digest("2024-01-01")): 2,
         ("9", None, digest("2024-01-01")): 1,
     }
-    folded = facts.folded_receipt_fact(rows, dimensions_of(rows))
-    assert sorted(rows_of(folded, "transactionno", "copies")) == [("7", 4), ("8", 2), ("9", 1)]
 
 
 def test_a_key_that_stale_dimensions_lack_gets_a_null_id(spark):
@@ -94,20 +94,19 @@ def test_a_return_to_an_old_price_is_a_new_version(spark):
     ]
 
 
-@pytest.mark.parametrize(("versions", "folded"), [(2, False), (6, True), (3, False)])
-def test_a_fact_with_very_many_repeats_is_folded_and_reads_the_same(
-    spark, warehouse, versions, folded
-):
+@pytest.mark.parametrize("versions", [2, 6, 7])
+def test_the_stored_fact_has_every_repeat_however_many(spark, warehouse, versions):
     changing = [{"volume": n, "weekno": n, "storesquarefeet": n} for n in range(versions)]
-    rows = receipts(spark, *changing)
-    stored.store_dimensions(warehouse, rows)
-    table = stored.store_receipt_fact(warehouse, rows)
-    warehouse.register("conform", {RECEIPTS.name: table})
-
-    assert table.read().count() == (versions if folded else versions**4)
-    expected = facts.receipt_fact(rows, dimensions_of(rows)).toArrow()
-    assert_same_rows(stored.all_rows(warehouse, RECEIPTS.name), expected)
-    assert_same_rows(spark.table("tillmart_conform.sales_receipt"), expected)
+    feeds = {RECEIPTS: receipts(spark, *changing), TARGETS: targets(spark), INVENTORY: counts(spark)}
+    for feed, rows in feeds.items():
+        store_feed(warehouse, feed, rows)
+    conform.load_dimensions(warehouse)
+
+    plain = spark.read.parquet(conform.load_facts(warehouse)[RECEIPTS.name].path)
+
+    assert plain.columns == list(STAR_TABLES[RECEIPTS.name]) and len(plain.columns) == 11
+    audited = dict(rows_of(audit.fact_totals(warehouse), "table_name", "row_count"))
+    assert plain.count() == audited[RECEIPTS.name] == versions**4
 
 
 def test_dimensions_of_latest_versions_repeat_no_line(spark, warehouse):

@@ -56,10 +56,6 @@ ARGUMENTS = {
         "help": "whether values hold line breaks; saying so saves a pass over the files",
     },
     "--latest-only": {"action": "store_true", "help": "keep one version per dimension key"},
-    "--fold-copies": {
-        "action": argparse.BooleanOptionalAction,
-        "help": "store repeated receipt facts once, counted; by default only if they are very many",
-    },
     "--csv": {"metavar": "FOLDER", "help": "also copy the sheets to a new folder as CSV files"},
     "--first-day": {**_DAY, "help": "leave earlier dates alone"},
     "--last-day": {**_DAY, "help": "leave later dates alone"},
@@ -73,7 +69,7 @@ ARGUMENTS = {
 
 def run(args: argparse.Namespace) -> None:
     """Take the feeds through all stages to the reports, or finish a run that stopped."""
-    options = LoadOptions(args.keep_history, args.multiline, args.latest_only, args.fold_copies)
+    options = LoadOptions(args.keep_history, args.multiline, args.latest_only)
     record = run_warehouse(_warehouse(args), args.input, args.run_date, options)
     print(f"run {record.run_no} published the reports of {record.run_date}")
 
@@ -102,7 +98,7 @@ def dimensions(args: argparse.Namespace) -> None:
 
 def facts(args: argparse.Namespace) -> None:
     """Rebuild the three facts from the clean zone and the stored dimensions."""
-    conform.load_facts(_warehouse(args), args.fold_copies)
+    conform.load_facts(_warehouse(args))
 
 
 def publish(args: argparse.Namespace) -> None:
@@ -192,11 +188,11 @@ def query(args: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
-    run: ["input", "root", "--run-date", *_CSV_OPTIONS, "--latest-only", "--fold-copies"],
+    run: ["input", "root", "--run-date", *_CSV_OPTIONS, "--latest-only"],
     status: ["root"],
     clean: ["input", "root", *_CSV_OPTIONS],
     dimensions: ["root", "--latest-only"],
-    facts: ["root", "--fold-copies"],
+    facts: ["root"],
     publish: ["root", "--report", "--run-date", "--csv"],
     register: ["root"],
     summaries: ["root"],

@@ -3,6 +3,10 @@
 Statements end with a semicolon. A comment ``-- name: best_days`` before or within a statement
 names its result; the others are stored as ``statement_<n>``. The eight tables go by their bare
 names. As in standard SQL, double quotes enclose identifiers and ``VARCHAR`` needs no length.
+
+Spark sorts nulls first in ascending order, where many other engines sort them last. A statement
+brought over from one needs ``NULLS LAST`` in each ``ORDER BY``, also within windows; otherwise a
+row with a null date changes its ranks and rolling sums.
 """
 
 from __future__ import annotations
@@ -16,7 +20,6 @@ from tillmart.schema import RECEIPTS, STAR_TABLES
 from tillmart.session import for_each
 from tillmart.sources import files
 from tillmart.sources.tables import Table
-from tillmart.star.stored import all_rows
 from tillmart.warehouse import Warehouse
 
 # The receipt fact also answers to the spelling that its feed's files have.
@@ -59,7 +62,7 @@ def star_session(warehouse: Warehouse) -> SparkSession:
     spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
     warehouse = Warehouse(spark, warehouse.root, warehouse.name)
     for name in STAR_TABLES:
-        all_rows(warehouse, name).createTempView(name)
+        warehouse.conform(name).read().createTempView(name)
     spark.table(RECEIPTS.name).createTempView(RECEIPT_ALIAS)
     return spark
 

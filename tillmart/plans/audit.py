@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.missing import not_null
-from tillmart.functions.numbers import sum_or_zero
 from tillmart.operators.rows import stack
 from tillmart.plans.run import STAGE_ZONES
 from tillmart.plans.run_log import RunRecord
@@ -26,7 +25,6 @@ from tillmart.schema import (
 )
 from tillmart.session import for_each
 from tillmart.sources.tables import Table
-from tillmart.star.stored import counted_rows
 from tillmart.warehouse import Warehouse
 
 # The column whose sum serves as each feed's and each sheet's control total.
@@ -108,13 +106,13 @@ def fact_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, rows that lack a dimension id, and the control total per fact."""
 
     def totals(feed: Feed) -> DataFrame:
-        rows, copies = counted_rows(warehouse.conform(feed.name)), F.col("copies")
+        rows = warehouse.conform(feed.name).read()
         unlinked = ~not_null(*[name for name in rows.columns if name in _DIMENSION_IDS])
         return rows.agg(
             _table_name(feed),
-            sum_or_zero(copies).alias("row_count"),
-            sum_or_zero(F.when(unlinked, copies)).alias("unlinked_rows"),
-            F.sum(F.col(FEED_TOTALS[feed]) * copies).cast("double").alias("total"),
+            _row_count(),
+            F.count_if(unlinked).alias("unlinked_rows"),
+            F.sum(FEED_TOTALS[feed]).cast("double").alias("total"),
         )
 
     return stack(map(totals, FEEDS))
@@ -141,10 +139,10 @@ def output_counts(warehouse: Warehouse, run: RunRecord) -> DataFrame:
 
     def rows_in(folder: str) -> DataFrame:
         table = Table(spark, f"{warehouse.root}/{folder}", columns={})
-        return counted_rows(table).withColumn("folder", F.lit(folder))
+        return table.read().withColumn("folder", F.lit(folder))
 
     rows = stack(for_each(spark, rows_in, [label["folder"] for label in labels]).values())
-    counts = rows.groupBy("folder").agg(F.sum("copies").alias("row_count"))
+    counts = rows.groupBy("folder").agg(_row_count())
     outputs = spark.createDataFrame(pa.Table.from_pylist(labels))
     return outputs.join(counts, "folder", "left").fillna({"row_count": 0})
 

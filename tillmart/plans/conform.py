@@ -19,18 +19,15 @@ def load_dimensions(warehouse: Warehouse, latest_only: bool = False) -> dict[str
     return store_dimensions(warehouse, warehouse.feed(RECEIPTS), latest_only)
 
 
-def load_facts(warehouse: Warehouse, fold_copies: bool | None = None) -> dict[str, Table]:
-    """Replace the three facts, linking the clean zone's rows to the stored dimensions.
-
-    See ``tillmart.star.stored`` for ``fold_copies``.
-    """
+def load_facts(warehouse: Warehouse) -> dict[str, Table]:
+    """Replace the three facts, linking the clean zone's rows to the stored dimensions."""
     dimensions = stored_dimensions(warehouse)
     builders = {TARGETS: facts.daily_target_fact, INVENTORY: facts.inventory_fact}
 
     def load(feed: Feed) -> Table:
         rows = warehouse.feed(feed)
         if feed is RECEIPTS:
-            return store_receipt_fact(warehouse, rows, fold_copies)
+            return store_receipt_fact(warehouse, rows)
         return warehouse.conform(feed.name).replace(builders[feed](rows, dimensions))
 
     with scratch_scope(warehouse.spark):

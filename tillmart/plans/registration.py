@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from tillmart.schema import FEEDS, STAR_TABLES
-from tillmart.star.stored import stored_table
 from tillmart.warehouse import Warehouse
 
 
@@ -11,10 +10,11 @@ def register_tables(warehouse: Warehouse) -> None:
     """Make every complete clean and conform table queryable as ``<name>_<zone>.<table>``.
 
     Run it again after a load to pick up new dates and files. It copies and deletes no data.
+    The names outlive the process only if the session has a metastore.
     """
     zones = {
         "clean": {feed.name: warehouse.clean(feed) for feed in FEEDS},
-        "conform": {name: stored_table(warehouse, name) for name in STAR_TABLES},
+        "conform": {name: warehouse.conform(name) for name in STAR_TABLES},
     }
     for zone, tables in zones.items():
         warehouse.register(zone, {name: table for name, table in tables.items() if table.exists()})

@@ -30,12 +30,11 @@ Stage = Callable[[], dict[str, Table]]
 
 
 class LoadOptions(NamedTuple):
-    """Choices that ``load_clean_zone``, ``load_dimensions`` and ``load_facts`` offer."""
+    """Choices that ``load_clean_zone`` and ``load_dimensions`` offer."""
 
     keep_history: bool = False
     multiline: bool | None = None
     latest_only: bool = False
-    fold_copies: bool | None = None
 
 
 def run_warehouse(
@@ -63,7 +62,7 @@ def run_warehouse(
             warehouse, input_folder, options.keep_history, options.multiline
         ),
         "dimensions": lambda: load_dimensions(warehouse, options.latest_only),
-        "facts": lambda: load_facts(warehouse, options.fold_copies),
+        "facts": lambda: load_facts(warehouse),
     }
     for stage, load in loads.items():
         if stage in run.finished_in:

@@ -2,6 +2,9 @@
 --
 -- A key with several versions has several dimension rows, and its facts are repeated. These
 -- queries reduce both sides of a join first, so that repeats change nothing.
+--
+-- Nulls sort first in ascending order here. Write NULLS LAST where a query from another engine
+-- relies on the opposite, above all in the windows of ranks and rolling sums.
 
 -- name: largest_sale_by_city
 WITH outlet_sale AS (

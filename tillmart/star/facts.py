@@ -55,12 +55,6 @@ def receipt_fact(receipts: DataFrame, dimensions: Dimensions) -> DataFrame:
     return expand_blocks(with_receipt_ids(blocks)).select(*STAR_TABLES[RECEIPTS.name])
 
 
-def folded_receipt_fact(receipts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The receipt fact with one row per distinct line and its repeats counted in ``copies``."""
-    lines = with_receipt_ids(_linked_sales(receipts, dimensions))
-    return lines.select(*STAR_TABLES[RECEIPTS.name], "copies")
-
-
 def target_fact(targets: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per distinct target, however many days its month or versions its outlet has."""
     rows = _with_ids(_linked_targets(targets, dimensions))

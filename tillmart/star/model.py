@@ -23,7 +23,7 @@ from tillmart.sources.scratch import materialize
 from tillmart.sources.sizes import measured
 from tillmart.star.dimensions import Dimensions, build_dimension
 from tillmart.star.facts import sale_lines
-from tillmart.star.stored import counted_rows, stored_dimensions
+from tillmart.star.stored import stored_dimensions
 from tillmart.warehouse import Warehouse
 
 # All lines, lines with a receipt number, their quantity and their sale amount.
@@ -55,7 +55,7 @@ class Star:
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
         """The star that the conform zone holds."""
-        fact = counted_rows(warehouse.conform(RECEIPTS.name))
+        fact = warehouse.conform(RECEIPTS.name).read()
         return cls(_with_measures(fact), stored_dimensions(warehouse), fact)
 
     @classmethod
@@ -67,7 +67,7 @@ class Star:
             return measured(rows, dimension.name)
 
         as_ids = {dimension.key: dimension.id for dimension in DIMENSIONS}
-        sales = sale_lines(receipts).withColumnsRenamed(as_ids).withColumn("copies", F.lit(1))
+        sales = sale_lines(receipts).withColumnsRenamed(as_ids)
         dimensions = for_each(receipts.sparkSession, derive, DIMENSIONS)
         star = cls(_with_measures(sales), dimensions, receipts.withColumnsRenamed(as_ids))
         return dataclasses.replace(star, lines=star.per_version(star.lines, *DIMENSIONS))
@@ -110,7 +110,7 @@ def _with_measures(fact: DataFrame) -> DataFrame:
     return fact.select(
         *[dimension.id for dimension in DIMENSIONS],
         day_part("transactiontime").alias("day_time"),
-        "copies",
+        F.lit(1).alias("copies"),
         F.lit(1).alias("lines"),
         F.col("transactionno").isNotNull().cast("int").alias("numbered_lines"),
         F.col("quantity").alias("units"),

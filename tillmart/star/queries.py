@@ -60,8 +60,7 @@ def receipt_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt lines with surrogate keys, repeated per matching dimension rows."""
     warehouse, receipts = Warehouse.scratch(spark), history.receipts(spark, folder)
     stored.store_dimensions(warehouse, receipts)
-    stored.store_receipt_fact(warehouse, receipts)
-    return stored.all_rows(warehouse, schema.RECEIPTS.name)
+    return stored.store_receipt_fact(warehouse, receipts).read()
 
 
 def target_fact(spark: SparkSession, folder: str) -> DataFrame:

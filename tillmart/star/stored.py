@@ -1,59 +1,22 @@
-"""Storing the star schema in the conform zone and reading it back.
-
-The receipt fact is normally stored with its repeats written out. It can also be stored *folded*:
-each line once, with its repeats counted in a ``copies`` column. Reports, audits, analysts' SQL and
-the catalog give the same results for both.
-"""
+"""Storing the star schema in the conform zone and reading it back."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillmart.functions.missing import not_null
-from tillmart.operators.rows import repeat_rows, stack
-from tillmart.schema import DIMENSIONS, LONG, RECEIPTS, STAR_TABLES, Dimension
+from tillmart.schema import DIMENSIONS, RECEIPTS, Dimension
 from tillmart.session import for_each
 from tillmart.sources.tables import Table
 from tillmart.star import facts
 from tillmart.star.dimensions import Dimensions, build_dimension
 from tillmart.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-# Repeats multiply across five dimensions: ten versions per key make 100,000 rows of each line.
-# Beyond this many rows per line, the fact is folded unless the caller says otherwise.
-FOLD_ABOVE_COPIES = 100
-
 
 def stored_dimensions(warehouse: Warehouse) -> Dimensions:
     """The five dimension tables."""
     return {dimension: warehouse.conform(dimension.name).read() for dimension in DIMENSIONS}
 
 
-def stored_table(warehouse: Warehouse, name: str) -> Table:
-    """A table of the star, with a ``copies`` column if it is stored folded."""
-    table = warehouse.conform(name)
-    if name == RECEIPTS.name and table.exists():
-        if "copies" in warehouse.spark.read.parquet(table.path).columns:
-            return table.with_columns(copies=LONG)
-    return table
-
-
-def all_rows(warehouse: Warehouse, name: str) -> DataFrame:
-    """The rows of a table of the star, with every repeat written out."""
-    table = stored_table(warehouse, name)
-    rows = repeat_rows(table.read(), "copies") if "copies" in table.columns else table.read()
-    return rows.select(*STAR_TABLES[name])
-
-
-def counted_rows(table: Table) -> DataFrame:
-    """The stored rows of any table with ``copies``, which is 1 unless the table is folded."""
-    return table.with_columns(copies=LONG).read().fillna({"copies": 1})
-
-
 def store_dimensions(
     warehouse: Warehouse, receipts: DataFrame, latest_only: bool = False
 ) -> dict[str, Table]:
@@ -67,27 +30,7 @@ def store_dimensions(
     return {dimension.name: table for dimension, table in stored.items()}
 
 
-def store_receipt_fact(
-    warehouse: Warehouse, receipts: DataFrame, fold_copies: bool | None = None
-) -> Table:
+def store_receipt_fact(warehouse: Warehouse, receipts: DataFrame) -> Table:
     """Replace the receipt fact, linking ``receipts`` to the stored dimensions."""
-    table, dimensions = warehouse.conform(RECEIPTS.name), stored_dimensions(warehouse)
-    if fold_copies is None and (copies := _typical_copies(dimensions)) > FOLD_ABOVE_COPIES:
-        log.warning("versions repeat a line about %d times; storing the fact folded", copies)
-        fold_copies = True
-    if fold_copies:
-        folded = facts.folded_receipt_fact(receipts, dimensions)
-        return table.with_columns(copies=LONG).replace(folded)
-    return table.replace(facts.receipt_fact(receipts, dimensions))
-
-
-def _typical_copies(dimensions: Dimensions) -> float:
-    """An estimate from the dimensions alone, taking keys with more versions to have more lines."""
-    ids = stack(
-        rows.select(F.lit(dimension.name).alias("dimension"), F.col(dimension.id).alias("id"))
-        for dimension, rows in dimensions.items()
-    )
-    versions = F.col("count").cast("double")
-    keys = ids.where(not_null("id")).groupBy("dimension", "id").count()
-    typical = keys.groupBy("dimension").agg((F.sum(versions**2) / F.sum(versions)).alias("mean"))
-    return typical.agg(F.product("mean")).first()[0] or 1.0
+    rows = facts.receipt_fact(receipts, stored_dimensions(warehouse))
+    return warehouse.conform(RECEIPTS.name).replace(rows)
