@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillmart.schema import DAY, FEEDS, INVENTORY, MONEY, RECEIPTS, TARGETS, to_struct
@@ -125,3 +126,20 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def rows_read_from(rows):
+    """``rows`` behind a counter, and a function that tells how many have been read through it."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), lambda: counter.value
+
+
+def rows_in_files(path, names):
+    """The number of rows in some of the ``data_files`` below a folder."""
+    return sum(pq.read_metadata(Path(path, name)).num_rows for name in names)

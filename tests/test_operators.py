@@ -12,7 +12,7 @@ from tillmart.operators.as_of import as_of_join
 from tillmart.operators.components import component_roots
 from tillmart.operators.cooccurrence import frequent_pairs, weighted_sets
 from tillmart.operators.itemsets import frequent_sets
-from tillmart.operators.joins import lookup_join, unseen_rows
+from tillmart.operators.joins import SALT, HotKeys, lookup_join, unseen_rows
 from tillmart.operators.rows import greatest_per_key, missing_copies, repeat_rows
 from tillmart.operators.tiles import with_tiles
 
@@ -46,6 +46,17 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, skewed, nothing_is_sma
         assert busiest_task_share(lookup_join(copies, lookup, ["key"])) < 0.2
 
 
+def test_every_key_with_a_large_share_is_salted_however_many_there_are(spark):
+    key = F.when(F.col("id") < 8000, F.col("id") % 100).otherwise(F.col("id")).alias("key")
+    rows = spark.range(10_000).select(key, "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": 125}):
+        hot = HotKeys(rows, ["id"], ["key"])
+        copies = hot.repeated(rows.select("key").distinct(), ["key"])
+    last_salts = dict(rows_of(copies.groupBy("key").agg(F.max(SALT))))
+    assert last_salts == dict.fromkeys(range(100), 3) | dict.fromkeys(range(8000, 10_000), 0)
+    assert hot.repeated(rows, ["id"]).count() == 10_000
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     rows = spark.range(200_000)
     wide = rows.withColumn("value", F.md5(F.col("id").cast("string")))

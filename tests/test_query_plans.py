@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import receipts
+from tests.support import receipts, rows_read_from
+from tillmart import history
 from tillmart.analytics import queries as analytics
 from tillmart.landing import queries as landing
 from tillmart.plans.clean_zone import store_feed
@@ -13,6 +14,7 @@ from tillmart.quality import queries as quality
 from tillmart.reports import queries as reports
 from tillmart.reports import sales
 from tillmart.schema import RECEIPTS, SALE
+from tillmart.star import queries as star
 from tillmart.star import stored
 from tillmart.star.lines import unseen_lines
 from tillmart.star.model import Star
@@ -28,10 +30,18 @@ def columns_read(plan):
     return [set(re.findall(r"(\w+):", found)) for found in re.findall(r"ReadSchema: (.*)", plan)]
 
 
+@pytest.fixture(params=["small tables", "large tables"])
+def either_plan(request):
+    if request.param == "large tables":
+        request.getfixturevalue("nothing_is_small")
+
+
+@pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize(
     "query",
     [
         reports.rolling_lines_by_product,
+        reports.running_share_of_extras,
         reports.non_coffee_daily_shares,
         reports.purchases_by_age_group_and_category,
         analytics.outlet_daily_kpis,
@@ -48,12 +58,33 @@ def test_no_step_runs_in_one_task_in_python_or_on_all_pairs(spark, small_history
     assert not re.search("SinglePartition|EvalPython|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        star.receipt_fact,
+        reports.running_revenue_per_line,
+        reports.running_share_of_extras,
+        reports.purchases_by_gender_and_category,
+    ],
+)
+def test_large_tables_cost_at_most_eight_scans_of_the_feed(
+    spark, small_history, nothing_is_small, monkeypatch, query
+):
+    feed = history.receipts(spark, small_history)
+    counted, rows_read = rows_read_from(feed)
+    monkeypatch.setattr(history, "receipts", lambda *_: counted)
+    query(spark, small_history).write.format("noop").mode("overwrite").save()
+    assert feed.count() <= rows_read() <= 8 * feed.count()
+
+
+@pytest.mark.usefixtures("either_plan")
 def test_an_analysis_reads_only_the_sale_columns_and_pushes_its_filter(spark, small_history):
     plan = plan_of(analytics.outlet_daily_kpis(spark, small_history))
     assert columns_read(plan) == [set(SALE)]
     assert "IsNotNull(salesoutletno)" in plan
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_a_ranking_is_cut_short_before_its_shuffle(spark, small_history):
     plan = plan_of(analytics.top_products_by_margin(spark, small_history))
     assert "row_number(), 5, Partial" in plan

@@ -7,6 +7,7 @@ quarter before the cutoff, on what happened up to the cutoff, and is then applie
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tillmart.functions.missing import not_null
 from tillmart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 QUARTER_DAYS = 91
 
 
@@ -62,6 +65,7 @@ def _learn(training: DataFrame, horizon_days: int) -> Column:
     # Customers with the same habits and outcome are one weighted example.
     examples = materialize(vectors.groupBy("features", "churned").count(), "examples")
     if examples.select("churned").distinct().count() < 2:
+        log.warning("the training quarter lacks stayers or leavers; scoring by days absent alone")
         return F.col("days_absent") / (F.col("days_absent") + horizon_days)
     vector = array_to_vector(F.col("features"))
     labelled = examples.withColumns({"features": vector, "label": F.col("churned").cast("int")})

@@ -13,6 +13,9 @@ from tillmart.session import shuffle_partitions
 # The most copies of one row that a task makes in one go.
 COPIES_PER_BLOCK = 4096
 
+# Up to this many copies are made in the task that has the row.
+COPIES_IN_PLACE = 256
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
@@ -34,7 +37,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 
 def spread_blocks(rows: DataFrame, copies: str) -> DataFrame:
-    """Cut each row's copies into blocks and deal the blocks to all tasks.
+    """Cut each row's copies into blocks, and deal those of much repeated rows to all tasks.
 
     A row with millions of copies thus neither builds a huge array nor keeps one task busy.
     Work done between this and ``expand_blocks`` is done once per block, not once per copy.
@@ -42,8 +45,9 @@ def spread_blocks(rows: DataFrame, copies: str) -> DataFrame:
     starts = F.sequence(F.lit(1), F.col(copies), F.lit(COPIES_PER_BLOCK))
     blocks = rows.withColumn("first_copy", F.explode(starts))
     last_copy = F.least(F.col("first_copy") + (COPIES_PER_BLOCK - 1), F.col(copies))
-    blocks = blocks.withColumn("last_copy", last_copy).drop(copies)
-    return blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    few = F.col(copies) <= COPIES_IN_PLACE
+    dealt = blocks.where(~few).repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    return blocks.where(few).union(dealt).withColumn("last_copy", last_copy).drop(copies)
 
 
 def expand_blocks(blocks: DataFrame) -> DataFrame:

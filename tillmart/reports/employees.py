@@ -45,16 +45,17 @@ def shift_totals(star: Star, drinks: Sequence[str] = DRINK_CATEGORIES) -> DataFr
     category = F.col("productcategory")
     versions = {"extras": F.count_if(~category.isin(*drinks)), "categorised": F.count(category)}
     products = star.dimensions[PRODUCT].groupBy(PRODUCT.id).agg(*versions.values())
+    products = products.toDF(PRODUCT.id, *versions)
     lines = star.per_version(star.lines, CUSTOMER)
-    lines = lookup_join(lines, products.toDF(PRODUCT.id, *versions), [PRODUCT.id], "left", star.ids)
+    lines = lookup_join(lines, products, [PRODUCT.id], key_source=star.hot_ids)
     lines = lines.withColumns({name: F.col(name) * F.col("lines") for name in versions})
 
     measures = ["revenue", "numbered_lines", *versions]
     employee = F.concat("stafffirstname", F.lit(" "), "stafflastname").alias("employee")
     lines = add_up(lines, STAFF.id, OUTLET.id, DATE.id, measures=measures)
-    lines = star.attach(lines, DATE, F.col("date").alias("datee"), how="inner")
-    lines = star.attach(lines, OUTLET, "salesoutletno")
-    lines = star.attach(lines, STAFF, employee, how="inner").where(not_null("employee"))
+    lines = star.describe(lines, DATE, F.col("date").alias("datee"), how="inner")
+    lines = star.describe(lines, OUTLET, "salesoutletno")
+    lines = star.describe(lines, STAFF, employee, how="inner").where(not_null("employee"))
     return add_up(lines, *_SHIFT, measures=measures)
 
 

@@ -145,7 +145,7 @@ def _product_days(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     lines = add_up(star.lines, DATE.id, PRODUCT.id, *keep)
-    return star.attach(star.attach(lines, DATE, day, how=how), PRODUCT, *product, how=how)
+    return star.describe(star.describe(lines, DATE, day, how=how), PRODUCT, *product, how=how)
 
 
 def _rolling_lines(star: Star, attribute: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.keys import row_label, surrogate_key
 from tillmart.functions.times import label_month, label_year
-from tillmart.operators.joins import lookup_join
-from tillmart.operators.rows import expand_blocks, spread_blocks
+from tillmart.operators.joins import HotKeys, lookup_join
+from tillmart.operators.rows import expand_blocks, spread_blocks, stack
 from tillmart.schema import (
     DATE,
     DIMENSIONS,
@@ -25,6 +25,7 @@ from tillmart.schema import (
     TARGETS,
     Dimension,
 )
+from tillmart.sources.scratch import materialize
 from tillmart.star.dimensions import Dimensions
 
 _ID_SOURCES = {dimension.id: dimension.key for dimension in DIMENSIONS} | {
@@ -105,25 +106,33 @@ def _link(rows: DataFrame, feed: DataFrame, dimension_keys: list[DataFrame]) ->
     lookup, so only the exceptions are joined, which are far more often small enough to broadcast.
     """
     rows = rows.withColumn("copies", F.lit(1).cast("long"))
-    for known in dimension_keys:
-        (key,) = known.columns
-        exceptions = (
-            known.withColumn("matches", F.lit(1))
-            .unionByName(feed.select(key, F.lit(0).alias("matches")))
-            .groupBy(key)
-            .agg(F.sum("matches").alias("matches"))
-            .where(F.col(key).isNotNull() & (F.col("matches") != 1))
-        )
+    keys = [known.columns[0] for known in dimension_keys]
+    exceptions = _exceptional_keys(feed, dict(zip(keys, dimension_keys)))
+    hot = HotKeys(feed, *[[key] for key in keys])
+    for key in keys:
+        value = F.col("value").try_cast(feed.schema[key].dataType).alias(key)
+        own = exceptions.where(F.col("key") == key).select(value, "matches")
         matches = F.coalesce("matches", F.lit(1))
         linked = {
             key: F.when(matches > 0, F.col(key)),
             "copies": F.col("copies") * F.greatest(matches, F.lit(1)),
         }
-        rows = lookup_join(rows, exceptions, [key], key_source=feed)
-        rows = rows.withColumns(linked).drop("matches")
+        rows = lookup_join(rows, own, [key], key_source=hot).withColumns(linked).drop("matches")
     return rows
 
 
+def _exceptional_keys(feed: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``key`` and ``value`` whose ``matches`` are not 1, from one pass over the feed."""
+
+    def values(rows: DataFrame, keys: list[str], matches: int) -> DataFrame:
+        texts = rows.select([F.col(key).cast("string") for key in keys])
+        return texts.unpivot([], keys, "key", "value").withColumn("matches", F.lit(matches))
+
+    sightings = [values(feed, list(known), 0), *[values(known[key], [key], 1) for key in known]]
+    counts = stack(sightings).dropna().groupBy("key", "value").agg(F.sum("matches").alias("matches"))
+    return materialize(counts.where(F.col("matches") != 1), "exceptional-keys")
+
+
 def _ids_of(keys: Collection[str]) -> dict[str, Column]:
     return {name: surrogate_key(key) for name, key in _ID_SOURCES.items() if key in keys}
 

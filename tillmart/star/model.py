@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.times import day_part
-from tillmart.operators.joins import lookup_join
+from tillmart.operators.joins import HotKeys, lookup_join
 from tillmart.schema import DIMENSIONS, RECEIPTS, Dimension
 from tillmart.session import for_each
 from tillmart.sources.scratch import materialize
@@ -45,18 +45,18 @@ def add_up(lines: DataFrame, *keys: Column | str, measures: Sequence[str] = MEAS
 class Star:
     """Receipt lines with dimension ids, ``day_time``, ``copies`` and the additive measures.
 
-    ``ids`` is a table with the same id columns that is cheap to scan, for spotting hot keys.
+    ``hot_ids`` is shared by all joins from the lines, so that hot keys are looked for only once.
     """
 
     lines: DataFrame
     dimensions: Dimensions
-    ids: DataFrame
+    hot_ids: HotKeys
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
         """The star that the conform zone holds."""
         fact = warehouse.conform(RECEIPTS.name).read()
-        return cls(_with_measures(fact), stored_dimensions(warehouse), fact)
+        return cls(_with_measures(fact), stored_dimensions(warehouse), _hot_ids(fact))
 
     @classmethod
     def from_receipts(cls, receipts: DataFrame, latest_only: bool = False) -> Star:
@@ -69,7 +69,7 @@ class Star:
         as_ids = {dimension.key: dimension.id for dimension in DIMENSIONS}
         sales = sale_lines(receipts).withColumnsRenamed(as_ids)
         dimensions = for_each(receipts.sparkSession, derive, DIMENSIONS)
-        star = cls(_with_measures(sales), dimensions, receipts.withColumnsRenamed(as_ids))
+        star = cls(_with_measures(sales), dimensions, _hot_ids(receipts.withColumnsRenamed(as_ids)))
         return dataclasses.replace(star, lines=star.per_version(star.lines, *DIMENSIONS))
 
     def attach(
@@ -77,35 +77,41 @@ class Star:
     ) -> DataFrame:
         """Join a dimension for some of its attributes. Versions alike in them stay one row."""
         matches = self._matches(dimension, *attributes)
-        return _repeated(lookup_join(lines, matches, [dimension.id], how, self.ids))
+        return _repeated(lookup_join(lines, matches, [dimension.id], how, self.hot_ids))
+
+    def describe(
+        self, totals: DataFrame, dimension: Dimension, *attributes: Column | str, how: str = "left"
+    ) -> DataFrame:
+        """``attach`` for rows that are added up already, and so have no hot key left to salt."""
+        return _repeated(totals.join(self._matches(dimension, *attributes), dimension.id, how))
 
     def attach_to_totals(
         self, lines: DataFrame, dimension: Dimension, attribute: Column | str, *keep: str
     ) -> DataFrame:
-        """Add lines up per dimension id and ``keep``, then left-join the dimension.
-
-        This suits a large dimension: a hot key has only a few rows left, so no salt is needed.
-        """
-        totals = add_up(lines, dimension.id, *keep)
-        return _repeated(totals.join(self._matches(dimension, attribute), dimension.id, "left"))
+        """Add lines up per dimension id and ``keep``, then left-join the dimension."""
+        return self.describe(add_up(lines, dimension.id, *keep), dimension, attribute)
 
     def per_version(self, lines: DataFrame, *dimensions: Dimension) -> DataFrame:
         """Left-join dimensions only for the repeats. Keys with one version need no lookup."""
         for dimension in dimensions:
             several = self._matches(dimension).where(F.col("matches") > 1)
-            lines = _repeated(lookup_join(lines, several, [dimension.id], key_source=self.ids))
+            lines = _repeated(lookup_join(lines, several, [dimension.id], key_source=self.hot_ids))
         return lines
 
     def summarised(self, *keys: str) -> Star:
         """A star whose lines are added up once and saved, for several reports to share."""
         summary = materialize(add_up(self.lines, *keys), "summary")
-        return Star(summary, self.dimensions, summary)
+        return Star(summary, self.dimensions, _hot_ids(summary))
 
     def _matches(self, dimension: Dimension, *attributes: Column | str) -> DataFrame:
         keyed = self.dimensions[dimension].where(F.col(dimension.id).isNotNull())
         return keyed.groupBy(dimension.id, *attributes).agg(F.count("*").alias("matches"))
 
 
+def _hot_ids(rows: DataFrame) -> HotKeys:
+    return HotKeys(rows, *[[each.id] for each in DIMENSIONS if each.id in rows.columns])
+
+
 def _with_measures(fact: DataFrame) -> DataFrame:
     return fact.select(
         *[dimension.id for dimension in DIMENSIONS],
