@@ -13,6 +13,10 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillmart.schema import DAY, FEEDS, INVENTORY, MONEY, RECEIPTS, TARGETS, to_struct
+from tillmart.sources.csv_files import CsvLayout
+
+# How to read the odd history after it is written as CSV files.
+EXPORTED = CsvLayout(multiline=True, upload_columns=True)
 
 TABLES = [*(feed.name for feed in FEEDS), "landing_lines", "upload_log"]
 

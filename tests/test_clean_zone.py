@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, day, receipts, rows_of
+from tests.support import EXPORTED, assert_same_rows, data_files, day, receipts, rows_of
 from tillmart import history
 from tillmart.plans.clean_zone import compact_feed, load_clean_zone, refresh_feed, store_feed
 from tillmart.schema import FEEDS, RECEIPTS
@@ -46,7 +46,7 @@ def test_deliveries_can_add_to_the_history(spark, warehouse, odd_history, tmp_pa
             rows = history.feed(spark, odd_history, feed).where(uploads)
             csv_files.write_feed(rows, str(tmp_path / week), feed)
     for week in ("first", "second", "first"):
-        load_clean_zone(warehouse, str(tmp_path / week), keep_history=True)
+        load_clean_zone(warehouse, str(tmp_path / week), keep_history=True, layout=EXPORTED)
     for feed in FEEDS:
         assert_same_rows(warehouse.feed(feed), history.feed(spark, odd_history, feed))
 

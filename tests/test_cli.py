@@ -1,5 +1,6 @@
 """The command line, from single jobs to queries."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from tests.support import counts, receipts, rows_of, targets
 from tillmart.cli import main
 from tillmart.landing.ingest import quarantine_table
+from tillmart.plans import increments
 from tillmart.schema import INVENTORY, RECEIPTS, TARGETS, UPLOAD
 from tillmart.sources import csv_files
 from tillmart.streaming import signals, totals
@@ -83,6 +85,22 @@ def test_uploads_are_landed_once(warehouse, tmp_path):
     assert sorted(refused) == [(1, "unknown_file", None), (3, "type", "beans")]
 
 
+@pytest.mark.parametrize("seconds_later", [0.25, 60, 7 * 86_400])
+def test_a_correction_wins_over_the_count_that_came_before_it(warehouse, tmp_path, seconds_later):
+    for outlet in range(20):
+        for folder, stock, delay in [("counted", 10, 0), ("corrected", 5, seconds_later)]:
+            upload = tmp_path / "inbox" / f"{folder}-{outlet}" / INVENTORY.object_key
+            upload.parent.mkdir(parents=True)
+            upload.write_text(f"{INVENTORY.header}\n{outlet},1,{stock},1,1,1,2024-01-01\n")
+            os.utime(upload, (1_704_700_800.5 + delay,) * 2)
+    for _ in range(2):
+        main(["land", str(tmp_path / "inbox"), warehouse.root])
+
+    assert warehouse.feed(INVENTORY).count() == 40
+    current = increments.upsert_pastry_counts(warehouse, warehouse.feed(INVENTORY), 1)
+    assert rows_of(current.read(), "stoctquantity") == [(5,)] * 20
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, day, duck, rows_of
+from tests.support import EXPORTED, assert_same_rows, data_files, day, duck, rows_of
 from tillmart import history
 from tillmart.definitions import sql_definition
 from tillmart.plans import audit, conform, queries, run
-from tillmart.plans.run import run_warehouse
+from tillmart.plans.run import LoadOptions, run_warehouse
 from tillmart.plans.run_log import latest_run
 from tillmart.schema import FEEDS, RECEIPTS, TARGETS
 from tillmart.sources import csv_files
@@ -62,14 +62,14 @@ def test_a_stopped_run_is_finished_without_redoing_finished_stages(
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(conform, "store_receipt_fact", write_a_little_and_stop)
-        run_warehouse(warehouse, delivery, day("2024-04-02"))
+        run_warehouse(warehouse, delivery, day("2024-04-02"), LoadOptions(layout=EXPORTED))
     stopped = latest_run(warehouse)
     assert not stopped.completed and warehouse.conform(TARGETS.name).exists()
     outputs = stopped.outputs["clean"] | stopped.outputs["dimensions"]
     finished = [Path(warehouse.root, folder) for folder in outputs.values()]
     before = [data_files(folder) for folder in finished]
 
-    record = run_warehouse(warehouse, delivery)
+    record = run_warehouse(warehouse, delivery, options=LoadOptions(layout=EXPORTED))
 
     assert record == latest_run(warehouse) and record.completed
     assert [data_files(folder) for folder in finished] == before

@@ -39,16 +39,17 @@ def table(spark, warehouse):
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_feeds_pass_through_csv_unchanged(spark, odd_history, tmp_path, feed):
     original = history.feed(spark, odd_history, feed)
-    csv_files.write_feed(original, str(tmp_path), feed)
-    assert_same_rows(csv_files.read_feed(spark, str(tmp_path), feed), original)
+    layout = csv_files.write_feed(original, str(tmp_path), feed)
+    assert_same_rows(csv_files.read_feed(spark, str(tmp_path), feed, layout), original)
 
 
 @pytest.mark.parametrize("breaks", [[], ["a\nb", "a\r\nb", "a\rb", "\n", '"\n"']])
 def test_awkward_text_passes_through_csv_unchanged(spark, tmp_path, breaks):
     texts = [None, "", " ", "NULL", '"', '""', "a\\", '\\"', ",", "#", "\0", "\ufeff", *breaks]
     original = targets(spark, *[{"monthyear": text} for text in texts]).coalesce(1)
-    csv_files.write_feed(original, str(tmp_path), TARGETS)
-    assert_same_rows(csv_files.read_feed(spark, str(tmp_path), TARGETS), original)
+    layout = csv_files.write_feed(original, str(tmp_path), TARGETS)
+    assert layout == csv_files.CsvLayout(multiline=bool(breaks), upload_columns=True)
+    assert_same_rows(csv_files.read_feed(spark, str(tmp_path), TARGETS, layout), original)
 
 
 def test_an_outlet_file_is_its_own_upload(spark, tmp_path):
@@ -58,8 +59,9 @@ def test_an_outlet_file_is_its_own_upload(spark, tmp_path):
     assert row.uploadno is not None and row.uploaddate is not None
 
 
-def test_one_large_file_is_split_between_tasks(spark, tmp_path):
-    folder = deliver_targets(tmp_path, TARGETS.header + '\n8,"May, 2024",1,1,1,1,4' * 5000)
+@pytest.mark.parametrize("month", ['"May, 2024"', '12" April'])
+def test_one_large_file_is_split_between_tasks_even_with_a_stray_quote(spark, tmp_path, month):
+    folder = deliver_targets(tmp_path, TARGETS.header + f"\n8,{month},1,1,1,1,4" * 5000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         read = csv_files.read_feed(spark, folder, TARGETS)
         sizes = [size for _, size in rows_of(read.groupBy(F.spark_partition_id()).count())]
@@ -71,7 +73,10 @@ def test_one_large_file_is_split_between_tasks(spark, tmp_path):
     ("text", "complaint"),
     [
         (f"{TARGETS.header}\n8,May 2024,lots,1,1,1,4", "beans is not a decimal"),
-        (f"{TARGETS.header}\n8,May 2024,1", "FAILED_READ_FILE"),
+        (f"{TARGETS.header}\n8,May 2024,1", "wrong number of fields"),
+        (f"{TARGETS.header}\n8,May 2024,1,1,1,1,4,5", "wrong number of fields"),
+        (f'{TARGETS.header}\n8,"May\n2024",1,1,1,1,4', "need the multiline option"),
+        (f"{TARGETS.header},uploadno,uploaddate\n8,,,,,,,1,2024-01-01", "FAILED_READ_FILE"),
         (TARGETS.header.replace("beans", "tea") + "\n8,May 2024,1,1,1,1,4", "FAILED_READ_FILE"),
     ],
 )

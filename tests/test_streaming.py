@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, bag, data_files, duck, receipts
+from tests.support import assert_same_rows, bag, data_files, duck, receipts, rows_of
 from tillmart import history
 from tillmart.definitions import sql_definition
 from tillmart.plans.clean_zone import store_feed
 from tillmart.plans.increments import current_receipt_fact
 from tillmart.plans.queries import merged_receipt_lines
-from tillmart.schema import OBJECT_KEYS, RECEIPTS, SALE, UPLOAD_LOG
+from tillmart.schema import OBJECT_KEYS, RECEIPTS, SALE, TARGETS, UPLOAD_LOG
 from tillmart.sources import csv_files
 from tillmart.sources.tables import Table
 from tillmart.streaming import arrivals, loads, signals, totals
@@ -93,12 +93,42 @@ def test_a_replayed_batch_adds_just_the_copies_that_are_missing(spark, warehouse
 def test_csv_files_stream_into_a_table_that_a_batch_job_loaded(spark, warehouse, tmp_path):
     loaded, arriving = receipts(spark, {}), receipts(spark, {"gender": ""}, {"gender": "NULL"})
     store_feed(warehouse, RECEIPTS, loaded)
-    csv_files.write_feed(arriving, str(tmp_path / "inbox"), RECEIPTS)
-    stream = arrivals.csv_arrivals(spark, str(tmp_path / "inbox"), RECEIPTS, upload_columns=True)
+    layout = csv_files.write_feed(arriving, str(tmp_path / "inbox"), RECEIPTS)
+    stream = arrivals.csv_arrivals(spark, str(tmp_path / "inbox"), RECEIPTS, layout=layout)
     loads.ingest_feed(warehouse, stream).awaitTermination()
     assert_same_rows(warehouse.feed(RECEIPTS), loaded.union(arriving))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_no_csv_file_stalls_the_stream(spark, warehouse, tmp_path, monkeypatch, multiline):
+    def start():
+        layout = csv_files.CsvLayout(multiline)
+        stream = arrivals.csv_arrivals(spark, str(inbox), TARGETS, layout=layout)
+        loads.ingest_feed(warehouse, stream, feed=TARGETS).awaitTermination()
+
+    def store_then_stop(*args, store=loads.append_batch):
+        store(*args)
+        raise OSError("stopped before the batch was committed")
+
+    # Deliberately faulty files, made up for the test.
+    (inbox := tmp_path / "inbox").mkdir()
+    records = ['1,"May\n2024",1,1,1,1,4', "2,June,lots,1,1,1,4", "3,July", "4,August,1,1,1,1,4"]
+    (inbox / "mixed.csv").write_text("\n".join([TARGETS.header, *records]))
+    (inbox / "renamed.csv").write_text(TARGETS.header.replace("beans", "tea") + "\n5,May,1,1,1,1,4")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(loads, "append_batch", store_then_stop)
+        start()
+    (inbox / "later.csv").write_text(f"\ufeff{TARGETS.header.title()}\r\n6,May,1,1,1,1,4\r\n")
+    start()
+
+    stored = sorted(rows_of(warehouse.feed(TARGETS), "salesoutletno", "monthyear"))
+    assert stored == [(1, "May\n2024")] * multiline + [(4, "August"), (6, "May")]
+    refused = arrivals.refused_records_table(warehouse).read()
+    reasons = Counter(reason[:12] for (reason,) in rows_of(refused, "reason"))
+    assert reasons == {"wrong header": 2, "beans is not": 1, "a record has": 1 if multiline else 3}
+    assert ("2,June,lots,1,1,1,4",) in rows_of(refused, "record")
+
+
 def test_the_fact_gets_each_line_once(warehouse, odd_history, play):
     play(loads.keep_receipt_fact, stop_after="append")
     expected = duck(odd_history, sql_definition(merged_receipt_lines)).drop_columns("load_no")

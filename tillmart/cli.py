@@ -19,8 +19,9 @@ from tillmart.plans.run_log import latest_run
 from tillmart.plans.summaries import load_summaries
 from tillmart.registry import all_queries
 from tillmart.reports.publish import REPORTS, export_sheets, publish_report
-from tillmart.schema import FEEDS, INVENTORY, OBJECT_KEYS, RECEIPTS, TARGETS, UPLOAD_LOG
+from tillmart.schema import INVENTORY, RECEIPTS, TARGETS, UPLOAD_LOG
 from tillmart.session import start_session
+from tillmart.sources.csv_files import CsvLayout
 from tillmart.sources.scratch import scratch_scope
 from tillmart.streaming import arrivals, loads, signals, totals
 from tillmart.warehouse import Warehouse
@@ -36,7 +37,7 @@ RECEIPT_STREAMS = {
 }
 
 _DAY = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
-_CSV_OPTIONS = ["--keep-history", "--multiline"]
+_CSV_OPTIONS = ["--multiline", "--upload-columns"]
 
 ARGUMENTS = {
     "input": {"help": "folder with the three CSV feeds under their object keys"},
@@ -51,10 +52,8 @@ ARGUMENTS = {
     "--run-date": {**_DAY, "help": "names the report folder; today by default"},
     "--report": {"choices": list(REPORTS), "action": "append", "help": "all three by default"},
     "--keep-history": {"action": "store_true", "help": "add to the clean zone, don't replace it"},
-    "--multiline": {
-        "action": argparse.BooleanOptionalAction,
-        "help": "whether values hold line breaks; saying so saves a pass over the files",
-    },
+    "--multiline": {"action": "store_true", "help": "values hold line breaks; files won't split"},
+    "--upload-columns": {"action": "store_true", "help": "records end in uploadno and uploaddate"},
     "--latest-only": {"action": "store_true", "help": "keep one version per dimension key"},
     "--csv": {"metavar": "FOLDER", "help": "also copy the sheets to a new folder as CSV files"},
     "--first-day": {**_DAY, "help": "leave earlier dates alone"},
@@ -69,7 +68,7 @@ ARGUMENTS = {
 
 def run(args: argparse.Namespace) -> None:
     """Take the feeds through all stages to the reports, or finish a run that stopped."""
-    options = LoadOptions(args.keep_history, args.multiline, args.latest_only)
+    options = LoadOptions(args.keep_history, _layout(args), args.latest_only)
     record = run_warehouse(_warehouse(args), args.input, args.run_date, options)
     print(f"run {record.run_no} published the reports of {record.run_date}")
 
@@ -88,7 +87,7 @@ def status(args: argparse.Namespace) -> None:
 
 def clean(args: argparse.Namespace) -> None:
     """Store the CSV feeds in the clean zone."""
-    clean_zone.load_clean_zone(_warehouse(args), args.input, args.keep_history, args.multiline)
+    clean_zone.load_clean_zone(_warehouse(args), args.input, args.keep_history, _layout(args))
 
 
 def dimensions(args: argparse.Namespace) -> None:
@@ -130,10 +129,7 @@ def land(args: argparse.Namespace) -> None:
     """Load the good lines of uploaded files into the clean zone and quarantine the others."""
     warehouse = _warehouse(args)
     with scratch_scope(warehouse.spark):
-        lines = read_uploads(warehouse.spark, args.inbox)
-        for feed in FEEDS:
-            ingest.ingest_lines(warehouse, lines, feed)
-        ingest.quarantine_lines(warehouse, lines.where(~F.col("objectkey").isin(*OBJECT_KEYS)))
+        ingest.land_lines(warehouse, read_uploads(warehouse.spark, args.inbox))
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -155,8 +151,9 @@ def merge(args: argparse.Namespace) -> None:
 def stream(args: argparse.Namespace) -> None:
     """Keep a table current from receipt CSV files as they arrive."""
     warehouse = _warehouse(args)
-    receipts = arrivals.csv_arrivals(warehouse.spark, args.inbox, RECEIPTS, args.files_per_batch)
-    with scratch_scope(warehouse.spark):
+    spark, layout = warehouse.spark, _layout(args)
+    receipts = arrivals.csv_arrivals(spark, args.inbox, RECEIPTS, args.files_per_batch, layout)
+    with scratch_scope(spark):
         RECEIPT_STREAMS[args.job](warehouse, receipts, args.every).awaitTermination()
 
 
@@ -188,9 +185,9 @@ def query(args: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
-    run: ["input", "root", "--run-date", *_CSV_OPTIONS, "--latest-only"],
+    run: ["input", "root", "--run-date", "--keep-history", *_CSV_OPTIONS, "--latest-only"],
     status: ["root"],
-    clean: ["input", "root", *_CSV_OPTIONS],
+    clean: ["input", "root", "--keep-history", *_CSV_OPTIONS],
     dimensions: ["root", "--latest-only"],
     facts: ["root"],
     publish: ["root", "--report", "--run-date", "--csv"],
@@ -200,7 +197,7 @@ COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
     land: ["inbox", "root"],
     compact: ["root", "--first-day", "--last-day"],
     merge: ["root", "--load-no", "--since"],
-    stream: ["job", "inbox", "root", "--every", "--files-per-batch"],
+    stream: ["job", "inbox", "root", "--every", "--files-per-batch", *_CSV_OPTIONS],
     watch: ["inbox", "root", "--every"],
     queries: [],
     query: ["query", "history", "--save"],
@@ -232,3 +229,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(start_session(), args.root.rstrip("/"), args.name)
+
+
+def _layout(args: argparse.Namespace) -> CsvLayout:
+    return CsvLayout(args.multiline, args.upload_columns)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.csv_text import fits, is_ordinary_record, split_record, typed_value
 from tillmart.operators.joins import lookup_join
-from tillmart.schema import FEEDS, LONG, TEXT, Columns, Feed
+from tillmart.schema import FEEDS, LONG, OBJECT_KEYS, TEXT, Columns, Feed
 from tillmart.sources.scratch import materialize, scratch_scope
 from tillmart.sources.sizes import on_all_cores
 from tillmart.sources.tables import Table
@@ -55,17 +55,25 @@ def ingest_lines(
 ) -> Table:
     """Add one feed's good lines to its clean table and its bad lines to quarantine.
 
-    Stored rows keep their ``lineno``, by which a rerun knows them and adds nothing. They get
-    ``upload_date``, today by default, as their ``uploaddate``.
+    Stored rows keep their ``lineno``, by which a rerun knows them and adds nothing. Lines that
+    have no ``uploaddate`` column get ``upload_date``, today by default.
     """
+    if "uploaddate" not in lines.columns:
+        lines = lines.withColumn("uploaddate", F.lit(upload_date or dt.date.today()))
     table = warehouse.clean(feed).with_columns(lineno=LONG)
     refused = F.col("reason").isNotNull()
     with scratch_scope(warehouse.spark):
         parsed = materialize(_parsed(lines, feed), "parsed")
         quarantine_table(warehouse).append_new(parsed.where(refused), _unseen_lines)
         good = with_trading_date(parsed.where(~refused & (F.col("lineno") > 1)), feed)
-        dated = good.withColumn("uploaddate", F.lit(upload_date or dt.date.today()))
-        return table.append_new(dated, _unseen_lines)
+        return table.append_new(good, _unseen_lines)
+
+
+def land_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """``ingest_lines`` for all three feeds. The lines of other files go to quarantine."""
+    for feed in FEEDS:
+        ingest_lines(warehouse, lines, feed)
+    quarantine_lines(warehouse, lines.where(~F.col("objectkey").isin(*OBJECT_KEYS)))
 
 
 def _unseen_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:
         typed_value(F.get("fields", position), kind).alias(name)
         for position, (name, kind) in enumerate(feed.file_columns.items())
     ]
-    return checked.withColumns(sorted_out).select(*QUARANTINED_LINES, *values)
+    return checked.withColumns(sorted_out).select(*QUARANTINED_LINES, "uploaddate", *values)
 
 
 def _checked(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -110,7 +118,7 @@ def _checked(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .withColumn("fields", F.when(F.col("doubtful"), split_record("linetext")))
         .withColumn("bad_column", F.when(is_whole, per_feed(_first_unfit_column)))
         .withColumn("reason", reason)
-        .select(*QUARANTINED_LINES)
+        .select(*lines.columns, "reason", "bad_column")
     )
 
 

@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmart.schema import LANDING_LINES
+from tillmart.functions.uploads import file_upload
+from tillmart.schema import LANDING_LINES, UPLOAD
 from tillmart.sources.scratch import materialize
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of every file below ``folder``.
+    """The numbered lines of every file below ``folder``, each with its file's ``uploaddate``.
 
-    A file's object key is the last two parts of its path. Its upload number is a hash of its path
-    and change time, so it is the same on every read. A large file is read in blocks by many tasks;
-    its line numbers follow from the sizes of the blocks before.
+    A file's object key is the last two parts of its path. Its upload number and date follow from
+    the time it was written, so a correction outranks what it corrects. A large file is read in
+    blocks by many tasks; its line numbers follow from the sizes of the blocks before.
     """
     file = F.col("_metadata")
     text = spark.read.option("recursiveFileLookup", True).text(folder)
-    lines = text.select(
-        F.xxhash64(file.file_path, file.file_modification_time).alias("uploadno"),
+    lines = text.withColumns(file_upload()).select(
+        *UPLOAD,
+        F.xxhash64(file.file_path).alias("file"),
         F.substring_index(file.file_path, "/", -2).alias("objectkey"),
         file.file_block_start.alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -27,10 +29,12 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     )
     # Serials count up by one within a block. Saving them makes them final.
     lines = materialize(lines, "uploads")
-    blocks = lines.groupBy("uploadno", "block").agg(
-        F.count("*").alias("size"), F.max("serial").alias("last_serial")
-    )
+    sizes = [F.count("*").alias("size"), F.max("serial").alias("last_serial")]
+    blocks = materialize(lines.groupBy("uploadno", "file", "block").agg(*sizes), "blocks")
+    if not blocks.groupBy("uploadno", "block").count().where(F.col("count") > 1).isEmpty():
+        raise ValueError(f"two files below {folder} share an upload number; write them again")
     last_lineno = F.sum("size").over(Window.partitionBy("uploadno").orderBy("block"))
     shifts = blocks.withColumn("shift", last_lineno - F.col("last_serial"))
     numbered = lines.join(shifts, ["uploadno", "block"])
-    return numbered.withColumn("lineno", F.col("serial") + F.col("shift")).select(*LANDING_LINES)
+    numbered = numbered.withColumn("lineno", F.col("serial") + F.col("shift"))
+    return numbered.select(*LANDING_LINES, "uploaddate")

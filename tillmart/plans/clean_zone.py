@@ -11,6 +11,7 @@ from tillmart.operators.rows import missing_copies
 from tillmart.schema import FEEDS, FLAG, UPLOAD, Feed
 from tillmart.session import for_each
 from tillmart.sources import csv_files
+from tillmart.sources.csv_files import CsvLayout
 from tillmart.sources.tables import Table
 from tillmart.warehouse import Warehouse, with_trading_date
 
@@ -19,19 +20,19 @@ def load_clean_zone(
     warehouse: Warehouse,
     input_folder: str,
     keep_history: bool = False,
-    multiline: bool | None = None,
+    layout: CsvLayout = CsvLayout(),
 ) -> dict[str, Table]:
     """Store the three CSV feeds of ``input_folder``; write nothing if one of them is absent.
 
     The input replaces the zone, or is added to it with ``keep_history``. Either way a rerun adds
-    no rows. See ``csv_files.read_feed`` for ``multiline``.
+    no rows.
     """
     spark = warehouse.spark
     csv_files.require_feeds(spark, input_folder)
     store = refresh_feed if keep_history else store_feed
 
     def load(feed: Feed) -> Table:
-        return store(warehouse, feed, csv_files.read_feed(spark, input_folder, feed, multiline))
+        return store(warehouse, feed, csv_files.read_feed(spark, input_folder, feed, layout))
 
     return {feed.name: table for feed, table in for_each(spark, load, FEEDS).items()}
 

@@ -33,7 +33,7 @@ class LoadOptions(NamedTuple):
     """Choices that ``load_clean_zone`` and ``load_dimensions`` offer."""
 
     keep_history: bool = False
-    multiline: bool | None = None
+    layout: csv_files.CsvLayout = csv_files.CsvLayout()
     latest_only: bool = False
 
 
@@ -59,7 +59,7 @@ def run_warehouse(
 
     loads: dict[str, Stage] = {
         "clean": lambda: load_clean_zone(
-            warehouse, input_folder, options.keep_history, options.multiline
+            warehouse, input_folder, options.keep_history, options.layout
         ),
         "dimensions": lambda: load_dimensions(warehouse, options.latest_only),
         "facts": lambda: load_facts(warehouse),

@@ -7,11 +7,13 @@ does not fit the declared schema fails the read; ``tillmart.landing`` is the for
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillmart.schema import FEEDS, PLACEHOLDER, TEXT, Columns, Feed, to_struct
+from tillmart.functions.uploads import file_upload
+from tillmart.schema import FEEDS, PLACEHOLDER, TEXT, Feed, to_struct
 from tillmart.sources import files
 
 WRITE_OPTIONS = {
@@ -21,10 +23,11 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-READ_OPTIONS = {
-    "header": True,
+_MALFORMED = "_malformed"
+
+_READ_OPTIONS = {
     "escape": '"',
-    "mode": "FAILFAST",
+    "columnNameOfCorruptRecord": _MALFORMED,
     "enforceSchema": False,
     "recursiveFileLookup": True,
     # With its default marker Spark reads "" as null too. Any text that no value has prevents that.
@@ -32,6 +35,17 @@ READ_OPTIONS = {
 }
 
 
+class CsvLayout(NamedTuple):
+    """What a reader has to be told about all the files of a feed. Nothing is guessed.
+
+    ``multiline``: values may hold line breaks. Each file is then read by one task, so such a feed
+    should come as many files. ``upload_columns``: records end in ``uploadno`` and ``uploaddate``.
+    """
+
+    multiline: bool = False
+    upload_columns: bool = False
+
+
 def feed_path(folder: str, feed: Feed) -> str:
     """Where a delivery folder keeps one feed."""
     return f"{folder}/{feed.object_key}"
@@ -60,57 +74,64 @@ def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     return reader.load(paths).select("path", "length", "modificationTime")
 
 
-def write_feed(rows: DataFrame, folder: str, feed: Feed) -> None:
-    """Export rows as a new delivery of ``feed``, for example to seed another warehouse."""
-    rows.write.options(**WRITE_OPTIONS).csv(feed_path(folder, feed))
+def write_feed(rows: DataFrame, folder: str, feed: Feed) -> CsvLayout:
+    """Export rows as a new delivery of ``feed``, and tell the layout with which to read it."""
+    seen = Observation()
+    observed = rows.observe(seen, F.count_if(has_line_break(rows)).alias("breaks"))
+    observed.write.options(**WRITE_OPTIONS).csv(feed_path(folder, feed))
+    return CsvLayout(seen.get["breaks"] > 0, "uploadno" in rows.columns)
+
+
+def has_line_break(rows: DataFrame) -> Column:
+    """Whether a row would take more than one line in a file."""
+    text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+    return text.contains("\n") | text.contains("\r")
 
 
 def read_feed(
-    spark: SparkSession, folder: str, feed: Feed, multiline: bool | None = None
+    spark: SparkSession, folder: str, feed: Feed, layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
-    """Read one feed's files as typed rows.
+    """One feed's files as typed rows. They are read once, and by default in blocks."""
+    fields = text_fields(spark.read.option("header", True), feed_path(folder, feed), feed, layout)
+    complaint = F.concat(record_fault(fields, feed), F.lit(", in "), "_metadata.file_path")
+    sound = F.when(complaint.isNull(), True).otherwise(F.raise_error(complaint))
+    return fields.where(sound).select(typed_columns(fields, feed))
 
-    Spark can split a large file between tasks only if no value holds a line break. Unless
-    ``multiline`` says whether any does, a quick pass over the raw text finds out.
-    """
-    path = feed_path(folder, feed)
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    if multiline is None:
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        multiline = bool(text.select(F.bool_or(quotes % 2 == 1)).first()[0])
-    header = text.first()
-    names_upload = header is not None and "uploadno" in header.value.lower()
-    columns = feed.columns if names_upload else feed.file_columns
-    reader = spark.read.schema(text_schema(columns)).options(**READ_OPTIONS, multiLine=multiline)
-    return typed_rows(reader.csv(path), feed)
 
+def text_fields(reader, path: str, feed: Feed, layout: CsvLayout) -> DataFrame:
+    """The records that a batch or stream ``reader`` finds at ``path``, with every field as text."""
+    names = [*(feed.columns if layout.upload_columns else feed.file_columns), _MALFORMED]
+    reader = reader.options(**_READ_OPTIONS, multiLine=layout.multiline)
+    return reader.schema(to_struct(dict.fromkeys(names, TEXT))).csv(path)
 
-def text_schema(columns: Columns) -> T.StructType:
-    """The declared columns as text: the form in which ``typed_rows`` expects a file."""
-    return to_struct(dict.fromkeys(columns, TEXT))
 
+def field_names(fields: DataFrame) -> list[str]:
+    """The names that the header of a file of ``text_fields`` must have."""
+    return [name for name in fields.columns if name != _MALFORMED]
 
-def typed_rows(fields: DataFrame, feed: Feed) -> DataFrame:
-    """Give text fields their declared types.
 
-    Files straight from an outlet do not name their upload, so the file stands in for it.
-    """
-    from_file = {
-        "uploadno": F.xxhash64("_metadata.file_path", "_metadata.file_modification_time"),
-        "uploaddate": F.to_date("_metadata.file_modification_time"),
-    }
-    present = set(fields.columns)
-    return fields.select(
-        [
-            (_typed(name, kind) if name in present else from_file[name]).alias(name)
-            for name, kind in feed.columns.items()
-        ]
+def record_text(fields: DataFrame) -> Column:
+    """A record of ``text_fields`` as CSV again."""
+    return F.coalesce(_MALFORMED, F.to_csv(F.struct(*field_names(fields)), WRITE_OPTIONS))
+
+
+def record_fault(fields: DataFrame, feed: Feed) -> Column:
+    """Why a record of ``text_fields`` cannot be loaded; null if it can."""
+    torn = (
+        "a record has the wrong number of fields (line breaks in values need the multiline option)"
     )
+    unfit = [
+        F.when(
+            (F.col(name) != PLACEHOLDER) & F.col(name).try_cast(kind).isNull(),
+            F.concat(F.lit(f"{name} is not a {kind.simpleString()}: "), name),
+        )
+        for name in field_names(fields)
+        if (kind := feed.columns[name]) != TEXT
+    ]
+    return F.coalesce(F.when(F.col(_MALFORMED).isNotNull(), torn), *unfit)
 
 
-def _typed(name: str, kind: T.DataType) -> Column:
-    field = F.col(name)
-    if kind == TEXT:
-        return field
-    complaint = F.concat(F.lit(f"{name} is not a {kind.simpleString()}: "), field)
-    return F.when(field != PLACEHOLDER, F.coalesce(field.try_cast(kind), F.raise_error(complaint)))
+def typed_columns(fields: DataFrame, feed: Feed) -> list[Column]:
+    """The feed's columns for ``text_fields``. A file that names no upload stands in for it."""
+    values = file_upload() | {name: F.col(name) for name in field_names(fields)}
+    return [values[name].try_cast(kind).alias(name) for name, kind in feed.columns.items()]

@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillmart.schema import Columns, Feed, to_struct
+from tillmart.operators.joins import lookup_join
+from tillmart.operators.rows import missing_copies
+from tillmart.schema import TEXT, Columns, Feed, to_struct
 from tillmart.sources import csv_files
+from tillmart.sources.csv_files import CsvLayout
+from tillmart.sources.scratch import materialize
+from tillmart.sources.tables import Table
+from tillmart.warehouse import Warehouse
+
+VERDICT = "_verdict"
 
 
 def parquet_arrivals(
@@ -21,15 +30,51 @@ def csv_arrivals(
     folder: str,
     feed: Feed,
     files_per_batch: int | None = None,
-    upload_columns: bool = False,
+    layout: CsvLayout = CsvLayout(),
 ) -> DataFrame:
-    """The typed rows of a feed's CSV files that arrive anywhere below ``folder``.
+    """The records of a feed's CSV files that arrive anywhere below ``folder``, for a stream job.
+
+    A failure would come again at every restart, so nothing in a file causes one. Each record has
+    the feed's typed columns and a ``VERDICT``, on which ``for_each_batch`` acts.
+    """
+    fields = csv_files.text_fields(_reader(spark, files_per_batch), folder, feed, layout)
+    fault = csv_files.record_fault(fields, feed)
+    verdict = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        fault.alias("reason"),
+        F.when(fault.isNotNull(), csv_files.record_text(fields)).alias("record"),
+        F.lit(",".join(csv_files.field_names(fields))).alias("header"),
+    )
+    return fields.select(*csv_files.typed_columns(fields, feed), verdict.alias(VERDICT))
+
+
+def refused_records_table(warehouse: Warehouse) -> Table:
+    """The CSV records that streams could not read, with their file and the reason."""
+    columns = dict.fromkeys(["file", "reason", "record"], TEXT)
+    return warehouse.table("quarantine", "stream_records", columns)
+
+
+def readable_rows(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The good rows in a batch of ``csv_arrivals``. The others go to quarantine, once.
 
-    ``upload_columns`` tells whether the files end with ``uploadno`` and ``uploaddate``.
+    A file without the feed's header is refused whole, as its columns may be in another order.
     """
-    fields = csv_files.text_schema(feed.columns if upload_columns else feed.file_columns)
-    reader = _reader(spark, files_per_batch).options(**csv_files.READ_OPTIONS)
-    return csv_files.typed_rows(reader.schema(fields).csv(folder), feed)
+    records = materialize(records, "records").select("*", f"{VERDICT}.*").drop(VERDICT)
+    values = records.columns[: records.columns.index("file")]
+    bare = F.translate(F.lower("record"), '"\ufeff\r\n', "")
+    is_header = bare.eqNullSafe(F.col("header"))
+    headless = records.groupBy("file").agg((~F.bool_or(is_header)).alias("headless"))
+    headless = materialize(headless.where("headless"), "headless-files")
+    judged = lookup_join(records.where(~is_header), headless, ["file"]).withColumns(
+        {
+            "reason": F.when(F.col("headless"), "wrong header").otherwise(F.col("reason")),
+            "record": F.coalesce("record", F.to_csv(F.struct(*values), csv_files.WRITE_OPTIONS)),
+        }
+    )
+    refused = judged.dropna(subset="reason").select("file", "reason", "record")
+    if not refused.isEmpty():
+        refused_records_table(warehouse).append_new(refused, missing_copies)
+    return judged.where(F.col("reason").isNull()).select(values)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

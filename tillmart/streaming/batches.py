@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.sources import files
 from tillmart.sources.scratch import scratch_scope
+from tillmart.streaming.arrivals import VERDICT, readable_rows
 from tillmart.warehouse import Warehouse
 
 
@@ -28,6 +29,11 @@ class Batch:
     is_replay: bool
 
 
+def only_columns(stream: DataFrame, *names: str) -> DataFrame:
+    """``stream`` with just these columns and its verdicts. Within a batch it is too late to prune."""
+    return stream.select([name for name in stream.columns if name in (*names, VERDICT)])
+
+
 def for_each_batch(
     stream: DataFrame,
     apply: Callable[[Batch], object],
@@ -35,7 +41,10 @@ def for_each_batch(
     name: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Start ``stream`` from where the stream of this name last stopped."""
+    """Start ``stream`` from where the stream of this name last stopped.
+
+    CSV records that cannot be read are put in quarantine before ``apply`` sees the batch.
+    """
     spark, folder = warehouse.spark, warehouse.stream_folder(name)
     note = f"{folder}/last_started_batch"
 
@@ -46,6 +55,8 @@ def for_each_batch(
             tag = f"{number}-{uuid.uuid4().hex}"
             files.write_text(spark, note, tag)
         with scratch_scope(spark):
+            if VERDICT in rows.columns:
+                rows = readable_rows(warehouse, rows)
             apply(Batch(rows, number, tag, is_replay))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.operators.rows import missing_copies
 from tillmart.plans.increments import merge_receipt_lines
 from tillmart.schema import RECEIPTS, SALE, TEXT, Feed
-from tillmart.streaming.batches import Batch, for_each_batch
+from tillmart.streaming.batches import Batch, for_each_batch, only_columns
 from tillmart.warehouse import Warehouse, with_trading_date
 
 
@@ -46,4 +46,4 @@ def keep_receipt_fact(
     def merge(batch: Batch) -> None:
         merge_receipt_lines(warehouse, batch.rows, batch.number)
 
-    return for_each_batch(receipts.select(*SALE), merge, warehouse, RECEIPTS.name, every)
+    return for_each_batch(only_columns(receipts, *SALE), merge, warehouse, RECEIPTS.name, every)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from tillmart.schema import DAY, INT, LONG, MONEY, MONEY_TOTAL, RECEIPTS, SALE,
 from tillmart.sources.scratch import materialize
 from tillmart.sources.tables import Table
 from tillmart.star.lines import lines_table, unseen_lines
-from tillmart.streaming.batches import Batch, for_each_batch
+from tillmart.streaming.batches import Batch, for_each_batch, only_columns
 from tillmart.warehouse import Warehouse
 
 _OUTLET_DAY = {"salesoutletno": LONG, "transactiondate": DAY}
@@ -65,8 +65,8 @@ def keep_hourly_sales(
     def add(lines: DataFrame, batch: Batch) -> None:
         _add_lines(hourly_sales_table(warehouse), lines.withColumn("hour_of_day", hour), batch)
 
-    timed = receipts.where(hour.isNotNull()).where(not_null(*_OUTLET_DAY))
-    return _on_new_lines(timed, add, warehouse, "hourly_sales", every)
+    timed = hour.isNotNull() & not_null(*_OUTLET_DAY)
+    return _on_new_lines(receipts, timed, add, warehouse, "hourly_sales", every)
 
 
 def keep_card_totals(
@@ -79,7 +79,7 @@ def keep_card_totals(
         keyed = lines.withColumns({"loyalty_card_number": F.col(card), "bucket": key_bucket(card)})
         _add_lines(card_totals_table(warehouse), keyed, batch)
 
-    return _on_new_lines(receipts.where(is_given(card)), add, warehouse, "card_totals", every, card)
+    return _on_new_lines(receipts, is_given(card), add, warehouse, "card_totals", every, card)
 
 
 def keep_target_progress(
@@ -101,19 +101,19 @@ def keep_target_progress(
         progress = _progress(days.join(touched, _OUTLET_MONTH), goals)
         target_progress_table(warehouse).upsert(materialize(progress, "progress"), _OUTLET_MONTH)
 
-    dated = receipts.where(not_null(*_OUTLET_DAY))
-    return _on_new_lines(dated, add, warehouse, "target_progress", every)
+    return _on_new_lines(receipts, not_null(*_OUTLET_DAY), add, warehouse, "target_progress", every)
 
 
 def _on_new_lines(
     receipts: DataFrame,
+    wanted: Column,
     add: Callable[[DataFrame, Batch], None],
     warehouse: Warehouse,
     name: str,
     every: str | None,
     *attributes: str,
 ) -> StreamingQuery:
-    """Call ``add`` with the lines that each batch is the first to bring.
+    """Call ``add`` with the ``wanted`` lines that each batch is the first to bring.
 
     They are noted as seen only afterwards, so a stop in between cannot lose them.
     """
@@ -121,11 +121,11 @@ def _on_new_lines(
     seen = lines_table(warehouse, "live", f"{name}_lines", extra)
 
     def apply(batch: Batch) -> None:
-        lines = materialize(unseen_lines(seen, batch.rows, *attributes), "new-lines")
+        lines = materialize(unseen_lines(seen, batch.rows.where(wanted), *attributes), "new-lines")
         add(lines, batch)
         seen.append(lines)
 
-    return for_each_batch(receipts.select(*SALE, *attributes), apply, warehouse, name, every)
+    return for_each_batch(only_columns(receipts, *SALE, *attributes), apply, warehouse, name, every)
 
 
 def _add_lines(table: Table, lines: DataFrame, batch: Batch) -> None:
