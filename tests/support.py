@@ -106,9 +106,9 @@ def run_side_by_side(spark, queries, folder):
 
 
 def data_files(path):
-    """The Parquet files below a folder, each with the time at which it was written."""
-    found = Path(path).rglob("*.parquet")
-    return {str(file.relative_to(path)): file.stat().st_mtime_ns for file in found}
+    """The Parquet files that readers see below a folder, each with the time it was written."""
+    found = {str(file.relative_to(path)): file for file in Path(path).rglob("*.parquet")}
+    return {name: file.stat().st_mtime_ns for name, file in found.items() if "/_" not in f"/{name}"}
 
 
 def final_plan(result):

@@ -3,12 +3,28 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import EXPORTED, assert_same_rows, data_files, day, receipts, rows_of
+from tests.support import (
+    EXPORTED,
+    assert_same_rows,
+    counts,
+    data_files,
+    day,
+    receipts,
+    rows_of,
+    targets,
+)
 from tillmart import history
-from tillmart.plans.clean_zone import compact_feed, load_clean_zone, refresh_feed, store_feed
-from tillmart.schema import FEEDS, RECEIPTS
+from tillmart.plans.clean_zone import (
+    compact_feed,
+    first_uploads,
+    load_clean_zone,
+    refresh_feed,
+    store_feed,
+)
+from tillmart.schema import FEEDS, INVENTORY, RECEIPTS, TARGETS
 from tillmart.sources import csv_files
 
 
@@ -75,3 +91,67 @@ def test_compaction_can_be_limited_to_some_days(spark, warehouse):
     compact_feed(warehouse, RECEIPTS, day("2024-01-02"), day("2024-01-02"))
     assert set(folders(before.keys() - data_files(table.path))) == {"date=2024-01-02"}
     assert table.read().count() == 7
+
+
+def test_a_retry_after_a_compaction_adds_nothing(spark, warehouse):
+    increment = receipts(spark, {}, {}, {"uploadno": 2}, {"transactiondate": None}, transactionno=5)
+    refresh_feed(warehouse, RECEIPTS, increment)
+    files = data_files(compact_feed(warehouse, RECEIPTS).path)
+    table = refresh_feed(warehouse, RECEIPTS, increment)
+    assert table.read().count() == 2 and data_files(table.path) == files
+
+    store_feed(warehouse, RECEIPTS, receipts(spark))
+    assert refresh_feed(warehouse, RECEIPTS, increment).read().count() == 4
+
+
+def test_a_compaction_does_not_hide_the_rest_of_a_torn_upload(spark, warehouse):
+    upload = receipts(spark, {}, {}, {})
+    refresh_feed(warehouse, RECEIPTS, upload.where("transactionno = 0"))
+    compact_feed(warehouse, RECEIPTS)
+    refresh_feed(warehouse, RECEIPTS, upload)
+    assert_same_rows(warehouse.feed(RECEIPTS), upload)
+
+
+def test_compaction_orders_extreme_uploads_and_splits_a_busy_date(spark, warehouse):
+    firsts = [(-(2**63), "1969-12-31"), (2**63 - 1, "1900-01-01"), (-1, "9999-12-30")] * 20
+    rows = [{"uploadno": no, "uploaddate": date} for no, date in firsts]
+    copies = receipts(spark, *[{}] * 60, uploadno=-(2**63), uploaddate="9999-12-31")
+    table = store_feed(warehouse, RECEIPTS, receipts(spark, *rows).union(copies))
+    kept = first_uploads(table.read(), rows_per_file=10)
+    expected = [(n, no, day(date)) for n, (no, date) in enumerate(firsts)]
+    assert sorted(rows_of(kept, "transactionno", "uploadno", "uploaddate")) == expected
+    assert len(set(rows_of(kept, F.spark_partition_id()))) > 2
+
+
+@pytest.fixture
+def delivery(spark, tmp_path):
+    wordy = receipts(spark, *[{}] * 2000, productdescription="strong " * 500)
+    feeds = {RECEIPTS: wordy, TARGETS: targets(spark, {}), INVENTORY: counts(spark, {})}
+    for feed, rows in feeds.items():
+        csv_files.write_feed(rows.drop("uploadno", "uploaddate"), str(tmp_path / "input"), feed)
+    return tmp_path / "input"
+
+
+def test_a_load_reads_its_files_once(spark, warehouse, delivery):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    size = sum(path.stat().st_size for path in delivery.rglob("part-*"))
+    for keep_history in (False, False, True):
+        before = bytes_read()
+        load_clean_zone(warehouse, str(delivery), keep_history)
+        assert size <= bytes_read() - before < 1.5 * size
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_a_bad_file_leaves_all_three_tables_as_they_were(warehouse, delivery, feed):
+    load_clean_zone(warehouse, str(delivery))
+    before = data_files(warehouse.root)
+    # A deliberately unreadable record, made up for the test.
+    record = "lots" + "," * (len(feed.file_columns) - 1)
+    (delivery / feed.object_key / "late.csv").write_text(f"{feed.header}\n{record}")
+    with pytest.raises(Exception, match="is not a bigint: lots"):
+        load_clean_zone(warehouse, str(delivery))
+    assert data_files(warehouse.root) == before
+    assert [warehouse.feed(each).count() for each in FEEDS] == [2000, 1, 1]

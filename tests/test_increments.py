@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, counts, data_files, receipts, rows_of
+from tests.support import assert_same_rows, counts, data_files, receipts, rows_in_files, rows_of
 from tillmart import history
 from tillmart.plans import increments
 from tillmart.schema import INVENTORY, RECEIPTS
@@ -67,3 +67,24 @@ def test_counts_without_a_key_are_quarantined_once(spark, warehouse):
     for _ in range(2):
         assert increments.upsert_pastry_counts(warehouse, rows, 1).read().count() == 1
         assert increments.keyless_counts_table(warehouse).read().count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "make", "key"),
+    [
+        (increments.upsert_customers, receipts, "customerno"),
+        (increments.upsert_pastry_counts, counts, "productno"),
+    ],
+)
+def test_an_upsert_writes_only_the_rows_that_it_changes(spark, warehouse, job, make, key):
+    path = job(warehouse, make(spark, *[{key: n} for n in range(600)]), 1).revisions.path
+    before = data_files(path)
+    upload = make(spark, {key: 3}, {key: 700}, {key: 4, "uploadno": 0}, uploadno=2)
+    for _ in range(2):
+        table = job(warehouse, upload, 2)
+
+    after = data_files(path)
+    assert before.items() < after.items() and rows_in_files(path, after.keys() - before) == 2
+    current = table.read().toArrow()
+    assert_same_rows(table.compact().read(), current)
+    assert rows_in_files(path, data_files(path)) == len(current) == 601

@@ -8,7 +8,7 @@ from tests.support import receipts, rows_read_from
 from tillmart import history
 from tillmart.analytics import queries as analytics
 from tillmart.landing import queries as landing
-from tillmart.plans.clean_zone import store_feed
+from tillmart.plans.clean_zone import first_uploads, store_feed
 from tillmart.plans.increments import merge_receipt_lines
 from tillmart.quality import queries as quality
 from tillmart.reports import queries as reports
@@ -111,8 +111,16 @@ def test_a_filter_on_the_trading_date_prunes_the_clean_zone(spark, warehouse):
     assert re.search(r"PartitionFilters: .*date#\d+ >= 2024-03-01", plan)
 
 
-def test_a_merge_searches_only_the_short_columns_of_its_months(spark, warehouse):
+def test_a_merge_searches_only_the_short_columns_of_its_days_and_outlets(spark, warehouse):
     table = merge_receipt_lines(warehouse, receipts(spark, {}), 1)
     plan = plan_of(unseen_lines(table, receipts(spark, {"transactiondate": "2024-03-05"})))
-    assert columns_read(plan) == [set(SALE)]
-    assert re.search(r"PartitionFilters: .*month_start#\d+ as string\) = 2024-03-01", plan)
+    assert columns_read(plan) == [set(SALE) - {"transactiondate"}]
+    assert re.search(r"PartitionFilters: .*transactiondate#\d+ as string\) = 2024-03-05", plan)
+    assert "EqualTo(salesoutletno,1)" in plan
+
+
+def test_compaction_shuffles_its_rows_once_and_never_sorts_them(spark, warehouse):
+    stored_rows = store_feed(warehouse, RECEIPTS, receipts(spark, {})).read()
+    plan = plan_of(first_uploads(stored_rows))
+    assert "SortAggregate" not in plan
+    assert len(re.findall(r"\) Exchange\nInput \[\d\d\]", plan)) == 1

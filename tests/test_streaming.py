@@ -3,19 +3,31 @@
 import itertools
 from collections import Counter, defaultdict
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, bag, data_files, duck, receipts, rows_of
+from tests.support import (
+    assert_same_rows,
+    bag,
+    data_files,
+    duck,
+    on,
+    receipts,
+    rows_in_files,
+    rows_of,
+)
 from tillmart import history
 from tillmart.definitions import sql_definition
 from tillmart.plans.clean_zone import store_feed
 from tillmart.plans.increments import current_receipt_fact
 from tillmart.plans.queries import merged_receipt_lines
+from tillmart.plans.upkeep import compact_current_tables
 from tillmart.schema import OBJECT_KEYS, RECEIPTS, SALE, TARGETS, UPLOAD_LOG
 from tillmart.sources import csv_files
+from tillmart.sources.keyed_tables import KeyedTable
 from tillmart.sources.tables import Table
 from tillmart.streaming import arrivals, loads, signals, totals
 from tillmart.streaming.batches import Batch
@@ -49,7 +61,8 @@ def play(spark, warehouse, odd_history, tmp_path, monkeypatch):
             pq.write_table(rows[part::3], inbox / f"{part}.parquet")
             if part == 1:
                 with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-                    patched.setattr(Table, stop_after, stopping(getattr(Table, stop_after)))
+                    owner = Table if hasattr(Table, stop_after) else KeyedTable
+                    patched.setattr(owner, stop_after, stopping(getattr(owner, stop_after)))
                     start()
             else:
                 start()
@@ -135,7 +148,7 @@ def test_the_fact_gets_each_line_once(warehouse, odd_history, play):
     assert_same_rows(current_receipt_fact(warehouse).drop("load_no"), expected)
 
 
-@pytest.mark.parametrize("stop_after", ["touched_by", "_write", "rewrite", "append"])
+@pytest.mark.parametrize("stop_after", ["touched_by", "near", "_write", "merge"])
 def test_hourly_sales_take_in_late_lines(warehouse, odd_history, play, stop_after):
     def hour(line):
         time = VALID_TIMES.get(line["transactiontime"])
@@ -143,17 +156,49 @@ def test_hourly_sales_take_in_late_lines(warehouse, odd_history, play, stop_afte
 
     play(totals.keep_hourly_sales, stop_after)
     expected = Counter((*key, *sums(lines)) for key, lines in grouped_lines(odd_history, hour))
-    assert bag(totals.hourly_sales_table(warehouse).read().drop("month_start")) == expected
+    assert bag(totals.hourly_sales_table(warehouse).read().drop("batch_tag")) == expected
 
 
 def test_card_totals_count_copies_in_later_batches_once(warehouse, odd_history, play):
-    play(totals.keep_card_totals, stop_after="rewrite")
+    play(totals.keep_card_totals, stop_after="merge")
     column, expected = "loyaltycardnumber", Counter()
     for (card,), lines in grouped_lines(odd_history, lambda line: (line[column],), column):
         days = sorted(filter(None, [line["transactiondate"] for line in lines])) or [None]
         if card != "NULL":
             expected[(card, *sums(lines), days[0], days[-1])] = 1
-    assert bag(totals.card_totals_table(warehouse).read().drop("bucket")) == expected
+    assert bag(totals.card_totals_table(warehouse).read().drop("bucket", "batch_tag")) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "table_of"),
+    [
+        (totals.keep_hourly_sales, totals.hourly_sales_table),
+        (totals.keep_card_totals, totals.card_totals_table),
+    ],
+)
+def test_a_small_upload_writes_only_its_own_totals(spark, warehouse, tmp_path, job, table_of):
+    def deliver(name, sales):
+        rows = receipts(spark, *sales, transactiontime="08:00:00", transactionno=len(sales))
+        rows.write.parquet(str(tmp_path / "inbox" / name))
+        stream = arrivals.parquet_arrivals(spark, str(tmp_path / "inbox"), RECEIPTS.columns)
+        job(warehouse, stream).awaitTermination()
+
+    live, table = f"{warehouse.root}/live", table_of(warehouse)
+    sales = [on(1 + n % 5, salesoutletno=n, loyaltycardnumber=str(n)) for n in range(600)]
+    deliver("history", sales)
+    before = data_files(live)
+    deliver("upload", sales[:2])
+
+    after = data_files(live)
+    assert before.items() < after.items()
+    assert rows_in_files(live, after.keys() - before) == 2 + 2
+    assert bag(table.read().select("line_count")) == {(1,): 598, (2,): 2}
+
+    current = table.read().toArrow()
+    compact_current_tables(warehouse)
+    assert_same_rows(table.read(), current)
+    assert rows_in_files(live, data_files(live)) == 600 + 602
+    assert set(Counter(Path(name).parent for name in data_files(live)).values()) == {1}
 
 
 def test_a_goal_is_reached_on_the_first_day_that_covers_it(spark, warehouse, odd_history, play):
@@ -161,7 +206,7 @@ def test_a_goal_is_reached_on_the_first_day_that_covers_it(spark, warehouse, odd
         return line["salesoutletno"], (date := line["transactiondate"]) and date.replace(day=1)
 
     targets = history.targets(spark, odd_history)
-    play(partial(totals.keep_target_progress, targets=targets), stop_after="rewrite")
+    play(partial(totals.keep_target_progress, targets=targets), stop_after="merge")
 
     oldest_first = "FROM sales_target ORDER BY uploaddate, uploadno, totalgoal NULLS FIRST"
     stated = duck(odd_history, oldest_first).to_pylist()

@@ -17,6 +17,7 @@ from tillmart.plans.registration import register_tables
 from tillmart.plans.run import LoadOptions, run_warehouse
 from tillmart.plans.run_log import latest_run
 from tillmart.plans.summaries import load_summaries
+from tillmart.plans.upkeep import compact_current_tables
 from tillmart.registry import all_queries
 from tillmart.reports.publish import REPORTS, export_sheets, publish_report
 from tillmart.schema import INVENTORY, RECEIPTS, TARGETS, UPLOAD_LOG
@@ -133,9 +134,12 @@ def land(args: argparse.Namespace) -> None:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Remove copies from the clean receipts and pastry counts, and merge their small files."""
+    """Remove re-sent rows and outdated revisions, and merge small files."""
+    warehouse = _warehouse(args)
     for feed in (RECEIPTS, INVENTORY):
-        clean_zone.compact_feed(_warehouse(args), feed, args.first_day, args.last_day)
+        if warehouse.clean(feed).exists():
+            clean_zone.compact_feed(warehouse, feed, args.first_day, args.last_day)
+    compact_current_tables(warehouse)
 
 
 def merge(args: argparse.Namespace) -> None:

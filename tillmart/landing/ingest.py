@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.csv_text import fits, is_ordinary_record, split_record, typed_value
 from tillmart.operators.joins import lookup_join
 from tillmart.schema import FEEDS, LONG, OBJECT_KEYS, TEXT, Columns, Feed
+from tillmart.sources import absorbed_uploads
 from tillmart.sources.scratch import materialize, scratch_scope
 from tillmart.sources.sizes import on_all_cores
 from tillmart.sources.tables import Table
@@ -66,7 +67,7 @@ def ingest_lines(
         parsed = materialize(_parsed(lines, feed), "parsed")
         quarantine_table(warehouse).append_new(parsed.where(refused), _unseen_lines)
         good = with_trading_date(parsed.where(~refused & (F.col("lineno") > 1)), feed)
-        return table.append_new(good, _unseen_lines)
+        return table.append_new(absorbed_uploads.without(table, good), _unseen_lines)
 
 
 def land_lines(warehouse: Warehouse, lines: DataFrame) -> None:

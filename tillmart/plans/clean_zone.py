@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.joins import lookup_join
 from tillmart.operators.rows import missing_copies
-from tillmart.schema import FEEDS, FLAG, UPLOAD, Feed
-from tillmart.session import for_each
-from tillmart.sources import csv_files
+from tillmart.schema import FEEDS, FLAG, LONG, UPLOAD, Feed
+from tillmart.session import for_each, shuffle_partitions
+from tillmart.sources import absorbed_uploads, csv_files
 from tillmart.sources.csv_files import CsvLayout
+from tillmart.sources.scratch import materialize, scratch_scope
 from tillmart.sources.tables import Table
 from tillmart.warehouse import Warehouse, with_trading_date
 
+# Compaction gives a date one task, and so one file, for this many of its rows.
+ROWS_PER_FILE = 2_000_000
+
 
 def load_clean_zone(
     warehouse: Warehouse,
@@ -25,16 +31,18 @@ def load_clean_zone(
     """Store the three CSV feeds of ``input_folder``; write nothing if one of them is absent.
 
     The input replaces the zone, or is added to it with ``keep_history``. Either way a rerun adds
-    no rows.
+    no rows, and the files are read once. If the zone holds anything, all three feeds are parsed to
+    their end before it is touched, so a bad file leaves it as it was.
     """
     spark = warehouse.spark
     csv_files.require_feeds(spark, input_folder)
     store = refresh_feed if keep_history else store_feed
-
-    def load(feed: Feed) -> Table:
-        return store(warehouse, feed, csv_files.read_feed(spark, input_folder, feed, layout))
-
-    return {feed.name: table for feed, table in for_each(spark, load, FEEDS).items()}
+    rows = {feed: csv_files.read_feed(spark, input_folder, feed, layout) for feed in FEEDS}
+    with scratch_scope(spark):
+        if any(warehouse.clean(feed).is_started() for feed in FEEDS):
+            rows = for_each(spark, lambda feed: materialize(rows[feed], feed.name), FEEDS)
+        stored = for_each(spark, lambda feed: store(warehouse, feed, rows[feed]), FEEDS)
+    return {feed.name: table for feed, table in stored.items()}
 
 
 def store_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> Table:
@@ -46,7 +54,8 @@ def refresh_feed(warehouse: Warehouse, feed: Feed, uploads: DataFrame) -> Table:
     """Add whole uploads to a clean table, as new files under the dates that they touch.
 
     No stored file is ever replaced, so a stop loses nothing. Only the copies that the table lacks
-    are added, so a retry completes a torn attempt and otherwise does nothing.
+    are added, so a retry completes a torn attempt and otherwise does nothing, even after the
+    table was compacted.
     """
 
     def without_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -55,7 +64,10 @@ def refresh_feed(warehouse: Warehouse, feed: Feed, uploads: DataFrame) -> Table:
         same_days = stored.where(F.col("uploaddate").between(*span))
         return missing_copies(rows, same_days) if same_days.count() else rows
 
-    return warehouse.clean(feed).append_new(with_trading_date(uploads, feed), without_stored)
+    table = warehouse.clean(feed)
+    with scratch_scope(warehouse.spark):
+        rows = absorbed_uploads.without(table, with_trading_date(uploads, feed))
+        return table.append_new(rows, without_stored)
 
 
 def compact_feed(
@@ -67,8 +79,7 @@ def compact_feed(
     """Keep the earliest upload of each repeated row and merge each date's small files.
 
     Copies always share their date, so a large table can be compacted a range of days at a time.
-    Compacted files carry a mark, and a date that has gained no other files is left alone. Rows
-    lose their line numbers here, so an upload that is loaded again afterwards is a new copy.
+    Compacted files carry a mark, and a date that has gained no other files is left alone.
     """
     table = warehouse.clean(feed)
     if not table.partition_by:
@@ -79,12 +90,31 @@ def compact_feed(
     if last_day:
         due &= F.col("date") <= last_day
     marked = table.with_columns(compacted=FLAG)
-    marked.rewrite(marked.touched_by(marked.read().where(due)), _first_uploads)
+    with scratch_scope(warehouse.spark):
+        fresh = marked.read().where(due)
+        absorbed_uploads.record(table, fresh)
+        marked.rewrite(marked.touched_by(fresh), first_uploads)
     return table
 
 
-def _first_uploads(rows: DataFrame) -> DataFrame:
+def first_uploads(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Each distinct row of a clean table with its earliest upload, marked as compacted.
+
+    One shuffle brings together both the copies of a row and the rows of a future file. The upload's
+    date and number are packed into one number, which lets Spark aggregate without sorting.
+    """
     values = rows.drop(*UPLOAD, "compacted").columns
-    first = F.min(F.struct("uploaddate", "uploadno")).alias("first_upload")
-    kept = rows.groupBy(*values).agg(first).select(*values, "first_upload.*")
-    return kept.withColumn("compacted", F.lit(True))
+    rows = rows.withColumn("day", F.struct("date"))
+    sizes = rows.groupBy("day").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
+    rows = lookup_join(rows, sizes, ["day"]).withColumn("file", F.pmod(F.xxhash64(*values), "files"))
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "date", "file")
+
+    span, first = F.lit(Decimal(2**64)), F.col("first")
+    packed = F.unix_date("uploaddate") * span + F.col("uploadno") + Decimal(2**63)
+    unpacked = {
+        "uploadno": (F.pmod(first, span) - Decimal(2**63)).cast(LONG),
+        "uploaddate": F.date_from_unix_date(((first - F.pmod(first, span)) / span).cast("int")),
+        "compacted": F.lit(True),
+    }
+    kept = dealt.groupBy("file", *values).agg(F.min(packed).alias("first"))
+    return kept.withColumns(unpacked).drop("file", "first")

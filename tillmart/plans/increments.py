@@ -7,15 +7,13 @@ that the caller chooses. Repeating a load, as a retry does, changes nothing.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.keys import key_bucket, surrogate_key
 from tillmart.functions.missing import not_null
-from tillmart.functions.times import month_start
 from tillmart.operators.rows import greatest_per_key, missing_copies
 from tillmart.schema import (
     CUSTOMER,
@@ -25,59 +23,79 @@ from tillmart.schema import (
     PASTRY_COUNTS,
     PASTRY_KEY,
     RECEIPTS,
+    SALE,
     STAR_TABLES,
     TEXT,
     UPLOAD,
     Columns,
 )
-from tillmart.sources.scratch import materialize, scratch_scope
+from tillmart.sources.keyed_tables import KeyedTable
+from tillmart.sources.scratch import scratch_scope
 from tillmart.sources.tables import Table
 from tillmart.star.dimensions import latest_versions, version_order
 from tillmart.star.facts import receipt_ids
-from tillmart.star.lines import lines_table, unseen_lines
+from tillmart.star.lines import unseen_lines
 from tillmart.warehouse import Warehouse
 
 # The loads that created a row and last changed its values.
 LOAD_MARKS: Columns = {"inserted_in": INT, "updated_in": INT}
 
 
+def receipt_lines_table(warehouse: Warehouse) -> Table:
+    """Natural keys stay beside their ids, so that the search for copies reads short columns."""
+    ids = receipt_ids()
+    columns = SALE | dict.fromkeys(ids, TEXT) | {"load_no": INT}
+    table = warehouse.daily_table("current", RECEIPTS.name, columns)
+    return dataclasses.replace(table, generated=ids)
+
+
 def current_receipt_fact(warehouse: Warehouse) -> DataFrame:
     """The merged lines with the columns of the receipt fact and the load that brought each."""
-    lines = _receipt_lines(warehouse).read()
+    lines = receipt_lines_table(warehouse).read()
     lines = lines.withColumn("transactionno", F.col("transactionno").cast("string"))
     return lines.select(*STAR_TABLES[RECEIPTS.name], "load_no")
 
 
 def merge_receipt_lines(warehouse: Warehouse, receipts: DataFrame, load_no: int) -> Table:
     """Append the sale lines that the current receipt fact lacks, however old their date is."""
-    table = _receipt_lines(warehouse)
+    table = receipt_lines_table(warehouse)
     with scratch_scope(warehouse.spark):
         return table.append(unseen_lines(table, receipts).withColumn("load_no", F.lit(load_no)))
 
 
-def upsert_customers(warehouse: Warehouse, receipts: DataFrame, load_no: int) -> Table:
-    """Keep each customer's attributes as of their latest sale; a late row cannot undo them."""
+def customers_table(warehouse: Warehouse) -> KeyedTable:
+    """Each customer's current attributes, with the sale and upload that they come from."""
     columns = STAR_TABLES[CUSTOMER.name] | {"transactiondate": DAY} | UPLOAD | LOAD_MARKS
-    table = warehouse.table("current", CUSTOMER.name, columns | {"bucket": INT}, "bucket")
+    columns |= {"bucket": INT}
+    table = warehouse.table("current", CUSTOMER.name, columns, "bucket", CUSTOMER.key)
+    return KeyedTable(table, ["bucket", CUSTOMER.key])
+
+
+def upsert_customers(warehouse: Warehouse, receipts: DataFrame, load_no: int) -> KeyedTable:
+    """Keep each customer's attributes as of their latest sale; a late row cannot undo them."""
     keys = {
         "customerno": F.col("customerno").cast("string"),
         "customer_id": surrogate_key("customerno"),
         "bucket": key_bucket("customerno"),
     }
-    newest = latest_versions(receipts, CUSTOMER).withColumns(keys)
-    return _upsert_newest(table, newest, version_order(CUSTOMER), [*CUSTOMER.attributes], load_no)
+    table, newest = customers_table(warehouse), latest_versions(receipts, CUSTOMER)
+    precedence = version_order(CUSTOMER)
+    return _upsert_newest(table, newest.withColumns(keys), precedence, CUSTOMER.attributes, load_no)
+
 
+def pastry_counts_table(warehouse: Warehouse) -> KeyedTable:
+    """The current count per outlet, product and day."""
+    table = warehouse.daily_table("current", INVENTORY.name, INVENTORY.columns | LOAD_MARKS)
+    return KeyedTable(table, PASTRY_KEY)
 
-def upsert_pastry_counts(warehouse: Warehouse, inventory: DataFrame, load_no: int) -> Table:
+
+def upsert_pastry_counts(warehouse: Warehouse, inventory: DataFrame, load_no: int) -> KeyedTable:
     """Keep the latest count per outlet, product and day; quarantine rows that lack one of them."""
     keyless = ~not_null(*PASTRY_KEY)
     keyless_counts_table(warehouse).append_new(inventory.where(keyless), missing_copies)
-    columns = INVENTORY.columns | LOAD_MARKS | {"month_start": DAY}
-    table = warehouse.table("current", INVENTORY.name, columns, "month_start")
-    precedence = ["uploaddate", "uploadno", *PASTRY_COUNTS]
+    table, precedence = pastry_counts_table(warehouse), ["uploaddate", "uploadno", *PASTRY_COUNTS]
     newest = greatest_per_key(inventory.where(~keyless), PASTRY_KEY, precedence)
-    newest = newest.withColumn("month_start", month_start())
-    return _upsert_newest(table, newest, precedence, list(PASTRY_COUNTS), load_no)
+    return _upsert_newest(table, newest, precedence, PASTRY_COUNTS, load_no)
 
 
 def keyless_counts_table(warehouse: Warehouse) -> Table:
@@ -94,41 +112,26 @@ def action_of_load(load_no: int) -> Column:
     )
 
 
-def _receipt_lines(warehouse: Warehouse) -> Table:
-    """Natural keys stay beside their ids, so that the search for copies reads short columns."""
-    ids = receipt_ids()
-    extra = dict.fromkeys(ids, TEXT) | {"load_no": INT}
-    table = lines_table(warehouse, "current", RECEIPTS.name, extra)
-    return dataclasses.replace(table, generated=ids)
-
-
 def _upsert_newest(
-    table: Table, newest: DataFrame, precedence: Sequence[str], values: Sequence[str], load_no: int
-) -> Table:
+    table: KeyedTable,
+    newest: DataFrame,
+    precedence: Collection[str],
+    values: Collection[str],
+    load_no: int,
+) -> KeyedTable:
     """Let each new row displace its key's stored row if it is greater in ``precedence``.
 
-    ``newest`` has one row per key, and every column outside ``precedence`` belongs to the key. A
-    row counts as updated only if one of its ``values`` changes.
+    ``newest`` has one row per key. A row counts as updated only if one of its ``values`` changes.
     """
-    this_load = F.lit(load_no)
-    if not table.exists():
-        return table.replace(newest.withColumns(dict.fromkeys(LOAD_MARKS, this_load)))
-    keys = [name for name in newest.columns if name not in precedence]
-
-    def values_of(version: str) -> Column:
-        return F.struct(*[F.col(version)[name].alias(name) for name in values])
-
-    def merge(offered: DataFrame, stored: DataFrame) -> DataFrame:
-        stored = stored.select(*keys, *LOAD_MARKS, F.struct(*precedence).alias("old"))
-        both = stored.join(offered, keys, "full").withColumn("kept", F.greatest("old", "new"))
-        mark_if_same = F.when(values_of("kept") == values_of("old"), F.col("updated_in"))
-        return both.select(
-            *keys,
-            "kept.*",
-            F.coalesce("inserted_in", this_load).alias("inserted_in"),
-            F.coalesce(mark_if_same, this_load).alias("updated_in"),
-        )
-
-    with scratch_scope(table.spark):
-        saved = materialize(newest.select(*keys, F.struct(*precedence).alias("new")), "increment")
-        return table.rewrite(table.touched_by(saved), partial(merge, saved))
+
+    def fields(row: Column, names: Collection[str]) -> Column:
+        return F.struct(*[row[name].alias(name) for name in names])
+
+    def newer(old: Column, new: Column) -> Column:
+        last_change = F.when(fields(old, values) == fields(new, values), old).otherwise(new)
+        marked = new.withField("inserted_in", old["inserted_in"])
+        marked = marked.withField("updated_in", last_change["updated_in"])
+        wins = fields(new, precedence) > fields(old, precedence)
+        return F.when(old.isNull(), new).when(wins, marked).otherwise(old)
+
+    return table.merge(newest.withColumns(dict.fromkeys(LOAD_MARKS, F.lit(load_no))), newer)

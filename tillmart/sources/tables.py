@@ -24,18 +24,26 @@ MARKER = ".complete"
 # Below this size, adaptive execution may merge a whole shuffle into a single task.
 TINY_BYTES = 4 * 2**20
 
+# Files below this size are worth merging.
+SMALL_FILE_BYTES = 16 * 2**20
+
+# The longest list of values by which a scan is filtered.
+LISTED_VALUES = 512
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet folder, optionally partitioned by a column with few values, such as a date.
 
     ``generated`` columns are computed as rows are written, so that they take no part in a shuffle.
+    Files are sorted by ``sort_by``, so that Parquet's statistics can answer a filter on it.
     """
 
     spark: SparkSession
     path: str
     columns: Columns
     partition_by: str | None = None
+    sort_by: str | None = None
     generated: dict[str, Column] = dataclasses.field(default_factory=dict)
 
     @classmethod
@@ -76,11 +84,21 @@ class Table:
         One value per partition folder is collected, as text: a mistyped date in an early century
         does not survive the way through Python's dates.
         """
+        if not self.partition_by:
+            return F.lit(True)
         column = F.col(self.partition_by).cast("string")
         partitions = rows.select(self.partition_by).distinct()
-        values = [value for (value,) in partitions.select(column).collect()]
-        listed = column.isin([value for value in values if value is not None])
-        return column.isNull() | listed if None in values else column.isNotNull() & listed
+        return _among(column, [value for (value,) in partitions.select(column).collect()])
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, less most of those that share no partition or sort value with ``rows``."""
+        stored = self.read_so_far().where(self.touched_by(rows))
+        if not self.sort_by:
+            return stored
+        found = [value for (value,) in rows.select(self.sort_by).distinct().take(LISTED_VALUES + 1)]
+        if len(found) > LISTED_VALUES:
+            return stored
+        return stored.where(_among(F.col(self.sort_by), found))
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole contents of the table. A folder with other files is refused."""
@@ -88,12 +106,12 @@ class Table:
         names = [] if self.exists() else files.list_names(self.spark, self.path)
         if not all(name.startswith(own) for name in names):
             raise FileExistsError(f"{self.path} holds files that are not part of a table")
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
+        return self._write(self.gathered(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> Table:
         """Add ``rows`` in new files and leave all existing files as they are."""
         self._finish_rewrite()
-        return self._write(rows, "append")
+        return self._write(self.gathered(rows), "append")
 
     def append_new(
         self, rows: DataFrame, without: Callable[[DataFrame, DataFrame], DataFrame]
@@ -102,20 +120,20 @@ class Table:
         if not self.is_started():
             return self.append(rows)
         self._finish_rewrite()
-        stored = self.read_so_far()
-        if self.partition_by:
-            stored = stored.where(self.touched_by(rows))
-        return self._write(without(rows, stored), "append")
+        return self.append(without(rows, self.near(rows)))
 
     def rewrite(self, partitions: Column, change: Callable[[DataFrame], DataFrame]) -> Table:
         """Replace the chosen partitions by ``change(their rows)``; the others keep their files.
 
-        ``change`` must leave a row in every partition. Spark drops a partition just before it
+        ``change`` must leave a row in every partition, and keep each one's rows in few tasks, as
+        ``gathered`` does: they are not shuffled again. Spark drops a partition just before it
         moves the new one in, so the new rows are first saved and noted as pending. After a stop,
         readers use the saved rows and the next writer completes the swap.
         """
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions to rewrite")
         self._finish_rewrite()
-        rows = change(self.read().where(partitions)).select(*self.columns)
+        rows = self._sorted(change(self.read().where(partitions))).select(*self.columns)
         with files.working_folder(self.spark, self._rewrites) as folder:
             rows.write.parquet(f"{folder}/rows")
             files.write_text(self.spark, self._pending_note, folder.rpartition("/")[2])
@@ -129,10 +147,40 @@ class Table:
         """
         if not self.exists():
             return self.replace(rows)
-        return self.rewrite(
-            self.touched_by(rows),
-            lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows),
-        )
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return self.gathered(stored.join(rows, list(keys), "left_anti").unionByName(rows))
+
+        return self.rewrite(self.touched_by(rows), merged)
+
+    def fragmented(self) -> Column:
+        """A filter for the partitions that have several small files."""
+        self._finish_rewrite()
+        small = self.read().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+        listing = small.select(self.partition_by, "_metadata.file_name").distinct()
+        return self.touched_by(listing.groupBy(self.partition_by).count().where(F.col("count") > 1))
+
+    def compact(self) -> Table:
+        """Merge the small files that appends have left in each partition. No row changes."""
+        return self.rewrite(self.fragmented(), self.gathered)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few and well-sized files.
+
+        Rebalancing splits a busy partition between tasks. It would also leave one task to open
+        every folder of a tiny table, so such a table is dealt to all cores instead.
+        """
+        if not self.partition_by:
+            return rows
+        if estimated_bytes(rows) < TINY_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
+
+    def leftovers(self) -> list[str]:
+        """The folders with the saved rows of rewrites that stopped. They are safe to delete."""
+        self._finish_rewrite()
+        paths = [f"{self._rewrites}/{name}" for name in files.list_names(self.spark, self._rewrites)]
+        return [path for path in paths if path != self._pending_note]
 
     @property
     def _rewrites(self) -> str:
@@ -156,21 +204,20 @@ class Table:
         return self.spark.read.schema(to_struct(self.columns)).parquet(path).select(*self.columns)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> Table:
-        if self.partition_by:
-            rows = self._gathered(rows)
-        writer = rows.withColumns(self.generated).select(*self.columns).write.options(**options)
+        rows = self._sorted(rows).withColumns(self.generated)
+        writer = rows.select(*self.columns).write.options(**options)
         # Under a shared attempt number, this job would also commit the files of a killed one.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
         files.write_text(self.spark, f"{self.path}/{MARKER}", "")
         return self
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few and well-sized files.
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = [name for name in (self.partition_by, self.sort_by) if name]
+        return rows.sortWithinPartitions(*order) if order else rows
 
-        Rebalancing splits a busy partition between tasks. It would also leave one task to open
-        every folder of a tiny table, so such a table is dealt to all cores instead.
-        """
-        if estimated_bytes(rows) < TINY_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
-        return rows.hint("rebalance", self.partition_by)
+
+def _among(column: Column, values: list) -> Column:
+    """``column.isin(values)``, where null equals null."""
+    listed = column.isin([value for value in values if value is not None])
+    return column.isNull() | listed if None in values else column.isNotNull() & listed

@@ -1,38 +1,32 @@
-"""Tables that hold each sale line once, and the search for lines that such a table lacks."""
+"""The search for the sale lines that a table of distinct lines lacks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.times import month_start
 from tillmart.operators.joins import unseen_rows
-from tillmart.schema import DAY, SALE, Columns
+from tillmart.schema import SALE
 from tillmart.sources.sizes import is_small, measured
 from tillmart.sources.tables import Table
 from tillmart.star.facts import sale_lines
-from tillmart.warehouse import Warehouse
 
-
-def lines_table(warehouse: Warehouse, zone: str, name: str, extra: Columns) -> Table:
-    """A table of the sale columns and ``extra``, partitioned by month."""
-    return warehouse.table(zone, name, SALE | extra | {"month_start": DAY}, "month_start")
+_OUTLET_DAY = ["salesoutletno", "transactiondate"]
 
 
 def unseen_lines(table: Table, receipts: DataFrame, *attributes: str) -> DataFrame:
-    """The distinct rows of the sale columns and ``attributes`` that ``table`` does not hold.
+    """The distinct rows of the sale columns and ``attributes`` that a daily table does not hold.
 
-    A copy has the outlet and date of its original. Only the months of the receipts are therefore
+    A copy has the outlet and date of its original. Only the days of the receipts are therefore
     read, and if their outlet days are few enough to broadcast, only lines of those are shuffled.
     """
-    lines = sale_lines(receipts, *attributes).withColumn("month_start", month_start())
+    lines = sale_lines(receipts, *attributes)
     if not table.is_started():
         return lines
-    outlet_day = F.xxhash64("salesoutletno", "transactiondate")
-    touched = receipts.select(month_start(), outlet_day.alias("outlet_day")).distinct()
-    touched = measured(touched, "outlet-days")
-    seen = table.read_so_far().where(table.touched_by(touched))
+    touched = measured(receipts.select(*_OUTLET_DAY).distinct(), "outlet-days")
+    seen = table.near(touched)
     if is_small(touched):
-        days = F.broadcast(touched.select("outlet_day"))
+        outlet_day = F.xxhash64(*_OUTLET_DAY)
+        days = F.broadcast(touched.select(outlet_day.alias("outlet_day")))
         seen = seen.join(days, outlet_day == F.col("outlet_day"), "left_semi")
     return unseen_rows(lines, seen, [*SALE, *attributes])

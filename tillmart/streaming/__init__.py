@@ -6,5 +6,5 @@ warehouse root, so the next start carries on without losing or doubling anything
 
 Outlets send receipts months late, and again months later, so no watermark could ever let a line
 be forgotten. A state store would have to hold the whole history and load it at every start. Seen
-lines are kept in Parquet instead, of which a batch reads only the months that it touches.
+lines are kept in Parquet instead, of which a batch reads only the days that it touches.
 """

@@ -1,7 +1,8 @@
-"""Running sales totals. A batch adds its new lines and rewrites only the partitions they touch."""
+"""Running sales totals. A batch adds its new lines and writes only the totals that they change."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,49 +12,67 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.analytics.targets import TARGET_KEY, latest_goals
 from tillmart.functions.keys import key_bucket
 from tillmart.functions.missing import is_given, not_null
-from tillmart.functions.numbers import sum_or_zero
-from tillmart.functions.times import clock_hour, month_label
+from tillmart.functions.times import clock_hour, month_label, month_start
 from tillmart.schema import DAY, INT, LONG, MONEY, MONEY_TOTAL, RECEIPTS, SALE, TEXT
+from tillmart.sources.keyed_tables import KeyedTable
 from tillmart.sources.scratch import materialize
 from tillmart.sources.tables import Table
-from tillmart.star.lines import lines_table, unseen_lines
+from tillmart.star.lines import unseen_lines
 from tillmart.streaming.batches import Batch, for_each_batch, only_columns
 from tillmart.warehouse import Warehouse
 
 _OUTLET_DAY = {"salesoutletno": LONG, "transactiondate": DAY}
-_OUTLET_MONTH = ["salesoutletno", "month_start"]
+_MONTH_OUTLET = ["month_start", "salesoutletno"]
 _SALES = {"line_count": LONG, "units": LONG, "revenue": MONEY_TOTAL}
+_TAG = {"batch_tag": TEXT}
 
-# Each total that a table can have: what a line contributes, and how contributions combine.
-# All other columns of a table are its key.
+# Each total that a table can have: its value for some lines, and how two such values combine.
 _TOTALS = {
-    "line_count": ("1", F.sum),
-    "units": ("quantity", sum_or_zero),
-    "revenue": ("saleamount", sum_or_zero),
-    "spend": ("saleamount", sum_or_zero),
-    "first_day": ("transactiondate", F.min),
-    "last_day": ("transactiondate", F.max),
+    "line_count": ("count(*)", operator.add),
+    "units": ("coalesce(sum(quantity), 0)", operator.add),
+    "revenue": ("coalesce(sum(saleamount), 0)", operator.add),
+    "spend": ("coalesce(sum(saleamount), 0)", operator.add),
+    "first_day": ("min(transactiondate)", F.least),
+    "last_day": ("max(transactiondate)", F.greatest),
 }
 
+# The streams, each with the columns that tell its lines apart besides the sale columns.
+LINE_ATTRIBUTES = {"hourly_sales": [], "card_totals": ["loyaltycardnumber"], "target_progress": []}
 
-def hourly_sales_table(warehouse: Warehouse) -> Table:
+
+def hourly_sales_table(warehouse: Warehouse) -> KeyedTable:
     """Lines, units and revenue per outlet, day and hour."""
-    columns = {**_OUTLET_DAY, "hour_of_day": INT, **_SALES, "month_start": DAY}
-    return warehouse.table("live", "hourly_sales", columns, "month_start")
+    keys = _OUTLET_DAY | {"hour_of_day": INT}
+    return KeyedTable(warehouse.daily_table("live", "hourly_sales", keys | _SALES | _TAG), keys)
+
 
+def daily_sales_table(warehouse: Warehouse) -> KeyedTable:
+    """Lines, units and revenue per outlet and day. Progress needs them a month at a time."""
+    keys = _OUTLET_DAY | {"month_start": DAY}
+    table = warehouse.table("live", "daily_sales", keys | _SALES | _TAG, *_MONTH_OUTLET)
+    return KeyedTable(table, keys)
 
-def card_totals_table(warehouse: Warehouse) -> Table:
+
+def card_totals_table(warehouse: Warehouse) -> KeyedTable:
     """Lines, units, spend and the first and last day per loyalty card."""
+    keys = {"bucket": INT, "loyalty_card_number": TEXT}
     bought = {"line_count": LONG, "units": LONG, "spend": MONEY_TOTAL}
-    columns = {"loyalty_card_number": TEXT, **bought, "first_day": DAY, "last_day": DAY}
-    return warehouse.table("live", "card_totals", columns | {"bucket": INT}, "bucket")
+    columns = keys | bought | {"first_day": DAY, "last_day": DAY} | _TAG
+    return KeyedTable(warehouse.table("live", "card_totals", columns, *keys), keys)
 
 
-def target_progress_table(warehouse: Warehouse) -> Table:
+def target_progress_table(warehouse: Warehouse) -> KeyedTable:
     """Per outlet and month: revenue so far, the total goal, and the day on which it was reached."""
     progress = {"revenue": MONEY_TOTAL, "goal": MONEY, "reached_on": DAY}
     columns = {"salesoutletno": LONG, "month_start": DAY, **progress}
-    return warehouse.table("live", "target_progress", columns, "month_start")
+    table = warehouse.table("live", "target_progress", columns, *_MONTH_OUTLET)
+    return KeyedTable(table, _MONTH_OUTLET)
+
+
+def seen_lines_table(warehouse: Warehouse, stream: str) -> Table:
+    """The distinct lines that one of the streams has counted."""
+    attributes = {name: RECEIPTS.columns[name] for name in LINE_ATTRIBUTES[stream]}
+    return warehouse.daily_table("live", f"{stream}_lines", SALE | attributes)
 
 
 def keep_hourly_sales(
@@ -79,7 +98,7 @@ def keep_card_totals(
         keyed = lines.withColumns({"loyalty_card_number": F.col(card), "bucket": key_bucket(card)})
         _add_lines(card_totals_table(warehouse), keyed, batch)
 
-    return _on_new_lines(receipts, is_given(card), add, warehouse, "card_totals", every, card)
+    return _on_new_lines(receipts, is_given(card), add, warehouse, "card_totals", every)
 
 
 def keep_target_progress(
@@ -90,16 +109,15 @@ def keep_target_progress(
     A late line or refund can move the day on which a goal was reached. Daily sales are therefore
     kept as well, and each outlet month that a batch touches is worked out again from its days.
     """
-    columns = {**_OUTLET_DAY, **_SALES, "month_start": DAY}
-    daily = warehouse.table("live", "daily_sales", columns, "month_start")
+    daily = daily_sales_table(warehouse)
     goals = materialize(latest_goals(targets).select(*TARGET_KEY, "totalgoal"), "goals")
 
     def add(lines: DataFrame, batch: Batch) -> None:
+        lines = lines.withColumn("month_start", month_start())
         _add_lines(daily, lines, batch)
-        touched = lines.select(*_OUTLET_MONTH).distinct()
-        days = daily.read().where(daily.touched_by(lines))
-        progress = _progress(days.join(touched, _OUTLET_MONTH), goals)
-        target_progress_table(warehouse).upsert(materialize(progress, "progress"), _OUTLET_MONTH)
+        touched = lines.select(*_MONTH_OUTLET).distinct()
+        days = daily.near(touched).join(touched, _MONTH_OUTLET)
+        target_progress_table(warehouse).merge(_progress(days, goals))
 
     return _on_new_lines(receipts, not_null(*_OUTLET_DAY), add, warehouse, "target_progress", every)
 
@@ -111,14 +129,12 @@ def _on_new_lines(
     warehouse: Warehouse,
     name: str,
     every: str | None,
-    *attributes: str,
 ) -> StreamingQuery:
     """Call ``add`` with the ``wanted`` lines that each batch is the first to bring.
 
     They are noted as seen only afterwards, so a stop in between cannot lose them.
     """
-    extra = {column: RECEIPTS.columns[column] for column in attributes}
-    seen = lines_table(warehouse, "live", f"{name}_lines", extra)
+    seen, attributes = seen_lines_table(warehouse, name), LINE_ATTRIBUTES[name]
 
     def apply(batch: Batch) -> None:
         lines = materialize(unseen_lines(seen, batch.rows.where(wanted), *attributes), "new-lines")
@@ -128,36 +144,28 @@ def _on_new_lines(
     return for_each_batch(only_columns(receipts, *SALE, *attributes), apply, warehouse, name, every)
 
 
-def _add_lines(table: Table, lines: DataFrame, batch: Batch) -> None:
-    """Add lines to a table's totals, unless an earlier attempt at this batch has done so.
-
-    A rewrite is all or nothing, so one row with the batch's tag proves that it has.
-    """
-    totals = {name: _TOTALS[name] for name in table.columns if name in _TOTALS}
-    keys = [name for name in table.columns if name not in totals]
-    parts = {name: F.expr(part).cast(table.columns[name]) for name, (part, _) in totals.items()}
-    added = lines.withColumns(parts).select(*table.columns)
+def _add_lines(table: KeyedTable, lines: DataFrame, batch: Batch) -> None:
+    """Add lines to a table's totals. A row that has the batch's tag got them in an earlier attempt."""
+    totals = {name: _TOTALS[name] for name in table.values if name in _TOTALS}
+    tag = F.lit(batch.tag).alias("batch_tag")
 
-    def combined(rows: DataFrame) -> DataFrame:
-        sums = [combine(name).alias(name) for name, (_, combine) in totals.items()]
-        return rows.groupBy(*keys).agg(*sums, F.lit(batch.tag).alias("batch_tag"))
+    def added(old: Column, new: Column) -> Column:
+        sums = [combine(old[name], new[name]).alias(name) for name, (_, combine) in totals.items()]
+        done = old["batch_tag"] == batch.tag
+        return F.when(old.isNull(), new).when(done, old).otherwise(F.struct(*sums, tag))
 
-    table = table.with_columns(batch_tag=TEXT)
-    if not table.exists():
-        table.replace(combined(added))
-    elif not batch.is_replay or table.read().where(F.col("batch_tag") == batch.tag).isEmpty():
-        touched = table.touched_by(added)
-        table.rewrite(touched, lambda stored: combined(stored.drop("batch_tag").unionByName(added)))
+    parts = [F.expr(part).alias(name) for name, (part, _) in totals.items()]
+    table.merge(lines.groupBy(*table.keys).agg(*parts, tag), added)
 
 
 def _progress(days: DataFrame, goals: DataFrame) -> DataFrame:
-    so_far = F.sum("revenue").over(Window.partitionBy(*_OUTLET_MONTH).orderBy("transactiondate"))
+    so_far = F.sum("revenue").over(Window.partitionBy(*_MONTH_OUTLET).orderBy("transactiondate"))
     reached = F.when(F.col("so_far") >= F.col("totalgoal"), F.col("transactiondate"))
     return (
         days.withColumn("monthyear", month_label("month_start"))
         .join(goals, TARGET_KEY, "left")
         .withColumn("so_far", so_far)
-        .groupBy(*_OUTLET_MONTH)
+        .groupBy(*_MONTH_OUTLET)
         .agg(
             F.sum("revenue").alias("revenue"),
             F.max("totalgoal").alias("goal"),

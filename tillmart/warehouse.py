@@ -65,10 +65,19 @@ class Warehouse:
         return cls(spark, root, f"tillmart_{root[-12:]}")
 
     def table(
-        self, zone: str, name: str, columns: Columns, partition_by: str | None = None
+        self,
+        zone: str,
+        name: str,
+        columns: Columns,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
     ) -> Table:
         """The table ``name`` of a zone, whether or not it is written yet."""
-        return Table(self.spark, f"{self.root}/{zone}/{name}", columns, partition_by)
+        return Table(self.spark, f"{self.root}/{zone}/{name}", columns, partition_by, sort_by)
+
+    def daily_table(self, zone: str, name: str, columns: Columns) -> Table:
+        """A table laid out so that one outlet's upload concerns a small part of a few partitions."""
+        return self.table(zone, name, columns, "transactiondate", "salesoutletno")
 
     def clean(self, feed: Feed) -> Table:
         """A feed's table in the clean zone."""
