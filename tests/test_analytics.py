@@ -2,10 +2,12 @@
 
 from fractions import Fraction
 
-from tests.support import counts, day, on, receipts, rows_of, targets
+from tests.support import bag, counts, day, on, receipts, rows_of, targets
 from tillmart.analytics import baskets, customers, outlets, pastry
+from tillmart.analytics.prices import price_change_effects
 from tillmart.analytics.targets import target_attainment
 from tillmart.quality import arrivals, keys
+from tillmart.quality.receipts import rule_failures
 from tillmart.schema import INVENTORY
 
 
@@ -95,3 +97,142 @@ def test_counted_sales_tell_a_lost_file_from_a_closed_day(spark):
         (1, day("2024-01-03"), day("2024-01-04"), 2, 1),
         (1, day("2024-01-06"), day("2024-01-06"), 1, 0),
     ]
+
+
+def test_a_null_product_group_stands_beside_the_subtotal(spark):
+    food = {"productgroup": "Food", "productcategory": "Bakery", "transactionno": 1}
+    sold = [food | {"producttype": "Bun"}, food, food, {"transactionno": None, "quantity": None}]
+    rollup = outlets.monthly_rollup(receipts(spark, *sold, saleamount="2"))
+    assert bag(rollup.drop("salesoutletno", "month_start")) == {
+        (0, None, None, None, 3, 1, 2, 6): 1,
+        (1, None, None, None, 1, 0, 0, 2): 1,
+        (1, "Food", None, None, 2, 1, 2, 4): 1,
+        (2, None, None, None, 1, 0, 0, 2): 1,
+        (2, "Food", "Bakery", None, 2, 1, 2, 4): 1,
+        (3, None, None, None, 1, 0, 0, 2): 1,
+        (3, "Food", "Bakery", None, 1, 1, 1, 2): 1,
+        (3, "Food", "Bakery", "Bun", 1, 1, 1, 2): 1,
+    }
+
+
+def test_a_scorecard_week_runs_from_monday_across_outlets(spark):
+    rows = receipts(
+        spark,
+        on(1, transactionno=1, productcategory="Tea", saleamount="2"),
+        on(1, transactionno=1, productcategory="tea", saleamount="3"),
+        on(7, transactionno=2, salesoutletno=2, saleamount="4"),
+        on(8, transactionno=None, salesoutletno=None),
+        on(8, staffno=None),
+    )
+    assert sorted(rows_of(outlets.weekly_staff_scorecard(rows))) == [
+        (1, day("2024-01-01"), 2, 2, 2, 9.0, 4.5, 0.5),
+        (1, day("2024-01-08"), 1, 0, 0, 0.0, None, None),
+    ]
+
+
+def test_members_with_equal_values_get_equal_scores(spark):
+    rows = receipts(
+        spark,
+        on(1, customerno=1, saleamount="9"),
+        on(5, customerno=1, saleamount="-1"),
+        on(5, customerno=2, saleamount="3"),
+        on(2, customerno=3),
+        on(9, customerno=4, loyaltycardnumber="NULL"),
+        loyaltycardnumber="card",
+    )
+    assert sorted(rows_of(customers.rfm_scores(rows))) == [
+        (1, 0, 2, 8.0, 2, 4, 4),
+        (2, 0, 1, 3.0, 2, 1, 2),
+        (3, 3, 1, 0.0, 1, 1, 1),
+    ]
+
+
+def test_cohorts_count_calendar_months_and_skip_empty_ones(spark):
+    visits = [(1, "2023-12-31"), (1, "2024-01-01"), (1, "2024-01-20"), (2, "2023-12-01")]
+    visits += [(2, "2024-03-31"), (3, "2024-01-05"), (3, None), (None, "2023-12-05")]
+    rows = receipts(spark, *[{"customerno": no, "transactiondate": date} for no, date in visits])
+    assert sorted(rows_of(customers.cohort_retention(rows))) == [
+        (day("2023-12-01"), 0, 2, 2, 1.0),
+        (day("2023-12-01"), 1, 1, 2, 0.5),
+        (day("2023-12-01"), 3, 1, 2, 0.5),
+        (day("2024-01-01"), 0, 1, 1, 1.0),
+    ]
+
+
+def test_the_latest_count_is_set_against_distinct_till_lines(spark):
+    corrected = on(1, soldquantity=2, uploadno=2)
+    counted = counts(spark, on(1, soldquantity=9), corrected, on(2, soldquantity=4), on(3))
+    sold = [on(1, quantity=3), on(1, quantity=3), on(1, quantity=-1), on(3), on(4, quantity=5)]
+    result = pastry.count_mismatches(
+        counted, receipts(spark, *sold, on(4, productno=2), transactionno=1)
+    )
+    assert sorted(rows_of(result.drop("salesoutletno", "productno"))) == [
+        (day("2024-01-02"), 4, 0, 4, "differs"),
+        (day("2024-01-03"), None, 1, -1, "no_count"),
+        (day("2024-01-04"), None, 5, -5, "no_count"),
+    ]
+
+
+def test_confidence_and_lift_count_baskets_of_every_size(spark):
+    bought = [[1, 2, 2], [1, 2], [2, 1, 3], [1], [1, 3], [1], [2], [4]]
+    rows = [{"transactionno": n, "productno": p} for n, basket in enumerate(bought) for p in basket]
+    refunds = [{"transactionno": n, "productno": 2, "quantity": -1} for n in (3, 99)]
+    result = baskets.pair_affinity(receipts(spark, *rows, *refunds))
+    assert rows_of(result) == [(1, 2, 3, 3 / 6, 3 / 4, 3 * 8 / (6 * 4))]
+
+
+def test_each_quality_rule_counts_its_own_rows(spark):
+    faults = [
+        *[{"productno": None}, {"transactionno": None}, {"customerno": None}],
+        *[{"unitprice": None}],
+        *[{"transactiontime": time} for time in ("24:00:00", "8:00:00", None)],
+        *[{"quantity": 0, "saleamount": "0"}, {"quantity": -1}],
+        *[{"weekno": 52}, {"year": None}],
+        *[{"transactionno": 99, "gender": gender} for gender in "FMN"],
+    ]
+    sound = {"transactiontime": "00:00:00", "unitprice": "2", "saleamount": "2", "year": 2024}
+    assert set(rows_of(rule_failures(receipts(spark, *faults, **sound)))) == {
+        ("missing_key", 2, 14),
+        ("missing_measure", 1, 14),
+        ("bad_time", 3, 14),
+        ("non_positive_quantity", 2, 14),
+        ("amount_mismatch", 1, 14),
+        ("calendar_mismatch", 1, 14),
+        ("repeated_line", 2, 14),
+    }
+
+
+def test_a_null_key_is_an_orphan_even_if_receipts_have_one_too(spark):
+    sales = receipts(spark, {}, {"productno": None}, monthname="January")
+    months = ["January 2023", "january 2024", "january 2025", "Jan-24"]
+    goals = targets(spark, *[{"monthyear": month} for month in months])
+    counted = counts(spark, {"productno": None}, {"productno": None}, on(2, salesoutletno=7))
+    assert set(rows_of(keys.orphan_keys(sales, goals, counted))) == {
+        ("pastry_inventory", "productno", None, 1),
+        ("pastry_inventory", "salesoutletno", "7", 1),
+        ("pastry_inventory", "transactiondate", "2024-01-02", 1),
+        ("sales_target", "monthname", "january", 2),
+        ("sales_target", "monthname", "Jan-24", 1),
+    }
+
+
+def test_inflation_multiplies_the_versions_of_each_key(spark):
+    keyless = {"customerno": None, "productno": None, "saleamount": "5"}
+    rows = receipts(spark, {"gender": "F", "volume": 8}, {"volume": 12}, keyless, saleamount="1")
+    assert rows_of(keys.fact_inflation(rows)) == [(1, day("2024-01-01"), 3, 9, 7.0, 13.0, 3.0)]
+
+
+def test_lift_sets_a_product_against_the_rest_of_the_menu(spark):
+    cheap, dear = {"currentretailprice": "2"}, {"currentretailprice": "3"}
+    rows = receipts(
+        spark,
+        on(2, quantity=100, **cheap),
+        on(3, quantity=8, saleamount="16", currentwholesaleprice="1", **cheap),
+        on(5, quantity=4, saleamount="12", **dear),
+        on(9, quantity=7, ispromoitem="Y", **dear),
+        *[on(4, productno=2, quantity=5), on(6, productno=2, quantity=10), on(6, productno=None)],
+    )
+    assert sorted(rows_of(price_change_effects(rows, days=2))) == [
+        (1, day("2024-01-05"), 2, 3, None, None, 8, 4, 16.0, 12.0, 0.25),
+        (1, day("2024-01-09"), 3, 3, None, "Y", 0, 7, 0.0, 0.0, None),
+    ]

@@ -63,12 +63,14 @@ def test_each_job_runs_alone(spark, warehouse, delivery, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis")), "revenue") == [(2.5,)]
 
 
-def test_notices_are_watched(warehouse, odd_history, tmp_path):
+def test_notices_are_watched(warehouse, odd_history, tmp_path, capsys):
     inbox = tmp_path / "notices"
     inbox.mkdir()
     shutil.copy(Path(odd_history, "upload_log.parquet"), inbox)
     main(["watch", str(inbox), warehouse.root])
-    assert signals.start_signals_table(warehouse).read().count() > 0
+    main(["ready", warehouse.root, "--since", "2024-01-01"])
+    listed = capsys.readouterr().out.count("is ready since 2024")
+    assert signals.start_signals_table(warehouse).read().count() == listed > 0
 
 
 def test_uploads_are_landed_once(warehouse, tmp_path):

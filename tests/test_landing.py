@@ -15,6 +15,7 @@ from tillmart import history
 from tillmart.functions.csv_text import fits, is_ordinary_record, split_record, unescape
 from tillmart.landing import ingest, queries
 from tillmart.landing.deliveries import delivery_readiness
+from tillmart.landing.discovery import discover_columns
 from tillmart.landing.uploads import read_uploads
 from tillmart.schema import (
     DAY,
@@ -215,3 +216,20 @@ def test_a_delivery_is_ready_when_its_last_file_first_arrives(spark):
         (2, 1, "a", False, None),
         (3, 0, "b,a", False, None),
     }
+
+
+def test_one_placeholder_makes_a_discovered_column_text(spark):
+    # Made-up uploads. The last has a broken header, and the second a record that is too short.
+    uploads = [["a,b,c,d", "1,1.5,1,", "-2,3,NULL,"], ["a,A", '"7",1e3', "8"], ['"a', "x"]]
+    lines = [
+        {"uploadno": uploadno, "objectkey": "key", "lineno": lineno, "linetext": text}
+        for uploadno, texts in enumerate(uploads)
+        for lineno, text in enumerate(texts, 1)
+    ]
+    assert sorted(rows_of(discover_columns(frame(spark, LANDING_LINES, lines)))) == [
+        ("key", "A", 1, 1, 0, 0, "string"),
+        ("key", "a", 2, 3, 3, 3, "bigint"),
+        ("key", "b", 1, 2, 1, 2, "double"),
+        ("key", "c", 1, 2, 1, 1, "string"),
+        ("key", "d", 1, 0, 0, 0, "string"),
+    ]

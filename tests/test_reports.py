@@ -8,6 +8,7 @@ from tests.support import data_files, day, on, receipts, rows_of, settings
 from tillmart import history
 from tillmart.reports import customers, employees, sales
 from tillmart.reports.publish import REPORTS, export_sheets, in_sheet_order, publish_report
+from tillmart.schema import CUSTOMER
 from tillmart.session import for_each
 from tillmart.star import stored
 from tillmart.star.model import Star
@@ -56,6 +57,76 @@ def test_only_nulls_and_the_placeholder_leave_a_customer_unregistered(spark):
     assert rows_of(customers.registered_customer_lines(lines)) == [(2, 5)]
 
 
+def test_hours_fall_into_day_parts_and_unmatched_lines_drop_out(spark):
+    times = ["06:00:00", "11:59:59", "12:00:00", "20:00:00", "24:10:00", "00:30:00", "7:00:00"]
+    sold = [{"transactiontime": time} for time in times] + [{"productno": None}]
+    shared = {"productcategory": "Tea", "dayofweekname": "Monday", "saleamount": "1.50"}
+    assert rows_of(sales.sales_by_weekday_and_time(star(spark, *sold, **shared))) == [
+        ("Tea", "Monday", "afternoon", 1, 1, 1.5),
+        ("Tea", "Monday", "late-afternoon", 1, 1, 1.5),
+        ("Tea", "Monday", "morning", 2, 2, 3.0),
+        ("Tea", "Monday", "night", 1, 1, 1.5),
+        ("Tea", "Monday", None, 2, 2, 3.0),
+    ]
+
+
+def test_a_serving_size_needs_both_volume_and_unit(spark):
+    sold = [
+        {"productno": 1, "productcategory": "Tea", "volume": 12, "unitofmeasure": "oz"},
+        {"productno": 2, "productcategory": "Tea", "volume": 12, "quantity": 2},
+        {"productno": 3, "productcategory": "Tea", "unitofmeasure": "oz", "quantity": 3},
+        {"productno": None, "quantity": None},
+    ]
+    sheet = sales.units_by_serving_size(star(spark, *sold))
+    assert rows_of(sheet) == [("Tea", None, 5), ("Tea", "12 oz", 1), (None, None, None)]
+
+
+def test_only_the_exact_coffee_categories_and_null_are_left_out(spark):
+    names = ["Coffee", "Coffee beans", None, "coffee", "Tea"]
+    sold = [{"productno": n, "quantity": n, "productcategory": c} for n, c in enumerate(names)]
+    sheet = sales.non_coffee_units_by_time(star(spark, *sold, transactiontime="16:00:00"))
+    assert rows_of(sheet) == [("late-afternoon", "Tea", 4), ("late-afternoon", "coffee", 3)]
+
+
+def test_every_line_of_a_product_counts_as_promoted_if_one_version_is(spark):
+    sold = [
+        {"ispromoitem": "Y", "gender": "F", "quantity": 3},
+        {"ispromoitem": "N", "customerno": None},
+        {"ispromoitem": "y", "gender": "F", "productno": 2},
+    ]
+    sheet = customers.promoted_purchases_by_gender(star(spark, *sold))
+    assert set(rows_of(sheet)) == {(6, 2, "F"), (2, 2, None)}
+
+
+def test_a_real_null_counts_as_a_card_and_the_placeholder_does_not(spark):
+    cards = [(1, "A"), (1, "B"), (2, None), (3, "NULL"), (None, None), (4, "NULL")]
+    lines = star(spark, *[{"customerno": no, "loyaltycardnumber": card} for no, card in cards])
+    assert rows_of(customers.card_holder_counts(lines.dimensions[CUSTOMER])) == [(4, 5)]
+
+
+def test_each_card_of_a_customer_gets_all_their_lines(spark):
+    sold = [
+        {"loyaltycardnumber": "A", "quantity": 2},
+        {"loyaltycardnumber": "B", "transactionno": None},
+        {"customerno": None, "quantity": None},
+    ]
+    lines = star(spark, *sold)
+    assert rows_of(customers.lines_by_card(lines)) == [(2, "A"), (2, "B"), (1, None)]
+    assert rows_of(customers.units_by_card(lines)) == [(6, "A"), (6, "B"), (None, None)]
+
+
+def test_ages_go_to_the_lower_group_and_the_fifties_to_the_oldest(spark):
+    born = ["2005", "1994", "1994", "2004", "1973", "1900", "NULL", "NULL", None, None]
+    sold = [{"customerno": n, "birthyear": year, "quantity": 2} for n, year in enumerate(born)]
+    ages = customers.age_totals(star(spark, *sold, year=2024))
+    by_age = {age: lines for lines, age in rows_of(customers.lines_by_age(ages))}
+    assert by_age == {19: 1, 20: 1, 30: 2, 51: 1, 124: 1, None: 4}
+    groups = [(4, "NO INFO"), (3, "20-30"), (2, "OVER 60"), (1, "UNDER 20")]
+    assert rows_of(customers.lines_by_age_group(ages)) == groups
+    purchases = {(lines, group, 2 * lines, lines) for lines, group in groups}
+    assert set(rows_of(customers.purchases_by_age_group(ages))) == purchases
+
+
 def test_rolling_sums_cover_seven_selling_dates_not_seven_days(spark):
     lines = star(spark, *[on(n) for n in range(1, 28, 3)], productname="Bun", quantity=9)
     result = sales.rolling_lines_by_product(lines)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart import history
-from tillmart.analytics import baskets, customers, estimates, outlets, pastry, targets
+from tillmart.analytics import baskets, customers, estimates, outlets, pastry, prices, targets
 from tillmart.plans.summaries import store_summary
 from tillmart.warehouse import Warehouse
 
@@ -26,6 +26,11 @@ def top_products_by_margin(spark: SparkSession, folder: str) -> DataFrame:
     return outlets.top_products_by_margin(history.receipts(spark, folder))
 
 
+def price_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's sales before and after its price changes and promotions, against the menu."""
+    return prices.price_change_effects(history.receipts(spark, folder))
+
+
 def weekly_staff_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per receipt and the share of extras for each staff member and week."""
     return outlets.weekly_staff_scorecard(history.receipts(spark, folder))

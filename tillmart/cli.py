@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillmart.landing import ingest
 from tillmart.landing.uploads import read_uploads
 from tillmart.plans import adhoc, audit, clean_zone, conform, increments
+from tillmart.plans.erasure import erase_lapsed_customers
+from tillmart.plans.on_arrival import run_on_arrival
 from tillmart.plans.registration import register_tables
 from tillmart.plans.run import LoadOptions, run_warehouse
 from tillmart.plans.run_log import latest_run
@@ -20,7 +22,7 @@ from tillmart.plans.summaries import load_summaries
 from tillmart.plans.upkeep import compact_current_tables
 from tillmart.registry import all_queries
 from tillmart.reports.publish import REPORTS, export_sheets, publish_report
-from tillmart.schema import INVENTORY, RECEIPTS, TARGETS, UPLOAD_LOG
+from tillmart.schema import INVENTORY, LANDING_LINES, RECEIPTS, TARGETS, UPLOAD_LOG, to_struct
 from tillmart.session import start_session
 from tillmart.sources.csv_files import CsvLayout
 from tillmart.sources.scratch import scratch_scope
@@ -45,6 +47,7 @@ ARGUMENTS = {
     "root": {"help": "root folder of the warehouse"},
     "history": {"help": "folder with one <table>.parquet per feed, or the root of a warehouse"},
     "inbox": {"help": "folder in which files arrive"},
+    "lines": {"help": "Parquet table with the numbered lines of the uploaded files"},
     "script": {"type": Path, "help": "file of SQL queries"},
     "output": {"help": "folder for the results"},
     "job": {"choices": list(RECEIPT_STREAMS), "help": "the table to keep current"},
@@ -59,7 +62,8 @@ ARGUMENTS = {
     "--csv": {"metavar": "FOLDER", "help": "also copy the sheets to a new folder as CSV files"},
     "--first-day": {**_DAY, "help": "leave earlier dates alone"},
     "--last-day": {**_DAY, "help": "leave later dates alone"},
-    "--since": {**_DAY, "help": "first upload date of the increment; all uploads by default"},
+    "--since": {**_DAY, "help": "first upload date to take; all uploads by default"},
+    "--absent-since": {**_DAY, "required": True, "help": "a visit from this day on keeps details"},
     "--load-no": {"type": int, "required": True, "help": "number that marks this load's rows"},
     "--every": {"help": "keep running at an interval such as '5 minutes', instead of stopping"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
@@ -168,6 +172,28 @@ def watch(args: argparse.Namespace) -> None:
     signals.signal_deliveries(warehouse, notices, args.every).awaitTermination()
 
 
+def ready(args: argparse.Namespace) -> None:
+    """List the complete deliveries that `watch` has found, newest first."""
+    found = signals.start_signals_table(_warehouse(args)).read().drop("bucket")
+    recent = found.where(F.col("ready_at") >= args.since) if args.since else found
+    for row in recent.orderBy(F.desc("ready_at"), "deliveryno").toLocalIterator():
+        print(f"delivery {row.deliveryno} is ready since {row.ready_at:%Y-%m-%d %H:%M:%S}")
+
+
+def arrive(args: argparse.Namespace) -> None:
+    """Load the uploads of complete deliveries, and bring the star and the reports up to date."""
+    warehouse = _warehouse(args)
+    notices = arrivals.parquet_arrivals(warehouse.spark, args.inbox, UPLOAD_LOG)
+    lines = warehouse.spark.read.schema(to_struct(LANDING_LINES)).parquet(args.lines)
+    rebuilt = run_on_arrival(warehouse, notices, lines, args.run_date)
+    print("the reports are published" if rebuilt else "no delivery has become complete")
+
+
+def erase(args: argparse.Namespace) -> None:
+    """Erase the personal details of customers who have not come since a date."""
+    erase_lapsed_customers(_warehouse(args), args.absent_since)
+
+
 def queries(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, function in all_queries().items():
@@ -203,6 +229,9 @@ COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
     merge: ["root", "--load-no", "--since"],
     stream: ["job", "inbox", "root", "--every", "--files-per-batch", *_CSV_OPTIONS],
     watch: ["inbox", "root", "--every"],
+    ready: ["root", "--since"],
+    arrive: ["inbox", "lines", "root", "--run-date"],
+    erase: ["root", "--absent-since"],
     queries: [],
     query: ["query", "history", "--save"],
 }

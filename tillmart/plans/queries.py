@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmart import history
 from tillmart.operators.rows import stack
-from tillmart.plans import adhoc, audit, clean_zone, conform, increments
+from tillmart.plans import adhoc, audit, clean_zone, conform, erasure, increments
 from tillmart.plans.registration import register_tables
 from tillmart.reports.publish import publish_report
 from tillmart.schema import CUSTOMER, FEEDS, INVENTORY, RECEIPTS, STAR_TABLES, TARGETS, Feed
@@ -21,9 +21,11 @@ from tillmart.session import for_each
 from tillmart.sources.scratch import materialize
 from tillmart.sources.tables import Table
 from tillmart.star import stored
+from tillmart.star.dimensions import build_dimension
 from tillmart.warehouse import Warehouse
 
 INCREMENT_START = dt.date(2024, 3, 1)
+RETENTION_START = dt.date(2023, 10, 1)
 
 
 def _with_clean_zone(spark: SparkSession, folder: str, *feeds: Feed) -> Warehouse:
@@ -205,3 +207,16 @@ def upserted_pastry_counts(
     increments.upsert_pastry_counts(warehouse, first_load, 1)
     rows = increments.upsert_pastry_counts(warehouse, increment, 2).read()
     return rows.select(*INVENTORY.columns, increments.action_of_load(2).alias("action"))
+
+
+def erased_customer_details(
+    spark: SparkSession, folder: str, cutoff: dt.date = RETENTION_START
+) -> DataFrame:
+    """The customer details left on the receipts once those of lapsed customers are erased."""
+    warehouse = _with_clean_zone(spark, folder, RECEIPTS)
+    warehouse.conform(CUSTOMER.name).replace(build_dimension(warehouse.feed(RECEIPTS), CUSTOMER))
+    erasure.erase_lapsed_customers(warehouse, cutoff)
+    rows = warehouse.clean(RECEIPTS).read()
+    rows = erasure.with_lapsed(rows, erasure.active_customers(rows, cutoff), cutoff)
+    details = rows.groupBy(CUSTOMER.key, *CUSTOMER.attributes, F.col("lapsed").alias("erased"))
+    return details.agg(F.count("*").alias("row_count"))

@@ -71,7 +71,7 @@ def run_warehouse(
             _finish(warehouse, run, stage, _with_retries(stage, load, retry_waits))
 
     register_tables(warehouse)
-    _finish(warehouse, run, "reports", _publish_all(warehouse, dt.date.fromisoformat(run.run_date)))
+    _finish(warehouse, run, "reports", publish_all(warehouse, dt.date.fromisoformat(run.run_date)))
     return run
 
 
@@ -93,7 +93,8 @@ def _with_retries(stage: str, load: Stage, waits: Sequence[float]) -> dict[str,
     return load()
 
 
-def _publish_all(warehouse: Warehouse, run_date: dt.date) -> dict[str, Table]:
+def publish_all(warehouse: Warehouse, run_date: dt.date) -> dict[str, Table]:
+    """Publish the three reports side by side, and return all their sheets."""
     reports = for_each(
         warehouse.spark, lambda report: publish_report(warehouse, report, run_date), REPORTS
     )
