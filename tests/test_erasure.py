@@ -54,7 +54,7 @@ def test_only_lapsed_customers_and_only_their_dates_change(warehouse, rows):
     assert data_files(path) == after
 
 
-def test_a_stopped_erasure_loses_nothing_and_its_copy_is_named(warehouse, rows, monkeypatch, caplog):
+def test_a_stopped_erasure_loses_nothing_and_names_its_copy(warehouse, rows, monkeypatch, caplog):
     def stop_at_the_swap(table, rows, mode, write=Table._write, **options):
         if mode == "overwrite":
             raise KeyboardInterrupt

@@ -97,7 +97,8 @@ def test_a_return_to_an_old_price_is_a_new_version(spark):
 @pytest.mark.parametrize("versions", [2, 6, 7])
 def test_the_stored_fact_has_every_repeat_however_many(spark, warehouse, versions):
     changing = [{"volume": n, "weekno": n, "storesquarefeet": n} for n in range(versions)]
-    feeds = {RECEIPTS: receipts(spark, *changing), TARGETS: targets(spark), INVENTORY: counts(spark)}
+    sales = receipts(spark, *changing)
+    feeds = {RECEIPTS: sales, TARGETS: targets(spark), INVENTORY: counts(spark)}
     for feed, rows in feeds.items():
         store_feed(warehouse, feed, rows)
     conform.load_dimensions(warehouse)

@@ -19,9 +19,9 @@ _PRODUCT_DAY = ["productno", "transactiondate"]
 def price_change_effects(receipts: DataFrame, days: int = COMPARED_DAYS) -> DataFrame:
     """Per change: the product's units and revenue in the ``days`` before it and from it on.
 
-    ``lift`` is the growth of its units over that of the rest of the menu, which takes the season and
-    new outlets out of it. Lines are first added up per product and day, so the calendar and the
-    menu bound everything that follows.
+    ``lift`` is the growth of its units over that of the rest of the menu, which takes the season
+    and new outlets out of it. Lines are first added up per product and day, so the calendar and
+    the menu bound everything that follows.
     """
     lines = sale_lines(receipts.where(not_null(*_PRODUCT_DAY))).groupBy(*_PRODUCT_DAY)
     sums = [sum_or_zero("quantity").alias("units"), F.sum("saleamount").alias("revenue")]
@@ -51,7 +51,8 @@ def price_change_effects(receipts: DataFrame, days: int = COMPARED_DAYS) -> Data
 
 def _changes(versions: DataFrame) -> DataFrame:
     """The product versions with another retail price or promotion flag than the one before."""
-    offer = F.struct(F.col("currentretailprice").alias("price"), F.col("ispromoitem").alias("promo"))
+    price, promo = F.col("currentretailprice"), F.col("ispromoitem")
+    offer = F.struct(price.alias("price"), promo.alias("promo"))
     earlier = F.lag(offer).over(Window.partitionBy("productno").orderBy("version_no"))
     both = versions.withColumns({"old": earlier, "new": offer})
     return both.where(F.col("old") != F.col("new")).select(

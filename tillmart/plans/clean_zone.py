@@ -106,7 +106,8 @@ def first_uploads(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFr
     values = rows.drop(*UPLOAD, "compacted").columns
     rows = rows.withColumn("day", F.struct("date"))
     sizes = rows.groupBy("day").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
-    rows = lookup_join(rows, sizes, ["day"]).withColumn("file", F.pmod(F.xxhash64(*values), "files"))
+    file = F.pmod(F.xxhash64(*values), "files")
+    rows = lookup_join(rows, sizes, ["day"]).withColumn("file", file)
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "date", "file")
 
     span, first = F.lit(Decimal(2**64)), F.col("first")

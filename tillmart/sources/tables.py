@@ -91,7 +91,7 @@ class Table:
         return _among(column, [value for (value,) in partitions.select(column).collect()])
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows, less most of those that share no partition or sort value with ``rows``."""
+        """The stored rows, less most that share no partition or no sort value with ``rows``."""
         stored = self.read_so_far().where(self.touched_by(rows))
         if not self.sort_by:
             return stored
@@ -179,7 +179,8 @@ class Table:
     def leftovers(self) -> list[str]:
         """The folders with the saved rows of rewrites that stopped. They are safe to delete."""
         self._finish_rewrite()
-        paths = [f"{self._rewrites}/{name}" for name in files.list_names(self.spark, self._rewrites)]
+        names = files.list_names(self.spark, self._rewrites)
+        paths = [f"{self._rewrites}/{name}" for name in names]
         return [path for path in paths if path != self._pending_note]
 
     @property

@@ -129,7 +129,8 @@ def _exceptional_keys(feed: DataFrame, known: Mapping[str, DataFrame]) -> DataFr
         return texts.unpivot([], keys, "key", "value").withColumn("matches", F.lit(matches))
 
     sightings = [values(feed, list(known), 0), *[values(known[key], [key], 1) for key in known]]
-    counts = stack(sightings).dropna().groupBy("key", "value").agg(F.sum("matches").alias("matches"))
+    matches = F.sum("matches").alias("matches")
+    counts = stack(sightings).dropna().groupBy("key", "value").agg(matches)
     return materialize(counts.where(F.col("matches") != 1), "exceptional-keys")
 
 

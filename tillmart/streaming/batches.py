@@ -30,7 +30,7 @@ class Batch:
 
 
 def only_columns(stream: DataFrame, *names: str) -> DataFrame:
-    """``stream`` with just these columns and its verdicts. Within a batch it is too late to prune."""
+    """``stream`` with just these columns and its verdicts. In a batch it is too late to prune."""
     return stream.select([name for name in stream.columns if name in (*names, VERDICT)])
 
 

@@ -145,7 +145,7 @@ def _on_new_lines(
 
 
 def _add_lines(table: KeyedTable, lines: DataFrame, batch: Batch) -> None:
-    """Add lines to a table's totals. A row that has the batch's tag got them in an earlier attempt."""
+    """Add lines to a table's totals. A row with the batch's tag got them in an earlier attempt."""
     totals = {name: _TOTALS[name] for name in table.values if name in _TOTALS}
     tag = F.lit(batch.tag).alias("batch_tag")
 

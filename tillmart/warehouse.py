@@ -76,7 +76,7 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{zone}/{name}", columns, partition_by, sort_by)
 
     def daily_table(self, zone: str, name: str, columns: Columns) -> Table:
-        """A table laid out so that one outlet's upload concerns a small part of a few partitions."""
+        """A table laid out so that an outlet's upload concerns a small part of a few partitions."""
         return self.table(zone, name, columns, "transactiondate", "salesoutletno")
 
     def clean(self, feed: Feed) -> Table:
