@@ -53,15 +53,16 @@ class OverlapRule:
 def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Where rows of (``doc_id``, ``text``) overlap rows of (``item_id``, ``text``).
 
-    One row per verified alignment: ``doc_id``, ``item_id``, ``start_token`` and ``end_token`` in the
-    document (end exclusive), ``matched_tokens`` between them, and ``item_tokens``. Case, punctuation
-    and white space do not count. Null and empty texts overlap nothing. Repeated rows count once,
-    null ids are reported as null, and an empty table on either side gives no rows.
+    One row per verified alignment: ``doc_id``, ``item_id``, ``start_token`` and ``end_token`` in
+    the document (end exclusive), ``matched_tokens`` between them, and ``item_tokens``. Case,
+    punctuation and white space do not count. Null and empty texts overlap nothing. Repeated rows
+    count once, null ids are reported as null, and an empty table on either side gives no rows.
     """
     texts = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    items = materialize(_seeded(texts, rule, None), "benchmark-seeds")
+    long_enough = F.size("tokens") >= rule.min_tokens
+    items = materialize(_seeded(texts, rule, None).where(long_enough), "benchmark-seeds")
     suspects = materialize(_seeded(docs, rule, _bloom_filter(items)), "suspect-documents")
-    item_seeds = items.select(F.col("key").alias("item"), F.inline("seeds").alias("seed", "item_at"))
+    item_seeds = items.select("key", F.inline("seeds")).toDF("item", "seed", "item_at")
     hits = lookup_join(suspects.select("key", F.inline("seeds")), item_seeds, ["seed"], "inner")
     shifts = hits.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     aligned = _aligned(materialize(shifts, "alignments"), suspects, items)
@@ -73,7 +74,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapR
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items`` overlapped and the most ``matched_tokens``.
+    """Per row: ``doc_id``, ``contaminated``, ``n_items`` overlapped, the most ``matched_tokens``.
 
     Rows that share an id share their result, and null counts as an id. See also ``overlaps``.
     """
@@ -105,7 +106,8 @@ def _id_key():
 @lru_cache(maxsize=1)
 def _token_hasher() -> WordCoder:
     def hashes(word: str) -> list[int]:
-        return [xxh64_intdigest(t.encode()) for t in _TOKEN.findall(normalize("NFKC", word).lower())]
+        tokens = _TOKEN.findall(normalize("NFKC", word).lower())
+        return [xxh64_intdigest(token.encode()) for token in tokens]
 
     return WordCoder(lambda words: map(hashes, words), "u8")
 
@@ -117,11 +119,9 @@ def _seeded(texts: DataFrame, rule: OverlapRule, bloom: np.ndarray | None) -> Da
     def seeded(rows: batches.Batches) -> batches.Batches:
         for part in batches.text_slices(rows):
             tokens, offsets = _token_hasher()(part["text"])
-            lengths = np.diff(offsets)
             found = [_seeds(tokens, offsets, mask, screen.value) for mask in rule.masks]
             owner, seed, at = (np.concatenate(column) for column in zip(*found))
             order = np.argsort(owner, kind="stable")
-            order = order[lengths[owner[order]] >= rule.min_tokens]
             counts = np.bincount(owner[order], minlength=len(part))
             seeds = pa.StructArray.from_arrays([seed[order], at[order]], ["seed", "at"])
             columns = {
