@@ -54,7 +54,8 @@ class PiiModel:
                 F.lit(0.0),
                 lambda total, n: total + constant_array(self.weights, "double")[n],
             )
-            certain = F.when(span["kind"].isin([k.name for k in KINDS if k.certain]), well_formed(span))
+            by_form_alone = span["kind"].isin([kind.name for kind in KINDS if kind.certain])
+            certain = F.when(by_form_alone, well_formed(span))
             return F.struct(
                 span["start"].alias("start"),
                 _kind_no(span).alias("kind_no"),
@@ -80,7 +81,8 @@ def fit_pii(docs: DataFrame, sample_spans: int = SAMPLE_SPANS) -> PiiModel:
     Rows of votes are counted over all candidates, and there can be only 3 ** 6 different ones.
     Without any candidate, every labeler keeps its prior reliability.
     """
-    spans = on_all_cores(docs.select("text")).select(F.explode(candidates(F.col("text"))).alias("span"))
+    texts = on_all_cores(docs.select("text"))
+    spans = texts.select(F.explode(candidates(F.col("text"))).alias("span"))
     voted = spans.select("span", votes(F.col("span")).alias("votes"))
     features = _features(F.col("span"), F.col("votes")).alias("features")
     examples = materialize(voted.groupBy("votes", features).count(), "pii-candidates")
@@ -95,7 +97,12 @@ def fit_pii(docs: DataFrame, sample_spans: int = SAMPLE_SPANS) -> PiiModel:
     if sample := examples.orderBy(F.xxhash64("features")).take(sample_spans):
         cast = np.array([example.votes for example in sample])
         labels = np.where(cast.any(axis=1), weak_labels.sigmoid(cast @ trust), UNSUPPORTED)
-        weights = weak_labels.fit_logistic(np.array([e.features for e in sample]), labels, weights)
+        with_votes = np.array([example.features for example in sample])
+        # Each span is shown once more as if nobody had voted, so that its words must explain it.
+        without_votes = with_votes.copy()
+        without_votes[:, 1 : 1 + len(LABELERS)] -= cast
+        shown = np.vstack([with_votes, without_votes])
+        weights = weak_labels.fit_logistic(shown, np.tile(labels, 2), weights)
     return PiiModel(dict(zip(LABELERS, reliabilities.tolist())), tuple(weights.round(4).tolist()))
 
 

@@ -163,7 +163,7 @@ KINDS = (
         rf"(?: {_CAPITALISED}(?!\p{{L}})){{1,2}}+",
         needs=None,
         check=None,
-        known=f"^{GIVEN_NAMES} ",
+        known=rf"^{GIVEN_NAMES} (?!.*\b{THING_WORDS}\b)",
         cue=rf"(?:{_TITLES}|name is|named|signed|regards|sincerely)(?=\W*$)",
     ),
 )
@@ -174,11 +174,9 @@ def candidates(text: Column) -> Column:
     needs = sorted({kind.needs for kind in KINDS if kind.needs})
 
     def found(present: Column) -> Column:
-        per_kind = [
-            F.when(present[needs.index(kind.needs)] if kind.needs else F.lit(True), _found(text, kind))
-            for kind in KINDS
-        ]
-        return F.flatten(F.array_compact(F.array(*per_kind)))
+        possible = {None: F.lit(True)} | {pattern: present[n] for n, pattern in enumerate(needs)}
+        lists = [F.when(possible[kind.needs], _found(text, kind)) for kind in KINDS]
+        return F.flatten(F.array_compact(F.array(*lists)))
 
     return let(F.array(*[text.rlike(pattern) for pattern in needs]), found)
 
@@ -253,7 +251,10 @@ def _impersonal_cue(span: Column) -> Column:
 
 
 def _voting(test: Callable[[Column], Column], if_true: int, if_false: int = 0):
-    return lambda span: F.coalesce(if_false + test(span).cast("int") * (if_true - if_false), F.lit(0))
+    def labeler(span: Column) -> Column:
+        return F.coalesce(F.get(F.lit([if_false, if_true]), test(span).cast("int")), F.lit(0))
+
+    return labeler
 
 
 # Each gives a candidate 1 (personal data), -1 (not personal data) or 0 (no opinion).
