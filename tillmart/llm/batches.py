@@ -85,4 +85,5 @@ def list_column(values, offsets: np.ndarray) -> pa.Array:
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of ``values`` between ``offsets``, as a column of their raw bytes."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -91,7 +91,7 @@ INSTRUCTION_FORMAT = ChatFormat(
     control_strings=("<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]"),
     constants={"bos_token": "<s>", "eos_token": "</s>", "add_generation_prompt": False},
 )
-_INSTRUCTION_TURN = re.compile(r"\[INST\] (.*?) \[/INST\]|\[ROLE\](.*?)\[/ROLE\](.*?)</s>", re.DOTALL)
+_INSTRUCTION_TURN = re.compile(r"(?s)\[INST\] (.*?) \[/INST\]|\[ROLE\](.*?)\[/ROLE\](.*?)</s>")
 
 
 def instruction_turns(text: str) -> list[tuple[str, str]]:
@@ -122,7 +122,10 @@ def format_conversations(
         template, escape = chat_format.compile(), chat_format.escape
 
         def render(row: dict) -> dict:
-            messages = [dict(role=escape(t["role"]), content=escape(t["text"])) for t in row["turns"]]
+            messages = [
+                {"role": escape(turn["role"]), "content": escape(turn["text"])}
+                for turn in row["turns"]
+            ]
             text, spans = template.render(messages, row["part"] * turns_per_part, row["total"])
             return row | {"text": text, "loss_spans": spans}
 
@@ -145,13 +148,15 @@ def _message() -> Column:
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Each ``message`` with its ``part``, and the ``total`` of turns if there are several parts."""
     # Wrapped in a struct, a null id joins like any other.
-    rows = turns.select(F.struct(F.col("conv_id").cast("long").alias("id")).alias("key"), _message())
+    key = F.struct(F.col("conv_id").cast("long").alias("id"))
+    rows = turns.select(key.alias("key"), _message())
     totals = rows.groupBy("key").agg(F.count("*").alias("total"))
     long_ones = materialize(totals.where(F.col("total") > turns_per_part), "long-conversations")
     parts = lookup_join(rows, long_ones, ["key"]).withColumn("part", F.lit(0).cast("long"))
     if not long_ones.isEmpty():
         ranges = stored_ranges(parts.dropna(subset="total"), ["key", "message"], "turns")
-        ranked = ranges.withColumn("rank", total_before_range(ranges, F.count("*")) + F.col("place"))
+        rank = total_before_range(ranges, F.count("*")) + F.col("place")
+        ranked = ranges.withColumn("rank", rank)
         firsts = ranked.groupBy("key").agg(F.min("rank").alias("first"))
         part = F.floor((F.col("rank") - F.col("first")) / turns_per_part)
         cut = lookup_join(ranked, firsts, ["key"]).withColumn("part", part)

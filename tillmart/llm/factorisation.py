@@ -16,7 +16,7 @@ _INITIAL_SPREAD = 0.02
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row ``n`` has the features and values from ``offsets[n]`` to ``offsets[n + 1]``; never none."""
+    """Row ``n`` has the one or more entries from ``offsets[n]`` to ``offsets[n + 1]``."""
 
     offsets: np.ndarray
     features: np.ndarray

@@ -59,7 +59,8 @@ class Graph:
         for some in np.split(queries, range(_BATCH, len(queries), _BATCH)):
             nodes = np.zeros((len(some), 1), np.int64)
             for level in reversed(range(len(self.layer_sizes))):
-                nodes, distances = self._search_layer(level, some, nodes[:, 0], 1 if level else beam)
+                width = 1 if level else beam
+                nodes, distances = self._search_layer(level, some, nodes[:, 0], width)
             found.append((nodes, distances))
         return tuple(np.concatenate(parts) for parts in zip(*found))
 
@@ -84,9 +85,10 @@ class Graph:
             fresh = reached != NO_NODE
             far = np.full(reached.shape, np.inf)
             far[fresh] = _squared(self.vectors[reached[fresh]] - queries[fresh.nonzero()[0]])
-            merged = [np.hstack(both) for both in ((nodes, reached), (distances, far), (pending, fresh))]
-            kept = np.argsort(merged[1], axis=1, kind="stable")[:, :beam]
-            nodes, distances, pending = (part[rows, kept] for part in merged)
+            nodes, pending = np.hstack([nodes, reached]), np.hstack([pending, fresh])
+            distances = np.hstack([distances, far])
+            kept = rows, np.argsort(distances, axis=1, kind="stable")[:, :beam]
+            nodes, distances, pending = nodes[kept], distances[kept], pending[kept]
         return nodes, distances
 
     def _insert(self, batch: np.ndarray, beam: int) -> None:
@@ -120,8 +122,8 @@ class Graph:
         width, counts = links.shape[1], (wanted != NO_NODE).sum(1)
         links[targets] = wanted[:, :width]
         for count in np.unique(counts[counts > width]):
-            crowded = counts == count
-            links[targets[crowded]] = self._diverse(targets[crowded], wanted[crowded, :count], width)
+            crowded, options = targets[counts == count], wanted[counts == count, :count]
+            links[crowded] = self._diverse(crowded, options, width)
 
     def _diverse(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Choose ``count`` links per owner, nearest first, in as many directions as possible.

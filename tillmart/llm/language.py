@@ -55,7 +55,8 @@ class LanguageModel:
                 for first in range(0, len(part), _TEXTS_AT_ONCE):
                     some = part.slice(first, _TEXTS_AT_ONCE)
                     names, scores = model.value.closest(some["text"].to_pylist())
-                    yield pa.record_batch({"doc_id": some["doc_id"], "lang_pred": names, "score": scores})
+                    columns = {"doc_id": some["doc_id"], "lang_pred": names, "score": scores}
+                    yield pa.record_batch(columns)
 
         schema = "doc_id long, lang_pred string, score double"
         return batches.map_batches(batches.id_and_text(docs), predicted, schema)
@@ -101,7 +102,8 @@ def fit_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMode
             yield pa.record_batch({"lang": langs, "axis": np.arange(dimensions), "value": values})
 
     known = docs.select(F.col("lang").cast("string"), batches.whole_text()).dropna(subset="lang")
-    counts = batches.map_batches(on_all_cores(known), counted, "lang string, trigram long, count long")
+    schema = "lang string, trigram long, count long"
+    counts = batches.map_batches(on_all_cores(known), counted, schema)
     counts = counts.groupBy("lang", "trigram").agg(F.sum("count").alias("count"))
     shares = batches.map_batches(
         counts.sortWithinPartitions("lang"), bundled, "lang string, axis long, value double"
@@ -116,14 +118,14 @@ def fit_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMode
 
 
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct trigrams of a text's lower-cased words, each word between spaces, with counts."""
+    """The distinct trigrams of a text's lower-cased words, each between spaces, with counts."""
     codes = _letter_codes()[np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")]
     trigrams = codes[:-2] << 2 * _CODE_BITS | codes[1:-1] << _CODE_BITS | codes[2:]
     return np.unique(trigrams[codes[1:-1] != _SPACE], return_counts=True)
 
 
 def bundle(owner: np.ndarray, trigrams: np.ndarray, counts: np.ndarray, shape: tuple[int, int]):
-    """A matrix whose row ``n`` is the weighted sum of the vectors of the trigrams of owner ``n``."""
+    """A matrix whose row ``n`` is the weighted sum of the vectors of owner ``n``'s trigrams."""
     distinct, column = np.unique(trigrams, return_inverse=True)
     roots = np.rint(np.sqrt(counts))
     single_is_exact = roots.max(initial=0) * _TRIGRAMS_AT_ONCE < 1 << 24
@@ -144,7 +146,8 @@ def _bound(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     for place in range(_PLACES):
         codes = trigrams >> place * _CODE_BITS & (1 << _CODE_BITS) - 1
         letters, which = np.unique(codes, return_inverse=True)
-        bound ^= np.array([letter_bits(code, place, dimensions) for code in letters.tolist()])[which]
+        rotated = [letter_bits(code, place, dimensions) for code in letters.tolist()]
+        bound ^= np.array(rotated)[which]
     return np.unpackbits(bound, axis=1, count=dimensions)
 
 

@@ -26,7 +26,7 @@ INDEX_SCHEMA = """
 
 @dataclass(frozen=True)
 class Settings:
-    """``degree`` links per node and layer; beams are the candidates kept while building, searching."""
+    """A node has ``degree`` links per layer. A beam is the number of candidates a search keeps."""
 
     degree: int = 16
     build_beam: int = 64

@@ -3,8 +3,8 @@
 Each step range-sorts the waiting pieces together with the gaps that sequences have left, largest
 first. Read in that order, a gap opens a bracket and a piece closes one, so that every piece pairs
 with its successor: the smallest gap that holds it and that no piece of an earlier rank has claimed.
-Brackets pair up within their nesting level, which follows from a row's rank, so all levels are swept
-side by side. Then the gaps shrink by what they took, and the step repeats until no piece waits.
+Brackets pair up within their nesting level, which follows from a row's rank, so all levels are
+swept side by side. Then the gaps shrink by what they took, and this repeats until no piece waits.
 
 No group can be large, however many pieces are equally long: a level has at most two rows per size,
 and a sequence at most one piece per token. Only counts per size and range are collected.
@@ -38,9 +38,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize ``text`` and cut the documents that are longer than ``capacity``, and no others.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit
-    integers. A null or empty text is one piece that holds just ``end_id``. Every row is a document,
-    also if it repeats another or has a null ``doc_id``.
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian
+    32-bit integers. A null or empty text is one piece that holds just ``end_id``. Every row is a
+    document, also if it repeats another or has a null ``doc_id``.
     """
 
     def cut(rows: batches.Batches) -> batches.Batches:
@@ -118,7 +118,7 @@ class _Step:
 
 
 def _plan_step(active: DataFrame, capacity: int) -> _Step | None:
-    """Carry the nesting level across the ranges. A gap opens a bracket per piece it surely holds."""
+    """Carry the nesting level across ranges. A gap opens a bracket per piece it surely holds."""
     summary = active.groupBy("range_no", "size", "kind").agg(F.min("place"), F.count("*"))
     runs = sorted(summary.collect(), key=lambda run: (run.range_no, -run.size, run.kind))
     counts = np.zeros((2, capacity + 1), np.int64)

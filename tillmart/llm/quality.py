@@ -73,7 +73,8 @@ class QualityModel:
         A null text scores as an empty one, and null is a value of metadata like any other. Equal
         rows score alike. No rows give no rows. Nothing is shuffled at scale.
         """
-        machine, buckets = docs.sparkSession.sparkContext.broadcast(self.machine), self.settings.buckets
+        machine = docs.sparkSession.sparkContext.broadcast(self.machine)
+        buckets = self.settings.buckets
 
         def scored(rows: batches.Batches) -> batches.Batches:
             for part in batches.text_slices(rows):
@@ -111,7 +112,8 @@ def fit_quality(
     def fitted(rows: batches.Batches) -> batches.Batches:
         if sample := _first_rows(rows, settings.sample_entries):
             machine = FactorisationMachine.fit(*sample, features, settings.rank, settings.steps)
-            yield pa.record_batch({"table": [np.vstack([machine.weights, machine.factors]).tobytes()]})
+            stacked = np.vstack([machine.weights, machine.factors])
+            yield pa.record_batch({"table": [stacked.tobytes()]})
 
     schema = "draw long, label double, features array<int>, values array<float>"
     sample = batches.map_batches(_labelled_sample(docs, labels, settings), featured, schema)
@@ -127,7 +129,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: QualitySettin
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     known = known.agg(F.avg(F.col("quality").cast("double")).alias("label"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(settings.sample_rows)
+    shuffled = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw")
+    drawn = shuffled.limit(settings.sample_rows)
     rows = docs.select("doc_id", F.struct(*_inputs(docs, settings)).alias("inputs"))
     sample = rows.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label")
     return sample.agg(F.min("inputs").alias("inputs")).select("draw", "label", "inputs.*")
@@ -187,7 +190,11 @@ def _features(part: pa.RecordBatch, buckets: int) -> SparseRows:
 
 
 def _statistics(
-    texts: pa.Array, lengths: np.ndarray, stutters: np.ndarray, owner: np.ndarray, shares: np.ndarray
+    texts: pa.Array,
+    lengths: np.ndarray,
+    stutters: np.ndarray,
+    owner: np.ndarray,
+    shares: np.ndarray,
 ) -> np.ndarray:
     """Figures of similar size on what texts are made of, how long they are, and how repetitive."""
     kinds = np.array(

@@ -47,7 +47,8 @@ def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(docs, path, Vocabulary.load(VOCABULARY_FILE), end_id=1)
     stored = token_files.read_token_files(spark, path)
     digests = stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return token_files.with_stream_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
+    placed = token_files.with_stream_starts(digests)
+    return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

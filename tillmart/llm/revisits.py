@@ -51,7 +51,8 @@ def canonical_url(url: Column) -> Column:
         scheme, host, path, query = (F.regexp_extract(text, _URL, n) for n in range(1, 5))
         origin = F.lower(F.concat(scheme, F.lit("://"), host))
         origin = F.regexp_replace(origin, r"^(http:.*):80$|^(https:.*):443$", "$1$2")
-        return F.when(host != "", F.concat(origin, let(path, _plain_path), let(query, _plain_query)))
+        whole = F.concat(origin, let(path, _plain_path), let(query, _plain_query))
+        return F.when(host != "", whole)
 
     return let(_upper_escapes(F.rtrim(url)), spelled)
 
@@ -127,7 +128,7 @@ def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
     wanted = F.when(F.col("outcome") == "resolved", F.col("source_record_id"))
     revisits = revisits.drop("payload").withColumn("_source", wanted)
     hot = HotKeys(revisits, key)
-    bodies = records.where(_is_full_response()).select(F.col("record_id").alias("_source"), "payload")
+    bodies = records.where(_is_full_response()).select("record_id", "payload").toDF(*key, "payload")
     copies = Window.partitionBy(*key, SALT).orderBy(F.asc_nulls_last("payload"))
     bodies = hot.repeated(bodies, key).repartition(*key, SALT)
     bodies = bodies.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
@@ -223,9 +224,13 @@ def _merged(stored: Column, fresh: Column) -> Column:
     barred = F.concat(F.lit(HOP_HEADERS + BODY_HEADERS), named)
 
     def without(headers: Column, names: Column) -> Column:
-        return let(names, lambda n: F.filter(headers, lambda h: ~F.array_contains(n, F.lower(h["name"]))))
+        def others(known: Column) -> Column:
+            return F.filter(headers, lambda field: ~F.array_contains(known, F.lower(field["name"])))
+
+        return let(names, others)
 
     def updated(updates: Column) -> Column:
-        return F.concat(without(stored, F.transform(updates, lambda h: F.lower(h["name"]))), updates)
+        names = F.transform(updates, lambda field: F.lower(field["name"]))
+        return F.concat(without(stored, names), updates)
 
     return let(without(fresh, barred), updated)

@@ -10,7 +10,7 @@ FOLDS = 5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``conversations``, ``pages``."""
+    """A table such as ``documents``, ``labels``, ``benchmark`` or ``embeddings``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

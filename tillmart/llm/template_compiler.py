@@ -101,7 +101,8 @@ def fold(node: Node, known: dict[str, object]) -> Node:
         return _fold_choice(node, known)
     if node.kind == "for":
         outer = {name: value for name, value in known.items() if name not in (node.value, "loop")}
-        return node._replace(children=(fold(node.children[0], known), fold(node.children[1], outer)))
+        items, body = node.children
+        return node._replace(children=(fold(items, known), fold(body, outer)))
     node = node._replace(children=tuple(fold(child, known) for child in node.children))
     constant = [child.kind == "constant" for child in node.children]
     values = [child.value for child in node.children]

@@ -43,7 +43,7 @@ _COMMENT_END = re.compile(r"-#\}\s*|#\}")
 _KEYWORD_VALUES = {"true": True, "false": False, "none": None}
 
 # Binary operators, from the loosest to the tightest. The empty level is that of ``not``.
-_LEVELS = (("or",), ("and",), (), ("==", "!=", "<", "<=", ">", ">=", "in"), ("+", "-"), ("~",), ("%",))
+_LEVELS = [signs.split() for signs in ("or", "and", "", "== != < <= > >= in", "+ -", "~", "%")]
 
 
 def parse(source: str) -> Node:

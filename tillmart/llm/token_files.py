@@ -59,7 +59,8 @@ class Frame:
     def to_bytes(self) -> bytes:
         """The frame up to its trailer."""
         missing = self.doc_ids.is_null().to_numpy(zero_copy_only=False)
-        index = [self.doc_ids.fill_null(0).to_numpy(), missing, self.doc_offsets, self.block_offsets]
+        doc_ids = self.doc_ids.fill_null(0).to_numpy()
+        index = [doc_ids, missing, self.doc_offsets, self.block_offsets]
         body = np.concatenate(index).astype("<i8").tobytes() + self.words.astype("<u8").tobytes()
         sizes = [len(self.doc_ids), len(self.block_offsets) - 1, len(self.words)]
         header = np.array([self.range_no, self.ids_before, *sizes, zlib.crc32(body)], "<i8")
