@@ -30,6 +30,7 @@ UNSUPPORTED = 0.2
 _PER_KIND = 1 + 3 * len(LABELERS)
 _FIRST_HASHED = len(KINDS) * _PER_KIND
 _HASHED = 4096
+_HIDDEN_WORD = _FIRST_HASHED + _HASHED
 
 
 @dataclass(frozen=True)
@@ -93,16 +94,15 @@ def fit_pii(docs: DataFrame, sample_spans: int = SAMPLE_SPANS) -> PiiModel:
     trust = weak_labels.log_odds(reliabilities)
 
     by_votes = np.append(weak_labels.log_odds(UNSUPPORTED), np.outer(trust, [-1, 0, 1]))
-    weights = np.append(np.tile(by_votes, len(KINDS)), np.zeros(_HASHED))
-    if sample := examples.orderBy(F.xxhash64("features")).take(sample_spans):
+    weights = np.append(np.tile(by_votes, len(KINDS)), np.zeros(_HASHED + 1))
+    if sample := _sample(examples, sample_spans):
         cast = np.array([example.votes for example in sample])
         labels = np.where(cast.any(axis=1), weak_labels.sigmoid(cast @ trust), UNSUPPORTED)
-        with_votes = np.array([example.features for example in sample])
-        # Each span is shown once more as if nobody had voted, so that its words must explain it.
-        without_votes = with_votes.copy()
-        without_votes[:, 1 : 1 + len(LABELERS)] -= cast
-        shown = np.vstack([with_votes, without_votes])
-        weights = weak_labels.fit_logistic(shown, np.tile(labels, 2), weights)
+        views = _with_less_evidence(np.array([example.features for example in sample]), cast)
+        # The root keeps a much copied span from outweighing all others.
+        counts = np.sqrt([example["count"] for example in sample])
+        labels, counts = np.tile(labels, len(views)), np.tile(counts, len(views))
+        weights = weak_labels.fit_logistic(np.vstack(views), labels, counts, weights)
     return PiiModel(dict(zip(LABELERS, reliabilities.tolist())), tuple(weights.round(4).tolist()))
 
 
@@ -128,6 +128,24 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     return on_all_cores(docs).withColumn("text", let(model.spans(text), redacted))
 
 
+def _sample(examples: DataFrame, size: int) -> list:
+    """Most rows are turned away by their hash at once, so that not every task sends ``size``."""
+    draw = F.pmod(F.xxhash64("features"), F.lit(examples.count() + 1))
+    return examples.where(draw < 2 * size).orderBy(draw, "features").take(size)
+
+
+def _with_less_evidence(features: np.ndarray, cast: np.ndarray) -> list[np.ndarray]:
+    """Spans as they are, as if nobody had voted, and also without the word before them.
+
+    Otherwise the votes would explain every label, and the classifier learn nothing beyond them.
+    """
+    unvoted = features.copy()
+    unvoted[:, 1 : 1 + len(LABELERS)] -= cast
+    alone = unvoted.copy()
+    alone[:, -1] = _HIDDEN_WORD
+    return [features, unvoted, alone]
+
+
 def _rebuilt(raw: Column, spans: Column) -> Column:
     def between(start: Column, end: Column) -> Column:
         # The decoder swallows one leading byte order mark, so it is given one of its own.

@@ -42,7 +42,9 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return reliabilities
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
     """Weights for rows of feature numbers with soft labels, under a unit Gaussian around ``prior``.
 
     Each step divides the gradient by a bound on the curvature, and adds Nesterov's momentum.
@@ -51,10 +53,11 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) ->
     def per_feature(per_row: np.ndarray) -> np.ndarray:
         return np.bincount(features.ravel(), np.repeat(per_row, features.shape[1]), len(prior))
 
-    curvature = 1 + per_feature(np.ones(len(labels))) * features.shape[1] / 4
+    curvature = 1 + per_feature(counts) * features.shape[1] / 4
     weights = ahead = prior
     for step in range(_DESCENT_STEPS):
-        gradient = per_feature(sigmoid(ahead[features].sum(axis=1)) - labels) + ahead - prior
+        errors = sigmoid(ahead[features].sum(axis=1)) - labels
+        gradient = per_feature(counts * errors) + ahead - prior
         moved = ahead - gradient / curvature
         weights, ahead = moved, moved + (moved - weights) * step / (step + 3)
     return weights
