@@ -59,8 +59,8 @@ def readable_rows(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
     A file without the feed's header is refused whole, as its columns may be in another order.
     """
-    records = materialize(records, "records").select("*", f"{VERDICT}.*").drop(VERDICT)
-    values = records.columns[: records.columns.index("file")]
+    values = records.drop(VERDICT).columns
+    records = materialize(records, "records").select(*values, f"{VERDICT}.*")
     bare = F.translate(F.lower("record"), '"\ufeff\r\n', "")
     is_header = bare.eqNullSafe(F.col("header"))
     headless = records.groupBy("file").agg((~F.bool_or(is_header)).alias("headless"))
