@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillmart.llm import batches
-from tillmart.llm.words import WordCoder
+from tillmart.llm.words import WordCoder, as_runs
 from tillmart.operators.joins import lookup_join
 from tillmart.sources.scratch import materialize
 
@@ -109,7 +109,7 @@ def _token_hasher() -> WordCoder:
         tokens = _TOKEN.findall(normalize("NFKC", word).lower())
         return [xxh64_intdigest(token.encode()) for token in tokens]
 
-    return WordCoder(lambda words: map(hashes, words), "u8")
+    return WordCoder(lambda words: as_runs([hashes(word) for word in words], "u8"))
 
 
 def _seeded(texts: DataFrame, rule: OverlapRule, bloom: np.ndarray | None) -> DataFrame:

@@ -5,16 +5,14 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillmart.llm.batches import offsets_of
-from tillmart.llm.words import WordCoder
+from tillmart.llm.words import Runs, WordCoder, as_runs
 
 ID_TYPE = "<u4"
 
@@ -30,7 +28,8 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_CALL = 64
+_SEPARATOR = " \x01 "
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ class Vocabulary:
         """Read the file ``name`` in ``folder``, which is ``$TOKENIZER_DIR`` by default."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> Runs:
         """All texts' ids, each text's followed by ``end_id``, and the offsets where they begin."""
         ids, offsets = _encoder(self.definition)(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -54,21 +53,32 @@ class Vocabulary:
 def _encoder(definition: str):
     """Spark already runs one task per core, so the tokenizer starts no threads of its own."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    word_by_word = _words_are_independent(definition)
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if word_by_word:
+        return WordCoder(partial(_word_ids, tokenizer))
+    return lambda texts: _text_ids(tokenizer, texts.to_pylist())
 
-    def ids_of(texts: list[str]):
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
 
-    def text_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = list(ids_of(texts.to_pylist()))
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
+def _text_ids(tokenizer: Tokenizer, texts: list[str]) -> Runs:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    return as_runs([encoding.ids for (encoding,) in encodings], ID_TYPE)
 
-    return WordCoder(ids_of, ID_TYPE) if _words_are_independent(definition) else text_by_text
+
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> Runs:
+    """A call costs as much as a word does, so words go in together, each followed by a separator.
+
+    If the separator's id does not occur exactly once for each word, they go in one by one.
+    """
+    groups = (words[n : n + _WORDS_PER_CALL] for n in range(0, len(words), _WORDS_PER_CALL))
+    ids, _ = _text_ids(tokenizer, [_SEPARATOR.join([*group, ""]) for group in groups])
+    separator, _ = _text_ids(tokenizer, [_SEPARATOR])
+    ends = np.flatnonzero(np.isin(ids, separator))
+    if len(ends) != len(words):
+        return _text_ids(tokenizer, words)
+    return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
 
 def _words_are_independent(definition: str) -> bool:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import chain, repeat
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,16 @@ import pyarrow.compute as pc
 
 from tillmart.llm.batches import offsets_of, run_indices
 
-# About 100 MB of Python objects in each worker.
-REMEMBERED_WORDS = 690_000
+# Runs of numbers end to end, and the offsets at which each run begins.
+Runs = tuple[np.ndarray, np.ndarray]
+
+# What each worker may spend on remembering words: about a million of them.
+MEMORY_BYTES = 40 << 20
+
+
+def as_runs(lists: Sequence[Sequence[int]], dtype: str) -> Runs:
+    """Lists of numbers in flat form."""
+    return np.fromiter(chain.from_iterable(lists), dtype), offsets_of(list(map(len, lists)))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -31,47 +39,44 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 class WordCoder:
     """Applies ``encode``, which gives some numbers for each of a list of words, to whole texts.
 
-    Results are remembered for a bounded number of words. When there are too many, the newer half
-    is forgotten, because frequent words tend to be met first.
+    Results are remembered in flat arrays. When those outgrow ``memory_bytes``, the newer half is
+    forgotten, because frequent words tend to be met first.
     """
 
-    def __init__(
-        self,
-        encode: Callable[[list[str]], Iterable[list[int]]],
-        dtype: str,
-        capacity: int = REMEMBERED_WORDS,
-    ) -> None:
+    def __init__(self, encode: Callable[[list[str]], Runs], memory_bytes: int = MEMORY_BYTES):
         self._encode = encode
-        self._capacity = capacity
-        self._slots: dict[str, int] = {}
-        self._values = np.empty(0, dtype)
-        self._offsets = np.zeros(1, np.int64)
+        self._memory_bytes = memory_bytes
+        self._words = pa.array([], pa.string())
+        self._values, self._offsets = encode([])
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all texts end to end, and the offsets at which each text's begin."""
+    def __call__(self, texts: pa.Array) -> Runs:
+        """The numbers of each text."""
         distinct, numbers, text_offsets = split_words(texts)
-        slots = self._slots_of(distinct.to_numpy(zero_copy_only=False))
+        slots = self._slots_of(distinct.cast(pa.string()))
         starts = self._offsets[slots]
         counts = (self._offsets[slots + 1] - starts)[numbers]
-        return self._values[run_indices(starts[numbers], counts)], offsets_of(counts)[text_offsets]
-
-    def _slots_of(self, words: np.ndarray) -> np.ndarray:
-        if len(self._slots) + len(words) > self._capacity:
+        values = self._values[run_indices(starts[numbers], counts)]
+        while self._words.nbytes + self._values.nbytes + self._offsets.nbytes > self._memory_bytes:
             self._forget_newer_half()
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        unknown = slots < 0
-        new_words = words[unknown].tolist()
-        slots[unknown] = new_slots = range(len(self._slots), len(self._slots) + len(new_words))
-        codes = list(self._encode(new_words))
-        ends = offsets_of(np.fromiter(map(len, codes), np.int64))[1:] + len(self._values)
-        values = np.fromiter(chain.from_iterable(codes), self._values.dtype)
-        self._offsets = np.concatenate([self._offsets, ends])
+        # Arrow would otherwise hold on to every outgrown array of words.
+        pa.default_memory_pool().release_unused()
+        return values, offsets_of(counts)[text_offsets]
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        """Where each word is remembered, after encoding those that are not yet."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        needed = np.flatnonzero(places >= 0)
+        slots = np.full(len(words), -1)
+        slots[places[needed]] = needed
+        new_words = words.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new_words))
+        values, offsets = self._encode(new_words.to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._values)])
         self._values = np.concatenate([self._values, values])
-        self._slots.update(zip(new_words, new_slots))
         return slots
 
     def _forget_newer_half(self) -> None:
-        kept = len(self._slots) // 2
-        self._slots = dict(zip(self._slots, range(kept)))
-        self._offsets = self._offsets[: kept + 1]
+        self._words = self._words[: len(self._words) // 2]
+        self._offsets = self._offsets[: len(self._words) + 1]
         self._values = self._values[: self._offsets[-1]]
