@@ -34,8 +34,10 @@ class HotKeys:
 
     def salted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``rows`` with a ``SALT`` column that deals each hot key to its slices."""
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
         # The task's number spreads equal rows too. A retried task computes the same salts.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._slices(keys))
+        digest, slices = F.xxhash64(F.spark_partition_id(), *hashable), self._slices(keys)
+        salt = F.when(slices > 1, F.pmod(digest, slices)).otherwise(0)
         return rows.withColumn(SALT, salt.cast("int"))
 
     def repeated(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
