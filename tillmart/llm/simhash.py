@@ -5,8 +5,8 @@ common. Each distinct fingerprint is posted under its (position, byte) pairs. Wi
 the shared positional bytes of each pair are tallied, pairs that reach ``8 - d`` are kept, and their
 bit distance is verified.
 
-There are only 256 lists per position, so they grow with the corpus. A list that is too long to
-tally is therefore intersected with those of a later position, again and again, until it is short.
+There are only 256 lists per position, each far too long to tally in a corpus of any size. Every
+list is therefore intersected with those of the later positions, and again while it is still long.
 No pair is lost, because every pair meets in the list of its first shared positions.
 """
 
@@ -123,9 +123,11 @@ def drop_near_duplicates(
 def _posting_lists(distinct: DataFrame, max_distance: int, longest: int) -> DataFrame:
     """Short lists of ``members``, such that every two close fingerprints are together in one."""
     postings = distinct.withColumns({"mask": F.lit(0).cast("long"), "position": F.lit(-1)})
-    finished = []
-    for shared in range(_BYTES - max_distance):
-        postings = _under_one_more_byte(postings, last_position=max_distance + shared)
+    last_positions, finished = list(range(max_distance, _BYTES)), []
+    if len(last_positions) > 1:
+        postings = _under_one_more_byte(postings, last_positions.pop(0))
+    for last_position in last_positions:
+        postings = _under_one_more_byte(postings, last_position)
         sizes = postings.groupBy(*_LIST).count()
         long_lists = materialize(sizes.where(F.col("count") > longest), "long-lists")
         sized = lookup_join(postings, long_lists, _LIST)
@@ -136,7 +138,7 @@ def _posting_lists(distinct: DataFrame, max_distance: int, longest: int) -> Data
         postings = sized.where(F.col("count").isNotNull())
     else:
         finished.append(postings.select(*_LIST, "fingerprint", _tiles(longest).alias("tile")))
-    lists = stack(finished).groupBy(*_LIST, "tile")
+    lists = stack(finished).repartition(*_LIST, "tile").groupBy(*_LIST, "tile")
     members = lists.agg(F.collect_list("fingerprint").alias("members"))
     return members.where(F.size("members") > 1).select("members")
 
@@ -169,7 +171,8 @@ def _links(lists: DataFrame, max_distance: int) -> DataFrame:
             for left, right in _close_pairs(values, sizes, max_distance):
                 _unite(parents, nodes[left], nodes[right])
             moved = np.flatnonzero(parents != np.arange(len(parents)))
-            yield pa.record_batch({"one": distinct[moved], "other": distinct[_roots(parents, moved)]})
+            roots = _roots(parents, moved)
+            yield pa.record_batch({"one": distinct[moved], "other": distinct[roots]})
 
     return batches.map_batches(lists, linked, "one long, other long")
 
