@@ -63,10 +63,11 @@ def build_index(vectors: DataFrame, settings: Settings = Settings()) -> DataFram
             }
         )
 
-    spark = vectors.sparkSession
-    batches.ship_library(spark)
-    rows = _usable(vectors).withColumn("shard", _dealt(_parts(vectors, settings.shard_rows)))
-    shards = rows.repartition(shuffle_partitions(spark), "dims", "shard").groupBy("dims", "shard")
+    batches.ship_library(vectors.sparkSession)
+    count = _parts(vectors, settings.shard_rows)
+    rows = _usable(vectors).withColumn("shard", _dealt(count).cast("int"))
+    tasks = min(count, shuffle_partitions(vectors.sparkSession))
+    shards = rows.repartitionById(tasks, "shard").groupBy("dims", "shard")
     return materialize(shards.applyInArrow(indexed, INDEX_SCHEMA), "vector-index")
 
 
