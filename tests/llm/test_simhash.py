@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose, table
@@ -70,7 +71,7 @@ def test_odd_documents_and_near_copies_are_grouped(spark):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark, at_scale):
     rows = [(3, "a b"), *[(2, "A  b")] * 2, (5, None), (6, ""), (7, "y"), (7, "x"), (None, "x")]
-    docs = documents(spark, rows)
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter([rows[n] for n in (1, 3, 6, 7)])

@@ -130,7 +130,7 @@ def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
     hot = HotKeys(revisits, key)
     bodies = records.where(_is_full_response()).select("record_id", "payload").toDF(*key, "payload")
     copies = Window.partitionBy(*key, SALT).orderBy(F.asc_nulls_last("payload"))
-    bodies = hot.repeated(bodies, key).repartition(*key, SALT)
+    bodies = hot.repeated(bodies, key)
     bodies = bodies.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
     return hot.salted(revisits, key).join(bodies, [*key, SALT], "left").drop(*key, SALT, "_copy")
 

@@ -106,8 +106,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group, with all its columns.
 
-    Rows that share an id are one document: if it stays, its least row does. Rows with a null id
-    cannot be told apart from each other, and all stay.
+    Rows that share an id are one document: if it stays, the row that is least as text does. Rows
+    with a null id cannot be told apart from each other, and all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance).dropna(subset="doc_id")
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
@@ -116,7 +116,7 @@ def drop_near_duplicates(
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     alone = lookup_join(rows, affected.select("doc_id"), ["doc_id"], "left_anti")
     repeated = lookup_join(rows, affected.where("leads").select("doc_id"), ["doc_id"], "left_semi")
-    once = repeated.groupBy("doc_id").agg(F.min("row").alias("row"))
+    once = repeated.groupBy("doc_id").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return alone.unionByName(once).select("row.*")
 
 
@@ -135,7 +135,7 @@ def _posting_lists(distinct: DataFrame, max_distance: int, longest: int) -> Data
         finished.append(short.select(*_LIST, "fingerprint", F.lit(0).alias("tile")))
         if long_lists.isEmpty():
             break
-        postings = sized.where(F.col("count").isNotNull())
+        postings = materialize(sized.where(F.col("count").isNotNull()), "postings")
     else:
         finished.append(postings.select(*_LIST, "fingerprint", _tiles(longest).alias("tile")))
     lists = stack(finished).repartition(*_LIST, "tile").groupBy(*_LIST, "tile")
