@@ -49,10 +49,10 @@ def test_each_piece_takes_the_tightest_gap(spark):
 
 
 @pytest.mark.parametrize("name", LENGTHS)
-def test_packing_is_within_a_percent_of_sequential_best_fit(spark, at_scale, name):
+def test_packing_is_within_half_a_percent_of_sequential_best_fit(spark, at_scale, name):
     placed = best_fit(pieces_of(spark, LENGTHS[name]))
     assert sorted(rows_of(placed, "doc_id", "length")) == list(enumerate(LENGTHS[name]))
-    assert len(checked_sequences(placed, 2048)) <= 1.01 * sequential_best_fit(LENGTHS[name], 2048)
+    assert len(checked_sequences(placed, 2048)) <= 1.005 * sequential_best_fit(LENGTHS[name], 2048)
 
 
 def test_places_do_not_depend_on_how_rows_are_partitioned(spark, request):

@@ -127,7 +127,9 @@ def _plan_step(active: DataFrame, capacity: int) -> _Step | None:
     if not counts[_WAITING].any():
         return None
     longest = int(np.flatnonzero(counts[_WAITING])[-1])
-    new_sequences = _sequences_lacking(counts[_WAITING], counts[_GAP], capacity)
+    # Sequences are opened only for the longer pieces, as the gaps they leave may take the rest.
+    longer = counts[_WAITING] * (np.arange(capacity + 1) > longest // 2)
+    new_sequences = _sequences_lacking(longer, counts[_GAP], capacity)
     level, starts = new_sequences * (capacity // longest), []
     for range_no, size, kind, first_place, count in runs:
         rise = max(1, size // longest) if kind == _GAP else -1
