@@ -13,7 +13,7 @@ from tillmart.schema import OBJECT_KEYS
 def first_arrivals(notices: DataFrame, required: Sequence[str] = OBJECT_KEYS) -> DataFrame:
     """Per delivery, when each required file first came (null if never) and whether all did.
 
-    Keys match whole and exactly. ``notices`` may be a stream.
+    Keys match whole and exactly.
     """
     earliest = [F.min(F.when(F.col("objectkey") == key, F.col("uploadedat"))) for key in required]
     deliveries = notices.groupBy("deliveryno").agg(F.array(*earliest).alias("arrivals"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillmart.plans import increments
 from tillmart.session import for_each
-from tillmart.streaming import totals
+from tillmart.streaming import signals, totals
 from tillmart.warehouse import Warehouse
 
 
@@ -14,6 +14,7 @@ def compact_current_tables(warehouse: Warehouse) -> None:
         increments.receipt_lines_table(warehouse),
         increments.customers_table(warehouse),
         increments.pastry_counts_table(warehouse),
+        signals.deliveries_table(warehouse),
         totals.hourly_sales_table(warehouse),
         totals.daily_sales_table(warehouse),
         totals.card_totals_table(warehouse),

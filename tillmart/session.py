@@ -32,10 +32,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Listing the clean zone would otherwise start one task for every date.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # The state of the delivery stream grows with every delivery, so it belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

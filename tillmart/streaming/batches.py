@@ -17,7 +17,7 @@ from tillmart.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one batch: those that arrived or, for an aggregate, the groups that changed.
+    """The rows that arrived in one batch.
 
     A batch that was stopped midway comes again, as a replay with the same ``tag``. No other batch
     of any stream has that tag, so rows marked with it show what the first attempt got done.
@@ -59,6 +59,6 @@ def for_each_batch(
                 rows = readable_rows(warehouse, rows)
             apply(Batch(rows, number, tag, is_replay))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=folder)

@@ -4,18 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from tillmart.functions.keys import serial_bucket
 from tillmart.landing.deliveries import first_arrivals
 from tillmart.schema import INSTANT, INT, LONG, OBJECT_KEYS
+from tillmart.sources.keyed_tables import KeyedTable
 from tillmart.sources.scratch import materialize
 from tillmart.sources.tables import Table
 from tillmart.streaming.batches import Batch, for_each_batch
 from tillmart.warehouse import Warehouse
 
+_DELIVERY = ["bucket", "deliveryno"]
+
+
+def deliveries_table(warehouse: Warehouse) -> KeyedTable:
+    """Per delivery, when each required file first came; null for one that has not."""
+    columns = {"bucket": INT, "deliveryno": LONG, "arrivals": ArrayType(INSTANT)}
+    return KeyedTable(warehouse.table("live", "deliveries", columns, *_DELIVERY), _DELIVERY)
+
 
 def start_signals_table(warehouse: Warehouse) -> Table:
     """One row per complete delivery: when its first and its last required file first came."""
@@ -32,22 +42,29 @@ def signal_deliveries(
 ) -> StreamingQuery:
     """Store a start signal for each delivery once notices of all required files have come.
 
-    The stream's state is one time per delivery and required file. Notices come out of order, and
-    a straggler corrects the times of a signal but never adds another.
+    A notice can come at any time, so no delivery can ever be forgotten. They are remembered in a
+    table, of which a batch reads only its own part. A straggler corrects the times of a signal but
+    never adds another.
     """
-    first, last = F.array_min("arrivals"), F.array_max("arrivals")
-    wait = F.call_function("div", F.unix_micros(last) - F.unix_micros(first), F.lit(1_000_000))
-    deliveries = first_arrivals(notices.where(F.col("objectkey").isin(*required)), required)
-    signals = deliveries.where("ready").select(
-        "deliveryno",
-        first.alias("first_file_at"),
-        last.alias("ready_at"),
-        wait.alias("wait_seconds"),
-        serial_bucket("deliveryno").alias("bucket"),
-    )
+    deliveries = deliveries_table(warehouse)
+
+    def earliest(old: Column, new: Column) -> Column:
+        times = F.zip_with(old["arrivals"], new["arrivals"], lambda a, b: F.least(a, b))
+        return F.when(old.isNull(), new).otherwise(F.struct(times.alias("arrivals")))
 
     def store(batch: Batch) -> None:
-        # Saving the rows first lets the upsert read them often while the state is updated once.
-        start_signals_table(warehouse).upsert(materialize(batch.rows, "signals"), ["deliveryno"])
+        news = first_arrivals(batch.rows, required)
+        news = materialize(news.withColumn("bucket", serial_bucket("deliveryno")), "arrivals")
+        touched = deliveries.merge(news, earliest).near(news).join(news, deliveries.keys, "semi")
+        start_signals_table(warehouse).upsert(materialize(_signals(touched), "signals"), _DELIVERY)
+
+    wanted = notices.where(F.col("objectkey").isin(*required))
+    return for_each_batch(wanted, store, warehouse, "deliveries", every)
+
 
-    return for_each_batch(signals, store, warehouse, "start_signals", every)
+def _signals(deliveries: DataFrame) -> DataFrame:
+    first, last = F.array_min("arrivals"), F.array_max("arrivals")
+    wait = F.call_function("div", F.unix_micros(last) - F.unix_micros(first), F.lit(1_000_000))
+    return deliveries.where(F.forall("arrivals", F.isnotnull)).select(
+        *_DELIVERY, first.alias("first_file_at"), last.alias("ready_at"), wait.alias("wait_seconds")
+    )
