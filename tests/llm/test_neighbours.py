@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import table, with_clashes
 from tests.support import rows_of
@@ -70,7 +71,7 @@ def test_shard_results_merge_into_the_true_ranking(spark, kind):
     points = sample_points(kind, 3000)
     rows = vectors(spark, enumerate(points.tolist()))
     index = build_index(rows, SMALL_SHARDS)
-    sizes = [len(ids) for (ids,) in rows_of(index, "ids")]
+    sizes = [size for _, size in rows_of(index.groupBy("shard").agg(F.sum(F.size("ids"))))]
     assert sum(sizes) == 3000 and max(sizes) < 700
     found = nearest(index, rows.where("vec_id % 100 = 0"), 10, SMALL_SHARDS, skip_own_id=True)
     assert recall(found, brute_force(points, range(0, 3000, 100))) >= 0.98

@@ -19,10 +19,13 @@ from tillmart.session import shuffle_partitions
 from tillmart.sources.scratch import materialize
 
 INDEX_SCHEMA = """
-    dims int, shard long, degree int, layer_sizes array<long>, neighbours array<int>,
+    dims int, shard int, page int, degree int, layer_sizes array<long>, neighbours array<int>,
     vectors array<double>, id_offsets array<long>, ids array<long>
 """
 
+# Parquet buffers thousands of rows, so a shard's arrays are cut into rows of about this size.
+_PAGE_BYTES = 8192
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -36,7 +39,7 @@ class Settings:
 
 
 def build_index(vectors: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Index all rows of (``vec_id``, ``embedding``), as one row of flat arrays per shard.
+    """Index all rows of (``vec_id``, ``embedding``), as flat arrays per shard, cut into pages.
 
     A row takes no part if its id is null or its vector is null, empty, zero, or has a null or
     non-finite component. Repeated rows count once. Equal vectors are spread over the shards by
@@ -50,22 +53,18 @@ def build_index(vectors: DataFrame, settings: Settings = Settings()) -> DataFram
         order = np.random.default_rng(shard).permutation(len(distinct))
         owner = np.argsort(order)[owner.ravel()]
         graph = Graph.build(distinct[order], settings.degree, settings.build_beam)
-        return pa.table(
-            {
-                "dims": pa.array([dims], pa.int32()),
-                "shard": [shard],
-                "degree": pa.array([graph.degree], pa.int32()),
-                "layer_sizes": [graph.layer_sizes],
-                "neighbours": [graph.neighbours],
-                "vectors": [graph.vectors.ravel()],
-                "id_offsets": [batches.offsets_of(np.bincount(owner))],
-                "ids": [ids[np.lexsort([ids, owner])]],
-            }
-        )
+        arrays = {
+            "layer_sizes": graph.layer_sizes,
+            "neighbours": graph.neighbours,
+            "vectors": graph.vectors.ravel(),
+            "id_offsets": batches.offsets_of(np.bincount(owner)),
+            "ids": ids[np.lexsort([ids, owner])],
+        }
+        return _pages(arrays, dims, shard, graph.degree)
 
     batches.ship_library(vectors.sparkSession)
     count = _parts(vectors, settings.shard_rows)
-    rows = _usable(vectors).withColumn("shard", _dealt(count).cast("int"))
+    rows = _usable(vectors).withColumn("shard", _dealt(count))
     tasks = min(count, shuffle_partitions(vectors.sparkSession))
     shards = rows.repartitionById(tasks, "shard").groupBy("dims", "shard")
     return materialize(shards.applyInArrow(indexed, INDEX_SCHEMA), "vector-index")
@@ -117,11 +116,11 @@ def _parts(rows: DataFrame, rows_each: int) -> int:
 
 
 def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts))
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
 
 
 def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
 def _matrix(rows: pa.Table, dims: int) -> np.ndarray:
@@ -129,11 +128,21 @@ def _matrix(rows: pa.Table, dims: int) -> np.ndarray:
     return values.astype(np.float64).reshape(-1, dims)
 
 
+def _pages(arrays: dict[str, np.ndarray], dims: int, shard: int, degree: int) -> pa.Table:
+    count = 1 + sum(array.nbytes for array in arrays.values()) // _PAGE_BYTES
+    labels = {"dims": dims, "shard": shard, "page": np.arange(count), "degree": degree}
+    columns = {name: np.full(count, value, np.int32) for name, value in labels.items()}
+    for name, array in arrays.items():
+        columns[name] = batches.list_column(array, np.arange(count + 1) * len(array) // count)
+    return pa.table(columns)
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: Settings, skip_own_id: bool):
     """A shard's best ``k`` for each query. Of a node's ids only the smallest can be among them."""
+    shard = shard.sort_by("page")
 
     def stored(name: str) -> np.ndarray:
-        return shard[name][0].values.to_numpy()
+        return shard[name].combine_chunks().flatten().to_numpy()
 
     dims, degree = shard["dims"][0].as_py(), shard["degree"][0].as_py()
     vectors, id_offsets = stored("vectors").reshape(-1, dims), stored("id_offsets")
