@@ -47,6 +47,12 @@ def test_prototypes_and_scores_are_those_of_plain_vector_algebra(spark, at_scale
     assert found == [(1, "aa", pytest.approx(cosine))]
 
 
+def test_a_long_text_is_counted_in_parts_without_losing_a_trigram(monkeypatch):
+    at_once = language.trigram_counts(prose(500))
+    monkeypatch.setattr(language, "_CHARS_AT_ONCE", 7)
+    assert np.array_equal(language.trigram_counts(prose(500)), at_once)
+
+
 def test_odd_texts_get_a_language_only_if_they_have_a_letter(spark, model):
     assert model.languages == tuple(ALPHABETS)
     late = prose(300, 0, ALPHABETS["aa"]) + " " + prose(100_000, 1, ALPHABETS["cc"])

@@ -30,6 +30,7 @@ MAX_LANGUAGES = 2048
 
 # A trigram is three code points in one integer. Whatever is not a letter counts as a space.
 _PLACES, _CODE_BITS, _SPACE = 3, 21, ord(" ")
+_CHARS_AT_ONCE = 1 << 18
 _TEXTS_AT_ONCE = 128
 _TRIGRAMS_AT_ONCE = 512
 
@@ -119,7 +120,18 @@ def fit_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMode
 
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct trigrams of a text's lower-cased words, each between spaces, with counts."""
-    codes = _letter_codes()[np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")]
+    padded = f" {text} "
+    starts = range(0, max(len(text), 1), _CHARS_AT_ONCE)
+    parts = [_counted(padded[start : start + _CHARS_AT_ONCE + _PLACES - 1]) for start in starts]
+    if len(parts) == 1:
+        return parts[0]
+    trigrams, counts = map(np.concatenate, zip(*parts))
+    distinct, which = np.unique(trigrams, return_inverse=True)
+    return distinct, np.bincount(which, counts).astype(np.int64)
+
+
+def _counted(chars: str) -> tuple[np.ndarray, np.ndarray]:
+    codes = _letter_codes()[np.frombuffer(chars.encode("utf-32-le"), "<u4")]
     trigrams = codes[:-2] << 2 * _CODE_BITS | codes[1:-1] << _CODE_BITS | codes[2:]
     return np.unique(trigrams[codes[1:-1] != _SPACE], return_counts=True)
 
