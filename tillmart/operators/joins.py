@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.session import shuffle_partitions
-from tillmart.sources.scratch import materialize
-from tillmart.sources.sizes import is_small
+from tillmart.sources.sizes import is_small, measured
 
 SALT = "_salt"
 
@@ -82,8 +81,7 @@ def lookup_join(
     raw table if ``rows`` is expensive to compute twice, or ``HotKeys`` that several joins share.
     """
     keys = list(keys)
-    if not is_small(lookup):
-        lookup = materialize(lookup, "lookup")
+    lookup = measured(lookup, "lookup")
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     source = rows if key_source is None else key_source

@@ -22,8 +22,9 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` with a size that Spark can trust: as it is if small already, else written out."""
-    return rows if is_small(rows) else materialize(rows, label)
+    """``rows`` with a size that Spark can trust: written out, unless small or stored as it is."""
+    is_stored = rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    return rows if is_stored or is_small(rows) else materialize(rows, label)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
