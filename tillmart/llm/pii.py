@@ -26,11 +26,11 @@ SAMPLE_SPANS = 20_000
 # The soft label of a candidate on which no labeler has an opinion.
 UNSUPPORTED = 0.2
 
-# Per kind, a bias and a weight for each possible vote; after those, weights for hashed words.
-_PER_KIND = 1 + 3 * len(LABELERS)
-_FIRST_HASHED = len(KINDS) * _PER_KIND
-_HASHED = 4096
-_HIDDEN_WORD = _FIRST_HASHED + _HASHED
+# Each kind has its own weights: a bias, one for each possible vote, and those for hashed traits.
+_FIRST_HASHED = 1 + 3 * len(LABELERS)
+_HASHED = 1024
+_PER_KIND = _FIRST_HASHED + _HASHED
+_HIDDEN_WORD = len(KINDS) * _PER_KIND
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def fit_pii(docs: DataFrame, sample_spans: int = SAMPLE_SPANS) -> PiiModel:
     trust = weak_labels.log_odds(reliabilities)
 
     by_votes = np.append(weak_labels.log_odds(UNSUPPORTED), np.outer(trust, [-1, 0, 1]))
-    weights = np.append(np.tile(by_votes, len(KINDS)), np.zeros(_HASHED + 1))
+    weights = np.append(np.tile(np.pad(by_votes, (0, _HASHED)), len(KINDS)), 0)
     if sample := _sample(examples, sample_spans):
         cast = np.array([example.votes for example in sample])
         labels = np.where(cast.any(axis=1), weak_labels.sigmoid(cast @ trust), UNSUPPORTED)
@@ -170,10 +170,6 @@ def _kind_no(span: Column) -> Column:
 
 def _features(span: Column, cast: Column) -> Column:
     """The numbers of the weights that apply to a candidate with the votes ``cast``."""
-
-    def by_votes(bias: Column) -> Column:
-        return F.concat(F.array(bias), F.transform(cast, lambda vote, n: bias + 2 + 3 * n + vote))
-
     shape = span["value"]
     for run, mark in ((r"\p{Lu}++", "A"), (r"\p{Ll}++", "a"), ("[0-9]++", "0")):
         shape = F.regexp_replace(shape, run, mark)
@@ -184,7 +180,9 @@ def _features(span: Column, cast: Column) -> Column:
         F.regexp_extract(F.lower(span["before"]), r"(\p{L}++)\P{L}*+$", 1),
     ]
     hashed = [
-        _FIRST_HASHED + F.pmod(F.hash(span["kind"], F.lit(n), trait), F.lit(_HASHED))
+        _FIRST_HASHED + F.pmod(F.hash(F.lit(n), trait), F.lit(_HASHED))
         for n, trait in enumerate(traits)
     ]
-    return F.concat(let(_kind_no(span) * _PER_KIND, by_votes), F.array(*hashed))
+    by_votes = F.transform(cast, lambda vote, n: 2 + 3 * n + vote)
+    own = F.concat(F.lit([0]), by_votes, F.array(*hashed))
+    return let(_kind_no(span) * _PER_KIND, lambda first: F.transform(own, lambda n: first + n))

@@ -143,8 +143,9 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?:[\w-]{16,}+|(?<=[=:\"']|[=:] )[\w-]{6,}+)(?![@/]|\.\w)",
-        needs="[0-9]",
+        r"(?<![\w-])(?=[A-Za-z_-]*+\d|AKIA)"
+        r"(?:[\w-]{16,}+|(?<=[=:\"']|[=:] )[\w-]{6,}+)(?![@/]|\.\w)",
+        needs="[0-9K](?<=[0-9]|AK)",
         check=None,
         known=f"^{_KEY_PREFIXES}",
         cue=rf"\w*{_SECRET_WORDS}(?=(?: is)?\W*$)",
