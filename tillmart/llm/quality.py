@@ -55,7 +55,7 @@ class QualitySettings:
     metadata: tuple[str, ...] = ()
     buckets: int = 1 << 16
     rank: int = 8
-    steps: int = 800
+    steps: int = 1200
     sample_rows: int = 10_000
     sample_entries: int = 8_000_000
 
@@ -212,7 +212,7 @@ def _statistics(
         1 / np.sqrt(1 + lengths),
         np.log1p(size / words) / 4,
         repeats,
-        stutters / words,
+        np.sqrt(stutters / words),
         np.sqrt(concentration),
         np.ones(len(texts)) / 2,
     ]
