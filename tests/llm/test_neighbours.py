@@ -46,14 +46,14 @@ def sample_points(kind, count):
 
 
 @pytest.mark.parametrize("kind", ["uniform", "clusters", "near copies"])
-def test_a_full_shard_finds_nine_in_ten_true_neighbours(kind):
+def test_a_full_shard_finds_nearly_all_true_neighbours(kind):
     settings = Settings()
     points = sample_points(kind, settings.shard_rows + 100)
     asked, indexed = points[:100], points[100:]
     graph = Graph.build(indexed, settings.degree, settings.build_beam)
     nodes, _ = graph.search(asked, settings.search_beam)
     true = [np.argsort(np.linalg.norm(indexed - query, axis=1))[:10] for query in asked]
-    assert np.mean([np.isin(wanted, got[:10]) for wanted, got in zip(true, nodes)]) >= 0.95
+    assert np.mean([np.isin(wanted, got[:10]) for wanted, got in zip(true, nodes)]) >= 0.97
 
 
 def test_layers_shrink_and_link_only_their_own_nodes():

@@ -1,7 +1,8 @@
 """The hierarchical navigable small-world graph of one shard (Malkov and Yashunin, 2016).
 
 Points are inserted and queries are answered a batch at a time, with all searches of a batch moving
-in lockstep, so that every step is an array operation.
+in lockstep, so that every step is an array operation. A search takes its whole beam down from layer
+to layer: a single entry point that fell into a crowd of near copies would never find its way out.
 """
 
 from __future__ import annotations
@@ -59,18 +60,14 @@ class Graph:
         for some in np.split(queries, range(_BATCH, len(queries), _BATCH)):
             nodes = np.zeros((len(some), 1), np.int64)
             for level in reversed(range(len(self.layer_sizes))):
-                width = 1 if level else beam
-                nodes, distances = self._search_layer(level, some, nodes[:, 0], width)
+                nodes, distances = self._search_layer(level, some, nodes, beam)
             found.append((nodes, distances))
         return tuple(np.concatenate(parts) for parts in zip(*found))
 
     def _search_layer(self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int):
         """Best-first search, until each query has expanded all the ``beam`` best nodes it knows."""
         links, rows = self.layer(level), np.arange(len(queries))[:, None]
-        nodes = np.full((len(queries), beam), NO_NODE, np.int64)
-        distances = np.full(nodes.shape, np.inf)
-        nodes[:, 0], distances[:, 0] = entries, _squared(queries - self.vectors[entries])
-        pending = nodes != NO_NODE
+        nodes, distances, pending = entries, self._distances(queries, entries), entries != NO_NODE
         # The last column stands for NO_NODE, which always counts as seen.
         seen = np.zeros((len(queries), len(links) + 1), bool)
         seen[:, NO_NODE] = seen[rows, nodes] = True
@@ -82,28 +79,28 @@ class Graph:
                 neighbours[seen[rows, neighbours]] = NO_NODE
                 seen[rows, neighbours] = True
             reached = reached.reshape(len(queries), -1)
-            fresh = reached != NO_NODE
-            far = np.full(reached.shape, np.inf)
-            far[fresh] = _squared(self.vectors[reached[fresh]] - queries[fresh.nonzero()[0]])
-            nodes, pending = np.hstack([nodes, reached]), np.hstack([pending, fresh])
-            distances = np.hstack([distances, far])
+            nodes, pending = np.hstack([nodes, reached]), np.hstack([pending, reached != NO_NODE])
+            distances = np.hstack([distances, self._distances(queries, reached)])
             kept = rows, np.argsort(distances, axis=1, kind="stable")[:, :beam]
             nodes, distances, pending = nodes[kept], distances[kept], pending[kept]
         return nodes, distances
 
+    def _distances(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The squared distance from each query to each node in its row; infinite for no node."""
+        distances, present = np.full(nodes.shape, np.inf), np.nonzero(nodes != NO_NODE)
+        distances[present] = _squared(self.vectors[nodes[present]] - queries[present[0]])
+        return distances
+
     def _insert(self, batch: np.ndarray, beam: int) -> None:
         """New nodes cannot find each other in the graph yet, so they are compared directly."""
-        entries = np.zeros(len(batch), np.int64)
+        entries = np.zeros((len(batch), 1), np.int64)
         for level in reversed(range(len(self.layer_sizes))):
             new = batch[batch < self.layer_sizes[level]]
-            nodes, distances = self._search_layer(
-                level, self.vectors[batch], entries, beam if len(new) else 1
-            )
-            entries = nodes[:, 0]
+            entries, distances = self._search_layer(level, self.vectors[batch], entries, beam)
             if len(new):
                 between = _all_squared(self.vectors[new] - self.vectors[new[0]])
                 between[np.triu_indices(len(new))] = np.inf
-                nodes = np.hstack([nodes[: len(new)], np.broadcast_to(new, between.shape)])
+                nodes = np.hstack([entries[: len(new)], np.broadcast_to(new, between.shape)])
                 distances = np.hstack([distances[: len(new)], between])
                 nodes[np.isinf(distances)] = NO_NODE
                 candidates = np.take_along_axis(nodes, np.argsort(distances)[:, :beam], 1)

@@ -31,9 +31,9 @@ _PAGE_BYTES = 8192
 class Settings:
     """A node has ``degree`` links per layer. A beam is the number of candidates a search keeps."""
 
-    degree: int = 16
+    degree: int = 24
     build_beam: int = 64
-    search_beam: int = 128
+    search_beam: int = 192
     shard_rows: int = 8192
     block_rows: int = 8192
 
