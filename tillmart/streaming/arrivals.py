@@ -15,7 +15,7 @@ from tillmart.sources.scratch import materialize
 from tillmart.sources.tables import Table
 from tillmart.warehouse import Warehouse
 
-VERDICT = "_verdict"
+INSPECTION = "_inspection"
 
 
 def parquet_arrivals(
@@ -35,17 +35,17 @@ def csv_arrivals(
     """The records of a feed's CSV files that arrive anywhere below ``folder``, for a stream job.
 
     A failure would come again at every restart, so nothing in a file causes one. Each record has
-    the feed's typed columns and a ``VERDICT``, on which ``for_each_batch`` acts.
+    the feed's typed columns and an ``INSPECTION``, on which ``for_each_batch`` acts.
     """
     fields = csv_files.text_fields(_reader(spark, files_per_batch), folder, feed, layout)
     fault = csv_files.record_fault(fields, feed)
-    verdict = F.struct(
+    inspection = F.struct(
         F.col("_metadata.file_path").alias("file"),
         fault.alias("reason"),
         F.when(fault.isNotNull(), csv_files.record_text(fields)).alias("record"),
         F.lit(",".join(csv_files.field_names(fields))).alias("header"),
     )
-    return fields.select(*csv_files.typed_columns(fields, feed), verdict.alias(VERDICT))
+    return fields.select(*csv_files.typed_columns(fields, feed), inspection.alias(INSPECTION))
 
 
 def refused_records_table(warehouse: Warehouse) -> Table:
@@ -59,8 +59,8 @@ def readable_rows(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
     A file without the feed's header is refused whole, as its columns may be in another order.
     """
-    values = records.drop(VERDICT).columns
-    records = materialize(records, "records").select(*values, f"{VERDICT}.*")
+    values = records.drop(INSPECTION).columns
+    records = materialize(records, "records").select(*values, f"{INSPECTION}.*")
     bare = F.translate(F.lower("record"), '"\ufeff\r\n', "")
     is_header = bare.eqNullSafe(F.col("header"))
     headless = records.groupBy("file").agg((~F.bool_or(is_header)).alias("headless"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.sources import files
 from tillmart.sources.scratch import scratch_scope
-from tillmart.streaming.arrivals import VERDICT, readable_rows
+from tillmart.streaming.arrivals import INSPECTION, readable_rows
 from tillmart.warehouse import Warehouse
 
 
@@ -30,8 +30,8 @@ class Batch:
 
 
 def only_columns(stream: DataFrame, *names: str) -> DataFrame:
-    """``stream`` with just these columns and its verdicts. In a batch it is too late to prune."""
-    return stream.select([name for name in stream.columns if name in (*names, VERDICT)])
+    """``stream`` with just these columns and its inspection. In a batch it is too late to prune."""
+    return stream.select([name for name in stream.columns if name in (*names, INSPECTION)])
 
 
 def for_each_batch(
@@ -55,7 +55,7 @@ def for_each_batch(
             tag = f"{number}-{uuid.uuid4().hex}"
             files.write_text(spark, note, tag)
         with scratch_scope(spark):
-            if VERDICT in rows.columns:
+            if INSPECTION in rows.columns:
                 rows = readable_rows(warehouse, rows)
             apply(Batch(rows, number, tag, is_replay))
 
