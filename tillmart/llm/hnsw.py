@@ -16,7 +16,10 @@ from tillmart.llm.batches import offsets_of
 NO_NODE = -1
 
 _BATCH = 256
-_EXPANSIONS_PER_STEP = 4
+
+# A step expands part of the beam, and compares as many values at once as a core's cache holds.
+_STEPS_PER_BEAM = 16
+_CACHED_VALUES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ class Graph:
         seen = np.zeros((len(queries), len(links) + 1), bool)
         seen[:, NO_NODE] = seen[rows, nodes] = True
         while pending.any():
-            best = np.argsort(~pending, axis=1, kind="stable")[:, :_EXPANSIONS_PER_STEP]
+            best = np.argsort(~pending, axis=1, kind="stable")[:, : -(-beam // _STEPS_PER_BEAM)]
             reached = np.where(pending[rows, best, None], links[nodes[rows, best]], NO_NODE)
             pending[rows, best] = False
             for neighbours in reached.swapaxes(0, 1):
@@ -87,9 +90,14 @@ class Graph:
 
     def _distances(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The squared distance from each query to each node in its row; infinite for no node."""
-        distances, present = np.full(nodes.shape, np.inf), np.nonzero(nodes != NO_NODE)
-        distances[present] = _squared(self.vectors[nodes[present]] - queries[present[0]])
-        return distances
+        distances, present = np.full(nodes.size, np.inf), np.flatnonzero(nodes != NO_NODE)
+        step = 1 + _CACHED_VALUES // queries.shape[1]
+        for first in range(0, len(present), step):
+            some = present[first : first + step]
+            offsets = self.vectors.take(nodes.take(some), axis=0)
+            offsets -= queries.take(some // nodes.shape[1], axis=0)
+            distances[some] = _squared(offsets)
+        return distances.reshape(nodes.shape)
 
     def _insert(self, batch: np.ndarray, beam: int) -> None:
         """New nodes cannot find each other in the graph yet, so they are compared directly."""

@@ -34,7 +34,7 @@ class Settings:
     degree: int = 24
     build_beam: int = 64
     search_beam: int = 192
-    shard_rows: int = 8192
+    shard_rows: int = 16384
     block_rows: int = 8192
 
 
