@@ -176,7 +176,9 @@ def _aligned(shifts: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFr
         return texts.select(F.col("key").alias(key), F.col("tokens").alias(name)).distinct()
 
     rows = lookup_join(shifts, tokens(items, "item", "wanted"), ["item"], "inner")
-    rows = lookup_join(rows, tokens(suspects, "key", "tokens"), ["key"], "inner", shifts)
+    # With a large benchmark most suspects are false alarms, and their tokens need not move.
+    hit = lookup_join(suspects.drop("seeds"), shifts.select("key").distinct(), ["key"], "left_semi")
+    rows = lookup_join(rows, tokens(hit, "key", "tokens"), ["key"], "inner", shifts)
     start = F.greatest("shift", F.lit(0))
     length = F.least(F.size("tokens"), F.col("shift") + F.size("wanted")) - start
     return rows.select(
