@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
 
@@ -77,6 +77,15 @@ def run_indices(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def merged_counts(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up one or more pairs of sorted distinct values and their counts."""
+    if len(parts) == 1:
+        return parts[0]
+    values, counts = map(np.concatenate, zip(*parts))
+    distinct, which = np.unique(values, return_inverse=True)
+    return distinct, np.bincount(which, counts).astype(np.int64)
+
+
 def list_column(values, offsets: np.ndarray) -> pa.Array:
     """The runs of ``values`` between ``offsets``, as a column of arrays."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -123,11 +123,7 @@ def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     padded = f" {text} "
     starts = range(0, max(len(text), 1), _CHARS_AT_ONCE)
     parts = [_counted(padded[start : start + _CHARS_AT_ONCE + _PLACES - 1]) for start in starts]
-    if len(parts) == 1:
-        return parts[0]
-    trigrams, counts = map(np.concatenate, zip(*parts))
-    distinct, which = np.unique(trigrams, return_inverse=True)
-    return distinct, np.bincount(which, counts).astype(np.int64)
+    return batches.merged_counts(parts)
 
 
 def _counted(chars: str) -> tuple[np.ndarray, np.ndarray]:

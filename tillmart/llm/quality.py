@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, NumericType, StructField, StructType
 
 from tillmart.llm import batches
 from tillmart.llm.factorisation import FactorisationMachine, SparseRows
-from tillmart.llm.words import split_words
+from tillmart.llm.words import split_words, stretches
 from tillmart.sources.sizes import on_all_cores
 
 # Documents that score less are rejected.
@@ -166,14 +166,9 @@ def _inputs(docs: DataFrame, settings: QualitySettings) -> list[Column]:
 
 def _features(part: pa.RecordBatch, buckets: int) -> SparseRows:
     """Per text: its statistics, its metadata, and its words weighted by the root of their share."""
-    distinct, numbers, offsets = split_words(part["text"])
-    lowered = pc.utf8_lower(distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashed = np.fromiter(map(crc32, lowered), np.int64, len(lowered)) % buckets
-    lengths = np.diff(offsets)
-    keys = np.repeat(np.arange(len(part)) * buckets, lengths) + hashed[numbers]
-    stutters = np.bincount(keys[1:][keys[1:] == keys[:-1]] // buckets, minlength=len(part))
-    keys, counts = np.unique(keys, return_counts=True)
+    keys, counts, stutters = _word_counts(part["text"], buckets)
     owner, words = np.divmod(keys, buckets)
+    lengths = np.bincount(owner, counts, len(part))
     shares = counts / lengths[owner]
 
     statistics = _statistics(part["text"], lengths, stutters, owner, shares)
@@ -189,6 +184,29 @@ def _features(part: pa.RecordBatch, buckets: int) -> SparseRows:
     )
 
 
+def _word_counts(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each ``text * buckets + hashed word``, its count, and per text its immediate repeats."""
+    tallies, stutters, last = [], np.zeros(len(texts), np.int64), [-1]
+    for distinct, numbers, offsets in map(split_words, stretches(texts)):
+        lowered = pc.utf8_lower(distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashed = np.fromiter(map(crc32, lowered), np.int64, len(lowered)) % buckets
+        keys = np.repeat(np.arange(len(texts)) * buckets, np.diff(offsets)) + hashed[numbers]
+        before, last = np.split(np.append(last, keys), [-1])
+        stutters += np.bincount(keys[keys == before] // buckets, minlength=len(texts))
+        tallies.append(np.unique(keys, return_counts=True))
+    return *batches.merged_counts(tallies), stutters
+
+
+def _byte_kinds(texts: pa.Array) -> np.ndarray:
+    """How many bytes of each kind every text has."""
+    return np.array(
+        [
+            np.bincount(_KIND_OF_BYTE, np.bincount(np.frombuffer(text, np.uint8), minlength=256))
+            for text in texts.cast(pa.large_binary()).to_pylist()
+        ]
+    )
+
+
 def _statistics(
     texts: pa.Array,
     lengths: np.ndarray,
@@ -197,12 +215,7 @@ def _statistics(
     shares: np.ndarray,
 ) -> np.ndarray:
     """Figures of similar size on what texts are made of, how long they are, and how repetitive."""
-    kinds = np.array(
-        [
-            np.bincount(_KIND_OF_BYTE, np.bincount(np.frombuffer(text, np.uint8), minlength=256))
-            for text in texts.cast(pa.binary()).to_pylist()
-        ]
-    )
+    kinds = sum(map(_byte_kinds, stretches(texts)))
     size, words = kinds.sum(axis=1), np.maximum(lengths, 1)
     repeats = 1 - np.bincount(owner, minlength=len(texts)).clip(1) / words
     concentration = np.bincount(owner, shares * (shares - 1 / words[owner]), len(texts))

@@ -12,7 +12,8 @@ No pair is lost, because every pair meets in the list of its first shared positi
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillmart.llm import batches
+from tillmart.llm.words import stretch_bounds
 from tillmart.operators.components import component_roots
 from tillmart.operators.joins import lookup_join
 from tillmart.operators.rows import stack
@@ -41,9 +43,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
     Words are split at ASCII white space and A-Z is lower-cased. A short text is a single shingle.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*[islice(words, skip, None) for skip in range(width)]))
+    shingles = map(b" ".join, chain.from_iterable(_shingles(text, shingle_words)))
     hashes = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
     ones, total = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), ">u8")):
@@ -52,6 +52,17 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big", signed=True)
 
 
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[tuple[bytes, ...]]]:
+    """The shingles that end in each stretch of a text, so that not all its words are held."""
+    words, is_short = [], True
+    for start, end in stretch_bounds(text, 0, len(text)):
+        words = words[max(0, len(words) - width + 1) :] + text[start:end].lower().split()
+        is_short &= len(words) < width
+        yield zip(*[islice(words, skip, None) for skip in range(width)])
+    if words and is_short:
+        yield [tuple(words)]
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Each row's ``doc_id`` and the ``fingerprint`` of its ``text``, as a signed long."""
 

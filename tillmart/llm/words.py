@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillmart.llm.batches import offsets_of, run_indices
+from tillmart.llm.batches import SLICE_BYTES, offsets_of, run_indices
 
 # Runs of numbers end to end, and the offsets at which each run begins.
 Runs = tuple[np.ndarray, np.ndarray]
@@ -17,12 +18,38 @@ Runs = tuple[np.ndarray, np.ndarray]
 # What each worker may spend on remembering words: about a million of them.
 MEMORY_BYTES = 40 << 20
 
+# The text that is split into words at once. Only a slice with a very long text has more.
+STRETCH_BYTES = 2 * SLICE_BYTES
+
+_SPACE = re.compile(rb"\s")
+
 
 def as_runs(lists: Sequence[Sequence[int]], dtype: str) -> Runs:
     """Lists of numbers in flat form."""
     return np.fromiter(chain.from_iterable(lists), dtype), offsets_of(list(map(len, lists)))
 
 
+def stretch_bounds(data: bytes | pa.Buffer, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Cut ``data[start:end]`` at white space into one or more spans of about ``STRETCH_BYTES``."""
+    while space := _SPACE.search(data, start + STRETCH_BYTES, end):
+        yield start, space.end()
+        start = space.end()
+    yield start, end
+
+
+def stretches(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts, laid end to end, a stretch at a time. No word is cut and no text is copied.
+
+    Each stretch has a row for every text, which is empty if the text lies elsewhere or is null.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, bounds, data = texts.buffers()
+    offsets = np.frombuffer(bounds, np.int64, len(texts) + 1, 8 * texts.offset)
+    for start, end in stretch_bounds(data or b"", offsets[0], offsets[-1]):
+        within = pa.py_buffer(offsets.clip(start, end))
+        yield pa.Array.from_buffers(texts.type, len(texts), [None, within, data])
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split texts at ASCII white space. A null text has no words.
 
@@ -51,6 +78,10 @@ class WordCoder:
 
     def __call__(self, texts: pa.Array) -> Runs:
         """The numbers of each text."""
+        values, offsets = zip(*map(self._coded, stretches(texts)))
+        return np.concatenate(values), sum(offsets)
+
+    def _coded(self, texts: pa.Array) -> Runs:
         distinct, numbers, text_offsets = split_words(texts)
         slots = self._slots_of(distinct.cast(pa.string()))
         starts = self._offsets[slots]
