@@ -8,6 +8,7 @@ from tests.support import bag, data_files, day, on, receipts, rows_of
 from tillmart.cli import main
 from tillmart.plans.clean_zone import refresh_feed, store_feed
 from tillmart.plans.erasure import erase_lapsed_customers
+from tillmart.plans.increments import upsert_customers
 from tillmart.schema import CUSTOMER, RECEIPTS
 from tillmart.sources.tables import Table
 
@@ -54,6 +55,18 @@ def test_only_lapsed_customers_and_only_their_dates_change(warehouse, rows):
     assert data_files(path) == after
 
 
+def test_no_revision_of_a_lapsed_current_customer_keeps_details(spark, warehouse, rows):
+    first_visit = receipts(spark, on(2, customerno=2, customeremail="old@example.com"))
+    upsert_customers(warehouse, first_visit, 1)
+    customers = upsert_customers(warehouse, rows, 2)
+    main(["erase", warehouse.root, "--absent-since", "2024-01-10", "--latest-only"])
+
+    expected = {("1", *KEPT): 1, ("2", *ERASED): 1, ("3", *ERASED): 1}
+    for table in (customers.revisions, warehouse.conform(CUSTOMER.name)):
+        stored = spark.read.parquet(table.path)
+        assert bag(stored.select("customerno", *DETAILS, "customersurname")) == expected
+
+
 def test_a_stopped_erasure_loses_nothing_and_names_its_copy(warehouse, rows, monkeypatch, caplog):
     def stop_at_the_swap(table, rows, mode, write=Table._write, **options):
         if mode == "overwrite":

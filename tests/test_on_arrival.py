@@ -34,7 +34,8 @@ def test_files_are_loaded_once_and_only_when_their_delivery_is_complete(
                 for no, delivery in sent.items()
             ]
             pq.write_table(arrow_table(UPLOAD_LOG, notices), inbox / f"{name}.parquet")
-        main(["arrive", str(inbox), lines, warehouse.root, "--run-date", "2024-04-09"])
+        options = ["--run-date", "2024-04-09", "--latest-only"]
+        main(["arrive", str(inbox), lines, warehouse.root, *options])
         outcomes = on_arrival.upload_outcomes(warehouse).orderBy("uploadno")
         return rows_of(outcomes, "deliveryno", "status", "loaded_rows", "rejected_lines")
 
@@ -62,6 +63,7 @@ def test_files_are_loaded_once_and_only_when_their_delivery_is_complete(
     released = [(10, "released", *counts) for counts in [(2, 0), (1, 1), (0, 0)]]
     assert start() == [*released, *held[3:]]
     assert warehouse.feed(TARGETS).count() == 2
+    assert warehouse.conform("staff").read().isEmpty(), "a null key has no latest version"
     assert len(list(Path(warehouse.root, "reports09-04-2024").glob("*/*"))) == 21
 
     written = data_files(warehouse.root)

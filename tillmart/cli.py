@@ -185,13 +185,13 @@ def arrive(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     notices = arrivals.parquet_arrivals(warehouse.spark, args.inbox, UPLOAD_LOG)
     lines = warehouse.spark.read.schema(to_struct(LANDING_LINES)).parquet(args.lines)
-    rebuilt = run_on_arrival(warehouse, notices, lines, args.run_date)
+    rebuilt = run_on_arrival(warehouse, notices, lines, args.run_date, args.latest_only)
     print("the reports are published" if rebuilt else "no delivery has become complete")
 
 
 def erase(args: argparse.Namespace) -> None:
     """Erase the personal details of customers who have not come since a date."""
-    erase_lapsed_customers(_warehouse(args), args.absent_since)
+    erase_lapsed_customers(_warehouse(args), args.absent_since, args.latest_only)
 
 
 def queries(_: argparse.Namespace) -> None:
@@ -230,8 +230,8 @@ COMMANDS: dict[Callable[[argparse.Namespace], None], Sequence[str]] = {
     stream: ["job", "inbox", "root", "--every", "--files-per-batch", *_CSV_OPTIONS],
     watch: ["inbox", "root", "--every"],
     ready: ["root", "--since"],
-    arrive: ["inbox", "lines", "root", "--run-date"],
-    erase: ["root", "--absent-since"],
+    arrive: ["inbox", "lines", "root", "--run-date", "--latest-only"],
+    erase: ["root", "--absent-since", "--latest-only"],
     queries: [],
     query: ["query", "history", "--save"],
 }

@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import lookup_join
+from tillmart.plans.increments import customers_table
 from tillmart.schema import CUSTOMER, DAY, FLAG, LONG, PLACEHOLDER, RECEIPTS, TEXT
 from tillmart.sources import absorbed_uploads
+from tillmart.sources.keyed_tables import KeyedTable
 from tillmart.sources.scratch import materialize, scratch_scope
+from tillmart.sources.tables import Table
 from tillmart.star.dimensions import build_dimension
 from tillmart.warehouse import Warehouse
 
@@ -21,32 +24,26 @@ log = logging.getLogger(__name__)
 ERASED_TEXTS = ("customerfirstname", "customersurname", "customeremail", "loyaltycardnumber")
 
 
-def erase_lapsed_customers(warehouse: Warehouse, cutoff: dt.date) -> None:
-    """Erase the details on all clean receipts that ``with_lapsed`` marks, and in the dimension.
+def erase_lapsed_customers(
+    warehouse: Warehouse, cutoff: dt.date, latest_only: bool = False
+) -> None:
+    """Erase the details on the clean receipts and current customers that ``with_lapsed`` marks.
 
+    The customer dimension is then rebuilt; pass ``latest_only`` if the star was built with it.
     Only dates with a row to change are rewritten, so running it again changes nothing. Input files,
-    the quarantine, the current and live tables and published reports are not touched.
+    the quarantine, the live card totals and published reports are not touched.
     """
-    erased = {name: F.lit(PLACEHOLDER) for name in ERASED_TEXTS}
-    erased["dateofbirth"] = F.lit(None).cast(DAY)
-    has_details = F.greatest(*[~F.col(name).eqNullSafe(blank) for name, blank in erased.items()])
-    lapsed = F.col("lapsed")
     # Landing, streams and compaction know their rows again by these columns.
-    table = warehouse.clean(RECEIPTS).with_columns(lineno=LONG, batch_tag=TEXT, compacted=FLAG)
-
-    def blanked(rows: DataFrame) -> DataFrame:
-        values = {name: F.when(lapsed, to).otherwise(F.col(name)) for name, to in erased.items()}
-        return table.gathered(with_lapsed(rows, active, cutoff).withColumns(values))
-
+    receipts = warehouse.clean(RECEIPTS).with_columns(lineno=LONG, batch_tag=TEXT, compacted=FLAG)
+    customers = customers_table(warehouse)
     with scratch_scope(warehouse.spark):
-        active = materialize(active_customers(table.read(), cutoff), "active-customers")
-        earlier = table.read().where((F.col("date") < cutoff) | F.col("date").isNull())
-        changing = with_lapsed(earlier.where(has_details), active, cutoff).where(lapsed)
-        dates = table.touched_by(changing)
-        absorbed_uploads.record(table, table.read().where(dates))
-        table.rewrite(dates, blanked)
-    warehouse.conform(CUSTOMER.name).replace(build_dimension(warehouse.feed(RECEIPTS), CUSTOMER))
-    for folder in table.leftovers():
+        active = materialize(active_customers(receipts.read(), cutoff), "active-customers")
+        _erase_on_receipts(receipts, active, cutoff)
+        if customers.exists():
+            _erase_current_customers(customers, active, cutoff)
+    dimension = build_dimension(warehouse.feed(RECEIPTS), CUSTOMER, latest_only)
+    warehouse.conform(CUSTOMER.name).replace(dimension)
+    for folder in [*receipts.leftovers(), *customers.revisions.leftovers()]:
         log.warning("a stopped job left rows in %s; delete it to finish the erasure", folder)
 
 
@@ -59,3 +56,33 @@ def with_lapsed(clean_receipts: DataFrame, active: DataFrame, cutoff: dt.date) -
     """Add ``lapsed``: the row is not from ``cutoff`` on, and is not of an ``active`` customer."""
     marked = lookup_join(clean_receipts, active.withColumn("lapsed", F.lit(False)), [CUSTOMER.key])
     return marked.withColumn("lapsed", F.coalesce("lapsed", F.col("date") < cutoff, F.lit(True)))
+
+
+def _erase_on_receipts(table: Table, active: DataFrame, cutoff: dt.date) -> None:
+    lapsed = F.col("lapsed")
+    values = {name: F.when(lapsed, to).otherwise(F.col(name)) for name, to in _blanks().items()}
+
+    def blanked(rows: DataFrame) -> DataFrame:
+        return table.gathered(with_lapsed(rows, active, cutoff).withColumns(values))
+
+    dates = table.touched_by(_due(table.read(), active, cutoff))
+    absorbed_uploads.record(table, table.read().where(dates))
+    table.rewrite(dates, blanked)
+
+
+def _erase_current_customers(table: KeyedTable, active: DataFrame, cutoff: dt.date) -> None:
+    """Earlier revisions still hold the details, so the table is compacted too."""
+    rows = table.read().withColumn("date", F.col("transactiondate"))
+    numbers = active.select(F.col(CUSTOMER.key).cast(TEXT))
+    table.merge(_due(rows, numbers, cutoff).withColumns(_blanks())).compact()
+
+
+def _due(rows: DataFrame, active: DataFrame, cutoff: dt.date) -> DataFrame:
+    """The lapsed rows that have any detail left."""
+    has_details = F.greatest(*[~F.col(name).eqNullSafe(to) for name, to in _blanks().items()])
+    earlier = rows.where((F.col("date") < cutoff) | F.col("date").isNull())
+    return with_lapsed(earlier.where(has_details), active, cutoff).where("lapsed")
+
+
+def _blanks() -> dict[str, Column]:
+    return dict.fromkeys(ERASED_TEXTS, F.lit(PLACEHOLDER)) | {"dateofbirth": F.lit(None).cast(DAY)}

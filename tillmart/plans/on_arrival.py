@@ -33,13 +33,18 @@ def upload_status_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def run_on_arrival(
-    warehouse: Warehouse, notices: DataFrame, lines: DataFrame, run_date: dt.date | None = None
+    warehouse: Warehouse,
+    notices: DataFrame,
+    lines: DataFrame,
+    run_date: dt.date | None = None,
+    latest_only: bool = False,
 ) -> bool:
     """Work off a stream of ``notices``, and load the files in ``lines`` of complete deliveries.
 
     If that loads anything, dimensions, facts and reports are rebuilt; the result tells whether they
     were. Each step can be repeated without effect, and the need for a rebuild is noted before any
-    file is loaded, so the next start finishes whatever a stop has left undone.
+    file is loaded, so the next start finishes whatever a stop has left undone. ``latest_only`` is
+    the option of ``load_dimensions``.
     """
     spark, note = warehouse.spark, f"{warehouse.root}/_runs/rebuild_due"
     with scratch_scope(spark):
@@ -53,7 +58,7 @@ def run_on_arrival(
             upload_status_table(warehouse).merge(changes)
     if not files.read_text(spark, note):
         return False
-    load_dimensions(warehouse)
+    load_dimensions(warehouse, latest_only)
     load_facts(warehouse)
     register_tables(warehouse)
     publish_all(warehouse, run_date or dt.date.today())
