@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tests.llm.support import documents, odd_documents, prose, table, with_clashes
 from tests.support import assert_same_rows, bag, rows_of
 from tillmart.llm import decontamination
@@ -83,3 +85,10 @@ def test_a_full_filter_changes_no_result(spark, monkeypatch):
 def test_empty_tables_overlap_nothing(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
+
+
+def test_copies_of_an_item_are_not_paired_with_copies_of_a_document(spark):
+    copies = spark.range(5000).withColumn("text", F.lit(prose(20)))
+    docs, benchmark = (copies.withColumnRenamed("id", name) for name in ("doc_id", "item_id"))
+    flagged = flag_contaminated(docs, benchmark)
+    assert rows_of(flagged.groupBy("contaminated", "n_items").count()) == [(True, 5000, 5000)]

@@ -17,7 +17,7 @@ from unicodedata import normalize
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -76,14 +76,14 @@ def flag_contaminated(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items`` overlapped, the most ``matched_tokens``.
 
-    Rows that share an id share their result, and null counts as an id. See also ``overlaps``.
+    Rows that share an id share their result, and null counts as an id. Each distinct row of
+    ``benchmark`` is an item. See also ``overlaps``.
     """
-    found = overlaps(docs, benchmark, rule).groupBy(_id_key())
-    found = found.agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.max("matched_tokens").alias("matched_tokens"),
-    )
-    flagged = lookup_join(docs.select(_id_key()), materialize(found, "overlaps"), ["id"])
+    texts, most = _without_copies(benchmark), F.max("matched_tokens").alias("matched_tokens")
+    pairs = overlaps(docs, texts, rule).groupBy(_id_key(), "item_id").agg(most)
+    weighted = lookup_join(materialize(pairs, "overlaps"), texts.drop("text"), ["item_id"])
+    found = weighted.groupBy("id").agg(F.sum("copies").alias("n_items"), most)
+    flagged = lookup_join(docs.select(_id_key()), found, ["id"])
     contaminated = F.col("n_items").isNotNull().alias("contaminated")
     counts = ["n_items", "matched_tokens"]
     return flagged.select("id.doc_id", contaminated, *counts).fillna(0, counts)
@@ -93,12 +93,19 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows of ``docs`` that ``flag_contaminated`` does not flag, with all their columns."""
-    leaked = materialize(overlaps(docs, benchmark, rule).select(_id_key()).distinct(), "leaks")
+    found = overlaps(docs, _without_copies(benchmark), rule)
+    leaked = materialize(found.select(_id_key()).distinct(), "leaks")
     rows = docs.select(_id_key(), F.struct("*").alias("row"))
     return lookup_join(rows, leaked, ["id"], "left_anti").select("row.*")
 
 
-def _id_key():
+def _without_copies(benchmark: DataFrame) -> DataFrame:
+    """Each text once, under its hash, so that its ``copies`` are not each paired with its leaks."""
+    copies = F.count_distinct(F.struct("item_id")).alias("copies")
+    return benchmark.groupBy("text").agg(copies).withColumn("item_id", F.xxhash64("text"))
+
+
+def _id_key() -> Column:
     """Wrapped in a struct, a null id joins like any other."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id")
 
