@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import receipts, rows_read_from
+from tests.support import receipts, rows_read_from, settings
 from tillmart import history
 from tillmart.analytics import queries as analytics
 from tillmart.landing import queries as landing
@@ -30,6 +30,13 @@ def columns_read(plan):
     return [set(re.findall(r"(\w+):", found)) for found in re.findall(r"ReadSchema: (.*)", plan)]
 
 
+def shuffled_columns(result):
+    """The set of columns of each shuffle."""
+    with settings(result.sparkSession, {"spark.sql.debug.maxToStringFields": "200"}):
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+    return [set(re.findall(r"(\w+)#", found)) for found in inputs]
+
+
 @pytest.fixture(params=["small tables", "large tables"])
 def either_plan(request):
     if request.param == "large tables":
