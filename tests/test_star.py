@@ -10,6 +10,7 @@ from tillmart.plans.clean_zone import store_feed
 from tillmart.schema import CUSTOMER, DIMENSIONS, INVENTORY, RECEIPTS, STAR_TABLES, TARGETS
 from tillmart.star import facts, stored
 from tillmart.star.dimensions import build_dimension, product_history
+from tillmart.star.model import Star
 
 
 def digest(text):
@@ -116,3 +117,15 @@ def test_dimensions_of_latest_versions_repeat_no_line(spark, warehouse):
     tables = stored.store_dimensions(warehouse, rows, latest_only=True)
     assert rows_of(tables[CUSTOMER.name].read(), "gender") == [("F",)]
     assert stored.store_receipt_fact(warehouse, rows).read().count() == 2
+
+
+def test_reports_get_each_outlet_from_one_file_and_with_short_ids(spark, warehouse):
+    outlets = range(4 * spark.sparkContext.defaultParallelism)
+    rows = receipts(spark, *[{"salesoutletno": n} for n in outlets] * 5)
+    stored.store_dimensions(warehouse, rows)
+    fact = stored.store_receipt_fact(warehouse, rows).read()
+    assert list(bag(fact.select("salesoutlet_id", "_metadata.file_name")).values()) == [
+        5 for _ in outlets
+    ]
+    ids = Star.from_warehouse(warehouse).lines.select("salesoutlet_id")
+    assert bag(ids) == {(bytes.fromhex(digest(str(n))),): 5 for n in outlets}
