@@ -155,3 +155,20 @@ def test_a_bad_file_leaves_all_three_tables_as_they_were(warehouse, delivery, fe
         load_clean_zone(warehouse, str(delivery))
     assert data_files(warehouse.root) == before
     assert [warehouse.feed(each).count() for each in FEEDS] == [2000, 1, 1]
+
+
+def test_compaction_gives_full_dates_a_task_each(spark, warehouse):
+    days = [{"transactiondate": f"2024-01-{n:02}"} for n in range(1, 21)]
+    table = store_feed(warehouse, RECEIPTS, receipts(spark, *days * 2))
+    tasks = rows_of(first_uploads(table.read(), rows_per_file=2), F.spark_partition_id())
+    assert list(Counter(tasks).values()) == [2] * 20
+
+
+def test_compaction_tells_apart_texts_that_look_alike_when_joined(spark, warehouse):
+    # Control characters, made up for the test.
+    names = [("a\x1fb", "c"), ("a", "b\x1fc"), ("\x1e", ""), (None, ""), ("", None), ("", "")]
+    rows = receipts(
+        spark, *[{"stafffirstname": a, "stafflastname": b} for a, b in names], transactionno=1
+    )
+    store_feed(warehouse, RECEIPTS, rows.union(rows))
+    assert_same_rows(compact_feed(warehouse, RECEIPTS).read(), rows)

@@ -17,7 +17,7 @@ from importlib import resources
 from pyspark.sql import SparkSession
 
 from tillmart.schema import RECEIPTS, STAR_TABLES
-from tillmart.session import for_each
+from tillmart.session import for_each, session_with
 from tillmart.sources import files
 from tillmart.sources.tables import Table
 from tillmart.warehouse import Warehouse
@@ -53,13 +53,8 @@ def named_statements(script: str) -> dict[str, str]:
 
 def star_session(warehouse: Warehouse) -> SparkSession:
     """A session of its own in which the star's tables are views, so the caller's views are safe."""
-    parent = warehouse.spark
-    spark = parent.newSession()
-    for key, value in parent.conf.getAll.items():
-        if parent.conf.isModifiable(key):
-            spark.conf.set(key, value)
-    spark.conf.set("spark.sql.ansi.enabled", "true")
-    spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+    ansi = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+    spark = session_with(warehouse.spark, ansi)
     warehouse = Warehouse(spark, warehouse.root, warehouse.name)
     for name in STAR_TABLES:
         warehouse.conform(name).read().createTempView(name)
