@@ -237,3 +237,13 @@ def test_each_complete_delivery_gets_one_signal(warehouse, odd_history, play):
             expected[delivery, first, last, int((last - first).total_seconds())] = 1
     assert 0 < len(expected) < len(earliest)
     assert bag(signals.start_signals_table(warehouse).read().drop("bucket")) == expected
+
+
+def test_compressed_files_are_streamed_once(spark, warehouse, tmp_path):
+    rows, inbox = receipts(spark, {"gender": ""}, {"gender": "NULL"}, {}), str(tmp_path / "inbox")
+    layout = csv_files.write_feed(rows, inbox, RECEIPTS, compressed=True)
+    assert {path.suffix for path in Path(inbox).rglob("part-*")} == {".gz"}
+    for _ in range(2):
+        stream = arrivals.csv_arrivals(spark, inbox, RECEIPTS, layout=layout)
+        loads.ingest_feed(warehouse, stream).awaitTermination()
+    assert_same_rows(warehouse.feed(RECEIPTS), rows)
