@@ -172,3 +172,12 @@ def test_compaction_tells_apart_texts_that_look_alike_when_joined(spark, warehou
     )
     store_feed(warehouse, RECEIPTS, rows.union(rows))
     assert_same_rows(compact_feed(warehouse, RECEIPTS).read(), rows)
+
+
+def test_a_compressed_delivery_is_loaded_unchanged(spark, warehouse, odd_history, tmp_path):
+    feeds = {feed: history.feed(spark, odd_history, feed) for feed in FEEDS}
+    for feed, rows in feeds.items():
+        csv_files.write_feed(rows, str(tmp_path / "input"), feed, compressed=True)
+    load_clean_zone(warehouse, str(tmp_path / "input"), layout=EXPORTED)
+    for feed, rows in feeds.items():
+        assert_same_rows(warehouse.feed(feed), rows)
