@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from tests.support import bag, counts, day, on, receipts, rows_of, targets
+from tests.support import bag, counts, day, final_plan, on, receipts, rows_of, targets
 from tillmart.analytics import baskets, customers, outlets, pastry
 from tillmart.analytics.prices import price_change_effects
 from tillmart.analytics.targets import target_attainment
@@ -236,3 +236,17 @@ def test_lift_sets_a_product_against_the_rest_of_the_menu(spark):
         (1, day("2024-01-05"), 2, 3, None, None, 8, 4, 16.0, 12.0, 0.25),
         (1, day("2024-01-09"), 3, 3, None, "Y", 0, 7, 0.0, 0.0, None),
     ]
+
+
+def test_subtotals_count_a_receipt_once_without_multiplying_its_lines(spark):
+    tea = {"productgroup": "Beverage", "productcategory": "Tea"}
+    lines = [tea, tea, tea | {"quantity": 2}, tea | {"productcategory": None}, {}]
+    others = [tea | {"transactionno": 2}, tea | {"transactionno": None}]
+    result = outlets.monthly_rollup(receipts(spark, *lines, *others, transactionno=1))
+    shown = ["depth", "productgroup", "productcategory", "line_count", "receipts", "units"]
+    deepest = [("Beverage", "Tea", 4, 2, 5), ("Beverage", None, 1, 1, 1), (None, None, 1, 1, 1)]
+    expected = [(0, None, None, 6, 2, 7), (1, "Beverage", None, 5, 2, 6), (1, None, None, 1, 1, 1)]
+    expected += [(depth, *row) for depth in (2, 3) for row in deepest]
+    assert bag(result.select(shown)) == dict.fromkeys(expected, 1)
+    (expand,) = [step for step in final_plan(result).splitlines() if "Expand " in step]
+    assert "transactionno" not in expand
