@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, final_plan, rows_of, settings
+from tests.support import assert_same_rows, day, final_plan, receipts, rows_of, settings
 from tillmart.operators.as_of import as_of_join
 from tillmart.operators.components import component_roots
 from tillmart.operators.cooccurrence import frequent_pairs, weighted_sets
@@ -172,3 +172,10 @@ def test_frequent_sets_equal_a_count_of_all_subsets_despite_a_giant_group(spark)
     expected = [(list(subset), n + 1) for subset, n in subsets.items() if n + 1 >= 4]
     found = rows_of(frequent_sets(as_sets(spark, [*groups, range(-3, 5000)]), 4))
     assert max(len(items) for items, _ in expected) >= 4 and sorted(found) == sorted(expected)
+
+
+def test_missing_copies_are_counted_only_after_the_shuffle(spark):
+    rows = receipts(spark, {}, {})
+    plan = final_plan(missing_copies(rows.union(rows), rows))
+    before_shuffle = plan.rpartition("Exchange hashpartitioning")[2]
+    assert "Union" in before_shuffle and "Aggregate" not in before_shuffle
