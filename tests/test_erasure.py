@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import bag, data_files, day, on, receipts, rows_of
+from tests.test_query_plans import shuffled_columns
 from tillmart.cli import main
 from tillmart.plans.clean_zone import refresh_feed, store_feed
 from tillmart.plans.erasure import erase_lapsed_customers
@@ -79,3 +80,20 @@ def test_a_stopped_erasure_loses_nothing_and_names_its_copy(warehouse, rows, mon
     erase_lapsed_customers(warehouse, day("2024-01-10"))
     assert details(warehouse) == [expected for _, expected in SALES]
     assert "a stopped job left rows" in caplog.text
+
+
+def test_rows_joined_to_many_customers_are_shuffled_short(
+    spark, warehouse, nothing_is_small, monkeypatch
+):
+    def rewrite(table, partitions, change, original=Table.rewrite):
+        shuffles.extend(shuffled_columns(change(table.read())))
+        return original(table, partitions, change)
+
+    shuffles = []
+    sales = receipts(spark, on(1, customerno=2), on(1), on(10), **DETAILS)
+    table = store_feed(warehouse, RECEIPTS, sales)
+    monkeypatch.setattr(Table, "rewrite", rewrite)
+    erase_lapsed_customers(warehouse, day("2024-01-10"))
+    assert shuffles and not any("productdescription" in columns for columns in shuffles)
+    emails = table.read().select("customerno", "customeremail")
+    assert bag(emails) == {(2, "NULL"): 1, (1, DETAILS["customeremail"]): 2}

@@ -8,12 +8,14 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.compact_rows import JoinedTexts
 from tillmart.operators.joins import lookup_join
 from tillmart.plans.increments import customers_table
 from tillmart.schema import CUSTOMER, DAY, FLAG, LONG, PLACEHOLDER, RECEIPTS, TEXT
 from tillmart.sources import absorbed_uploads
 from tillmart.sources.keyed_tables import KeyedTable
 from tillmart.sources.scratch import materialize, scratch_scope
+from tillmart.sources.sizes import is_small
 from tillmart.sources.tables import Table
 from tillmart.star.dimensions import build_dimension
 from tillmart.warehouse import Warehouse
@@ -63,7 +65,10 @@ def _erase_on_receipts(table: Table, active: DataFrame, cutoff: dt.date) -> None
     values = {name: F.when(lapsed, to).otherwise(F.col(name)) for name, to in _blanks().items()}
 
     def blanked(rows: DataFrame) -> DataFrame:
-        return table.gathered(with_lapsed(rows, active, cutoff).withColumns(values))
+        # Whole rows are shuffled by customer only if the active ones are too many to broadcast.
+        texts = JoinedTexts(rows, keep=rows.columns if is_small(active) else ())
+        marked = texts.split(with_lapsed(texts.join(rows), active, cutoff))
+        return table.gathered(marked.withColumns(values))
 
     dates = table.touched_by(_due(table.read(), active, cutoff))
     absorbed_uploads.record(table, table.read().where(dates))
