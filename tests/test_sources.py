@@ -196,3 +196,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster), "x")
+
+
+@pytest.mark.parametrize("chosen", [None, "SNAPPY"])
+def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, tmp_path, chosen):
+    with settings(spark, {"spark.sql.parquet.compression.codec": chosen} if chosen else {}):
+        table = Table.store(spark.range(3), str(tmp_path / "numbers"))
+    assert {name.split(".")[-2].upper() for name in data_files(table.path)} == {chosen or "ZSTD"}
