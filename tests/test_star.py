@@ -129,3 +129,12 @@ def test_reports_get_each_outlet_from_one_file_and_with_short_ids(spark, warehou
     ]
     ids = Star.from_warehouse(warehouse).lines.select("salesoutlet_id")
     assert bag(ids) == {(bytes.fromhex(digest(str(n))),): 5 for n in outlets}
+
+
+@pytest.mark.parametrize("outlet", [1, None])
+def test_a_busy_outlet_is_shared_between_tasks_and_loses_only_its_copies(spark, outlet):
+    rows = receipts(spark, *[{}] * 400, salesoutletno=outlet)
+    lines = facts.sale_lines_by_outlet(rows.union(rows))
+    assert_same_rows(lines, facts.sale_lines(rows))
+    sizes = bag(lines.selectExpr("spark_partition_id()")).values()
+    assert max(sizes) <= 3 * 400 / spark.sparkContext.defaultParallelism
