@@ -4,7 +4,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, day, on, receipts, rows_of, settings
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    day,
+    on,
+    receipts,
+    rows_of,
+    rows_read_from,
+    settings,
+)
 from tillmart import history
 from tillmart.reports import customers, employees, sales
 from tillmart.reports.publish import REPORTS, export_sheets, in_sheet_order, publish_report
@@ -211,3 +220,27 @@ def test_publishing_again_replaces_one_report_of_one_date(published):
     changed = before.items() ^ data_files(warehouse.root).items()
     assert {Path(name).parts[:2] for name, _ in changed} == {("reports09-04-2024", "employees")}
     assert_same_rows(first.read(), rows)
+
+
+def test_the_customer_sheets_share_two_passes_and_count_every_version(spark):
+    people = [(1, "F", "1990"), (1, "N", "1990"), (2, "F", "1990"), (3, None, None), (None,) * 3]
+    menu = [(1, "Tea"), (2, "Tea"), (2, "Bun"), (3, "Tea"), (4, None), (None, None)]
+    days = [on(1, year=2024), on(2, year=2024), on(3, year=2024), on(3, year=2024, weekno=1)]
+    days += [on(4, year=2023), on(4), {"transactiondate": None}]
+    names = ["customerno", "gender", "birthyear", "productno", "productcategory"]
+    sold = [dict(zip(names, who + what)) for who in people for what in menu]
+    star = Star.from_receipts(receipts(spark, *[line | when for line in sold for when in days]))
+    counted, rows_read = rows_read_from(star.lines)
+
+    sheets = customers.sheets(Star(counted, star.dimensions, star.hot_ids))
+    results = for_each(spark, lambda name: sheets[name].toArrow(), sheets)
+
+    assert rows_read() == 2 * star.lines.count()
+    on_their_own = {
+        "customer_age": customers.lines_by_age(customers.age_totals(star)),
+        "prod_trans_gender": customers.purchases_by_gender(star),
+        "prod_trans_gender_cat": customers.purchases_by_gender_and_category(star),
+        "prod_trans_age_g_cat": customers.purchases_by_age_group_and_category(star),
+    }
+    for name, expected in on_their_own.items():
+        assert_same_rows(results[name], expected)

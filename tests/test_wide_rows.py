@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, receipts, rows_of
 from tests.test_query_plans import shuffled_columns
+from tillmart.operators.common_values import LONGEST_BYTES, MOST_COMBINATIONS, CommonValues
 from tillmart.plans.clean_zone import store_feed
 from tillmart.schema import RECEIPTS
 from tillmart.sources import csv_files
@@ -33,3 +34,21 @@ def test_a_compressed_export_is_small_and_reads_back(spark, tmp_path, text):
     layout = csv_files.write_feed(rows, str(tmp_path), RECEIPTS, compressed=True)
     assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 14_000
     assert_same_rows(csv_files.read_feed(spark, str(tmp_path), RECEIPTS, layout), rows)
+
+
+def test_common_products_travel_as_numbers(spark, nothing_is_small):
+    menu = [{"productno": n, "productdescription": f"Roast {n}"} for n in range(5)]
+    rows = receipts(spark, *menu * 3)
+    common = CommonValues(rows, RECEIPTS.repetitive)
+    numbered = common.number(rows)
+    assert "Roast" not in str(numbered.collect())
+    assert_same_rows(common.spell_out(numbered).select(rows.columns), rows)
+
+
+def test_products_without_a_number_are_stored_unchanged(spark, warehouse, nothing_is_small):
+    # Control characters and an overlong text, made up for the test.
+    texts = [None, "", "NULL", "tea", "Tea", "Tea ", "\x1f", "x" * LONGEST_BYTES]
+    alike = [{"productno": n, "productname": text} for n in (None, 0) for text in texts]
+    rare = [{"productno": n, "volume": n} for n in range(2 * MOST_COMBINATIONS)]
+    for rows in (receipts(spark, *alike * 2, *rare), receipts(spark)):
+        assert_same_rows(store_feed(warehouse, RECEIPTS, rows).read(), rows)
