@@ -4,7 +4,16 @@ from hashlib import md5
 
 import pytest
 
-from tests.support import assert_same_rows, bag, counts, day, receipts, rows_of, targets
+from tests.support import (
+    assert_same_rows,
+    bag,
+    counts,
+    day,
+    receipts,
+    rows_of,
+    rows_read_from,
+    targets,
+)
 from tillmart.plans import audit, conform
 from tillmart.plans.clean_zone import store_feed
 from tillmart.schema import CUSTOMER, DIMENSIONS, INVENTORY, RECEIPTS, STAR_TABLES, TARGETS
@@ -138,3 +147,11 @@ def test_a_busy_outlet_is_shared_between_tasks_and_loses_only_its_copies(spark,
     assert_same_rows(lines, facts.sale_lines(rows))
     sizes = bag(lines.selectExpr("spark_partition_id()")).values()
     assert max(sizes) <= 3 * 400 / spark.sparkContext.defaultParallelism
+
+
+def test_lines_are_computed_once_if_none_has_many_repeats(spark):
+    rows = receipts(spark, {"volume": 1}, {"volume": 2}, {"productno": 2})
+    lines, rows_read = rows_read_from(facts.sale_lines(rows))
+    fact = facts.receipt_fact(rows, dimensions_of(rows), lambda _: lines)
+    assert bag(fact.select("transactionno")) == {("0",): 2, ("1",): 2, ("2",): 1}
+    assert rows_read() == 3
