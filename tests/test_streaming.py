@@ -21,6 +21,7 @@ from tests.support import (
 )
 from tillmart import history
 from tillmart.definitions import sql_definition
+from tillmart.operators.common_values import CommonValues
 from tillmart.plans.clean_zone import store_feed
 from tillmart.plans.increments import current_receipt_fact
 from tillmart.plans.queries import merged_receipt_lines
@@ -247,3 +248,25 @@ def test_compressed_files_are_streamed_once(spark, warehouse, tmp_path):
         stream = arrivals.csv_arrivals(spark, inbox, RECEIPTS, layout=layout)
         loads.ingest_feed(warehouse, stream).awaitTermination()
     assert_same_rows(warehouse.feed(RECEIPTS), rows)
+
+
+def test_a_csv_batch_is_saved_compactly_and_its_products_are_numbered(
+    spark, warehouse, tmp_path, monkeypatch, nothing_is_small
+):
+    codecs, shuffled = set(), []
+
+    def number(common, rows, number=CommonValues.number):
+        saved = [pq.read_metadata(path) for path in rows.inputFiles()]
+        codecs.update(file.row_group(0).column(0).compression for file in saved if file.num_rows)
+        shuffled.extend(number(common, rows).collect())
+        return number(common, rows)
+
+    monkeypatch.setattr(CommonValues, "number", number)
+    arriving = receipts(spark, {}, {}, productdescription="Dark roast")
+    layout = csv_files.write_feed(arriving, str(tmp_path / "inbox"), RECEIPTS)
+    stream = arrivals.csv_arrivals(spark, str(tmp_path / "inbox"), RECEIPTS, layout=layout)
+    loads.ingest_feed(warehouse, stream).awaitTermination()
+
+    assert codecs == {"ZSTD"}
+    assert len(shuffled) == 2 and "Dark roast" not in str(shuffled)
+    assert_same_rows(warehouse.feed(RECEIPTS), arriving)

@@ -60,7 +60,7 @@ def readable_rows(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     A file without the feed's header is refused whole, as its columns may be in another order.
     """
     values = records.drop(INSPECTION).columns
-    records = materialize(records, "records").select(*values, f"{INSPECTION}.*")
+    records = materialize(records, "records", bulky=True).select(*values, f"{INSPECTION}.*")
     bare = F.translate(F.lower("record"), '"\ufeff\r\n', "")
     is_header = bare.eqNullSafe(F.col("header"))
     headless = records.groupBy("file").agg((~F.bool_or(is_header)).alias("headless"))

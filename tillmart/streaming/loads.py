@@ -35,7 +35,7 @@ def append_batch(warehouse: Warehouse, feed: Feed, batch: Batch) -> None:
         of_batch = F.col("batch_tag") == batch.tag
         table.append_new(rows, lambda new, stored: missing_copies(new, stored.where(of_batch)))
     else:
-        table.append(rows)
+        table.append(rows, feed.repetitive)
 
 
 def keep_receipt_fact(
