@@ -52,3 +52,10 @@ def test_products_without_a_number_are_stored_unchanged(spark, warehouse, nothin
     rare = [{"productno": n, "volume": n} for n in range(2 * MOST_COMBINATIONS)]
     for rows in (receipts(spark, *alike * 2, *rare), receipts(spark)):
         assert_same_rows(store_feed(warehouse, RECEIPTS, rows).read(), rows)
+
+
+def test_a_large_csv_feed_is_stored_unchanged(spark, warehouse, tmp_path, nothing_is_small):
+    rows = receipts(spark, *[{"productname": text} for text in (None, "", "NULL", "Tea")] * 2)
+    layout = csv_files.write_feed(rows, str(tmp_path), RECEIPTS, compressed=True)
+    parsed = csv_files.read_feed(spark, str(tmp_path), RECEIPTS, layout)
+    assert_same_rows(store_feed(warehouse, RECEIPTS, parsed).read(), rows)
