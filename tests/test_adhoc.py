@@ -6,10 +6,10 @@ import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_same_rows, counts, duck, receipts, rows_of, targets
+from tests.support import assert_same_rows, counts, duck, final_plan, receipts, rows_of, targets
 from tillmart.definitions import sql_definition
 from tillmart.plans import conform, queries
-from tillmart.plans.adhoc import named_statements, run_script, starter_questions
+from tillmart.plans.adhoc import named_statements, run_script, star_session, starter_questions
 from tillmart.plans.clean_zone import store_feed
 from tillmart.reports.publish import in_sheet_order
 from tillmart.schema import INVENTORY, RECEIPTS, STAR_TABLES, TARGETS
@@ -109,3 +109,22 @@ def test_the_starter_questions_get_the_answers_that_duckdb_gives(
             expected = connection.sql(text).to_arrow_table()
             assert sizes[name] == len(expected) > 0
             assert_same_rows(spark.read.parquet(f"{warehouse.root}/answers/{name}"), expected)
+
+
+def test_waste_counts_once_and_no_scan_holds_the_counts(spark, warehouse):
+    sales = receipts(spark, *[{"volume": n} for n in range(12)], productname="Scone")
+    corrected = [{"waste": 3}, {"waste": 3, "wastepercentage": 30.0}, {"waste": 4}]
+    unknown_outlets = [{"waste": 10, "salesoutletno": n} for n in (None, 8, 9)]
+    wasted = counts(spark, *corrected, *unknown_outlets)
+    for feed, rows in {RECEIPTS: sales, TARGETS: targets(spark), INVENTORY: wasted}.items():
+        store_feed(warehouse, feed, rows)
+    conform.load_dimensions(warehouse)
+    conform.load_facts(warehouse)
+
+    result = star_session(warehouse).sql(named_statements(starter_questions())["waste_by_product"])
+
+    assert rows_of(result) == [("Scone", 17)]
+    steps = final_plan(result).splitlines()
+    scan = next(n for n, step in enumerate(steps) if "FileScan" in step and "waste" in step)
+    shuffle = max(n for n, step in enumerate(steps[:scan]) if "Exchange" in step)
+    assert not any("Aggregate" in step for step in steps[shuffle:scan])

@@ -19,11 +19,18 @@ GROUP BY city
 ORDER BY largest_sale DESC;
 
 -- name: waste_by_product
-WITH product_waste AS (
+-- Few counts are alike once their numbered repeats are gone. The hint shuffles them before they are
+-- compared, so that no scan holds all that it reads, and keeps an outlet's day together.
+WITH pastry_count AS (
+    SELECT /*+ REPARTITION(salesoutlet_id, date_id) */ *
+    FROM pastry_inventory
+    WHERE inventoryno LIKE '%#1'
+),
+product_waste AS (
     SELECT product_id, sum(waste) AS wasted
     FROM (
         SELECT DISTINCT salesoutlet_id, product_id, date_id, stoctquantity, soldquantity, waste
-        FROM pastry_inventory
+        FROM pastry_count
     )
     GROUP BY product_id
 ),
