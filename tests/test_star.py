@@ -9,6 +9,7 @@ from tests.support import (
     bag,
     counts,
     day,
+    on,
     receipts,
     rows_of,
     rows_read_from,
@@ -155,3 +156,31 @@ def test_lines_are_computed_once_if_none_has_many_repeats(spark):
     fact = facts.receipt_fact(rows, dimensions_of(rows), lambda _: lines)
     assert bag(fact.select("transactionno")) == {("0",): 2, ("1",): 2, ("2",): 1}
     assert rows_read() == 3
+
+
+def test_more_pastry_counts_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 50)
+    rows = counts(spark, *[on(d, salesoutletno=n) for d in (1, 2) for n in range(500)])
+    fact = facts.inventory_fact(rows, dimensions_of(receipts(spark, {})))
+    sizes = bag(fact.selectExpr("spark_partition_id()")).values()
+    assert sum(sizes) == 1000 and max(sizes) <= 2 * 50
+
+
+def test_pastry_counts_are_stored_by_outlet_and_day(spark, warehouse):
+    outlets = range(4 * spark.sparkContext.defaultParallelism)
+    days = [on(d, salesoutletno=n) for d in (3, 1, 2) for n in outlets]
+    fact = facts.inventory_fact(counts(spark, *days), dimensions_of(receipts(spark, *days)))
+    stored_rows = warehouse.conform(INVENTORY.name).replace(fact).read()
+    found = rows_of(stored_rows, "salesoutlet_id", "date_id")
+    assert sorted(found[start : start + 3] for start in range(0, len(found), 3)) == sorted(
+        [(digest(str(n)), digest(f"2024-01-0{d}")) for d in (1, 2, 3)] for n in outlets
+    )
+
+
+@pytest.mark.parametrize("outlet", [1, None])
+def test_equal_counts_of_a_busy_outlet_are_one_count(spark, outlet):
+    shares = [0.0, -0.0, float("nan"), -float("nan"), None, None]
+    alike = [{"waste": n, "wastepercentage": share} for n in range(20) for share in shares]
+    rows = counts(spark, *alike, salesoutletno=outlet)
+    fact = facts.inventory_fact(rows, dimensions_of(receipts(spark, {})))
+    assert bag(fact.select("waste")) == {(n,): 3 for n in range(20)}
